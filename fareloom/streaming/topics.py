@@ -68,6 +68,8 @@ class FolderTopic:
         ).write.parquet(f"{self.path}/batch_id={batch_id}", "overwrite")
 
     def _load(self, reader) -> DataFrame:
+        if not folders.matching_names(self.spark, self.path):
+            raise FileNotFoundError(f"there is no topic at {self.path}")
         columns = "topic string, partition_id bigint, msg_offset bigint, msg_time timestamp"
         reader = reader.schema(f"{columns}, msg_key {self.payload}, msg_value {self.payload}")
         # A stream takes a folder or a pattern but no single file, so the path is given as a pattern of itself.
