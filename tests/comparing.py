@@ -1,10 +1,11 @@
 """Comparing Spark results with DuckDB's, as bags of rows."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -18,32 +19,48 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def sql_result(data_dir: str, sql: str) -> pa.Table:
+    """What DuckDB returns for SQL over the tables of a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).to_arrow_table()
+
+
+def _sorted(table: pa.Table) -> pa.Table:
     """Rows ordered by their exact values first, so that noise in the floating-point ones pairs no wrong rows."""
-    columns = [
-        (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist() for column in table.columns
-    ]
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    rough = [np.round(column.to_numpy(), 5) + 0.0 for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(place): column for place, column in enumerate([*exact, *rough])})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
-    def order(row: tuple) -> tuple:
-        exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
-        return exact, [f"{round(value, 5) + 0.0:+.9e}" if isinstance(value, float) else "" for value in row]
 
-    return sorted(zip(*columns), key=order)
+def _agreeing(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    both_null = pc.and_(got.is_null(), wanted.is_null())
+    if pa.types.is_floating(got.type):
+        close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+        return close & pc.equal(got.is_null(), wanted.is_null()).to_numpy()
+    return pc.coalesce(pc.equal(got, wanted), both_null).to_numpy()
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
-    return type(left) is type(right) and left == right
+def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    instant = pa.timestamp("us", "UTC")
+    columns = [column.cast(instant) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    return pa.table(columns, names=table.column_names)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Same columns and the same rows in any order; floating-point values within one part in a billion."""
-    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
+    """Same columns, types and rows, in any order; floating-point values within one part in a billion."""
+    actual, expected = _comparable(actual), _comparable(expected)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+    if not actual.num_rows:
+        return
+    with np.errstate(over="ignore"):
+        actual, expected = _sorted(actual), _sorted(expected)
+    agreeing = np.all([_agreeing(*pair) for pair in zip(actual.columns, expected.columns)], axis=0)
+    first = int(agreeing.argmin())
+    assert agreeing.all(), f"{actual.slice(first, 1).to_pylist()} != {expected.slice(first, 1).to_pylist()}"
 
 
 def bag(rows: DataFrame, *columns: str) -> list[tuple]:
