@@ -26,14 +26,5 @@ def row_hash(texts: Iterable[Column]) -> Column:
 
 def plain_decimal(column: str) -> Column:
     """A double in its shortest plain spelling: ``8``, ``0.3``, ``12345678``, never an exponent."""
-    text = f"string(abs({column}))"
-    digits = f"trim(TRAILING '0' FROM replace(substring_index({text}, 'E', 1), '.'))"
-    point = f"(int(substring_index({text}, 'E', -1)) + 1)"
-    return F.expr(f"""
-        IF({column} < 0, '-', '') || CASE
-            WHEN {column} = 0 OR abs({column}) BETWEEN 1e-3 AND 9999999 OR NOT contains({text}, 'E')
-                THEN trim(TRAILING '.' FROM trim(TRAILING '0' FROM {text}))
-            WHEN {point} <= 0 THEN '0.' || repeat('0', -{point}) || {digits}
-            WHEN {point} >= length({digits}) THEN rpad({digits}, {point}, '0')
-            ELSE left({digits}, {point}) || '.' || substr({digits}, {point} + 1)
-        END""")
+    # No double has more than 340 decimal places. Adding zero turns -0.0 into 0.0.
+    return F.expr(f"format_number({column} + 0D, '0.{'#' * 340}')")

@@ -21,7 +21,7 @@ def base_code(base: Column) -> Column:
     The number after the first character is written in hexadecimal with at least three digits, behind ``s/``
     for multiples of 7, ``a/`` for other multiples of 3 and ``e/`` for the rest. Without a number it is null.
     """
-    number = F.nullif(F.regexp_extract(base, r"(?s)\A. *([0-9]{1,18}) *\z", 1), F.lit("")).cast("bigint")
+    number = F.regexp_extract(base, r"(?s)\A. *([0-9]{1,18}) *\z", 1).try_cast("bigint")
     series = F.when(number % 7 == 0, "s/").when(number % 3 == 0, "a/").otherwise("e/")
     digits = F.lower(F.hex(number))
     return F.concat(series, F.when(number < 0x100, F.lpad(digits, 3, "0")).otherwise(digits))

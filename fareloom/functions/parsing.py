@@ -6,6 +6,9 @@ less: plain ASCII digits and one time format. Text that does not fit becomes nul
 The functions map SQL text to SQL text, so that a record of twenty fields is planned in a single call.
 """
 
+from fareloom.functions.numbers import finite
+from fareloom.functions.times import EPOCH_WALL_CLOCK
+
 # The accepted spellings of each kind of value.
 INTEGER = r"-?[0-9]++"
 NUMBER = r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -20,20 +23,22 @@ def matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A(?:{pattern})\z'"
 
 
-def finite(number: str) -> str:
-    """SQL that tells whether ``number`` is neither infinite nor NaN, which Spark sorts above infinity."""
-    return f"abs({number}) < double('Infinity')"
+def converted(text: str, data_type: str) -> str:
+    """SQL for the value of ``text`` whose spelling has been checked. Empty text is null, and times are in UTC."""
+    if data_type == "timestamp":
+        return f"timestamp_seconds(bigint(try_cast({text} AS timestamp_ntz) - {EPOCH_WALL_CLOCK}))"
+    return f"IF({text} = '', NULL, try_cast({text} AS {data_type}))"
 
 
 def parsed(text: str, data_type: str) -> str:
     """SQL for ``text`` as a string, bigint, timestamp, double, float or decimal; null where it does not fit."""
     cast = f"try_cast({text} AS {data_type})"
     if data_type == "string":
-        return f"nullif({text}, '')"
+        return converted(text, data_type)
     if data_type == "bigint":
         return f"IF({matches(text, INTEGER)}, {cast}, NULL)"
     if data_type == "timestamp":
-        return f"IF({matches(text, TIME)}, try_cast(concat({text}, 'Z') AS timestamp), NULL)"
+        return f"IF({matches(text, TIME)}, {converted(text, data_type)}, NULL)"
     if data_type in ("double", "float"):
         # Only a very long number can overflow to infinity, so short ones are spared the second cast.
         return f"IF({matches(text, NUMBER)} AND (octet_length({text}) < 39 OR {finite(cast)}), {cast}, NULL)"

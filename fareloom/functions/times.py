@@ -12,7 +12,7 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def midnight(day: date) -> Column:
@@ -52,12 +52,12 @@ def month_start(instant: Column | str) -> Column:
 
 def utc_text(instant: Column | str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss``, cut down to whole seconds."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr(_EPOCH_WALL_CLOCK)).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr(EPOCH_WALL_CLOCK)).cast("string")
 
 
 def wall_clock_as_utc(wall_clock: Column) -> Column:
     """The instant that a timestamp without a zone stands for in UTC."""
-    return F.timestamp_seconds((wall_clock - F.expr(_EPOCH_WALL_CLOCK)).cast("decimal(19,6)"))
+    return F.timestamp_seconds((wall_clock - F.expr(EPOCH_WALL_CLOCK)).cast("decimal(19,6)"))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

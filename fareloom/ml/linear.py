@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.parsing import finite
+from fareloom.functions.numbers import finite
 from fareloom.operators.medians import exact_medians
 from fareloom.session import run_together
 from fareloom.sinks.files import write_report

@@ -1,26 +1,31 @@
 """Which rows an incremental load has to write."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.folders import materialize
+
 
-def unseen_rows(source: DataFrame, stored: DataFrame, key: str, delivery: str) -> DataFrame:
+def unseen_rows(source: DataFrame, stored: DataFrame, key: str, delivery: str, order: Sequence[str]) -> DataFrame:
     """The rows that an insert-only merge adds: those whose key is neither stored nor in an earlier delivery.
 
-    ``source`` may hold any number of deliveries, ordered by the non-empty text column ``delivery``; the result
-    equals merging them one by one. Rows that share a key within one delivery are all kept.
+    ``order`` lists the values of the column ``delivery``, and the result equals merging those deliveries one by
+    one. Rows that share a key within one delivery are all kept.
 
-    Only keys are aggregated, to the few pairs of key and delivery that must be skipped. Spark broadcasts those
-    when they turn out small; otherwise it shuffles both sides and splits any oversized partition.
+    Only keys are shuffled, to find the few that occur in more than one place. Once stored, those have a known
+    size: Spark broadcasts them if it is small, and otherwise shuffles both sides and splits oversized partitions.
     """
-    sightings = source.select(key, delivery).union(stored.select(key, F.lit("")))
-    skipped = (
-        sightings.groupBy(key)
-        .agg(F.collect_set(delivery).alias("deliveries"))
-        .where("size(deliveries) > 1")
-        .select(key, F.explode(F.array_remove("deliveries", F.array_min("deliveries"))).alias(delivery))
+    turn = F.array_position(F.lit(list(order)).cast("array<string>"), F.col(delivery))
+    sightings = source.select(key, turn.alias("turn")).union(stored.select(key, F.lit(0)))
+    contested = (
+        sightings.groupBy(F.col(key).alias("_contested"))
+        .agg(F.min("turn").alias("_first"), F.max("turn").alias("_last"))
+        .where("_first < _last")
     )
-    return source.join(skipped, [key, delivery], "left_anti").select(*source.columns)
+    comes_later = (F.col(key) == F.col("_contested")) & (turn > F.col("_first"))
+    return source.join(materialize(contested, "contested_keys"), comes_later, "left_anti")
 
 
 def after_high_water_mark(source: DataFrame, stored: DataFrame, time: str) -> DataFrame:

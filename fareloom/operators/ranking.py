@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
+
+def top_per_key(rows: DataFrame, keys: Columns, order: Columns, n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each key in ``order``, numbered from 1 in the column ``rank``.
 
     For ``n`` up to 1,000 Spark cuts each group down inside every map task, before the shuffle, so a key that
@@ -16,6 +18,6 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn(rank, position).where(f"{rank} <= {n}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Columns, order: Columns, n: int = 1) -> DataFrame:
     """`top_per_key` without the numbers. Nulls in the keys equal each other."""
     return top_per_key(rows, keys, order, n, "_rank").drop("_rank")

@@ -12,7 +12,7 @@ from fareloom.operators.stacking import stack
 from fareloom.plans.raw_loads import delivery_file_name
 from fareloom.services import METERED, Service
 from fareloom.session import run_together
-from fareloom.sinks.files import group_for_writing, replace_partitions
+from fareloom.sinks.files import replace_partitions
 from fareloom.sources.tables import from_rows, read_output, read_table
 
 LEDGER = "service string, file_month string, rows_read bigint, rows_inserted bigint"
@@ -47,8 +47,9 @@ def backfill(trips: DataFrame, service: Service, output: str, first: str | None
     pending = trips.where(wanted).select(
         _trip_identity(service).alias("unique_row_id"), delivery_file_name(service).alias("filename"), "*"
     )
-    new = unseen_rows(pending, read_output(spark, target, pending.schema).where(loaded), "unique_row_id", "file_month")
-    replace_partitions(group_for_writing(new, ["file_month"]), target, ["file_month"])
+    stored = read_output(spark, target, pending.schema).where(loaded)
+    new = unseen_rows(pending, stored, "unique_row_id", "file_month", sorted(rows_read))
+    replace_partitions(new, target, ["file_month"])
 
     inserted = _rows_per_month(read_output(spark, target, pending.schema).where(wanted))
     entries = [(service.name, label, count, inserted.get(label, 0)) for label, count in rows_read.items()]

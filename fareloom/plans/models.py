@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.identity import surrogate_key
 from fareloom.functions.labels import VENDOR_NAMES, code_label
+from fareloom.functions.numbers import DECIMAL, safe_cast
 from fareloom.functions.times import minutes_between, utc_month, within_days
 from fareloom.operators.expectations import enforce_contract
 from fareloom.operators.ranking import first_per_key
 from fareloom.operators.stacking import stack_tagged
 from fareloom.operators.views import register_view
-from fareloom.services import DECIMAL, GREEN, YELLOW, Service
+from fareloom.services import GREEN, YELLOW, Service
 from fareloom.sinks.warehouse import Warehouse
 from fareloom.sources.tables import read_table
 
@@ -114,8 +115,9 @@ def stage_trips(raw: DataFrame, service: Service, target: Target = PRODUCTION, k
         "pickup_datetime": service.pickup,
         "dropoff_datetime": service.dropoff,
     }
+    raw_types = {name.lower(): kind for name, kind in raw.dtypes}
     columns = [
-        f"try_cast({raw_name} AS {kind}) AS {name}"
+        f"{safe_cast(raw_name, raw_types[raw_name], kind)} AS {name}"
         for name, kind in STAGED_COLUMNS.items()
         if (raw_name := raw_names.get(name, name)) in service.layout
     ]
@@ -139,8 +141,10 @@ def deduplicate_trips(unioned: DataFrame, payment_types: DataFrame, prefer: tupl
     others = [name for name in STAGED_COLUMNS if name not in (*TRIP_KEY, *decisive)]
     order = [*prefer, F.asc_nulls_last(decisive[0]), F.desc_nulls_last(decisive[1]), *map(F.asc_nulls_last, others)]
     trip_id = surrogate_key(F.unix_micros(name) if name == "pickup_datetime" else F.col(name) for name in TRIP_KEY)
+    # Spark sorts by a cached prefix of the first key, so the most telling one goes first.
+    time_first = list(dict.fromkeys(["pickup_datetime", *TRIP_KEY]))
     return (
-        first_per_key(unioned, TRIP_KEY, order)
+        first_per_key(unioned, time_first, order)
         .withColumn("payment_type", F.coalesce("payment_type", F.lit(0)))
         .join(payment_types, "payment_type", "left")
         .withColumn("trip_id", trip_id)

@@ -165,5 +165,7 @@ def row_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         service.name: read_table(spark, data_dir, service.table).withColumnsRenamed(service.standard_time_names)
         for service in METERED
     }
-    id_columns = ["service", "vendorid", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid"]
-    return colliding_rows(stack_tagged(feeds, "service"), id_columns, ["fare_amount", "trip_distance"])
+    # The pickup time comes first because it decides nearly every comparison of the sort.
+    id_columns = ["pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "service", "vendorid"]
+    collisions = colliding_rows(stack_tagged(feeds, "service"), id_columns, ["fare_amount", "trip_distance"])
+    return collisions.select(*dict.fromkeys(["service", "vendorid", *collisions.columns]))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fareloom.functions.identity import plain_decimal, row_hash
+from fareloom.functions.numbers import DECIMAL
 from fareloom.functions.times import utc_date, utc_text
 from fareloom.operators.merging import unseen_rows
 from fareloom.operators.views import register_view
 from fareloom.plans.ingest import quarantine
-from fareloom.services import DECIMAL, GREEN, YELLOW, Service
+from fareloom.services import GREEN, YELLOW, Service
 from fareloom.session import run_together
 from fareloom.sinks.warehouse import ByDate, Warehouse
 from fareloom.sources.csv_lines import good_rows, refused_lines
@@ -51,8 +52,13 @@ DESCRIPTIONS = {
 
 
 def delivery_file_name(service: Service) -> Column:
-    """The name under which the raw tables record the delivery in ``file_month``. Names sort like their months."""
-    return F.concat(F.lit(f"{service.name}_tripdata_"), "file_month", F.lit(".csv"))
+    """The name under which the raw tables record the delivery in ``file_month``."""
+    return F.replace(F.lit(service.file_name("?")), F.lit("?"), "file_month")
+
+
+def _unseen(delivered: DataFrame, stored: DataFrame, service: Service, months: Sequence[str]) -> DataFrame:
+    names = [service.file_name(month) for month in sorted(months)]
+    return unseen_rows(delivered, stored, "unique_row_id", "filename", names)
 
 
 def _identified(rows: DataFrame, service: Service, row_id: Column) -> DataFrame:
@@ -88,7 +94,7 @@ def merge_through_staging(landing: Landing, warehouse: Warehouse, service: Servi
         lambda: warehouse.refill(staging, rows),
         lambda: quarantine(refused_lines(lines, service.layout), warehouse.path("quarantine"), service),
     )
-    warehouse.append(target, unseen_rows(staged, warehouse.table(target), "unique_row_id", "filename"))
+    warehouse.append(target, _unseen(staged, warehouse.table(target), service, months))
     return warehouse.table(target)
 
 
@@ -118,7 +124,7 @@ def merge_into_warehouse(landing: Landing, warehouse: Warehouse, service: Servic
     days = delivered.select(F.unix_date(utc_date(first_time))).dropna().distinct().collect()
     listed = ", ".join(["NULL", *(str(day) for day, in days)])
     stored = warehouse.table(target).where(f"{by_date.column} IS NULL OR unix_date({by_date.column}) IN ({listed})")
-    warehouse.append(target, unseen_rows(delivered, stored, "unique_row_id", "filename"), by_date)
+    warehouse.append(target, _unseen(delivered, stored, service, months), by_date)
     return warehouse.table(target).drop(by_date.column)
 
 

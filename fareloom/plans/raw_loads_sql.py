@@ -1,7 +1,8 @@
 """What the insert-only merges leave in the raw tables, in DuckDB SQL."""
 
+from fareloom.functions.numbers import DECIMAL
 from fareloom.functions.parsing_sql import data_lines, good_lines
-from fareloom.services import DECIMAL, GREEN, YELLOW, Service
+from fareloom.services import GREEN, YELLOW, Service
 
 _IDS = ("vendorid", "ratecodeid", "pulocationid", "dolocationid")
 

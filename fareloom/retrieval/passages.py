@@ -1,16 +1,19 @@
 """A store of overlapping passages, and exact retrieval from it by the cosine of word counts.
 
-Joining questions and passages on their words would write out nearly every pair, once for each common word that
-they share. Instead the passages' words are joined with the vocabulary of a whole block of questions. Each block
-meets each shard of passages as one bounded tile, which multiplies the counts and emits only the best matches.
+Joining questions and passages on their words would write out a row for nearly every pair, once for each common
+word that they share, and each common word would fall to one task. So the store is searched as a search engine
+does it: in shards of bounded size, each with its own inverted index. A shard scores only the passages that share
+a word with a question and emits only its best few.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareloom.folders import materialize, scratch_folder
 from fareloom.retrieval.scoring import best_in_tile, best_overall
@@ -19,10 +22,9 @@ from fareloom.sources.tables import read_table
 
 UNIT_SIZE, UNIT_OVERLAP = 1000, 200
 UNIT = ("doc_id", "unit_no")
-TILE_QUESTIONS, TILE_UNITS = 2048, 4096
+SHARD_UNITS = 16_384
+QUESTIONS_PER_SEARCH = 65_536
 
-# The most widespread words of a tile are multiplied as dense matrices, and the rest one by one.
-_DENSE_WORDS = 512
 _MATCH = pa.schema({"item_id": pa.int64(), "doc_id": pa.int64(), "unit_no": pa.int32(), "similarity": pa.float64()})
 
 
@@ -36,75 +38,68 @@ def cut_into_units(documents: DataFrame, size: int = UNIT_SIZE, overlap: int = U
     step = size - overlap
     # Captures a unit and moves on by one step, at the start or wherever more than the overlap is left.
     unit = rf"(?s)\G(?:\A|(?=.{{{overlap + 1}}}))(?=(.{{1,{size}}}+)).{{1,{step}}}+"
-    return documents.selectExpr(
-        "doc_id", f"posexplode_outer(regexp_extract_all(text, r'{unit}', 1)) AS (unit_no, unit_text)"
-    ).where("unit_no IS NOT NULL").selectExpr(*UNIT, f"unit_no * {step}L AS start_char", "unit_text")
-
-
-def word_vectors(texts: DataFrame, keys: tuple[str, ...], text: str) -> DataFrame:
-    """For each text with words: ``counts``, a map from lower-cased run of letters to its count, and their ``norm``."""
-    words = rf"explode(split(lower(regexp_replace({text}, r'\P{{L}}+', ' ')), ' ')) AS word"
     return (
-        texts.repartition(*keys)
-        .selectExpr(*keys, words)
-        .where("word != ''")
-        .groupBy(*keys, "word")
-        .count()
-        .groupBy(*keys)
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(word, count))) AS counts"),
-            F.expr("sqrt(sum(count * count)) AS norm"),
-        )
+        documents.selectExpr("doc_id", f"posexplode_outer(regexp_extract_all(text, r'{unit}')) AS (unit_no, unit_text)")
+        .where("unit_no IS NOT NULL")
+        .selectExpr(*UNIT, f"unit_no * {step}L AS start_char", "unit_text")
     )
 
 
-class _Postings:
-    """One side of a tile: its texts in key order, and their word counts grouped by word."""
+def _count_words(texts: pa.Array) -> pa.Array:
+    """The different words of each space-separated text, their counts, and the length of that vector of counts."""
+    tokens = pc.split_pattern(texts, " ")
+    vocabulary = tokens.flatten().dictionary_encode()
+    size = len(vocabulary.dictionary)
+    text_and_word = pc.list_parent_indices(tokens).to_numpy() * size + vocabulary.indices.to_numpy()
+    is_word = pc.not_equal(tokens.flatten(), "").to_numpy(zero_copy_only=False)
+    entries, counts = np.unique(text_and_word[is_word], return_counts=True)
+    rows, words = np.divmod(entries, size)
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+    columns = {
+        "words": pa.ListArray.from_arrays(offsets, vocabulary.dictionary.take(words)),
+        "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
+        "norm": pa.array(np.sqrt(np.bincount(rows, counts**2, len(texts)))),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def __init__(self, rows: pa.Table, keys: list[str], words: np.ndarray, vocabulary_size: int):
-        numbers = np.zeros(rows.num_rows, np.int64)
-        for key in keys:
-            values, places = np.unique(rows[key].to_numpy(), return_inverse=True)
-            numbers = numbers * len(values) + places
-        _, firsts, text_numbers = np.unique(numbers, return_index=True, return_inverse=True)
-        by_word = np.argsort(words, kind="stable")
-        self.texts = rows.select([*keys, "norm"]).take(firsts)
-        self.text_numbers, self.counts = text_numbers[by_word], rows["count"].to_numpy()[by_word].astype(np.float64)
-        self.spread = np.bincount(words, minlength=vocabulary_size)
-        self.ends = self.spread.cumsum()
 
-    def of(self, word: int) -> tuple[np.ndarray, np.ndarray]:
-        entries = slice(self.ends[word] - self.spread[word], self.ends[word])
-        return self.text_numbers[entries], self.counts[entries]
+def word_vectors(texts: DataFrame, keys: tuple[str, ...], text: str) -> DataFrame:
+    """Each text's ``words`` (lower-cased runs of letters), their ``counts`` and its ``norm``, without a shuffle."""
+    count_words = F.arrow_udf(_count_words, "words array<string>, counts array<int>, norm double")
+    letters = F.lower(F.regexp_replace(text, r"[^\p{L} ]++", " "))
+    return texts.select(*keys, count_words(letters).alias("vector")).select(*keys, "vector.*")
 
-    def dense(self, words: np.ndarray) -> np.ndarray:
-        matrix = np.zeros((len(words), self.texts.num_rows))
-        for row, word in zip(matrix, words):
-            texts, counts = self.of(word)
-            row[texts] = counts
-        return matrix
 
+def _inverted_index(units: pa.Table, vocabulary: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each word of a vocabulary, the row numbers of the units that hold it and their counts."""
+    words = pc.index_in(pc.list_flatten(units["words"]), vocabulary).fill_null(-1).to_numpy()
+    entries = np.flatnonzero(words >= 0)
+    entries = entries[np.argsort(words[entries])]
+    starts = np.searchsorted(words[entries], np.arange(1, len(vocabulary)))
+    rows = pc.list_parent_indices(units["words"]).to_numpy()[entries]
+    counts = pc.list_flatten(units["counts"]).to_numpy()[entries].astype(np.float64)
+    return list(zip(np.split(rows, starts), np.split(counts, starts)))
 
-def _search_tile(question_words: pa.Table, unit_words: pa.Table, k: int) -> pa.Table:
-    if not question_words.num_rows or not unit_words.num_rows:
-        return _MATCH.empty_table()
-    words = pa.concat_arrays(question_words["word"].chunks + unit_words["word"].chunks).dictionary_encode()
-    asked_words, stored_words = np.split(words.indices.to_numpy(), [question_words.num_rows])
-    asked = _Postings(question_words, ["item_id"], asked_words, len(words.dictionary))
-    stored = _Postings(unit_words, list(UNIT), stored_words, len(words.dictionary))
 
-    pairs = asked.spread * stored.spread
-    shared = np.argsort(-pairs)[: np.count_nonzero(pairs)]
-    scores = asked.dense(shared[:_DENSE_WORDS]).T @ stored.dense(shared[:_DENSE_WORDS])
-    for word in shared[_DENSE_WORDS:]:
-        (questions, asked_counts), (units, stored_counts) = asked.of(word), stored.of(word)
-        scores[questions[:, None], units] += asked_counts[:, None] * stored_counts
-    scores /= np.outer(asked.texts["norm"], stored.texts["norm"])
-    scores[scores == 0] = -np.inf
-
-    rows, columns = best_in_tile(scores, k)
-    units = stored.texts.take(columns)
-    return pa.table([asked.texts["item_id"].take(rows), units["doc_id"], units["unit_no"], scores[rows, columns]], schema=_MATCH)
+def _search_shard(questions: pa.Table, units: pa.Table, k: int) -> pa.Table:
+    if not questions.num_rows or not units.num_rows:
+        return _MATCH.empty_table()
+    units = units.sort_by([(key, "ascending") for key in UNIT])
+    asked = pc.list_flatten(questions["words"]).combine_chunks().dictionary_encode()
+    index, unit_norms = _inverted_index(units, asked.dictionary), units["norm"].to_numpy()
+
+    ends = pc.list_value_length(questions["words"]).to_numpy().cumsum()
+    words, counts = (np.split(part.to_numpy(), ends) for part in (asked.indices, pc.list_flatten(questions["counts"])))
+    found = []
+    for question, norm in enumerate(questions["norm"].to_numpy()):
+        holders = np.concatenate([index[word][0] for word in words[question]])
+        products = np.concatenate([index[word][1] * count for word, count in zip(words[question], counts[question])])
+        similarities = np.bincount(holders, products, units.num_rows) / (norm * unit_norms)
+        best = best_in_tile(similarities[None], k)[1]
+        found.append((np.full(len(best), question), best, similarities[best]))
+    rows, columns, similarities = map(np.concatenate, zip(*found))
+    matches = [questions["item_id"].take(rows), *(units[key].take(columns) for key in UNIT), similarities]
+    return pa.table(matches, schema=_MATCH).filter(similarities > 0)
 
 
 def rebuild_units(documents: DataFrame, store: str) -> DataFrame:
@@ -121,22 +116,18 @@ def retrieve(questions: DataFrame, store: str, k: int = 3) -> DataFrame:
     """For each question (``item_id``, ``text``), the ``k`` most similar units among those that share a word with it."""
     spark = questions.sparkSession
     vectors = spark.read.parquet(f"{store}/vectors")
-    blocks = max(math.ceil(questions.count() / TILE_QUESTIONS), 1)
-    shards = max(math.ceil(vectors.count() / TILE_UNITS), 1)
-
-    entries = "explode(counts) AS (word, count)"
-    asked = word_vectors(questions, ("item_id",), "text")
-    asked = materialize(asked.selectExpr(f"pmod(hash(item_id), {blocks}) AS block", "item_id", "norm", entries), "questions")
-    unit_words = vectors.selectExpr(f"pmod(hash(doc_id, unit_no), {shards}) AS shard", *UNIT, "norm", entries)
-    vocabularies = asked.selectExpr("word AS asked_word", "block AS asking_block").distinct()
+    blocks = max(math.ceil(questions.count() / QUESTIONS_PER_SEARCH), 1)
+    shards = max(math.ceil(vectors.count() / SHARD_UNITS), 1)
+    asked = word_vectors(questions, ("item_id",), "text").selectExpr(
+        "*", f"pmod(hash(item_id), {blocks}) AS block", f"explode(IF(norm > 0, sequence(0, {shards - 1}), NULL)) shard"
+    )
+    stored = vectors.where("norm > 0").selectExpr(
+        "*", f"pmod(hash(doc_id, unit_no), {shards}) AS shard", f"explode(sequence(0, {blocks - 1})) AS block"
+    )
     candidates = (
-        asked.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
-        .groupBy("block", "shard")
-        .cogroup(unit_words.join(vocabularies, F.expr("word = asked_word")).drop("asked_word").groupBy("asking_block", "shard"))
-        .applyInArrow(
-            lambda question_words, stored_words: _search_tile(question_words, stored_words, k),
-            "item_id bigint, doc_id bigint, unit_no int, similarity double",
-        )
+        asked.groupBy("block", "shard")
+        .cogroup(stored.groupBy("block", "shard"))
+        .applyInArrow(lambda block, shard: _search_shard(block, shard, k), from_arrow_schema(_MATCH))
     )
     # Once stored, the matches have a known size, and the units' texts are not shuffled if it is small.
     matches = materialize(best_overall(candidates, "item_id", UNIT, k), "matches")

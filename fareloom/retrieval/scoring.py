@@ -15,14 +15,12 @@ TIE_SCALE = 1e9
 def best_in_tile(similarities: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and column indices of each row's ``k`` best entries. Ties go to the left; minus infinity is no match."""
     grades, rows = np.rint(similarities * TIE_SCALE), np.arange(len(similarities))
-    found_rows, found_columns = [], []
-    for _ in range(k):
-        columns = grades.argmax(axis=1)
-        matched = grades[rows, columns] > -np.inf
-        found_rows.append(rows[matched])
-        found_columns.append(columns[matched])
-        grades[rows, columns] = -np.inf
-    return np.concatenate(found_rows), np.concatenate(found_columns)
+    best, matched = np.empty((k, len(rows)), np.int64), np.empty((k, len(rows)), bool)
+    for place in range(k):
+        best[place] = grades.argmax(axis=1)
+        matched[place] = grades[rows, best[place]] > -np.inf
+        grades[rows, best[place]] = -np.inf
+    return np.nonzero(matched)[1], best[matched]
 
 
 def best_overall(candidates: DataFrame, question: str, unit: Sequence[str], k: int) -> DataFrame:

@@ -110,7 +110,7 @@ class VectorIndex:
             return pa.StructArray.from_arrays([angles.argmin(axis=1).astype(np.int32), angles.min(axis=1)], ["cell", "angle"])
 
         # Ties go to the smaller id, so of many equal vectors only the first few can ever be returned.
-        contenders = first_per_key(store, ["vector"], ["id"], k + 1)
+        contenders = first_per_key(store, [F.col("vector").cast("string")], ["id"], k + 1)
         self.units = materialize(contenders.select("*", nearest_cell("vector").alias("home")), "vector_index")
         cells = self.units.groupBy("home.cell").agg(F.count("*"), F.max("home.angle")).collect()
         self.shards = from_rows(

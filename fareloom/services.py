@@ -42,6 +42,10 @@ class Service:
         """The first line of a CSV file."""
         return ",".join(map(published_name, self.layout))
 
+    def file_name(self, month: str) -> str:
+        """The name by which a ``yyyy-MM`` delivery is known, however many files it came in."""
+        return f"{self.name}_tripdata_{month}.csv"
+
 
 YELLOW = Service(
     "yellow",
@@ -114,6 +118,3 @@ FOR_HIRE = Service(
 
 METERED = (GREEN, YELLOW)
 SERVICES = {service.name: service for service in (GREEN, YELLOW, FOR_HIRE)}
-
-# The exact type of distances and amounts in the warehouse.
-DECIMAL = "decimal(38,9)"

@@ -22,9 +22,9 @@ class DuplicateKeyError(ValueError):
 class KeyedTable:
     """A table with one row per key, null equalling null. It takes one writer at a time.
 
-    ``partition`` is an expression over the key columns, such as the month of a time. An upsert rewrites only
-    the partitions that its rows fall into. It first stages their new content beside the table, so a failure up
-    to then leaves the table as it was, and a swap that is cut off is completed by the next read or write.
+    ``partition`` is an expression that is the same for equal keys, such as the month of a time. An upsert rewrites
+    only the partitions that its rows fall into. It first stages their new content beside the table, so a failure
+    up to then leaves the table as it was, and a swap that is cut off is completed by the next read or write.
     """
 
     spark: SparkSession
@@ -32,12 +32,17 @@ class KeyedTable:
     keys: Sequence[str]
     partition: Column
 
+    @property
+    def location(self) -> str:
+        """The folder of Parquet partitions, which any tool can read."""
+        return f"{self.path}/rows"
+
     def schema(self) -> StructType | None:
         """The table's columns, or None before its first load. Columns are only added, so the widest record counts."""
-        records = folders.matching_names(self.spark, f"{self.path}/_columns/*.json")
+        records = folders.matching_names(self.spark, f"{self.path}/columns/*.json")
         if not records:
             return None
-        return StructType.fromJson(json.loads(folders.read_note(self.spark, f"{self.path}/_columns/{max(records)}")))
+        return StructType.fromJson(json.loads(folders.read_note(self.spark, f"{self.path}/columns/{max(records)}")))
 
     def exists(self) -> bool:
         """Whether the first load has been completed."""
@@ -45,35 +50,27 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows. Those written before a column was added have null in it."""
-        return self._partitioned().drop(PARTITION)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the partitions that ``rows`` fall into."""
-        touched = [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
-        return self._partitioned().where(F.col(PARTITION).isin(touched)).drop(PARTITION)
+        return self._current().drop(PARTITION)
 
     def upsert(self, rows: DataFrame, check_keys: bool = True) -> None:
         """Replace the stored rows that have the keys of ``rows``, insert the rest and append new columns.
 
         Leave out ``check_keys`` only for rows that are unique by construction, such as an aggregation's.
         """
-        if not check_keys and not self.exists():
-            self._swap_in(rows)
+        if not self.exists():
+            self._first_load(rows, check_keys)
             return
         self._finish_swap()
         incoming = write_report(rows, self._staged("incoming"))
         if check_keys:
             self._refuse_repeated_keys(incoming)
-        if not self.exists():
-            self._swap_in(incoming)
-        elif incoming.isEmpty():
-            self._record_columns(self.read().unionByName(incoming, allowMissingColumns=True).schema)
-        else:
-            stored = self.read_around(incoming).alias("stored")
-            kept = stored.join(incoming.alias("incoming"), self._same_key(), "left_anti")
+        if touched := self._partitions_of(incoming):
+            kept = self._stored_in(touched).join(incoming.alias("incoming"), self._same_key(), "left_anti")
             kept = write_report(kept, self._staged("kept"))
             folders.write_note(self.spark, self._staged("kept/_READY"))
-            self._swap_staged(kept, incoming)
+            self._swap(kept, incoming)
+        else:
+            self._record_columns(self.read().unionByName(incoming, allowMissingColumns=True).schema)
 
     def accumulate(self, increments: DataFrame, batch_id: int) -> None:
         """Add one batch's totals per key to the stored ones, ignoring nulls.
@@ -89,7 +86,7 @@ class KeyedTable:
             ]
             totals = (
                 totals.alias("incoming")
-                .join(self.read_around(increments).alias("stored"), self._same_key(), "left")
+                .join(self._stored_in(self._partitions_of(increments)), self._same_key(), "left")
                 .where("stored.last_batch IS NULL OR stored.last_batch < incoming.last_batch")
                 .selectExpr(*[f"incoming.{key}" for key in self.keys], *sums, "incoming.last_batch")
             )
@@ -99,38 +96,53 @@ class KeyedTable:
         return F.expr(" AND ".join(f"stored.{key} <=> incoming.{key}" for key in self.keys))
 
     def _staged(self, name: str) -> str:
-        return f"{self.path}/_upsert/{name}"
+        return f"{self.path}/staged/{name}"
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, F.coalesce(self.partition.cast("string"), F.lit("none")))
 
-    def _partition_value(self) -> Column:
-        return F.coalesce(self.partition.cast("string"), F.lit("none"))
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in self._with_partition(rows).select(PARTITION).distinct().collect()]
 
-    def _partitioned(self) -> DataFrame:
+    def _files(self, schema: StructType) -> DataFrame:
+        with_partition = StructType([*schema, StructField(PARTITION, StringType())])
+        return self.spark.read.schema(with_partition).parquet(self.location)
+
+    def _current(self) -> DataFrame:
         self._finish_swap()
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no table has been loaded at {self.path}")
-        return self.spark.read.schema(StructType([*schema, StructField(PARTITION, StringType())])).parquet(self.path)
+        return self._files(schema)
+
+    def _stored_in(self, partitions: list[str]) -> DataFrame:
+        return self._current().where(F.col(PARTITION).isin(partitions)).drop(PARTITION).alias("stored")
 
     def _refuse_repeated_keys(self, rows: DataFrame) -> None:
         repeated = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows").first()
         if repeated is not None:
             raise DuplicateKeyError(f"the merge source holds {repeated.asDict()} more than once")
 
+    def _first_load(self, rows: DataFrame, check_keys: bool) -> None:
+        """With nothing to lose, no staging is needed: the table counts as loaded only once its columns are recorded."""
+        arranged = group_for_writing(self._with_partition(rows), [PARTITION])
+        arranged.write.option("partitionOverwriteMode", "static").parquet(self.location, "overwrite", PARTITION)
+        if check_keys:
+            self._refuse_repeated_keys(self._files(rows.schema))
+        self._record_columns(rows.schema)
+
     def _finish_swap(self) -> None:
         ready, swapped = (folders.exists(self.spark, self._staged(f"kept/{mark}")) for mark in ("_READY", "_SWAPPED"))
         if ready and not swapped:
-            self._swap_staged(*(self.spark.read.parquet(self._staged(name)) for name in ("kept", "incoming")))
-
-    def _swap_staged(self, kept: DataFrame, incoming: DataFrame) -> None:
-        self._swap_in(kept.unionByName(incoming, allowMissingColumns=True))
-        folders.write_note(self.spark, self._staged("kept/_SWAPPED"))
+            self._swap(*(self.spark.read.parquet(self._staged(name)) for name in ("kept", "incoming")))
 
-    def _swap_in(self, rows: DataFrame) -> None:
-        partitioned = group_for_writing(rows.withColumn(PARTITION, self._partition_value()), [PARTITION])
-        replace_partitions(partitioned, self.path, [PARTITION])
+    def _swap(self, kept: DataFrame, incoming: DataFrame) -> None:
+        rows = kept.unionByName(incoming, allowMissingColumns=True)
+        replace_partitions(group_for_writing(self._with_partition(rows), [PARTITION]), self.location, [PARTITION])
         self._record_columns(rows.schema)
+        folders.write_note(self.spark, self._staged("kept/_SWAPPED"))
 
     def _record_columns(self, schema: StructType) -> None:
-        record = f"{self.path}/_columns/{len(schema):05d}.json"
+        record = f"{self.path}/columns/{len(schema):05d}.json"
         if not folders.exists(self.spark, record):
             folders.write_note(self.spark, record, schema.json())

@@ -61,23 +61,25 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, layout: ByDate | None = None) -> DataFrame:
         """Create or replace a table and return it as read back."""
-        writer = layout.arrange(rows).write.partitionBy(layout.column) if layout else rows.write
-        writer.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.path(name))
+        if layout is None:
+            rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.path(name))
+            return self.table(name)
+        # An insert registers the partitions as it writes them; saveAsTable would list all their folders afterwards.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self._declare(name, rows.schema, f"{layout.column} date", self.path(name))
+        layout.arrange(rows).write.insertInto(self.qualified(name), overwrite=True)
         return self.table(name)
 
-    def ensure(self, name: str, schema: StructType, partition: str | None = None) -> None:
+    def ensure(self, name: str, schema: StructType, partition: str | None = None, location: str | None = None) -> None:
         """Declare a table unless the catalog has it, keeping any data already in its folder.
 
         ``partition`` declares a further column, such as ``day date``. Columns that the table lacks are appended.
         """
-        table = self.qualified(name)
+        table, location = self.qualified(name), location or self.path(name)
         if not self.spark.catalog.tableExists(table):
-            partitioning = f"PARTITIONED BY ({partition})" if partition else ""
-            self.spark.sql(
-                f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet {partitioning} LOCATION {{path}}",
-                path=self.path(name),
-            )
-            if partition and folders.exists(self.spark, self.path(name)):
+            has_data = folders.exists(self.spark, location)
+            self._declare(name, schema, partition, location)
+            if partition and has_data:
                 self.spark.catalog.recoverPartitions(table)
             return
         known = self.table(name).columns
@@ -85,9 +87,9 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
 
     def attach(self, name: str, table: KeyedTable) -> DataFrame:
-        """Make a keyed table that lies at `path` known to SQL with its current columns and partitions."""
+        """Make a keyed table known to SQL with its current columns and partitions."""
         known = self.spark.catalog.tableExists(self.qualified(name))
-        self.ensure(name, table.schema(), f"{PARTITION} string")
+        self.ensure(name, table.schema(), f"{PARTITION} string", table.location)
         if known:
             self.spark.catalog.recoverPartitions(self.qualified(name))
         return self.table(name).drop(PARTITION)
@@ -101,3 +103,11 @@ class Warehouse:
         """Add rows by column name. They become visible only after every task has succeeded."""
         arranged = layout.arrange(rows) if layout else rows
         arranged.selectExpr(*self.table(name).columns).write.insertInto(self.qualified(name))
+
+    def _declare(self, name: str, schema: StructType, partition: str | None, location: str) -> None:
+        partitioning = f"PARTITIONED BY ({partition})" if partition else ""
+        self.spark.sql(
+            f"""CREATE TABLE {self.qualified(name)} ({schema.toNullable().toDDL()})
+                USING parquet OPTIONS (partitionOverwriteMode 'static') {partitioning} LOCATION {{location}}""",
+            location=location,
+        )

@@ -4,13 +4,15 @@ The functions take a DataFrame with one data line per row in ``line_text`` and k
 map to a layout by position. A line is good if it has exactly the layout's number of fields and each is empty or
 fits its type. Spark's CSV reader alone cannot tell which field spoiled a line, and accepts spellings that the
 layouts do not.
+
+One regular expression clears nearly all lines as a whole. Only the doubtful ones are checked field by field.
 """
 
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
-from fareloom.functions.parsing import csv_fields, matches, parsed
+from fareloom.functions.parsing import converted, csv_fields, matches, parsed
 
 Layout = Mapping[str, str]
 
@@ -23,67 +25,70 @@ _SURELY_FITS = {
         r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31) (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     ),
 }
-_SURELY_A_NUMBER = r"-?(?:[0-9]{1,18}+\.?[0-9]*+|\.[0-9]++)"
+_SURELY_A_NUMBER = r"-?(?:[0-9]{1,18}+(?:\.[0-9]*+)?+|\.[0-9]++)"
 
 
-def _other_columns(lines: DataFrame) -> list[str]:
-    return [name for name in lines.columns if name != "line_text"]
+def _surely_good(layout: Layout) -> str:
+    fields = [f"(?:{_SURELY_FITS.get(kind, _SURELY_A_NUMBER)})?+" for kind in layout.values()]
+    return matches("line_text", ",".join(fields))
 
 
-def _field(position: int) -> str:
-    return f"get(_fields, {position})"
+def _checked_fields(layout: Layout) -> str:
+    """SQL for the array of a line's fields, with null in place of each one that does not fit its column."""
+    cases = []
+    for kind in dict.fromkeys(layout.values()):
+        positions = ", ".join(str(position) for position, other in enumerate(layout.values()) if other == kind)
+        cases.append(f"WHEN position IN ({positions}) AND field != '' AND {parsed('field', kind)} IS NULL THEN NULL")
+    return f"transform({csv_fields('line_text')}, (field, position) -> CASE {' '.join(cases)} ELSE field END)"
 
 
-def _split_and_parse(lines: DataFrame, layout: Layout) -> DataFrame:
-    values = [f"{parsed(_field(position), kind)} AS {name}" for position, (name, kind) in enumerate(layout.items())]
-    return lines.selectExpr("*", f"{csv_fields('line_text')} AS _fields").selectExpr("*", *values)
+def _with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    fields = f"IF({_surely_good(layout)}, split(line_text, ','), {_checked_fields(layout)})"
+    # Filters stop at a generator. Without it Spark would copy the whole check into each of them.
+    return lines.selectExpr("*", f"{fields} AS _checked").selectExpr(*lines.columns, "explode(array(_checked)) _fields")
 
 
-def _judge(lines: DataFrame, layout: Layout, ignore_surplus: bool, as_written: Collection[str] = ()) -> DataFrame:
-    """Add the layout's columns, and ``reason`` and ``bad_column``, which are null for a good line."""
-    misfits = " ".join(
-        f"WHEN {name} IS NULL AND {_field(position)} != '' THEN '{name}'" for position, name in enumerate(layout)
-    )
-    surplus = "" if ignore_surplus else f"WHEN size(_fields) > {len(layout)} THEN 'too_many_fields'"
-    values = ", ".join(
-        f"{parsed(_field(position), 'string')} AS {name}" if name in as_written else name
-        for position, name in enumerate(layout)
-    )
-    verdict = (
-        "coalesce(_wrong_count, nvl2(_misfit, 'bad_value', NULL)) AS reason, "
-        "nvl2(_wrong_count, NULL, _misfit) AS bad_column"
-    )
-    return (
-        _split_and_parse(lines, layout)
-        .selectExpr(
-            "*",
-            f"CASE WHEN size(_fields) < {len(layout)} THEN 'too_few_fields' {surplus} END AS _wrong_count",
-            f"CASE {misfits} END AS _misfit",
-        )
-        # Filters stop at a generator. Without it Spark would copy the whole parse into each of them.
-        .selectExpr(*lines.columns, f"inline(array(struct({values}, {verdict})))")
-    )
+def _reason(layout: Layout, ignore_surplus: bool) -> str:
+    """SQL for why a line is refused, or null."""
+    any_misfit = " OR ".join(f"get(_fields, {position}) IS NULL" for position in range(len(layout)))
+    return f"""CASE
+        WHEN size(_fields) < {len(layout)} THEN 'too_few_fields'
+        WHEN size(_fields) > {len(layout)} AND NOT {ignore_surplus} THEN 'too_many_fields'
+        WHEN {any_misfit} THEN 'bad_value'
+    END"""
+
+
+def _other_columns(lines: DataFrame) -> list[str]:
+    return [name for name in lines.columns if name != "line_text"]
+
+
+def _values(layout: Layout, as_written: Collection[str] = ()) -> list[str]:
+    return [
+        f"{converted(f'get(_fields, {position})', 'string' if name in as_written else kind)} AS {name}"
+        for position, (name, kind) in enumerate(layout.items())
+    ]
 
 
 def lenient_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     """One row per line. A field that is missing or does not fit becomes null; surplus fields are ignored."""
-    return _split_and_parse(lines, layout).selectExpr(*_other_columns(lines), *layout)
+    return _with_fields(lines, layout).selectExpr(*_other_columns(lines), *_values(layout))
 
 
 def good_rows(
     lines: DataFrame, layout: Layout, ignore_surplus: bool = False, as_written: Collection[str] = ()
 ) -> DataFrame:
     """One row per good line. Columns named in ``as_written`` are checked like the rest but stay text."""
-    judged = _judge(lines, layout, ignore_surplus, as_written)
-    return judged.where("reason IS NULL").selectExpr(*_other_columns(lines), *layout)
+    good = _with_fields(lines, layout).where(f"{_reason(layout, ignore_surplus)} IS NULL")
+    return good.selectExpr(*_other_columns(lines), *_values(layout, as_written))
 
 
 def refused_lines(lines: DataFrame, layout: Layout, ignore_surplus: bool = False) -> DataFrame:
-    """The lines that `good_rows` leaves out, unchanged, with a ``reason`` and the leftmost ``bad_column``.
-
-    One regular expression clears nearly all lines, so only the doubtful ones are split and parsed.
-    """
-    surely_good = ",".join(f"(?:{_SURELY_FITS.get(kind, _SURELY_A_NUMBER)})?+" for kind in layout.values())
-    doubtful = lines.where(f"NOT {matches('line_text', surely_good)}")
-    judged = _judge(doubtful, layout, ignore_surplus)
-    return judged.where("reason IS NOT NULL").selectExpr(*_other_columns(lines), "reason", "bad_column", "line_text")
+    """The lines that `good_rows` leaves out, unchanged, with a ``reason`` and the leftmost ``bad_column``."""
+    misfits = " ".join(f"WHEN _fields[{position}] IS NULL THEN '{name}'" for position, name in enumerate(layout))
+    bad_column = f"IF(reason = 'bad_value', CASE {misfits} END, NULL) AS bad_column"
+    return (
+        _with_fields(lines.where(f"NOT {_surely_good(layout)}"), layout)
+        .selectExpr("*", f"{_reason(layout, ignore_surplus)} AS reason")
+        .where("reason IS NOT NULL")
+        .selectExpr(*_other_columns(lines), "reason", bad_column, "line_text")
+    )

@@ -11,51 +11,62 @@ from fareloom.functions.parsing import parsed
 
 @dataclass(frozen=True)
 class JsonType:
-    """How a JSON field is read, as SQL in which ``$`` stands for the result of the step before.
+    """How a JSON field is read: as the SQL type ``read_as``, and then by SQL in which ``$`` stands for that.
 
-    The parser reads the field as ``read_as``, ``scalar`` keeps it only if it has the right JSON type, and ``value``
-    converts it. A step that gives null marks the field as mistyped, unless it is ``blank``.
+    A field that is there but has no ``value`` is mistyped, unless it is ``blank``.
     """
 
     read_as: str
-    scalar: str = "$"
     value: str = "$"
     blank: str = "false"
 
 
-_TEXT = "IF(schema_of_variant($) = 'STRING', string($), NULL)"
+def string_holding(data_type: str, empty_is_null: bool = False) -> JsonType:
+    """A JSON string whose text must fit a SQL type."""
+    return JsonType("string", parsed("$", data_type), "$ <=> ''" if empty_is_null else "false")
+
+
 # The bounds are those of the years 1 to 9999.
 _INSTANT = "IF($ >= -62135596800000 AND $ < 253402300800000, timestamp_millis(floor($)), NULL)"
+_UNWRAPPED = """CASE schema_of_variant($)
+    WHEN 'STRING' THEN string($)
+    WHEN 'ARRAY<STRING>' THEN array_join(CAST($ AS array<string>), ',', '')
+END"""
 
 INTEGER = JsonType("bigint")
 NUMBER = JsonType("double")
-STRING = JsonType("variant", _TEXT)
+STRING = JsonType("string")
 STRING_OR_INTEGER = JsonType("variant", "IF(schema_of_variant($) IN ('STRING', 'BIGINT'), string($), NULL)")
-EPOCH_MILLIS = JsonType("bigint", value=_INSTANT)
-FRACTIONAL_EPOCH_MILLIS = JsonType("double", value=_INSTANT)
-TIME = JsonType("variant", _TEXT, parsed("$", "timestamp"))
-TIME_OR_ARRAY_OF_ONE = JsonType(
-    "variant",
-    """CASE schema_of_variant($)
-        WHEN 'STRING' THEN string($)
-        WHEN 'ARRAY<STRING>' THEN array_join(CAST($ AS array<string>), ',', '')
-    END""",
-    parsed("$", "timestamp"),
-)
+EPOCH_MILLIS = JsonType("bigint", _INSTANT)
+FRACTIONAL_EPOCH_MILLIS = JsonType("double", _INSTANT)
+TIME = string_holding("timestamp")
+TIME_OR_ARRAY_OF_ONE = JsonType("variant", parsed(_UNWRAPPED, "timestamp"))
 
 
-def string_holding(data_type: str, empty_is_null: bool = False) -> JsonType:
-    """A JSON string whose text must fit a SQL type."""
-    return JsonType("variant", _TEXT, parsed("$", data_type), "$ = ''" if empty_is_null else "false")
+def _has_value(name: str, kind: JsonType) -> str:
+    return f"({name.lower()} IS NOT NULL OR {kind.blank.replace('$', f'_typed.{name}')})"
 
 
-def _field_fault(name: str, kind: JsonType, required: bool) -> str:
-    """The branch of a CASE that gives the fault and the name of a field which has no value although it should."""
-    absent = f"(NOT _plain AND nvl2(_object['{name}'], is_variant_null(_object['{name}']), true))"
-    blank = f"({kind.blank.replace('$', f'_{name}')}) IS TRUE"
-    excused = blank if required else f"{blank} OR {absent}"
-    fault = f"IF({absent}, 'missing_field', 'wrong_type')"
-    return f"WHEN {name.lower()} IS NULL AND NOT ({excused}) THEN array({fault}, '{name}')"
+def _surely_good(fields: Mapping[str, JsonType]) -> str:
+    """SQL that holds if a message has every value, ends with its first closing brace and quotes its text fields."""
+    conditions = [*(_has_value(*field) for field in fields.items()), "instr(msg_value, '}') = length(msg_value)"]
+    if texts := "|".join(name for name, kind in fields.items() if kind.read_as == "string"):
+        unquoted = rf':(?!\s*+")(?<="(?:{texts})":|\s:)'
+        conditions.append(rf"NOT contains(msg_value, r'\u') AND NOT msg_value RLIKE r'{unquoted}'")
+    return " AND ".join(conditions)
+
+
+def _present(name: str) -> str:
+    return f"(_object[{name}] IS NOT NULL AND NOT is_variant_null(_object[{name}]))"
+
+
+def _first_bad_field(fields: Mapping[str, JsonType], required: bool) -> str:
+    findings = ", ".join(
+        f"struct('{name}' AS name, {_has_value(name, kind)} AS has_value, {kind.read_as == 'string'} AS is_text)"
+        for name, kind in fields.items()
+    )
+    mistyped = "NOT field.has_value OR field.is_text AND schema_of_variant(_object[field.name]) != 'STRING'"
+    return f"get(filter(array({findings}), field -> IF({_present('field.name')}, {mistyped}, {required})), 0).name"
 
 
 def decode_json(messages: DataFrame, fields: Mapping[str, JsonType], required: bool = False) -> DataFrame:
@@ -65,26 +76,25 @@ def decode_json(messages: DataFrame, fields: Mapping[str, JsonType], required: b
     decides: ``wrong_type``, or ``missing_field`` if it is absent or null although fields are ``required``.
     Names are case-sensitive and other fields are ignored.
 
-    Nearly all messages are flat and complete, and take one pass of the typed parser. That parser gives null both
-    for an absent and for a mistyped field, so only messages with a null are read again to tell which it was.
+    Nearly all messages take one pass of Spark's typed parser. That parser gives null both for an absent and for
+    a mistyped field, and takes any value for a string, so the doubtful messages are read again with their types.
     """
     schema = ", ".join(f"{name} {kind.read_as}" for name, kind in fields.items())
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    scalars = [f"{kind.scalar.replace('$', f'_typed.{name}')} AS _{name}" for name, kind in fields.items()]
-    values = [f"{kind.value.replace('$', f'_{name}')} AS {name.lower()}" for name, kind in fields.items()]
-    complete = " AND ".join(f"_{name} IS NOT NULL" for name in fields)
-    flat = "instr(msg_value, '}') = length(msg_value)"
-    not_json = "WHEN NOT _plain AND _object IS NULL THEN array('not_json', NULL)"
-    faults = [not_json, *(_field_fault(name, kind, required) for name, kind in fields.items())]
-    results = ", ".join([*map(str.lower, fields), "_fault[0] AS fault", "_fault[1] AS bad_field"])
+    values = [f"{kind.value.replace('$', f'_typed.{name}')} AS {name.lower()}" for name, kind in fields.items()]
+    fault = f"""CASE
+        WHEN NOT _good AND _object IS NULL THEN 'not_json'
+        WHEN bad_field IS NOT NULL THEN IF({_present("bad_field")}, 'wrong_type', 'missing_field')
+    END"""
     return (
         messages.selectExpr("*", f"from_json(msg_value, '{schema}', {strict}) AS _typed")
-        .selectExpr("*", *scalars)
-        .selectExpr("*", f"{complete} AND {flat} AS _plain")
-        .selectExpr("*", *values, f"IF(_plain, NULL, {json_object('msg_value')}) AS _object")
-        .selectExpr("*", f"CASE {' '.join(faults)} END AS _fault")
+        .selectExpr("*", *values)
+        .selectExpr("*", f"{_surely_good(fields)} AS _good")
+        .selectExpr("*", f"IF(_good, NULL, {json_object('msg_value')}) AS _object")
+        .selectExpr("*", f"IF(_object IS NULL, NULL, {_first_bad_field(fields, required)}) AS bad_field")
+        .selectExpr("*", f"struct({', '.join(map(str.lower, fields))}, {fault} AS fault, bad_field) AS _decoded")
         # Filters stop at a generator. Without it Spark would copy the whole parse into each of them.
-        .selectExpr(*messages.columns, f"inline(array(struct({results})))")
+        .selectExpr(*messages.columns, "inline(array(_decoded))")
     )
 
 

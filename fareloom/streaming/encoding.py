@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.parsing import finite
+from fareloom.functions.numbers import finite
 from fareloom.functions.times import utc_text
 
 

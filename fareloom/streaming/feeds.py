@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.numbers import DECIMAL
 from fareloom.functions.parsing import parsed
 from fareloom.functions.times import MINUTE, utc_date
-from fareloom.services import DECIMAL, GREEN, published_name
+from fareloom.services import GREEN, published_name
 from fareloom.streaming.decoding import (
     FRACTIONAL_EPOCH_MILLIS,
     INTEGER,

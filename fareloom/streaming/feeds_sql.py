@@ -1,7 +1,8 @@
 """What the jobs over the JSON feeds hold once a whole topic is processed, in DuckDB SQL."""
 
+from fareloom.functions.numbers import DECIMAL
 from fareloom.functions.parsing_sql import has_type, json_objects, readable, text_of, typed
-from fareloom.services import DECIMAL, GREEN, published_name
+from fareloom.services import GREEN, published_name
 
 COUNTER_EVENTS_SQL = f"""
 WITH counters AS MATERIALIZED (

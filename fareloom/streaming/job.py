@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fareloom import folders
 from fareloom.operators.ranking import first_per_key
 from fareloom.operators.views import run_sql
+from fareloom.session import settings_applied
 from fareloom.sinks.database import Database
 from fareloom.sinks.files import write_report
 from fareloom.sinks.keyed_table import KeyedTable
@@ -211,5 +212,10 @@ class StreamJob:
 
 
 def drain(spark: SparkSession, definition: Callable[..., None], *topics: Topic) -> StreamJob:
-    """Run a definition over everything that the topics hold, and return the ended job."""
-    return StreamJob.for_backlog(spark).start(definition, *topics).wait()
+    """Run a definition over everything that the topics hold, and return the ended job.
+
+    The job is never resumed, so it is spared the empty last batch in which Spark would only evict state.
+    """
+    with settings_applied(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        job = StreamJob.for_backlog(spark).start(definition, *topics)
+    return job.wait()

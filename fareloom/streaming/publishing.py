@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.parsing import finite
+from fareloom.functions.numbers import finite
 from fareloom.services import GREEN, YELLOW, published_name
 from fareloom.sources.csv_lines import good_rows
 from fareloom.sources.landing import scratch_landing

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.parsing import finite
+from fareloom.functions.numbers import finite
 from fareloom.functions.sketches import approx_distinct
 from fareloom.functions.times import DAY, HOUR, utc_date, utc_month
 from fareloom.services import YELLOW
