@@ -81,7 +81,8 @@ def first_problem(reader_json: str, writer_json: str) -> str | None:
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Ascending byte ranges of a buffer as a binary array: every other value of one that includes the gaps."""
     bounds = np.concatenate([[0], np.column_stack([starts, ends]).ravel()]).astype(np.int64)
-    with_gaps = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    with_gaps = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
     return with_gaps.take(np.arange(1, len(with_gaps), 2))
 
 
@@ -133,7 +134,7 @@ class _Cursor:
         try:
             return values.cast(target, safe=target == pa.string())
         except pa.ArrowInvalid:
-            is_text = np.array([raw is None or raw.decode(errors="ignore").encode() == raw for raw in values.to_pylist()])
+            is_text = np.array([not raw or raw.decode(errors="ignore").encode() == raw for raw in values.to_pylist()])
             self.intact &= is_text
             return pc.if_else(is_text, values, None).cast(target)
 

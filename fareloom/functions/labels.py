@@ -23,8 +23,7 @@ def base_code(base: Column) -> Column:
     """
     number = F.regexp_extract(base, r"(?s)\A. *([0-9]{1,18}) *\z", 1).try_cast("bigint")
     series = F.when(number % 7 == 0, "s/").when(number % 3 == 0, "a/").otherwise("e/")
-    digits = F.lower(F.hex(number))
-    return F.concat(series, F.when(number < 0x100, F.lpad(digits, 3, "0")).otherwise(digits))
+    return F.when(number.isNotNull(), F.concat(series, F.format_string("%03x", number)))
 
 
 def python_rule(rule: Callable[[str], str | None]) -> Callable[[Column], Column]:

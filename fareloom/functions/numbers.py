@@ -23,4 +23,6 @@ def exact(double: str) -> str:
 
 def safe_cast(column: str, source_type: str, target_type: str) -> str:
     """SQL for a column in another type; null where that type cannot hold the value."""
-    return exact(column) if (source_type, target_type) == ("double", DECIMAL) else f"try_cast({column} AS {target_type})"
+    if (source_type, target_type) == ("double", DECIMAL):
+        return exact(column)
+    return f"try_cast({column} AS {target_type})"

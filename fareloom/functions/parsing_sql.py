@@ -33,7 +33,9 @@ def data_lines(service: Service, layout: Mapping[str, str] | None = None, as_wri
     """A service's data lines with their typed fields, field_count and first_misfit."""
     fields = [(f"f[{place}]", name, kind) for place, (name, kind) in enumerate((layout or service.layout).items(), 1)]
     values = ", ".join(f"{text if name in as_written else typed(text, kind)} AS {name}" for text, name, kind in fields)
-    misfits = " ".join(f"WHEN {text} NOTNULL AND {typed(text, kind)} ISNULL THEN '{name}'" for text, name, kind in fields)
+    misfits = " ".join(
+        f"WHEN {text} NOTNULL AND {typed(text, kind)} ISNULL THEN '{name}'" for text, name, kind in fields
+    )
     return f"""
         SELECT * EXCLUDE (f), len(f) AS field_count, CASE {misfits} END AS first_misfit, {values}
         FROM ({SPLIT_LINES}) WHERE line_no <> 1 AND service = '{service.name}'"""

@@ -1,24 +1,17 @@
-"""Linear regression on numbers and categories: fitted by MLlib, stored as a table of weights, scored by joins."""
+"""A linear model of numbers and categories: stored as a table of weights, and scored by joins."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import finite
 from fareloom.operators.medians import exact_medians
-from fareloom.session import run_together
 from fareloom.sinks.files import write_report
 from fareloom.sources.tables import from_rows
 
-MAX_CATEGORIES = 1_000_000
-FOLDS = 20
-OUTLIER_DEVIATIONS = 6
-
 
 @dataclass(frozen=True)
 class Formula:
@@ -43,34 +36,6 @@ class Weight(NamedTuple):
     fill_value: float | None = None
 
 
-def _number(name: str) -> Column:
-    return F.expr(f"IF({finite(f'double({name})')}, double({name}), NULL)")
-
-
-def with_holdout(rows: DataFrame, formula: Formula, share: float = 0.2) -> DataFrame:
-    """Add ``held_out``, true for at most ``share`` of the rows. It depends on the rows' values, not their order.
-
-    Whole hash folds are held out while they fit the share, so a heap of copies cannot overfill it. Rows with a
-    far outlying number always train: a model that has never seen such a value would extrapolate wildly on it.
-    """
-    rows = rows.withColumn("_fold", F.pmod(F.xxhash64(*formula.features, formula.label), FOLDS))
-    summary = rows.agg(
-        F.expr(f"array({', '.join(f'count_if(_fold = {fold})' for fold in range(FOLDS))}) AS _sizes"),
-        *[F.array(F.avg(_number(name)), F.stddev_pop(_number(name))).alias(name) for name in formula.numbers],
-    ).first()
-    room, folds = share * sum(summary["_sizes"]), []
-    for fold, size in enumerate(summary["_sizes"]):
-        if size <= room:
-            room -= size
-            folds.append(fold)
-    held_out = F.col("_fold").isin(folds)
-    for name in formula.numbers:
-        mean, deviation = summary[name]
-        if deviation:
-            held_out &= F.coalesce(F.abs(_number(name) - mean) <= OUTLIER_DEVIATIONS * deviation, F.lit(True))
-    return rows.withColumn("held_out", held_out).drop("_fold")
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """A prediction is the intercept, plus each unscaled number times its weight, plus its categories' weights."""
@@ -129,7 +94,7 @@ class LinearModel:
         """
         terms, features = self._with_terms(rows), self.formula.features
         means = terms.agg(*[F.avg(f"_{name}").alias(name) for name in features], F.avg(self.prediction)).first()
-        moves = ", ".join(f"struct(-abs(_{name}) AS weakness, '{name}' AS feature, _{name} AS move)" for name in features)
+        moves = ", ".join(f"struct(-abs(_{name}), '{name}' AS feature, _{name} AS move)" for name in features)
         strongest = [
             f"_moves[{place}].{part} AS {title}_{place + 1}"
             for place in range(top)
@@ -145,10 +110,10 @@ class LinearModel:
     def _with_terms(self, rows: DataFrame) -> DataFrame:
         """Add each feature's term as ``_name``, and the prediction."""
         single = {entry.feature: entry for entry in self.weights if entry.feature not in self.formula.categories}
-        terms = {
-            f"_{name}": F.coalesce(_number(name), F.lit(single[name].fill_value)) * single[name].weight
-            for name in self.formula.numbers
-        }
+        terms = {}
+        for name in self.formula.numbers:
+            filled = F.when(F.expr(finite(f"double({name})")), F.col(name)).otherwise(single[name].fill_value)
+            terms[f"_{name}"] = filled * single[name].weight
         for name in self.formula.categories:
             entries = [(entry.category, entry.weight) for entry in self.weights if entry.feature == name]
             lookup = from_rows(rows.sparkSession, entries, f"_{name}_value string, _{name} double")
@@ -156,55 +121,3 @@ class LinearModel:
             terms[f"_{name}"] = F.expr(f"coalesce(_{name}, 0)")
         total = F.expr(" + ".join(terms)) + single["intercept"].weight
         return rows.withColumns(terms).withColumn(self.prediction, total)
-
-
-class TrainingSet:
-    """Rows encoded once for any number of fits: nulls filled with means, one indicator per category, null included."""
-
-    def __init__(self, rows: DataFrame, formula: Formula):
-        self.formula = formula
-        rows = rows.where(finite(formula.label))
-        tokens = F.expr(f"array({', '.join(f"concat_ws('=', '{name}', {name})" for name in formula.categories)})")
-        means = [F.avg(_number(name)) for name in formula.numbers]
-        (self.size, self.label_deviation, *fills), seen = run_together(
-            rows.sparkSession,
-            rows.agg(F.count("*"), F.stddev_pop(formula.label), *means).first,
-            rows.select(F.explode(tokens)).distinct().limit(MAX_CATEGORIES + 1).collect,
-        )
-        if len(seen) > MAX_CATEGORIES:
-            raise ValueError(f"{', '.join(formula.categories)} have more than {MAX_CATEGORIES} values; they are ids")
-        self.fills = {name: mean or 0.0 for name, mean in zip(formula.numbers, fills)}
-        self.indicators = sorted(token for token, in seen)
-        self.vectors = rows.select(
-            F.col(formula.label).alias("label"),
-            tokens.alias("tokens"),
-            *[F.coalesce(_number(name), F.lit(fill)).alias(name) for name, fill in self.fills.items()],
-        )
-        if self.size:
-            encoder = CountVectorizerModel.from_vocabulary(self.indicators, "tokens", "indicators")
-            assembler = VectorAssembler(inputCols=[*formula.numbers, "indicators"], outputCol="features")
-            self.vectors = assembler.transform(encoder.transform(self.vectors)).select("label", "features")
-
-    def fit(self, l1: float, l2: float) -> LinearModel:
-        """Minimize the squared errors, plus ``l1`` times the absolute and ``l2`` times the squared weights.
-
-        Up to 4,096 inputs, MLlib sums the normal equations in one pass and iterates on those alone.
-        """
-        intercept, weights = 0.0, [0.0] * len(self.fills)
-        if self.size:
-            # MLlib halves and averages the squared errors, and divides the squared penalty by the label's deviation.
-            lasso, ridge = l1 / (2 * self.size), l2 * self.label_deviation / self.size
-            fitted = LinearRegression(
-                regParam=lasso + ridge,
-                elasticNetParam=lasso / (lasso + ridge) if lasso else 0.0,
-                standardization=False,
-                maxIter=2000,
-                tol=1e-9,
-            ).fit(self.vectors)
-            intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-        entries = [Weight("intercept", None, intercept)]
-        entries += [Weight(name, None, weight, fill) for (name, fill), weight in zip(self.fills.items(), weights)]
-        for token, weight in zip(self.indicators, weights[len(self.fills) :]):
-            feature, has_value, value = token.partition("=")
-            entries.append(Weight(feature, value if has_value else None, weight))
-        return LinearModel(self.formula, entries)

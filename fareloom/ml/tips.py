@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.folders import scratch_folder
-from fareloom.ml.linear import Formula, LinearModel, TrainingSet, with_holdout
+from fareloom.ml.linear import Formula, LinearModel
+from fareloom.ml.training import TrainingSet, with_holdout
 from fareloom.operators.medians import exact_medians
 from fareloom.services import YELLOW
 from fareloom.session import run_together

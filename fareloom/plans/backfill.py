@@ -29,7 +29,9 @@ def _rows_per_month(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy("file_month").count().collect())
 
 
-def backfill(trips: DataFrame, service: Service, output: str, first: str | None = None, last: str | None = None) -> None:
+def backfill(
+    trips: DataFrame, service: Service, output: str, first: str | None = None, last: str | None = None
+) -> None:
     """Load the deliveries from month ``first`` to ``last`` that the ledger does not list yet.
 
     A row is skipped if a delivery loaded before holds the same trip. Each delivery is its own partition of the

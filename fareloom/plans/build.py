@@ -70,7 +70,9 @@ def build_models(sources: Sources, warehouse: Warehouse, target: Target = PRODUC
     )
 
 
-def build_mart_from_csv(landing: Landing, payment_types: DataFrame, zones: DataFrame, warehouse: Warehouse) -> DataFrame:
+def build_mart_from_csv(
+    landing: Landing, payment_types: DataFrame, zones: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Merge all landed deliveries into the raw tables, then rebuild the fact table and return the revenue mart."""
 
     def load(service):

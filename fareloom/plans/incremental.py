@@ -61,7 +61,8 @@ def _load_in_two_runs(sources: Sources, first_run_until: str, added_later: Seque
     spark = sources.green.sparkSession
     table = fact_table(spark, scratch_folder(spark, "fact_trips"))
     first_facts = sources.where(F.col("file_month") <= first_run_until).facts().drop(*added_later)
-    merge_newer_trips(table, first_facts, {name: FACT_CONTRACT[name] for name in FACT_CONTRACT if name not in added_later})
+    first_contract = {name: kind for name, kind in FACT_CONTRACT.items() if name not in added_later}
+    merge_newer_trips(table, first_facts, first_contract)
     merge_newer_trips(table, sources.facts())
     return table.read()
 

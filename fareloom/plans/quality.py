@@ -149,7 +149,9 @@ def undocumented_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_value.agg(F.count("*").alias("row_count"))
 
 
-def source_freshness(spark: SparkSession, data_dir: str, checked_at: Sequence[datetime] = FRESHNESS_CHECKS) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, checked_at: Sequence[datetime] = FRESHNESS_CHECKS
+) -> DataFrame:
     """Each raw source graded by its newest pickup: a warning after 24 hours, an error after 48."""
     return stack(
         grade_freshness(read_table(spark, data_dir, service.table), service.pickup, checked_at).select(

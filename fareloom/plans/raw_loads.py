@@ -107,9 +107,8 @@ def merge_into_warehouse(landing: Landing, warehouse: Warehouse, service: Servic
     target, by_date = f"{service.name}_trips_raw", ByDate(service.pickup)
     layout = {name: DECIMAL if kind == "double" else kind for name, kind in service.layout.items()}
     lines = landing.delivery_lines(service, months)
-    external = register_view(
-        f"{service.name}_delivery_files", good_rows(lines, layout, ignore_surplus=True, as_written=(*TEXT_IDS, "trip_type"))
-    )
+    good = good_rows(lines, layout, ignore_surplus=True, as_written=(*TEXT_IDS, "trip_type"))
+    external = register_view(f"{service.name}_delivery_files", good)
     rows = _identified(external, service, F.unhex(row_hash(_trip_texts(service, "+00"))))
     warehouse.ensure(target, _described(rows.schema, service.standard_time_names), f"{by_date.column} date")
     delivered, _ = run_together(

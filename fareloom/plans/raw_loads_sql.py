@@ -21,7 +21,7 @@ def _trip_text(service: Service, suffix: str) -> str:
 
 
 def _staged(service: Service) -> str:
-    fare, distance = (rf"regexp_replace(({name} + 0)::VARCHAR, '\.0$', '')" for name in ("fare_amount", "trip_distance"))
+    fare, distance = map(r"regexp_replace(({} + 0)::VARCHAR, '\.0$', '')".format, ("fare_amount", "trip_distance"))
     row_id = f"md5(concat({_trip_text(service, '')}, {fare}, {distance}))"
     return _first_deliveries(service, row_id, good_lines(service, _IDS))
 

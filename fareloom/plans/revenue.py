@@ -28,15 +28,17 @@ REPORT_AMOUNTS = (
     "congestion_surcharge",
 )
 HOURLY_START = date(2020, 1, 1)
+HOURLY_FILES = 20
 CATALOG_FORMATS = ("parquet", "orc", "delta", "iceberg", "hive")
 
 
 def combine_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Stack raw trips on the columns that both services have, tagged with their service_type."""
-    feeds = zip(METERED, (green, yellow))
-    return stack_tagged(
-        {service.name: trips.withColumnsRenamed(service.standard_time_names) for service, trips in feeds}, "service_type"
-    )
+    feeds = {
+        service.name: trips.withColumnsRenamed(service.standard_time_names)
+        for service, trips in zip(METERED, (green, yellow))
+    }
+    return stack_tagged(feeds, "service_type")
 
 
 def monthly_revenue(green: DataFrame, yellow: DataFrame) -> DataFrame:
@@ -82,11 +84,10 @@ def save_monthly_table(
 
 def hourly_revenue(trips: DataFrame, service: Service, start: date = HOURLY_START) -> DataFrame:
     """Revenue and trips per pickup hour and zone, from a day on."""
+    hour, zone = period_start(service.pickup, HOUR), F.col("pulocationid").cast("bigint")
     return (
         trips.where(F.col(service.pickup) >= midnight(start))
-        .groupBy(
-            period_start(service.pickup, HOUR).alias("pickup_hour"), F.col("pulocationid").cast("bigint").alias("zone_id")
-        )
+        .groupBy(hour.alias("pickup_hour"), zone.alias("zone_id"))
         .agg(F.sum("total_amount").cast("double").alias("revenue"), F.count("*").alias("trips"))
     )
 
@@ -106,7 +107,7 @@ def with_zone_names(hours: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def write_hourly_reports(
-    green: DataFrame, yellow: DataFrame, output: str, start: date = HOURLY_START, files: int | None = 20
+    green: DataFrame, yellow: DataFrame, output: str, start: date = HOURLY_START, files: int | None = HOURLY_FILES
 ) -> DataFrame:
     """Replace the ``green``, ``yellow`` and ``combined`` hourly reports under ``output``; return the last."""
     writes = [
@@ -146,7 +147,7 @@ def green_hourly_revenue(spark: SparkSession, data_dir: str, start: date = HOURL
     return write_report(hours, scratch_folder(spark, "hourly_revenue"))
 
 
-def hourly_revenue_both_services(spark: SparkSession, data_dir: str, files: int = 20) -> DataFrame:
+def hourly_revenue_both_services(spark: SparkSession, data_dir: str, files: int = HOURLY_FILES) -> DataFrame:
     """Green and yellow revenue per hour and zone, side by side."""
     return write_hourly_reports(*_read_both(spark, data_dir), scratch_folder(spark, "hourly_revenue"), files=files)
 

@@ -36,18 +36,29 @@ def partition_sizes(table: DataFrame, layout: ByDate) -> DataFrame:
     return table.groupBy(layout.column).agg(F.count("*").alias("total_rows")).orderBy(F.desc("total_rows"))
 
 
+def scan_cost(rows: DataFrame) -> DataFrame:
+    """The files, bytes and rows behind a stored table, or behind a selection of its partitions."""
+    files = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    return files.selectExpr(
+        "count(*) AS files_read", "coalesce(sum(file_size), 0) AS bytes_read", "coalesce(sum(count), 0) AS rows_read"
+    )
+
+
+def _store_in_each_layout(trips: DataFrame, layouts: Mapping[str, ByDate | None]) -> dict[str, DataFrame]:
+    warehouse = Warehouse.scratch(trips.sparkSession)
+    writes = [partial(warehouse.replace, f"trips_{name}", trips, layout) for name, layout in layouts.items()]
+    return dict(zip(layouts, run_together(trips.sparkSession, *writes)))
+
+
 def _days_in_each_layout(
     trips: DataFrame, time: str, layouts: Mapping[str, ByDate | None], first: date, last: date
 ) -> dict[str, DataFrame]:
     """Store all trips once per layout, and select some whole days from each table in the way that it can skip."""
-    warehouse = Warehouse.scratch(trips.sparkSession)
-
-    def store_and_select(name: str, layout: ByDate | None) -> DataFrame:
-        days = layout.between(first, last) if layout else within_days(time, first, last + timedelta(days=1))
-        return warehouse.replace(f"trips_{name}", trips, layout).where(days)
-
-    selections = run_together(trips.sparkSession, *(partial(store_and_select, *item) for item in layouts.items()))
-    return dict(zip(layouts, selections))
+    by_time = within_days(time, first, last + timedelta(days=1))
+    return {
+        name: table.where(layouts[name].between(first, last) if layouts[name] else by_time)
+        for name, table in _store_in_each_layout(trips, layouts).items()
+    }
 
 
 def _count_in_each(tables: Mapping[str, DataFrame], condition: Column) -> DataFrame:
@@ -85,6 +96,16 @@ def partitioned_vendors_in_month(
     return stack(rows.selectExpr(f"'{name}' AS layout", "vendorid") for name, rows in tables.items()).distinct()
 
 
+def partition_pruning_savings(
+    spark: SparkSession, data_dir: str, first: date = date(2019, 6, 1), last: date = date(2019, 6, 30)
+) -> DataFrame:
+    """What a question about some days of yellow pickups has to open, in a plain and in a date-partitioned table."""
+    trips = read_table(spark, data_dir, YELLOW.table)
+    tables = _store_in_each_layout(trips, {"plain": None, "partitioned": BY_PICKUP_DATE})
+    tables["partitioned"] = tables["partitioned"].where(BY_PICKUP_DATE.between(first, last))
+    return stack(scan_cost(rows).select(F.lit(name).alias("layout"), "*") for name, rows in tables.items())
+
+
 def clustered_vendor_trip_count(
     spark: SparkSession, data_dir: str, vendor: int = 1, first: date = date(2019, 6, 1), last: date = date(2020, 12, 31)
 ) -> DataFrame:

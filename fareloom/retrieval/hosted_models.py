@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fareloom.folders import scratch_folder
+from fareloom.folders import materialize, scratch_folder
 from fareloom.retrieval.passages import UNIT, cut_into_units, question_context_retrieval
-from fareloom.retrieval.vectors import DIMENSIONS
+from fareloom.retrieval.vectors import DIMENSIONS, VectorIndex, usable_vectors
 from fareloom.sinks.files import write_report
 from fareloom.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def closest_sentence(prompts: list[dict]) -> list[str]:
     for prompt in prompts:
         asked = set(_words(prompt["question"] or ""))
         sentences = [part.strip() for passage in prompt["passages"] for part in re.split(r"(?<=[.!?])\s|\n", passage)]
-        answers.append(max(sentences, key=lambda sentence: len(asked.intersection(_words(sentence))), default=NO_ANSWER))
+        answers.append(max(sentences, key=lambda sentence: len(asked & set(_words(sentence))), default=NO_ANSWER))
     return answers
 
 
@@ -77,10 +77,24 @@ def ask(model: Model, request: Column, result_type: pa.DataType) -> Column:
     return call_in_groups.asNondeterministic()(request)
 
 
-def embed_units(units: DataFrame, model: Model) -> DataFrame:
-    """Add each unit's ``embedding``. The units are spread out first, so a long document does not hold up one task."""
-    spread = units.repartition(units.sparkSession.sparkContext.defaultParallelism, *UNIT)
-    return spread.withColumn("embedding", ask(model, F.col("unit_text"), pa.list_(pa.float32())))
+def embed(texts: DataFrame, keys: Sequence[str], text: str, model: Model) -> DataFrame:
+    """Add each text's ``embedding``. The texts are spread out first, so a long document does not hold up one task."""
+    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, *keys)
+    return spread.withColumn("embedding", ask(model, F.col(text), pa.list_(pa.float32())))
+
+
+def retrieve_by_embedding(
+    questions: DataFrame, units: DataFrame, model: Model, dimensions: int = DIMENSIONS, k: int = 3
+) -> DataFrame:
+    """For each question, the ``k`` embedded units nearest to it, in the same columns as `passages.retrieve` gives.
+
+    ``model`` must be the one that embedded the units.
+    """
+    asked = materialize(embed(questions.where("text IS NOT NULL"), ["item_id"], "text", model), "question_vectors")
+    index = VectorIndex(usable_vectors(units.withColumn("unit", F.struct(*UNIT)), "unit", "embedding", dimensions), k)
+    matches = materialize(index.exact(usable_vectors(asked, "item_id", "embedding", dimensions)), "matches")
+    with_text = matches.select("*", "unit_id.*").join(units, list(UNIT))
+    return with_text.selectExpr("question_id AS item_id", "match_rank", *UNIT, "similarity", "unit_text")
 
 
 def answer_questions(questions: DataFrame, matches: DataFrame, model: Model) -> DataFrame:
@@ -95,20 +109,25 @@ def answer_questions(questions: DataFrame, matches: DataFrame, model: Model) ->
         F.expr("coalesce(context.unit_text, array()) AS passages"),
     )
     sources = "concat_ws(', ', transform(context, unit -> concat(unit.doc_id, '#', unit.unit_no))) AS sources"
-    return (
-        questions.join(matches.groupBy("item_id").agg(in_rank_order), "item_id", "left")
-        .repartition(questions.sparkSession.sparkContext.defaultParallelism, "item_id")
-        .select("item_id", F.col("text").alias("question"), ask(model, prompt, pa.string()).alias("answer"), F.expr(sources))
-    )
+    in_context = questions.join(matches.groupBy("item_id").agg(in_rank_order), "item_id", "left")
+    spread = in_context.repartition(questions.sparkSession.sparkContext.defaultParallelism, "item_id")
+    answered = spread.withColumn("answer", ask(model, prompt, pa.string()))
+    return answered.selectExpr("item_id", "text AS question", "answer", sources)
 
 
 def embed_document_units(spark: SparkSession, data_dir: str, model: Model = hashed_words) -> DataFrame:
     """Every unit of the documents with its embedding, as stored."""
     units = cut_into_units(read_table(spark, data_dir, "documents"))
-    return write_report(embed_units(units, model), scratch_folder(spark, "embeddings"))
+    return write_report(embed(units, UNIT, "unit_text", model), scratch_folder(spark, "embeddings"))
+
+
+def embedded_context_retrieval(spark: SparkSession, data_dir: str, model: Model = hashed_words) -> DataFrame:
+    """The three passages nearest to each question, with questions and passages embedded by the same model."""
+    questions = read_table(spark, data_dir, "benchmark")
+    return retrieve_by_embedding(questions, embed_document_units(spark, data_dir, model), model)
 
 
 def answer_with_context(spark: SparkSession, data_dir: str, model: Model = closest_sentence) -> DataFrame:
     """Every question answered from its three best passages. The answers are stored, so the model is asked once."""
-    answers = answer_questions(read_table(spark, data_dir, "benchmark"), question_context_retrieval(spark, data_dir), model)
-    return write_report(answers, scratch_folder(spark, "answers"))
+    questions, matches = read_table(spark, data_dir, "benchmark"), question_context_retrieval(spark, data_dir)
+    return write_report(answer_questions(questions, matches, model), scratch_folder(spark, "answers"))

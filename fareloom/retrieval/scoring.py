@@ -24,5 +24,6 @@ def best_in_tile(similarities: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarr
 
 
 def best_overall(candidates: DataFrame, question: str, unit: Sequence[str], k: int) -> DataFrame:
-    """Each question's ``k`` candidates of greatest ``similarity``, with their ``match_rank``; ties to the first unit."""
-    return top_per_key(candidates, [question], [F.rint(F.col("similarity") * TIE_SCALE).desc(), *unit], k, "match_rank")
+    """Each question's ``k`` most similar candidates, with their ``match_rank``. Ties go to the first unit."""
+    grade = F.rint(F.col("similarity") * TIE_SCALE)
+    return top_per_key(candidates, [question], [grade.desc(), *unit], k, "match_rank")

@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fareloom.folders import materialize
 from fareloom.operators.ranking import first_per_key, top_per_key
@@ -29,15 +31,12 @@ _CENTROID_STEPS = 8
 _QUESTIONS_PER_PRODUCT = 128
 # Keeps ties, and the floating-point error of angles near zero, on the safe side of every bound.
 _SLACK = 1e-6
-_MATCH = pa.schema(
-    {"question_id": pa.int64(), "unit_id": pa.int64(), "similarity": pa.float64(), "probe_no": pa.int32()}
-)
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """``id`` and ``vector`` of the rows whose vector has the right length, only finite elements, and a direction."""
     # Looking for NaN gives null, and so fails the filter too, if an element is null.
-    return rows.selectExpr(f"bigint({key}) AS id", f"{vector} AS vector").where(f"""
+    return rows.selectExpr(f"{key} AS id", f"{vector} AS vector").where(f"""
         size(vector) = {dimensions} AND NOT array_contains(vector, float('NaN'))
         AND greatest(array_max(vector), -array_min(vector)) NOT IN (0D, double('Infinity'))""")
 
@@ -72,14 +71,15 @@ def _angles(vectors: pa.Array, centroids: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(_directions(vectors) @ centroids.T, -1, 1))
 
 
-def _search_tile(questions: pa.Table, units: pa.Table, k: int, skip_self: bool) -> pa.Table:
+def _search_tile(questions: pa.Table, units: pa.Table, k: int, skip_self: bool, schema: pa.Schema) -> pa.Table:
     if not questions.num_rows or not units.num_rows:
-        return _MATCH.empty_table()
+        return schema.empty_table()
     units = units.sort_by("id")
     asked, stored = _directions(questions["vector"]), _directions(units["vector"])
-    question_ids, unit_ids = questions["id"].to_numpy(), units["id"].to_numpy()
-    own_column = np.minimum(np.searchsorted(unit_ids, question_ids), len(unit_ids) - 1)
-    is_stored = skip_self & (unit_ids[own_column] == question_ids)
+    own_column = np.full(len(asked), -1)
+    if skip_self:
+        own_column = pc.index_in(questions["id"], units["id"]).fill_null(-1).to_numpy()
+    is_stored = own_column >= 0
     found = []
     for start in range(0, len(asked), _QUESTIONS_PER_PRODUCT):
         block = slice(start, start + _QUESTIONS_PER_PRODUCT)
@@ -90,8 +90,8 @@ def _search_tile(questions: pa.Table, units: pa.Table, k: int, skip_self: bool)
     rows, columns = map(np.concatenate, zip(*found))
     # Summed pair by pair, a similarity has the same last digits in whichever tile it is found.
     similarities = (asked[rows] * stored[columns]).sum(axis=1)
-    matches = [question_ids[rows], unit_ids[columns], similarities, questions["probe_no"].to_numpy()[rows]]
-    return pa.table(matches, schema=_MATCH).filter(similarities >= questions["floor"].to_numpy()[rows] - _SLACK)
+    matches = [questions["id"].take(rows), units["id"].take(columns), similarities, questions["probe_no"].take(rows)]
+    return pa.table(matches, schema=schema).filter(similarities >= questions["floor"].to_numpy()[rows] - _SLACK)
 
 
 class VectorIndex:
@@ -107,7 +107,8 @@ class VectorIndex:
         @F.arrow_udf("cell int, angle double")
         def nearest_cell(vectors: pa.Array) -> pa.Array:
             angles = _angles(vectors, centroids)
-            return pa.StructArray.from_arrays([angles.argmin(axis=1).astype(np.int32), angles.min(axis=1)], ["cell", "angle"])
+            nearest = [angles.argmin(axis=1).astype(np.int32), angles.min(axis=1)]
+            return pa.StructArray.from_arrays(nearest, ["cell", "angle"])
 
         # Ties go to the smaller id, so of many equal vectors only the first few can ever be returned.
         contenders = first_per_key(store, [F.col("vector").cast("string")], ["id"], k + 1)
@@ -160,7 +161,7 @@ class VectorIndex:
         return cells_within_reach("vector", "floor") if len(centroids) else F.array().cast("array<int>")
 
     def _search(self, questions: DataFrame, probes: int | None = None) -> DataFrame:
-        """Candidates from the cells, at most the ``probes`` nearest, that may hold a vector above a question's floor."""
+        """Candidates from each cell, or each of the ``probes`` nearest, that may beat a question's floor."""
         routed = materialize(questions.withColumn("cells", self._cells_to_probe(probes)), "vector_probes")
         visits = routed.selectExpr("id", "vector", "floor", "posexplode(cells) AS (probe_no, cell)")
         slices = visits.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {TILE_QUESTIONS})) AS slices"))
@@ -169,19 +170,20 @@ class VectorIndex:
         asking = visits.join(tiling, "cell").selectExpr(
             *visits.columns, "pmod(hash(id), slices) AS slice", "explode(sequence(0, shards - 1)) AS shard"
         )
-        stored = (
-            self.units.select("id", "vector", "home.cell")
-            .join(tiling, "cell")
-            .selectExpr("id", "vector", "cell", "pmod(hash(id), shards) AS shard", "explode(sequence(0, slices - 1)) AS slice")
+        stored = self.units.select("id", "vector", "home.cell").join(tiling, "cell").selectExpr(
+            "id", "vector", "cell", "pmod(hash(id), shards) AS shard", "explode(sequence(0, slices - 1)) AS slice"
         )
         tile, k, skip_self = ("cell", "shard", "slice"), self.k, self.skip_self
-        return (
-            asking.groupBy(*tile)
-            .cogroup(stored.groupBy(*tile))
-            .applyInArrow(
-                lambda asked, units: _search_tile(asked, units, k, skip_self),
-                "question_id bigint, unit_id bigint, similarity double, probe_no int",
-            )
+        match = (
+            StructType()
+            .add("question_id", asking.schema["id"].dataType)
+            .add("unit_id", stored.schema["id"].dataType)
+            .add("similarity", "double")
+            .add("probe_no", "integer")
+        )
+        tiles = asking.groupBy(*tile).cogroup(stored.groupBy(*tile))
+        return tiles.applyInArrow(
+            lambda asked, units: _search_tile(asked, units, k, skip_self, to_arrow_schema(match)), match
         )
 
 

@@ -1,6 +1,6 @@
 """Tables of a relational database, reached over JDBC."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -12,6 +12,7 @@ from fareloom.session import is_local
 
 URL_SETTING = "spark.fareloom.jdbc.url"
 LOAD_ATTEMPTS = 3
+ROW_KEY = "row_key"
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,24 @@ class Database:
         numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._load(table, numbered, lambda: self._execute(f"DELETE FROM {table} WHERE {own_rows}"), own_rows)
 
+    def create_keyed(self, table: str, empty: DataFrame) -> None:
+        """Replace a table with an empty one that `upsert` can fill: the columns, and a unique row_key."""
+        self._write(table, empty.withColumn(ROW_KEY, F.lit("")), "overwrite")
+        self._execute(f"CREATE UNIQUE INDEX {table.rsplit('.')[-1]}_key ON {table} ({self._quoted(ROW_KEY)})")
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the stored rows that have the keys of ``rows``, null equalling null, and insert the rest.
+
+        Executors fill a staging table in parallel, and one transaction moves its rows into the table.
+        """
+        staging, row_key = f"{table}_incoming", self._quoted(ROW_KEY)
+        key_text = F.to_json(F.struct(*keys), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        self.replace(staging, rows.withColumn(ROW_KEY, F.md5(key_text)))
+        self._execute(
+            f"DELETE FROM {table} WHERE {row_key} IN (SELECT {row_key} FROM {staging})",
+            f"INSERT INTO {table} SELECT * FROM {staging}",
+        )
+
     def _load(self, table: str, rows: DataFrame, clear: Callable[[], None], own_rows: str) -> None:
         """Each task commits by itself, so one that is lost right after its commit writes twice. The count shows it."""
         rows.persist()
@@ -81,24 +100,30 @@ class Database:
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
+        if ROW_KEY in rows.columns:
+            writer = writer.option("createTableColumnTypes", f"{ROW_KEY} VARCHAR(32)")
         writer.jdbc(self.url, table, mode, dict(self.properties))
 
     def _first_row(self, query: str):
         return self.spark.read.format("jdbc").options(url=self.url, query=query, **self.properties).load().first()
 
-    def _with_connection(self, use: Callable):
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            return use(connection)
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
         finally:
             connection.close()
 
-    def _execute(self, statement: str) -> None:
-        self._with_connection(lambda connection: connection.createStatement().executeUpdate(statement))
-
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)

@@ -17,24 +17,30 @@ from fareloom.folders import scratch_folder
 from fareloom.functions import avro
 from fareloom.services import YELLOW
 from fareloom.session import run_together
+from fareloom.sources.csv_lines import good_rows
+from fareloom.sources.landing import scratch_landing
 from fareloom.sources.tables import read_table
 from fareloom.streaming.job import QUARANTINE, StreamJob, drain
+from fareloom.streaming.publishing import publish_to_scratch
 from fareloom.streaming.topics import PLACE, FolderTopic, Topic
 
 
 def record_schema(name: str, **types: str | list[str]) -> str:
     """The JSON of a flat record schema. A union that starts with null defaults to null."""
     fields = [
-        {"name": field, "type": kind, **({"default": None} if kind[0] == "null" else {})} for field, kind in types.items()
+        {"name": field, "type": kind, **({"default": None} if kind[0] == "null" else {})}
+        for field, kind in types.items()
     ]
     return json.dumps({"type": "record", "name": name, "fields": fields})
 
 
-FARE_KEY_ID, FARE_VALUE_ID = 1, 2
+# The ids under which the registry knows the schemas that are published here.
+FARE_KEY_ID, FARE_VALUE_ID, FIRST_RIDE_ID = 1, 2, 3
 FARE_KEY = record_schema("FareKey", vendor_id="int")
 FARE_VALUE = record_schema(
     "Fare", vendor_id="int", passenger_count="int", trip_distance="float", payment_type="int", total_amount="float"
 )
+FIRST_RIDE = record_schema("Ride", vendor_id="string", passenger_count="int", trip_distance="double")
 RIDE = record_schema(
     "Ride", vendor_id="string", passenger_count="int", trip_distance="double", pu_location_id=["null", "long"]
 )
@@ -82,7 +88,7 @@ def decode_framed(messages: DataFrame, message: str, registry: DataFrame, reader
             records = pa.nulls(len(rows), record_type)
             if compatible:
                 records = avro.decode(bodies.take(rows), avro.record_fields(writer_json), reader)
-            parts.append(pa.StructArray.from_arrays([pa.repeat(compatible, len(rows)), records], fields=list(result_type)))
+            parts.append(pa.StructArray.from_arrays([pa.repeat(compatible, len(rows)), records], type=result_type))
         return pa.concat_arrays(parts).take(np.argsort(order))
 
     fault = """CASE
@@ -115,6 +121,16 @@ def publish_fares(trips: DataFrame, topic: Topic, refused_path: str) -> None:
     )
 
 
+def ride_messages(lines: DataFrame) -> DataFrame:
+    """Good yellow CSV lines as records of the first ride schema, keyed by vendor. All three values must be there."""
+    rides = (
+        good_rows(lines, YELLOW.layout, as_written=["vendorid"])
+        .selectExpr("vendorid AS vendor_id", "try_cast(passenger_count AS int) AS passenger_count", "trip_distance")
+        .dropna()
+    )
+    return rides.select(F.expr("binary(vendor_id) AS msg_key"), framed(FIRST_RIDE_ID, FIRST_RIDE).alias("msg_value"))
+
+
 def consume_fares(job: StreamJob, messages: DataFrame, registry: DataFrame) -> None:
     """Append to ``fares`` the messages whose key and value both decode; quarantine the others."""
     keyed = decode_framed(messages, "msg_key", registry, FARE_KEY, "key")
@@ -164,6 +180,12 @@ def publish_fares_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read().select("msg_key", "msg_value")
 
 
+def publish_rides_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow CSV files published as Avro rides under their vendor's id."""
+    lines = scratch_landing(spark, data_dir, YELLOW).delivery_lines(YELLOW)
+    return publish_to_scratch(ride_messages(lines)).read().select("msg_key", "msg_value")
+
+
 def avro_fares_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Avro fare messages, with keys and values decoded by their registered schemas."""
     return _consume(spark, data_dir, consume_fares, "fares_avro").read("fares")
@@ -178,4 +200,5 @@ def avro_rides_evolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avro_schema_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which versions of each registered schema can read each other."""
-    return compatibility_report(read_table(spark, data_dir, "avro_schemas"), read_table(spark, data_dir, "avro_messages"))
+    registry = read_table(spark, data_dir, "avro_schemas")
+    return compatibility_report(registry, read_table(spark, data_dir, "avro_messages"))

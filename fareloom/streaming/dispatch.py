@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.times import HOUR, MINUTE, period_number, seconds_between
-from fareloom.streaming.decoding import INTEGER, STRING, TIME, decode_json, readable
+from fareloom.services import published_name
+from fareloom.streaming.decoding import INTEGER, NUMBER, STRING, TIME, decode_json, readable
 from fareloom.streaming.encoding import delimited_messages, json_messages
 from fareloom.streaming.job import StreamJob, drain
-from fareloom.streaming.topics import FolderTopic
+from fareloom.streaming.publishing import KEYED_RIDE_COLUMNS
+from fareloom.streaming.topics import PLACE, FolderTopic
 from fareloom.streaming.windows import periods_in_reach, tumbling
 
 COUNT_WINDOW_SECONDS = 10
@@ -27,6 +29,14 @@ MATCH_FIELDS = {
     "lastDropoffTime": "last_dropoff_time",
 }
 
+_JSON_TYPES = {"string": STRING, "timestamp": TIME, "bigint": INTEGER, "double": NUMBER}
+KEYED_RIDE = {published_name(name): _JSON_TYPES[kind] for name, kind in KEYED_RIDE_COLUMNS.items()}
+
+
+def copy_keyed_rides(job: StreamJob, messages: DataFrame) -> None:
+    """Append each finished ride that is readable in all eighteen fields to ``rides``, with its key."""
+    job.append_checked("rides", decode_json(messages, KEYED_RIDE), [*PLACE, "msg_key", *KEYED_RIDE_COLUMNS])
+
 
 def _keyed(messages: DataFrame) -> DataFrame:
     return messages.where("msg_key IS NOT NULL AND msg_value IS NOT NULL").selectExpr("msg_key AS zone_key", "msg_time")
@@ -64,9 +74,9 @@ def zone_count_changelog(job: StreamJob, messages: DataFrame) -> None:
 def zone_window_counts(job: StreamJob, messages: DataFrame) -> None:
     """Publish changed ten-second counts per zone key to ``window_counts`` at once, with five seconds of grace."""
     rides = [F.count("*").alias("ride_count")]
-    counts = tumbling(_keyed(messages), "msg_time", COUNT_WINDOW_SECONDS, "5 seconds", ["zone_key"], rides).selectExpr(
-        "window_start", f"window_start + INTERVAL {COUNT_WINDOW_SECONDS} SECONDS AS window_end", "zone_key", "ride_count"
-    )
+    window_end = f"window_start + INTERVAL {COUNT_WINDOW_SECONDS} SECONDS AS window_end"
+    counts = tumbling(_keyed(messages), "msg_time", COUNT_WINDOW_SECONDS, "5 seconds", ["zone_key"], rides)
+    counts = counts.selectExpr("window_start", window_end, "zone_key", "ride_count")
     updates = json_messages(counts, {name: name for name in counts.columns}, "zone_key", keep=counts.columns)
     job.publish("window_counts", updates, "update", ["window_start", "zone_key"])
 
@@ -120,6 +130,11 @@ def _topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
     return FolderTopic.stored(spark, data_dir, "dispatch_messages", name)
 
 
+def stream_keyed_rides_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable messages of the topic of finished rides as typed rows."""
+    return drain(spark, copy_keyed_rides, _topic(spark, data_dir, "rides")).read("rides")
+
+
 def stream_zone_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every running count that was published: 1 to n for a zone key with n rides."""
     return drain(spark, zone_count_changelog, _topic(spark, data_dir, "rides")).read("zone_counts")

@@ -1,9 +1,23 @@
 """What the jobs over the dispatch topics have published once both are processed, in DuckDB SQL."""
 
-from fareloom.functions.parsing_sql import readable
+from fareloom.functions.parsing_sql import readable, text_of
+from fareloom.services import YELLOW, published_name
 
 _KEYED_RIDES = "FROM dispatch_messages WHERE topic = 'rides' AND msg_key IS NOT NULL AND msg_value IS NOT NULL"
 
+_SQL_TYPES = {**YELLOW.layout, "vendorid": "string", "payment_type": "string"}
+_JSON_TYPES = {"string": "string", "timestamp": "time", "bigint": "integer", "double": "number"}
+_RIDE_FIELDS = {published_name(name): _JSON_TYPES[kind] for name, kind in _SQL_TYPES.items()}
+_RIDE_VALUES = ", ".join(
+    f"{text_of(published_name(name))}::{kind.replace('timestamp', 'timestamptz')} AS {name}"
+    for name, kind in _SQL_TYPES.items()
+)
+
+FINISHED_RIDES_SQL = f"""
+SELECT partition_id, msg_offset, msg_key, {_RIDE_VALUES}
+{readable("dispatch_messages WHERE topic = 'rides'", **_RIDE_FIELDS)}
+"""
+
 RUNNING_ZONE_COUNTS_SQL = f"""
 SELECT msg_key AS zone_key, row_number() OVER (PARTITION BY msg_key) AS ride_count {_KEYED_RIDES}
 """

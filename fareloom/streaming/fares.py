@@ -32,9 +32,16 @@ def validate_fares(job: StreamJob, messages: DataFrame) -> None:
 
 
 def route_by_amount(job: StreamJob, messages: DataFrame) -> None:
-    """Forward each valid message unchanged to the ``high_amount`` or the ``low_amount`` route of ``routed``."""
+    """Forward each valid message unchanged to the ``high_amount`` or the ``low_amount`` folder of ``routed``.
+
+    A job with brokers also forwards it to the topic of that name.
+    """
+    fares = decode_fares(messages)
     route = F.when(F.col("total_amount") >= HIGH_AMOUNT, "high_amount").otherwise("low_amount")
-    job.append_checked("routed", decode_fares(messages), [*PLACE, "route", "msg_key", "msg_value"], route)
+    job.append_checked("routed", fares, [*PLACE, "route", "msg_key", "msg_value"], route)
+    if job.brokers:
+        for name in ("high_amount", "low_amount"):
+            job.publish(name, readable(fares).where(route == name).select("msg_key", "msg_value"))
 
 
 def vendor_ride_counts(job: StreamJob, messages: DataFrame) -> None:
@@ -74,4 +81,5 @@ def stream_vendor_ride_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vendor_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last count published for every vendor and minute."""
-    return drain(spark, vendor_minute_counts, _fare_topic(spark, data_dir)).read("minute_rides").drop("msg_key", "msg_value")
+    job = drain(spark, vendor_minute_counts, _fare_topic(spark, data_dir))
+    return job.read("minute_rides").drop("msg_key", "msg_value")

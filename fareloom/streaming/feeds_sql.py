@@ -21,11 +21,12 @@ _GREEN_TEXTS = {name: text_of(published_name(name)) for name in GREEN.layout}
 _GREEN_VALUES = {
     name: typed(_GREEN_TEXTS[name], kind.replace("timestamp", "string")) for name, kind in GREEN.layout.items()
 }
+_GREEN_FITS = [f"(coalesce({text}, '') = '' OR {_GREEN_VALUES[name]} NOTNULL)" for name, text in _GREEN_TEXTS.items()]
 
 GREEN_ROW_TABLE_SQL = f"""
 SELECT {", ".join(f"{value} AS {name}" for name, value in _GREEN_VALUES.items())}
 {readable("feed_messages WHERE topic = 'green_rows'", **{published_name(name): "string" for name in GREEN.layout})}
-AND {" AND ".join(f"(coalesce({text}, '') = '' OR {_GREEN_VALUES[name]} NOTNULL)" for name, text in _GREEN_TEXTS.items())}
+AND {" AND ".join(_GREEN_FITS)}
 """
 
 
@@ -34,7 +35,8 @@ def _fields(json_kind: str, sql_kind: str, *names: str) -> str:
 
 
 def _decimals(*names: str) -> str:
-    return ", ".join(f"if({has_type(name, 'string')}, {typed(text_of(name), DECIMAL)}, NULL) AS {name}" for name in names)
+    values = [f"if({has_type(name, 'string')}, {typed(text_of(name), DECIMAL)}, NULL) AS {name}" for name in names]
+    return ", ".join(values)
 
 
 def _time(name: str) -> str:

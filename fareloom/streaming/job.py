@@ -19,7 +19,7 @@ from fareloom.sinks.database import Database
 from fareloom.sinks.files import write_report
 from fareloom.sinks.keyed_table import KeyedTable
 from fareloom.sources.tables import from_rows, read_output
-from fareloom.streaming.topics import MESSAGE, FolderTopic, KafkaTopic, Topic, latest_batch
+from fareloom.streaming.topics import MESSAGE, Topic, latest_batch, open_topic
 
 # Any other trigger is an interval, such as "10 seconds".
 TRIGGERS = {"default": {"processingTime": "0 seconds"}, "once": {"once": True}, "available": {"availableNow": True}}
@@ -41,6 +41,11 @@ class StreamJob:
         """A job in scratch space that takes all stored messages as one batch, so that none is late, and ends."""
         return cls(spark, folders.scratch_folder(spark, "stream"), "available")
 
+    @property
+    def ends_by_itself(self) -> bool:
+        """Whether the outputs stop once they have processed the messages that are there."""
+        return self.trigger in ("once", "available")
+
     def start(self, definition: Callable[..., None], *topics: Topic, starting: str = "earliest") -> "StreamJob":
         """Run a definition over topics. A new job that is ``starting`` at ``latest`` skips what they already hold."""
         if starting not in ("earliest", "latest"):
@@ -98,7 +103,7 @@ class StreamJob:
 
     def topic(self, name: str) -> Topic:
         """An output topic."""
-        return KafkaTopic(self.spark, self.brokers, name) if self.brokers else FolderTopic(self.spark, self.path(name))
+        return open_topic(self.spark, name if self.brokers else self.path(name), self.brokers)
 
     def expose(self, name: str, reader: Callable[[], DataFrame]) -> None:
         """Say how `read` gets at an output."""
@@ -114,13 +119,15 @@ class StreamJob:
         self._start(name, writer.partitionBy(*partition_by) if partition_by else writer)
         self.expose(name, lambda: read_output(self.spark, self.path(name), rows.schema))
 
-    def append_checked(self, name: str, decoded: DataFrame, columns: Sequence[str], route: Column | None = None) -> None:
+    def append_checked(
+        self, name: str, decoded: DataFrame, columns: Sequence[str], route: Column | None = None
+    ) -> None:
         """Append ``columns`` of the messages without a fault, and the others unchanged to the quarantine.
 
         All go to ``route=`` folders of one table, so a message is decoded once and a batch is committed as a whole.
         """
         faulty = F.isnotnull("fault")
-        originals = {column: F.when(faulty, F.col(column)) for column in ("msg_key", "msg_value") if column not in columns}
+        originals = {part: F.when(faulty, F.col(part)) for part in ("msg_key", "msg_value") if part not in columns}
         routed = decoded.withColumns(
             {**originals, "route": F.when(faulty, QUARANTINE).otherwise("accepted" if route is None else route)}
         )
@@ -150,6 +157,17 @@ class StreamJob:
         self.each_batch(table, rows, append_batch)
         self.expose(table, lambda: database.read(table, split_on).drop("batch_id"))
 
+    def upsert_to_database(self, table: str, totals: DataFrame, keys: Sequence[str], database: Database) -> None:
+        """Keep a streaming aggregation current in a relational table, which the first batch creates or replaces."""
+
+        def upsert_batch(changed: DataFrame, batch_id: int) -> None:
+            if batch_id == 0:
+                database.create_keyed(table, from_rows(self.spark, [], totals.schema))
+            database.upsert(table, changed, keys)
+
+        self.each_batch(table, totals, upsert_batch, "update")
+        self.expose(table, lambda: database.read(table).select(*totals.columns))
+
     def publish(self, name: str, messages: DataFrame, mode: str = "append", keys: Sequence[str] = ()) -> None:
         """Publish msg_key and msg_value to an output topic. A folder topic keeps the other columns too.
 
@@ -162,15 +180,16 @@ class StreamJob:
             if mode == "complete":
                 last = latest_batch(self.spark, self.path(name))
                 return read_output(self.spark, f"{self.path(name)}/batch_id={last}", messages.schema)
-            history = read_output(self.spark, self.path(name), f"{messages.schema.toNullable().toDDL()}, batch_id bigint")
-            return (first_per_key(history, keys, [F.desc("batch_id")]) if mode == "update" else history).drop("batch_id")
+            columns = f"{messages.schema.toNullable().toDDL()}, batch_id bigint"
+            sent = read_output(self.spark, self.path(name), columns)
+            return (first_per_key(sent, keys, [F.desc("batch_id")]) if mode == "update" else sent).drop("batch_id")
 
         self.each_batch(name, messages, topic.publish, mode)
         self.expose(name, topic.read if self.brokers else current)
 
     def show(self, name: str, rows: DataFrame, mode: str = "append") -> None:
         """Print each batch untruncated, every five seconds unless the job ends by itself."""
-        trigger = self.trigger if self.trigger in ("once", "available") else "5 seconds"
+        trigger = self.trigger if self.ends_by_itself else "5 seconds"
         self._start(name, rows.writeStream.outputMode(mode).format("console").option("truncate", False), trigger)
 
     def hold_in_memory(self, name: str, totals: DataFrame) -> None:

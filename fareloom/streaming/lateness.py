@@ -40,7 +40,9 @@ def mark_late(events: DataFrame, carried_peaks: DataFrame) -> DataFrame:
     return with_earlier_peak(events, *PLACE, "event_time", carried_peaks).withColumns(marks).drop("earlier_peak")
 
 
-def _each_marked_batch(job: StreamJob, name: str, messages: DataFrame, action: Callable[[DataFrame, int], None]) -> None:
+def _each_marked_batch(
+    job: StreamJob, name: str, messages: DataFrame, action: Callable[[DataFrame, int], None]
+) -> None:
     """Hand ``action`` each batch of marked rides, and carry every partition's peak on to the next batch."""
 
     def mark_and_carry(rides: DataFrame, batch_id: int) -> None:

@@ -30,6 +30,7 @@ TEXT_RIDE_COLUMNS = (
     "total_amount",
 )
 KEYED_RIDE_COLUMNS = {**YELLOW.layout, "vendorid": "string", "payment_type": "string"}
+PICKUP_COLUMNS = {"pulocationid": "bigint", "tpep_pickup_datetime": "timestamp"}
 
 
 def _published(columns: Sequence[str]) -> dict[str, str]:
@@ -39,8 +40,8 @@ def _published(columns: Sequence[str]) -> dict[str, str]:
 def ride_event_messages(trips: DataFrame) -> DataFrame:
     """Five-field JSON events, the time in epoch milliseconds, for the yellow trips that have all five values."""
     events = trips.withColumn(YELLOW.pickup, F.unix_millis(YELLOW.pickup))
-    complete = [finite(name) if kind == "double" else f"{name} IS NOT NULL" for name, kind in RIDE_EVENT_COLUMNS.items()]
-    return json_messages(events.where(" AND ".join(complete)), _published(RIDE_EVENT_COLUMNS))
+    complete = " AND ".join(finite(f"double({name})") for name in RIDE_EVENT_COLUMNS)
+    return json_messages(events.where(complete), _published(RIDE_EVENT_COLUMNS))
 
 
 def keyed_ride_messages(
@@ -51,6 +52,11 @@ def keyed_ride_messages(
     return json_messages(typed, _published(columns), key)
 
 
+def pickup_messages(trips: DataFrame) -> DataFrame:
+    """The zone and time of each yellow pickup that has both, as JSON keyed by zone."""
+    return json_messages(trips.dropna(subset=list(PICKUP_COLUMNS)), _published(PICKUP_COLUMNS), "pulocationid")
+
+
 def text_ride_messages(lines: DataFrame) -> DataFrame:
     """Seven fields of each good yellow line, exactly as written, keyed by vendor."""
     fields = good_rows(lines, YELLOW.layout, as_written=TEXT_RIDE_COLUMNS)
@@ -91,6 +97,12 @@ def publish_keyed_rides(
     return _with_fields(topic, ["msg_key", "msg_value"], {name: KEYED_RIDE_COLUMNS[name] for name in columns})
 
 
+def publish_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow pickups published under their zone, as the drop-off join expects them, with their fields decoded again."""
+    topic = publish_to_scratch(pickup_messages(read_table(spark, data_dir, YELLOW.table)))
+    return _with_fields(topic, ["msg_key", "msg_value"], PICKUP_COLUMNS)
+
+
 def publish_text_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow CSV files published as short delimited messages."""
     lines = scratch_landing(spark, data_dir, YELLOW).delivery_lines(YELLOW)

@@ -34,3 +34,11 @@ GREEN_ROW_FIELDS_SQL = f"""
 SELECT {", ".join(f"coalesce({name}, '') AS {name}" for name in GREEN.layout)}
 FROM ({data_lines(GREEN, as_written=GREEN.layout)}) WHERE field_count = 20
 """
+
+PICKUP_MESSAGES_SQL = """
+SELECT pulocationid::VARCHAR AS msg_key,
+       json_object('PULocationID', pulocationid,
+                   'tpep_pickup_datetime', strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'))::VARCHAR AS msg_value,
+       pulocationid, date_trunc('second', tpep_pickup_datetime) AS tpep_pickup_datetime
+FROM yellow_trips WHERE pulocationid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
+"""

@@ -53,11 +53,17 @@ def copy_rides(job: StreamJob, messages: DataFrame, database: Database, table: s
     job.quarantine(rides)
 
 
-def hourly_zone_revenue(job: StreamJob, messages: DataFrame) -> None:
-    """Keep ``hourly_revenue`` current: trips and revenue per hour and pickup zone, with five seconds of lateness."""
-    rides = decode_rides(messages)
+def hourly_zone_revenue(job: StreamJob, messages: DataFrame, database: Database | None = None) -> None:
+    """Keep ``hourly_revenue`` current: trips and revenue per hour and pickup zone, with five seconds of lateness.
+
+    The table lies in the job's folder, or in ``database`` if one is given.
+    """
+    rides, keys = decode_rides(messages), ["window_start", "pulocationid"]
     totals = tumbling(readable(rides), "pickup_datetime", HOUR, "5 seconds", ["pulocationid"], trips_and_revenue())
-    job.upsert("hourly_revenue", totals, ["window_start", "pulocationid"], utc_month("window_start"))
+    if database:
+        job.upsert_to_database("hourly_revenue", totals, keys, database)
+    else:
+        job.upsert("hourly_revenue", totals, keys, utc_month("window_start"))
     job.quarantine(rides)
 
 
@@ -92,15 +98,20 @@ def reconcile_days(trips: DataFrame, hourly_revenue: DataFrame) -> DataFrame:
     return totals.withColumn("missing_trips", F.col("batch_trips") - F.col("stream_trips"))
 
 
-def topic_peek(spark: SparkSession, data_dir: str, rides: int = 10) -> DataFrame:
-    """The first readable rides of the topic, in the order in which they were sent."""
-    decoded = readable(decode_rides(ride_topic(spark, data_dir).read()))
-    return decoded.orderBy("msg_time", *PLACE).select(*PLACE, *RIDE_COLUMNS).limit(rides)
+def first_rides(messages: DataFrame, count: int) -> DataFrame:
+    """The first readable rides among some messages, in the order in which they were sent."""
+    return readable(decode_rides(messages)).orderBy("msg_time", *PLACE).select(*PLACE, *RIDE_COLUMNS).limit(count)
+
+
+def topic_peek(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The first readable rides of the ride topic."""
+    return first_rides(ride_topic(spark, data_dir).read(), count)
 
 
 def stream_rides_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table in the session's database after the ride topic has been copied into it."""
-    return drain(spark, partial(copy_rides, database=Database.of_session(spark)), ride_topic(spark, data_dir)).read("rides")
+    copy = partial(copy_rides, database=Database.of_session(spark))
+    return drain(spark, copy, ride_topic(spark, data_dir)).read("rides")
 
 
 def stream_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,14 @@ def copy_text_rides(job: StreamJob, messages: DataFrame, console: bool = False)
         job.show("console", rides)
 
 
+def _count_messages(counts: DataFrame) -> DataFrame:
+    return delimited_messages(counts, ["trips"], "vendor_id", keep=counts.columns)
+
+
 def vendor_trips(job: StreamJob, messages: DataFrame) -> None:
     """Publish each vendor's running count to ``vendor_trips``, which can be queried while the job runs."""
     counts = decode_delimited(messages, TEXT_RIDE).groupBy("vendor_id").agg(F.count("*").alias("trips"))
-    job.publish("vendor_trips", delimited_messages(counts, ["trips"], "vendor_id", counts.columns), "update", ["vendor_id"])
+    job.publish("vendor_trips", _count_messages(counts), "update", ["vendor_id"])
 
 
 def vendor_activity(job: StreamJob, messages: DataFrame) -> None:
@@ -45,9 +49,9 @@ def vendor_activity(job: StreamJob, messages: DataFrame) -> None:
 
     Every batch republishes all of ``window_trips``: each vendor's rides in ten-minute windows, five minutes apart.
     """
-    rides = decode_delimited(messages, TEXT_RIDE)
-    counts = sliding(rides, "tpep_pickup_datetime", "10 minutes", "5 minutes", ["vendor_id"], [F.count("*").alias("trips")])
-    job.publish("window_trips", delimited_messages(counts, ["trips"], "vendor_id", counts.columns), "complete")
+    rides, trips = decode_delimited(messages, TEXT_RIDE), F.count("*").alias("trips")
+    counts = sliding(rides, "tpep_pickup_datetime", "10 minutes", "5 minutes", ["vendor_id"], [trips])
+    job.publish("window_trips", _count_messages(counts), "complete")
     vendor_trips(job, messages)
     copy_text_rides(job, messages)
 

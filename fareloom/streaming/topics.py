@@ -118,3 +118,8 @@ class KafkaTopic:
 
 
 Topic = FolderTopic | KafkaTopic
+
+
+def open_topic(spark: SparkSession, name: str, brokers: str | None = None, payload: str = "string") -> Topic:
+    """The topic of that name on ``brokers``; without brokers, the one in the folder of that name."""
+    return KafkaTopic(spark, brokers, name, payload) if brokers else FolderTopic(spark, name, payload=payload)
