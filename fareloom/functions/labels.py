@@ -21,7 +21,7 @@ def base_code(base: Column) -> Column:
     The number after the first character is written in hexadecimal with at least three digits, behind ``s/``
     for multiples of 7, ``a/`` for other multiples of 3 and ``e/`` for the rest. Without a number it is null.
     """
-    number = F.regexp_extract(base, r"(?s)\A. *([0-9]{1,18}) *\z", 1).try_cast("bigint")
+    number = F.get(F.regexp_extract_all(base, F.lit(r"(?s)\A. *([0-9]{1,18}) *\z")), 0).cast("bigint")
     series = F.when(number % 7 == 0, "s/").when(number % 3 == 0, "a/").otherwise("e/")
     return F.when(number.isNotNull(), F.concat(series, F.format_string("%03x", number)))
 

@@ -9,20 +9,20 @@ def finite(number: str) -> str:
     return f"abs({number}) < double('Infinity')"
 
 
+def _in_whole_billionths(double: str) -> str:
+    return f"abs({double}) < 1e6 AND rint({double} * 1e9) / 1e9 = {double}"
+
+
 def exact(double: str) -> str:
     """SQL for a double as a `DECIMAL`, rounded half up; null if no such decimal can hold it.
 
     Spark's cast prints the double and parses that text. A value that is a whole number of billionths, as nearly
     every amount is, gets the same result from integer arithmetic in a fraction of the time.
     """
-    billionths = f"rint({double} * 1e9)"
-    return f"""IF(abs({double}) < 1e6 AND {billionths} / 1e9 = {double},
-        CAST(bigint({billionths}) AS decimal(28,0)) * 0.000000001,
-        try_cast({double} AS {DECIMAL}))"""
+    by_arithmetic = f"CAST(bigint(rint({double} * 1e9)) AS decimal(28,0)) * 0.000000001"
+    return f"IF({_in_whole_billionths(double)}, {by_arithmetic}, try_cast({double} AS {DECIMAL}))"
 
 
-def safe_cast(column: str, source_type: str, target_type: str) -> str:
-    """SQL for a column in another type; null where that type cannot hold the value."""
-    if (source_type, target_type) == ("double", DECIMAL):
-        return exact(column)
-    return f"try_cast({column} AS {target_type})"
+def comparable(double: str) -> str:
+    """SQL for the double nearest to the `exact` value. It sorts and groups like that value, and converts back to it."""
+    return f"IF({_in_whole_billionths(double)}, {double}, double(try_cast({double} AS {DECIMAL})))"

@@ -26,6 +26,11 @@ class Formula:
         """All inputs."""
         return [*self.numbers, *self.categories]
 
+    @property
+    def measures(self) -> list[str]:
+        """The numeric inputs and, last, the label."""
+        return [*self.numbers, self.label]
+
 
 class Weight(NamedTuple):
     """The weight of the intercept, of a number (with the mean that replaces its nulls) or of one category."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fareloom.folders import scratch_folder
 from fareloom.ml.linear import Formula, LinearModel
-from fareloom.ml.training import TrainingSet, with_holdout
+from fareloom.ml.training import Summary, TrainingSet, with_holdout
 from fareloom.operators.medians import exact_medians
+from fareloom.operators.stacking import stack_tagged
 from fareloom.services import YELLOW
 from fareloom.session import run_together
 from fareloom.sinks.warehouse import Warehouse
@@ -85,19 +86,18 @@ def train(rows: DataFrame, path: str) -> DataFrame:
 
 def tune(rows: DataFrame, path: str, trials: Sequence[tuple[float, float]] = TRIALS, at_once: int = 2) -> DataFrame:
     """Fit one model per pair of penalties, save the one with the least held-out error and return all trials."""
-    spark, scored = rows.sparkSession, with_holdout(rows, TIPS)
-    training = TrainingSet(scored.where("NOT held_out"), TIPS)
-    training.vectors.persist()
-    try:
-        models = run_together(spark, *(partial(training.fit, *penalties) for penalties in trials), at_most=at_once)
-    finally:
-        training.vectors.unpersist()
-
-    measures = []
+    spark, split = rows.sparkSession, with_holdout(rows, TIPS)
+    training = TrainingSet(split.where("NOT held_out"), TIPS)
+    held_out = Summary(split.where("held_out"), TIPS, training.fills)
+    models = run_together(spark, *(partial(training.fit, *penalties) for penalties in trials), at_most=at_once)
+
+    scored, measures = stack_tagged({"training": training.points, "holdout": held_out.points}, "part"), []
+    only_held_out = "FILTER (WHERE part = 'holdout')"
     for number, model in enumerate(models):
         scored = model.predict(scored, into=f"trial_{number}")
-        squared = f"pow(tip_amount - trial_{number}, 2)"
-        measures.append(f"struct(avg({squared}) FILTER (WHERE held_out) AS holdout, avg({squared}) AS overall)")
+        squared = f"sum(weight * pow(tip_amount - trial_{number}, 2))"
+        holdout_error = f"{squared} {only_held_out} / sum(weight) {only_held_out}"
+        measures.append(f"struct({holdout_error} AS holdout, {squared} / sum(weight) AS overall)")
     errors = scored.selectExpr(*measures).first()
     best = min(range(len(models)), key=lambda number: errors[number].holdout or 0.0)
     models[best].save(spark, path)
@@ -178,9 +178,10 @@ def tip_model_tune(spark: SparkSession, data_dir: str, model_path: str | None =
 
 def tip_model_penalized_fit(spark: SparkSession, data_dir: str, l1: float = 10.0, l2: float = 1.0) -> DataFrame:
     """The weights that minimize the penalized squared error over all labelled trips, with that ``objective``."""
-    rows = _labelled_trips(spark, data_dir)
-    model = TrainingSet(rows, TIPS).fit(l1, l2)
-    squared_errors = model.predict(rows).selectExpr(f"sum(pow(tip_amount - {model.prediction}, 2))").first()[0] or 0.0
+    training = TrainingSet(_labelled_trips(spark, data_dir), TIPS)
+    model = training.fit(l1, l2)
+    total = f"coalesce(sum(weight * pow(tip_amount - {model.prediction}, 2)), 0)"
+    squared_errors = model.predict(training.points).selectExpr(total).first()[0]
     weights = [entry.weight for entry in model.weights if entry.feature != "intercept"]
     objective = squared_errors + sum(l1 * abs(weight) + l2 * weight**2 for weight in weights)
     return model.as_table(spark).drop("fill_value").withColumn("objective", F.lit(objective))

@@ -5,18 +5,18 @@ reduces any number of rows to one weighted row per combination of categories, an
 exactly the model that the rows would give. Trials of a search share the summary and never scan the rows again.
 """
 
+from collections.abc import Mapping
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fareloom.folders import materialize
 from fareloom.functions.numbers import finite
 from fareloom.ml.linear import Formula, LinearModel, Weight
-from fareloom.session import run_together
 
 MAX_CATEGORIES = 1_000_000
 FOLDS = 20
@@ -53,39 +53,76 @@ def with_holdout(rows: DataFrame, formula: Formula, share: float = 0.2) -> DataF
 
 def _cells(rows: DataFrame, formula: Formula) -> DataFrame:
     """One row per combination of categories and of missing numbers: its rows' ``weight``, means and scatter."""
-    measures = [*formula.numbers, formula.label]
-    numbers = rows.where(finite(formula.label)).withColumns({name: _number(name) for name in measures})
-    missing = F.expr(" + ".join(f"IF({name} IS NULL, {2**bit}, 0)" for bit, name in enumerate(measures)))
+    numbers = rows.where(finite(formula.label)).withColumns({name: _number(name) for name in formula.measures})
+    missing = [F.isnull(name).alias(f"{name}_missing") for name in formula.numbers]
+    means = [F.expr(f"sum({name}) / count(*) AS {name}") for name in formula.measures]
     scatter = [
         F.expr(f"sum({first} * {second}) - sum({first}) * sum({second}) / count(*) AS scatter_{i}_{j}")
-        for (i, first), (j, second) in combinations_with_replacement(enumerate(measures), 2)
+        for (i, first), (j, second) in combinations_with_replacement(enumerate(formula.measures), 2)
     ]
-    means = [F.expr(f"sum({name}) / count(*) AS {name}") for name in measures]
-    tokens = [F.concat_ws("=", F.lit(name), name) for name in formula.categories]
-    return (
-        numbers.groupBy(*formula.categories, missing.alias("missing"))
-        .agg(F.count("*").alias("weight"), *means, *scatter)
-        .withColumn("tokens", F.array(*tokens))
-        .drop(*formula.categories)
-    )
+    return numbers.groupBy(*formula.categories, *missing).agg(F.count("*").alias("weight"), *means, *scatter)
 
 
-class TrainingSet:
-    """Rows prepared for any number of fits: nulls filled with means, and one indicator per category, null included."""
+class Summary:
+    """A few weighted ``points`` on which any linear model has the same squared error as on all of ``rows``.
+
+    Null numbers are replaced by ``fills``, which default to the rows' own means.
+    """
+
+    def __init__(self, rows: DataFrame, formula: Formula, fills: Mapping[str, float] | None = None):
+        self.formula = formula
+        cells = materialize(_cells(rows, formula).withColumn("cell", F.monotonically_increasing_id()), "summary")
+        totals = self._totals(cells)
+        self.size = totals.size
+        self.label_deviation = max(totals.label_square - totals[formula.label] ** 2, 0) ** 0.5
+        self.fills = fills or {name: totals[name] for name in formula.numbers}
+        self.points = self._with_scatter(cells.fillna(dict(self.fills)), totals)
+
+    def _totals(self, cells: DataFrame) -> Row:
+        label, last = self.formula.label, len(self.formula.numbers)
+        totals = cells.selectExpr(
+            "sum(weight) AS size",
+            "max(struct(weight, cell)).cell AS heaviest_cell",
+            "max(weight) AS heaviest_weight",
+            f"sum(weight * {label} * {label} + scatter_{last}_{last}) / sum(weight) AS label_square",
+            *[f"sum(weight * {name}) / sum(nvl2({name}, weight, NULL)) AS {name}" for name in self.formula.measures],
+            *[f"sum({name}) AS {name}" for name in cells.columns if name.startswith("scatter_")],
+        )
+        return totals.fillna(0).first()
+
+    def _with_scatter(self, cells: DataFrame, totals: Row) -> DataFrame:
+        """Put back the scatter that taking means removed from all cells.
+
+        Squared errors depend only on its total, so one cell can carry it: that cell is split into a pair of
+        opposite points along each of the scatter's principal axes.
+        """
+        axes = range(len(self.formula.measures))
+        scatter = [[totals[f"scatter_{min(i, j)}_{max(i, j)}"] for j in axes] for i in axes]
+        spreads, directions = np.linalg.eigh(scatter)
+        arms = (directions * np.sqrt(np.maximum(spreads, 0) * len(axes) / (totals.heaviest_weight or 1))).T
+        shifts = F.when(F.col("cell") == totals.heaviest_cell, F.lit(np.vstack([arms, -arms]).tolist()))
+        shifted = [f"{name} + shift[{axis}] AS {name}" for axis, name in enumerate(self.formula.measures)]
+        return (
+            cells.withColumn("shifts", shifts.otherwise(F.lit([[0.0] * len(axes)])))
+            .selectExpr("*", "weight / size(shifts) AS share", "explode(shifts) AS shift")
+            .selectExpr(*self.formula.categories, "share AS weight", *shifted)
+        )
+
+
+class TrainingSet(Summary):
+    """A summary encoded for any number of fits, with one indicator per category, null included."""
 
     def __init__(self, rows: DataFrame, formula: Formula):
-        self.formula, self._measures = formula, [*formula.numbers, formula.label]
-        cells = materialize(_cells(rows, formula), "training_cells")
-        tokens = cells.select(F.explode("tokens")).distinct().limit(MAX_CATEGORIES + 1)
-        totals, seen = run_together(rows.sparkSession, self._totals(cells).first, tokens.collect)
+        super().__init__(rows, formula)
+        tokens = F.array(*[F.concat_ws("=", F.lit(name), name) for name in formula.categories])
+        seen = self.points.select(F.explode(tokens)).distinct().take(MAX_CATEGORIES + 1)
         if len(seen) > MAX_CATEGORIES:
             raise ValueError(f"{', '.join(formula.categories)} have more than {MAX_CATEGORIES} values; they are ids")
-        self.size = totals.size or 0
-        self.fills = {name: totals[name] or 0.0 for name in formula.numbers}
         self.indicators = sorted(row[0] for row in seen)
         if self.size:
-            self.label_deviation = max(totals.label_square - totals[formula.label] ** 2, 0) ** 0.5
-            self.vectors = self._encoded(self._with_scatter(cells.fillna(self.fills), totals))
+            encoder = CountVectorizerModel.from_vocabulary(self.indicators, "tokens", "indicators")
+            assembler = VectorAssembler(inputCols=[*formula.numbers, "indicators"], outputCol="features")
+            self._vectors = assembler.transform(encoder.transform(self.points.withColumn("tokens", tokens)))
 
     def fit(self, l1: float, l2: float) -> LinearModel:
         """Minimize the squared errors, plus ``l1`` times the absolute and ``l2`` times the squared weights."""
@@ -101,7 +138,7 @@ class TrainingSet:
                 standardization=False,
                 maxIter=2000,
                 tol=1e-9,
-            ).fit(self.vectors)
+            ).fit(self._vectors)
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
         entries = [Weight("intercept", None, intercept)]
         entries += [Weight(name, None, weight, fill) for (name, fill), weight in zip(self.fills.items(), weights)]
@@ -109,36 +146,3 @@ class TrainingSet:
             feature, has_value, value = token.partition("=")
             entries.append(Weight(feature, value if has_value else None, weight))
         return LinearModel(self.formula, entries)
-
-    def _totals(self, cells: DataFrame) -> DataFrame:
-        label, last = self.formula.label, len(self.formula.numbers)
-        return cells.selectExpr(
-            "sum(weight) AS size",
-            "max(struct(weight, tokens, missing)) AS heaviest",
-            f"sum(weight * {label} * {label} + scatter_{last}_{last}) / sum(weight) AS label_square",
-            *[f"sum(weight * {name}) / sum(nvl2({name}, weight, NULL)) AS {name}" for name in self._measures],
-            *[f"coalesce(sum({name}), 0) AS {name}" for name in cells.columns if name.startswith("scatter_")],
-        )
-
-    def _with_scatter(self, cells: DataFrame, totals) -> DataFrame:
-        """Put back the scatter that taking means removed from all cells.
-
-        A fit depends only on its total, so one cell can carry it: that cell is split into a pair of opposite
-        points along each of the scatter's principal axes.
-        """
-        axes = range(len(self._measures))
-        scatter = [[totals[f"scatter_{min(i, j)}_{max(i, j)}"] for j in axes] for i in axes]
-        spreads, directions = np.linalg.eigh(scatter)
-        arms = (directions * np.sqrt(np.maximum(spreads, 0) * len(axes) / totals.heaviest.weight)).T
-        carries = (F.col("tokens") == F.lit(totals.heaviest.tokens)) & (F.col("missing") == totals.heaviest.missing)
-        shifts = F.when(carries, F.lit(np.vstack([arms, -arms]).tolist())).otherwise(F.lit([[0.0] * len(axes)]))
-        return cells.select("*", F.explode(shifts).alias("shift")).select(
-            "tokens",
-            (F.col("weight") / F.when(carries, 2 * len(axes)).otherwise(1)).alias("weight"),
-            *[F.expr(f"{name} + shift[{axis}] AS {name}") for axis, name in enumerate(self._measures)],
-        )
-
-    def _encoded(self, points: DataFrame) -> DataFrame:
-        encoder = CountVectorizerModel.from_vocabulary(self.indicators, "tokens", "indicators")
-        assembler = VectorAssembler(inputCols=[*self.formula.numbers, "indicators"], outputCol="features")
-        return assembler.transform(encoder.transform(points)).select(self.formula.label, "weight", "features")

@@ -5,6 +5,7 @@ shuffle of the trips. The lookups are joined without hints: Spark broadcasts the
 size threshold, and shuffles them otherwise.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.identity import surrogate_key
 from fareloom.functions.labels import VENDOR_NAMES, code_label
-from fareloom.functions.numbers import DECIMAL, safe_cast
+from fareloom.functions.numbers import DECIMAL, comparable, exact
 from fareloom.functions.times import minutes_between, utc_month, within_days
 from fareloom.operators.expectations import enforce_contract
 from fareloom.operators.ranking import first_per_key
@@ -102,10 +103,13 @@ class Target:
 PRODUCTION = Target()
 
 
-def stage_trips(raw: DataFrame, service: Service, target: Target = PRODUCTION, keep: tuple[str, ...] = ()) -> DataFrame:
+def standardize(
+    raw: DataFrame, service: Service, keep: tuple[str, ...] = (), amount: Callable[[str], str] = comparable
+) -> DataFrame:
     """Give a service's raw trips the standard names and types, and drop those without a vendor.
 
-    A value that its new type cannot hold becomes null. Columns named in ``keep`` are carried along.
+    A value that its new type cannot hold becomes null. Columns named in ``keep`` are carried along. By default
+    an ``amount`` that comes as a double stays one until `with_exact_amounts`: wide decimals are slow to sort.
     """
     raw_names = {
         "vendor_id": "vendorid",
@@ -115,19 +119,34 @@ def stage_trips(raw: DataFrame, service: Service, target: Target = PRODUCTION, k
         "pickup_datetime": service.pickup,
         "dropoff_datetime": service.dropoff,
     }
-    raw_types = {name.lower(): kind for name, kind in raw.dtypes}
+    doubles = {name.lower() for name, kind in raw.dtypes if kind == "double"}
+
+    def typed(raw_name: str, kind: str) -> str:
+        return amount(raw_name) if kind == DECIMAL and raw_name in doubles else f"try_cast({raw_name} AS {kind})"
+
     columns = [
-        f"{safe_cast(raw_name, raw_types[raw_name], kind)} AS {name}"
+        f"{typed(raw_name, kind)} AS {name}"
         for name, kind in STAGED_COLUMNS.items()
         if (raw_name := raw_names.get(name, name)) in service.layout
     ]
-    staged = raw.selectExpr(*columns, *keep).where("vendor_id IS NOT NULL")
+    return raw.selectExpr(*columns, *keep).where("vendor_id IS NOT NULL")
+
+
+def with_exact_amounts(trips: DataFrame) -> DataFrame:
+    """Turn the distance and amounts of standardized trips into decimals."""
+    inexact = {name for name, kind in trips.dtypes if kind == "double" and STAGED_COLUMNS.get(name) == DECIMAL}
+    return trips.selectExpr(*[f"{exact(name)} AS {name}" if name in inexact else name for name in trips.columns])
+
+
+def stage_trips(raw: DataFrame, service: Service, target: Target = PRODUCTION) -> DataFrame:
+    """The staging model: a service's standardized trips with exact amounts, within the target's window if any."""
+    staged = standardize(raw, service, amount=exact)
     return staged.where(within_days("pickup_datetime", target.start, target.end)) if target.name == "dev" else staged
 
 
 def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Stack staged trips. Yellow cabs can only be hailed in the street, so they have trip type 1 and no app fee."""
-    yellow = yellow.selectExpr("*", "1L AS trip_type", f"CAST(0 AS {DECIMAL}) AS ehail_fee")
+    """Stack both services. Yellow cabs can only be hailed in the street, so they have trip type 1 and no app fee."""
+    yellow = yellow.selectExpr("*", "1L AS trip_type", "0 AS ehail_fee")
     return stack_tagged(dict(zip(SERVICE_TYPES, (green, yellow))), "service_type")
 
 
@@ -144,7 +163,7 @@ def deduplicate_trips(unioned: DataFrame, payment_types: DataFrame, prefer: tupl
     # Spark sorts by a cached prefix of the first key, so the most telling one goes first.
     time_first = list(dict.fromkeys(["pickup_datetime", *TRIP_KEY]))
     return (
-        first_per_key(unioned, time_first, order)
+        with_exact_amounts(first_per_key(unioned, time_first, order))
         .withColumn("payment_type", F.coalesce("payment_type", F.lit(0)))
         .join(payment_types, "payment_type", "left")
         .withColumn("trip_id", trip_id)
@@ -218,8 +237,8 @@ class Sources:
         return replace(self, green=self.green.where(condition), yellow=self.yellow.where(condition))
 
     def unioned(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        """Both services' staged trips."""
-        return union_services(stage_trips(self.green, GREEN, keep=keep), stage_trips(self.yellow, YELLOW, keep=keep))
+        """Both services' standardized trips, ready to be deduplicated."""
+        return union_services(standardize(self.green, GREEN, keep), standardize(self.yellow, YELLOW, keep))
 
     def facts(self) -> DataFrame:
         """The rows of the fact table."""

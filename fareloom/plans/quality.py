@@ -133,7 +133,8 @@ def fact_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that were reported more than once, and whether the reports agree."""
-    return repeated_keys(models.read_unioned(spark, data_dir), TRIP_KEY)
+    green, yellow = (models.standardize(read_table(spark, data_dir, service.table), service) for service in METERED)
+    return repeated_keys(models.union_services(green, yellow), TRIP_KEY)
 
 
 def undocumented_code_values(spark: SparkSession, data_dir: str) -> DataFrame:

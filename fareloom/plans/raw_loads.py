@@ -67,7 +67,9 @@ def _identified(rows: DataFrame, service: Service, row_id: Column) -> DataFrame:
 
 
 def _trip_texts(service: Service, zone_suffix: str = "") -> list[Column]:
-    times = [F.concat(utc_text(name), F.lit(zone_suffix)) for name in (service.pickup, service.dropoff)]
+    times = [utc_text(service.pickup), utc_text(service.dropoff)]
+    if zone_suffix:
+        times = [F.concat(time, F.lit(zone_suffix)) for time in times]
     return [F.col("vendorid"), *times, F.col("pulocationid"), F.col("dolocationid")]
 
 

@@ -6,6 +6,8 @@ no more than each question's best few, so pairs are never written out.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +73,28 @@ def _angles(vectors: pa.Array, centroids: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(_directions(vectors) @ centroids.T, -1, 1))
 
 
+def _in_blocks(function: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Apply a function to a few rows at a time, so that their angles to all centroids take little memory."""
+    starts = range(0, len(columns[0]), _QUESTIONS_PER_PRODUCT)
+    blocks = ([column.slice(start, _QUESTIONS_PER_PRODUCT) for column in columns] for start in starts)
+    return pa.concat_arrays([function(*block) for block in blocks])
+
+
+def _nearest_cell(centroids: np.ndarray, vectors: pa.Array) -> pa.Array:
+    angles = _angles(vectors, centroids)
+    return pa.StructArray.from_arrays([angles.argmin(axis=1).astype(np.int32), angles.min(axis=1)], ["cell", "angle"])
+
+
+def _cells_in_reach(
+    centroids: np.ndarray, radii: np.ndarray, probes: int | None, vectors: pa.Array, floors: pa.Array
+) -> pa.Array:
+    angles = _angles(vectors, centroids)
+    nearest_first = np.argsort(angles, axis=1, kind="stable")[:, :probes].astype(np.int32)
+    reachable = angles - radii <= np.arccos(np.clip(floors.to_numpy() - _SLACK, -1, 1))[:, None]
+    chosen = np.take_along_axis(reachable, nearest_first, axis=1)
+    return pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), nearest_first[chosen])
+
+
 def _search_tile(questions: pa.Table, units: pa.Table, k: int, skip_self: bool, schema: pa.Schema) -> pa.Table:
     if not questions.num_rows or not units.num_rows:
         return schema.empty_table()
@@ -106,9 +130,7 @@ class VectorIndex:
 
         @F.arrow_udf("cell int, angle double")
         def nearest_cell(vectors: pa.Array) -> pa.Array:
-            angles = _angles(vectors, centroids)
-            nearest = [angles.argmin(axis=1).astype(np.int32), angles.min(axis=1)]
-            return pa.StructArray.from_arrays(nearest, ["cell", "angle"])
+            return _in_blocks(partial(_nearest_cell, centroids), vectors)
 
         # Ties go to the smaller id, so of many equal vectors only the first few can ever be returned.
         contenders = first_per_key(store, [F.col("vector").cast("string")], ["id"], k + 1)
@@ -148,17 +170,13 @@ class VectorIndex:
         return ranked.select("question_id", "match_rank", "unit_id", "similarity", "probe_no")
 
     def _cells_to_probe(self, probes: int | None) -> Column:
-        centroids, radii = self.centroids, self.radii
+        in_reach = partial(_cells_in_reach, self.centroids, self.radii, probes)
 
         @F.arrow_udf("array<int>")
-        def cells_within_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            angles = _angles(vectors, centroids)
-            nearest_first = np.argsort(angles, axis=1, kind="stable")[:, :probes].astype(np.int32)
-            reachable = angles - radii <= np.arccos(np.clip(floors.to_numpy() - _SLACK, -1, 1))[:, None]
-            chosen = np.take_along_axis(reachable, nearest_first, axis=1)
-            return pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), nearest_first[chosen])
-
-        return cells_within_reach("vector", "floor") if len(centroids) else F.array().cast("array<int>")
+        def cells_in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            return _in_blocks(in_reach, vectors, floors)
+
+        return cells_in_reach("vector", "floor") if len(self.centroids) else F.array().cast("array<int>")
 
     def _search(self, questions: DataFrame, probes: int | None = None) -> DataFrame:
         """Candidates from each cell, or each of the ``probes`` nearest, that may beat a question's floor."""

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-SMALL_INPUT_BYTES = 32 * 2**20
+SMALL_INPUT_BYTES = 2 * 2**20
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_report(rows: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> DataFrame:
@@ -27,6 +28,12 @@ def group_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.hint("rebalance", *partition_by)
 
 
+def list_partitions_in_bulk(spark: SparkSession) -> None:
+    """Have Spark list a table's folders with one task per core instead of one each, unless the session has chosen."""
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall into and leave the others alone.
 

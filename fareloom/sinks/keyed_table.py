@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fareloom import folders
-from fareloom.sinks.files import group_for_writing, replace_partitions, write_report
+from fareloom.sinks.files import group_for_writing, list_partitions_in_bulk, replace_partitions, write_report
 
 PARTITION = "key_range"
 
@@ -105,6 +105,7 @@ class KeyedTable:
         return [row[0] for row in self._with_partition(rows).select(PARTITION).distinct().collect()]
 
     def _files(self, schema: StructType) -> DataFrame:
+        list_partitions_in_bulk(self.spark)
         with_partition = StructType([*schema, StructField(PARTITION, StringType())])
         return self.spark.read.schema(with_partition).parquet(self.location)
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fareloom import folders
 from fareloom.functions.times import utc_date
-from fareloom.sinks.files import group_for_writing
+from fareloom.sinks.files import group_for_writing, list_partitions_in_bulk
 from fareloom.sinks.keyed_table import PARTITION, KeyedTable
 
 
@@ -39,6 +39,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, database: str = "trips"):
         self.spark, self.location, self.database = spark, location, database
+        list_partitions_in_bulk(spark)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{location}}", location=location)
 
     @classmethod

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fareloom.functions import times
 from fareloom.functions.identity import plain_decimal, row_hash, surrogate_key
 from fareloom.functions.labels import VENDOR_NAMES, base_code, code_label, python_rule
-from fareloom.functions.numbers import DECIMAL, exact
+from fareloom.functions.numbers import DECIMAL, comparable, exact
 from fareloom.functions.parsing import csv_fields, parsed
 from fareloom.functions.sketches import approx_distinct
 from fareloom.session import settings_applied
@@ -62,6 +62,8 @@ def test_exact_amounts_equal_decimal_rounding(spark):
     rounding = Context(prec=38, rounding=ROUND_HALF_UP)
     wanted = [rounding.quantize(Decimal(repr(value)), Decimal("1e-9")) for value in values]
     assert applied(spark, exact("x"), "double", values) == wanted
+    assert applied(spark, comparable("x"), "double", values) == list(map(float, wanted))
+    assert applied(spark, exact(comparable("x")), "double", values) == wanted
     assert applied(spark, exact("x"), "double", [None, math.nan, math.inf, -1e30]) == [None] * 4
 
 
