@@ -27,7 +27,7 @@ from fareloom.services import GREEN, SERVICES, YELLOW
 from fareloom.sinks.database import Database
 from fareloom.sinks.files import write_report
 from fareloom.sinks.warehouse import Warehouse
-from fareloom.sources.documents import read_json_documents
+from fareloom.sources.documents import read_first_lines, read_json_documents
 from fareloom.sources.landing import Landing, month_label
 from fareloom.sources.tables import read_parquet
 from fareloom.streaming import avro_topics, dispatch, fares, feeds, lateness, publishing, rides, text_rides
@@ -114,9 +114,14 @@ def convert(spark: SparkSession, landing: str, service: MeteredService, output:
     return lake.conversion_report(spark, SERVICES[service], output, statuses).orderBy("file_month")
 
 
-def convert_lookup(spark: SparkSession, csv: str, output: str) -> DataFrame:
-    """Store a CSV lookup in a new Parquet folder, every column as text."""
-    return ingest.convert_lookup(spark, csv, output)
+def convert_lookup(spark: SparkSession, csv: str, output: str, infer_types: bool = False) -> DataFrame:
+    """Store a CSV lookup in a new Parquet folder, as text or with inferred types."""
+    return ingest.convert_lookup(spark, csv, output, infer_types)
+
+
+def propose_schemas(spark: SparkSession, csv: str, lines: int = 1000) -> DataFrame:
+    """Propose a type for every column of some CSV files from the first lines of each, the header included."""
+    return ingest.propose_schemas(read_first_lines(spark, csv, lines), lines).orderBy("file_name", "column_no")
 
 
 def build_lake(spark: SparkSession, landing: str, service: AnyService, output: str, files: int | None = None) -> None:
@@ -306,6 +311,7 @@ COMMANDS = (
     load_database,
     convert,
     convert_lookup,
+    propose_schemas,
     build_lake,
     merge,
     backfill,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import finite
 from fareloom.operators.medians import exact_medians
+from fareloom.operators.sizes import broadcast_if_small
 from fareloom.sinks.files import write_report
 from fareloom.sources.tables import from_rows
 
@@ -122,7 +123,7 @@ class LinearModel:
         for name in self.formula.categories:
             entries = [(entry.category, entry.weight) for entry in self.weights if entry.feature == name]
             lookup = from_rows(rows.sparkSession, entries, f"_{name}_value string, _{name} double")
-            rows = rows.join(lookup, F.expr(f"{name} <=> _{name}_value"), "left")
+            rows = rows.join(broadcast_if_small(lookup), F.expr(f"{name} <=> _{name}_value"), "left")
             terms[f"_{name}"] = F.expr(f"coalesce(_{name}, 0)")
         total = F.expr(" + ".join(terms)) + single["intercept"].weight
         return rows.withColumns(terms).withColumn(self.prediction, total)

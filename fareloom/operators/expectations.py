@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.operators.sizes import broadcast_if_small
 from fareloom.operators.stacking import stack
 
 
@@ -63,7 +64,7 @@ def _with_verdicts(rows: DataFrame, expectations: Sequence[Expectation]) -> Data
             failed = ~value.isin(*expectation.accepted)
         elif expectation.name == "relationships":
             parent = f"_parent_{number}"
-            rows = rows.join(expectation.parents.toDF(parent), value == F.col(parent), "left")
+            rows = rows.join(broadcast_if_small(expectation.parents.toDF(parent)), value == F.col(parent), "left")
             failed = value.isNotNull() & F.isnull(parent)
         else:
             raise ValueError(f"{expectation.name} is not a test of single rows")

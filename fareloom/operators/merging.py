@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.folders import materialize
+from fareloom.operators.sizes import broadcast_if_small
 
 
 def unseen_rows(source: DataFrame, stored: DataFrame, key: str, delivery: str, order: Sequence[str]) -> DataFrame:
@@ -14,8 +15,7 @@ def unseen_rows(source: DataFrame, stored: DataFrame, key: str, delivery: str, o
     ``order`` lists the values of the column ``delivery``, and the result equals merging those deliveries one by
     one. Rows that share a key within one delivery are all kept.
 
-    Only keys are shuffled, to find the few that occur in more than one place. Once stored, those have a known
-    size: Spark broadcasts them if it is small, and otherwise shuffles both sides and splits oversized partitions.
+    Only keys are shuffled, to find the few that occur in more than one place. Storing those shows their size.
     """
     turn = F.array_position(F.lit(list(order)).cast("array<string>"), F.col(delivery))
     sightings = source.select(key, turn.alias("turn")).union(stored.select(key, F.lit(0)))
@@ -25,7 +25,7 @@ def unseen_rows(source: DataFrame, stored: DataFrame, key: str, delivery: str, o
         .where("_first < _last")
     )
     comes_later = (F.col(key) == F.col("_contested")) & (turn > F.col("_first"))
-    return source.join(materialize(contested, "contested_keys"), comes_later, "left_anti")
+    return source.join(broadcast_if_small(materialize(contested, "contested_keys")), comes_later, "left_anti")
 
 
 def after_high_water_mark(source: DataFrame, stored: DataFrame, time: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.labels import base_code
 from fareloom.functions.sketches import approx_distinct
 from fareloom.functions.times import MINUTE, seconds_between, utc_date, utc_month, within_days
+from fareloom.operators.sizes import broadcast_if_small
 from fareloom.services import FOR_HIRE
 from fareloom.sources.tables import read_table
 
@@ -72,7 +73,7 @@ def fhv_top_zone_pairs(spark: SparkSession, data_dir: str, top: int = 5) -> Data
     routes = _trips(spark, data_dir).groupBy("pulocationid", "dolocationid").count()
     for end in ("pu", "do"):
         names = zones.selectExpr(f"locationid AS {end}locationid", f"zone_name AS {end}_name")
-        routes = routes.join(names, f"{end}locationid", "left")
+        routes = routes.join(broadcast_if_small(names), f"{end}locationid", "left")
     label = F.concat("pu_name", F.lit(" / "), "do_name").alias("pu_do_pair")
     return _busiest(routes.groupBy(label).agg(F.sum("count").alias("trips")), "pu_do_pair", top)
 

@@ -1,8 +1,7 @@
 """The warehouse models: staged trips, one row per trip, the fact table, its dimensions and the revenue mart.
 
 Each model is a function from DataFrames to a DataFrame, so a chain of them is a single Spark plan with one
-shuffle of the trips. The lookups are joined without hints: Spark broadcasts them while their files are under its
-size threshold, and shuffles them otherwise.
+shuffle of the trips.
 """
 
 from collections.abc import Callable
@@ -18,6 +17,7 @@ from fareloom.functions.numbers import DECIMAL, comparable, exact
 from fareloom.functions.times import minutes_between, utc_month, within_days
 from fareloom.operators.expectations import enforce_contract
 from fareloom.operators.ranking import first_per_key
+from fareloom.operators.sizes import broadcast_if_small
 from fareloom.operators.stacking import stack_tagged
 from fareloom.operators.views import register_view
 from fareloom.services import GREEN, YELLOW, Service
@@ -165,7 +165,7 @@ def deduplicate_trips(unioned: DataFrame, payment_types: DataFrame, prefer: tupl
     return (
         with_exact_amounts(first_per_key(unioned, time_first, order))
         .withColumn("payment_type", F.coalesce("payment_type", F.lit(0)))
-        .join(payment_types, "payment_type", "left")
+        .join(broadcast_if_small(payment_types), "payment_type", "left")
         .withColumn("trip_id", trip_id)
         .selectExpr(
             "trip_id",
@@ -188,7 +188,7 @@ def trip_facts(trips: DataFrame, zones: DataFrame) -> DataFrame:
         names = zones.selectExpr(
             f"location_id AS {end}_location_id", f"borough AS {end}_borough", f"zone_name AS {end}_zone"
         )
-        trips = trips.join(names, f"{end}_location_id", "left")
+        trips = trips.join(broadcast_if_small(names), f"{end}_location_id", "left")
     trips = trips.withColumn("trip_duration_minutes", minutes_between("pickup_datetime", "dropoff_datetime"))
     return enforce_contract(trips, FACT_CONTRACT)
 

@@ -17,6 +17,7 @@ from fareloom.operators.expectations import (
     relationships,
     unique,
 )
+from fareloom.operators.repeats import colliding_rows, repeated_keys
 from fareloom.operators.stacking import stack, stack_tagged
 from fareloom.plans import models
 from fareloom.plans.models import SERVICE_TYPES, TRIP_KEY, Sources
@@ -70,39 +71,6 @@ def run_declared_tests(built: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their row_count and distinct_rows; 1 means plain repeats."""
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*key)
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where("row_count > 1")
-    )
-
-
-def colliding_rows(rows: DataFrame, id_columns: Sequence[str], telling_apart: Sequence[str]) -> DataFrame:
-    """Groups that share ``id_columns`` but differ in ``telling_apart``, and how many variants a merge would lose.
-
-    A month-by-month insert-only merge stores only the variants of a group's first ``file_month``. Three
-    aggregations, each combined before its shuffle, count them without ever gathering a group.
-    """
-    return (
-        rows.groupBy(*id_columns, *telling_apart)
-        .agg(F.count("*").alias("copies"), F.min("file_month").alias("first_seen"))
-        .groupBy(*id_columns, "first_seen")
-        .agg(F.sum("copies").alias("copies"), F.count("*").alias("new_variants"))
-        .groupBy(*id_columns)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.sum("new_variants").alias("variants"),
-            F.min("first_seen").alias("first_month"),
-            (F.sum("new_variants") - F.min_by("new_variants", "first_seen")).alias("variants_lost"),
-        )
-        .where("variants > 1")
-    )
-
-
 def model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of every declared data test. The trips are deduplicated once for all tests that need them."""
     sources = Sources.read(spark, data_dir)
@@ -168,7 +136,5 @@ def row_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         service.name: read_table(spark, data_dir, service.table).withColumnsRenamed(service.standard_time_names)
         for service in METERED
     }
-    # The pickup time comes first because it decides nearly every comparison of the sort.
-    id_columns = ["pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "service", "vendorid"]
-    collisions = colliding_rows(stack_tagged(feeds, "service"), id_columns, ["fare_amount", "trip_distance"])
-    return collisions.select(*dict.fromkeys(["service", "vendorid", *collisions.columns]))
+    id_columns = ["service", "vendorid", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid"]
+    return colliding_rows(stack_tagged(feeds, "service"), id_columns, ["fare_amount", "trip_distance"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fareloom.folders import scratch_folder
 from fareloom.functions.times import HOUR, midnight, month_start, period_start
+from fareloom.operators.sizes import broadcast_if_small
 from fareloom.operators.stacking import stack_tagged
 from fareloom.operators.views import run_sql
 from fareloom.plans.models import revenue_name
@@ -103,7 +104,7 @@ def side_by_side(green_hours: DataFrame, yellow_hours: DataFrame) -> DataFrame:
 
 def with_zone_names(hours: DataFrame, zones: DataFrame) -> DataFrame:
     """Replace zone_id by the zone's borough, name and kind. Rows of unknown zones are dropped."""
-    return hours.join(zones, F.col("zone_id") == F.col("locationid")).drop("zone_id", "locationid")
+    return hours.join(broadcast_if_small(zones), F.col("zone_id") == F.col("locationid")).drop("zone_id", "locationid")
 
 
 def write_hourly_reports(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fareloom.folders import materialize, scratch_folder
+from fareloom.operators.sizes import broadcast_if_small
 from fareloom.retrieval.passages import UNIT, cut_into_units, question_context_retrieval
 from fareloom.retrieval.vectors import DIMENSIONS, VectorIndex, usable_vectors
 from fareloom.sinks.files import write_report
@@ -93,7 +94,7 @@ def retrieve_by_embedding(
     asked = materialize(embed(questions.where("text IS NOT NULL"), ["item_id"], "text", model), "question_vectors")
     index = VectorIndex(usable_vectors(units.withColumn("unit", F.struct(*UNIT)), "unit", "embedding", dimensions), k)
     matches = materialize(index.exact(usable_vectors(asked, "item_id", "embedding", dimensions)), "matches")
-    with_text = matches.select("*", "unit_id.*").join(units, list(UNIT))
+    with_text = broadcast_if_small(matches).select("*", "unit_id.*").join(units, list(UNIT))
     return with_text.selectExpr("question_id AS item_id", "match_rank", *UNIT, "similarity", "unit_text")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareloom.folders import materialize, scratch_folder
+from fareloom.operators.sizes import broadcast_if_small
 from fareloom.retrieval.scoring import best_in_tile, best_overall
 from fareloom.sinks.files import write_report
 from fareloom.sources.tables import read_table
@@ -25,6 +26,8 @@ UNIT = ("doc_id", "unit_no")
 SHARD_UNITS = 16_384
 QUESTIONS_PER_SEARCH = 65_536
 
+# Counting words costs far more than reading them, so even a single file should be split between many tasks.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 * 2**20}
 _MATCH = pa.schema({"item_id": pa.int64(), "doc_id": pa.int64(), "unit_no": pa.int32(), "similarity": pa.float64()})
 
 
@@ -104,7 +107,7 @@ def _search_shard(questions: pa.Table, units: pa.Table, k: int) -> pa.Table:
 
 def rebuild_units(documents: DataFrame, store: str) -> DataFrame:
     """Replace the units of a store with those of ``documents``, and return them."""
-    return write_report(cut_into_units(documents), f"{store}/units")
+    return write_report(cut_into_units(documents), f"{store}/units", **_SMALL_ROW_GROUPS)
 
 
 def rebuild_store(documents: DataFrame, store: str) -> None:
@@ -131,7 +134,7 @@ def retrieve(questions: DataFrame, store: str, k: int = 3) -> DataFrame:
     )
     # Once stored, the matches have a known size, and the units' texts are not shuffled if it is small.
     matches = materialize(best_overall(candidates, "item_id", UNIT, k), "matches")
-    with_text = matches.join(spark.read.parquet(f"{store}/units"), list(UNIT))
+    with_text = broadcast_if_small(matches).join(spark.read.parquet(f"{store}/units"), list(UNIT))
     return with_text.select("item_id", "match_rank", *UNIT, "similarity", "unit_text")
 
 

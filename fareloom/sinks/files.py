@@ -4,16 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.operators.sizes import estimated_bytes
+
 SMALL_INPUT_BYTES = 2 * 2**20
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def write_report(rows: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> DataFrame:
+def write_report(rows: DataFrame, path: str, files: int | None = None, mode: str = "overwrite", **options) -> DataFrame:
     """Write Parquet and return it as read back. ``mode`` is overwrite, append, ignore or errorifexists.
 
     A fixed number of ``files`` costs a shuffle of the result, which keeps the work before it fully parallel.
     """
-    (rows.repartition(files) if files else rows).write.mode(mode).parquet(path)
+    (rows.repartition(files) if files else rows).write.options(**options).parquet(path, mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -23,7 +25,7 @@ def group_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     Spark splits the oversized partitions and packs the small ones. It would pack all of a small input into one
     task, which then creates hundreds of files one after the other; such input is spread over the cores instead.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_INPUT_BYTES:
+    if estimated_bytes(rows) < SMALL_INPUT_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     return rows.hint("rebalance", *partition_by)
 

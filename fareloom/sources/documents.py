@@ -1,7 +1,9 @@
-"""Files whose records may span lines: CSV lookups and JSON documents."""
+"""Files without a declared layout: CSV lookups, unknown CSV files and JSON documents."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.operators.ranking import top_per_key
+
 # Standard CSV: a header, doubled quotes, and spaces that belong to the value.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -11,6 +13,17 @@ def read_lookup_csv(spark: SparkSession, path: str, infer_types: bool = False) -
     return spark.read.options(**CSV_OPTIONS, multiLine=True, inferSchema=infer_types).csv(path)
 
 
+def read_first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
+    """The first non-empty lines of each text file, as file_name, line_no and line_text."""
+    lines = spark.read.text(path).where("value != ''").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS stretch",
+        "monotonically_increasing_id() AS arrival",
+        "value AS line_text",
+    )
+    return top_per_key(lines, ["file_name"], ["stretch", "arrival"], count, "line_no").drop("stretch", "arrival")
+
+
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file, with its whole text in ``page_json``."""
     return spark.read.text(path, wholetext=True).toDF("page_json")

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from fareloom.folders import scratch_folder
 from fareloom.functions import avro
+from fareloom.operators.sizes import broadcast_if_small
 from fareloom.services import YELLOW
 from fareloom.session import run_together
 from fareloom.sources.csv_lines import good_rows
@@ -99,7 +100,7 @@ def decode_framed(messages: DataFrame, message: str, registry: DataFrame, reader
     END"""
     return (
         messages.withColumn("_id", writer_schema_id(message))
-        .join(registry.selectExpr("schema_id AS _id", "schema_json AS _writer"), "_id", "left")
+        .join(broadcast_if_small(registry.selectExpr("schema_id AS _id", "schema_json AS _writer")), "_id", "left")
         .withColumn("_read", decode_records(F.expr(f"substr({message}, 6)"), "_id", "_writer"))
         .selectExpr(*messages.columns, f"struct({fault} AS fault, _read.record) AS {into}")
     )

@@ -57,15 +57,20 @@ class FolderTopic:
         return self._own_messages(files.where("_metadata.file_size < 0") if skip_backlog else files)
 
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Append messages, each task to a partition of its own. Publishing a ``batch_id`` again replaces it."""
+        """Append messages, each task to a partition of its own. A ``batch_id`` is published only once."""
         if batch_id is None:
             batch_id = latest_batch(self.spark, self.path) + 1
+        folder = f"{self.path}/batch_id={batch_id}"
+        if folders.exists(self.spark, f"{folder}/_SUCCESS"):
+            # Consumers would take new files for new messages. The batch is still computed, to advance its state.
+            messages.write.save(format="noop", mode="append")
+            return
         messages.selectExpr(
             "bigint(spark_partition_id()) AS partition_id",
             f"{batch_id * _ROWS_PER_TASK} + monotonically_increasing_id() % {_ROWS_PER_TASK} AS msg_offset",
             "current_timestamp() AS msg_time",
             "*",
-        ).write.parquet(f"{self.path}/batch_id={batch_id}", "overwrite")
+        ).write.parquet(folder, "overwrite")
 
     def _load(self, reader) -> DataFrame:
         if not folders.matching_names(self.spark, self.path):
@@ -82,7 +87,10 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka broker. It needs Spark's Kafka connector, and delivers published messages at least once."""
+    """A topic on a Kafka broker. It needs Spark's Kafka connector, and delivers published messages at least once.
+
+    Session settings such as ``spark.fareloom.kafka.security.protocol`` are passed on to the Kafka client.
+    """
 
     spark: SparkSession
     brokers: str
@@ -100,7 +108,16 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
         """Append messages. The broker numbers them, so ``batch_id`` plays no part."""
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.format("kafka").option("kafka.bootstrap.servers", self.brokers).option("topic", self.name).save()
+        records.write.format("kafka").options(**self.client_options(), topic=self.name).save()
+
+    def client_options(self) -> dict[str, str]:
+        """The connector options that say how to reach the brokers."""
+        chosen = {
+            name.removeprefix("spark.fareloom."): value
+            for name, value in self.spark.conf.getAll.items()
+            if name.startswith("spark.fareloom.kafka.")
+        }
+        return {**chosen, "kafka.bootstrap.servers": self.brokers}
 
     def as_messages(self, records: DataFrame) -> DataFrame:
         """The connector's records under this package's names and types."""
@@ -113,8 +130,7 @@ class KafkaTopic:
         )
 
     def _load(self, reader) -> DataFrame:
-        reader = reader.format("kafka").option("kafka.bootstrap.servers", self.brokers)
-        return self.as_messages(reader.option("subscribe", self.name).load())
+        return self.as_messages(reader.format("kafka").options(**self.client_options(), subscribe=self.name).load())
 
 
 Topic = FolderTopic | KafkaTopic

@@ -83,6 +83,14 @@ def test_lookup_is_stored_as_text_and_never_overwritten(fareloom, stored, tmp_pa
     assert bag(stored("zones")) == [("01", ' Two\nlines, "quoted"'), ("2", None)]
     with pytest.raises(AnalysisException, match="already exists"):
         fareloom("convert-lookup --csv TMP/zones.csv --output TMP/zones")
+    fareloom("convert-lookup --csv TMP/zones.csv --output TMP/typed --infer-types")
+    assert bag(stored("typed"), "id") == [(1,), (2,)]
+
+
+def test_schemas_are_proposed_from_the_first_lines_of_real_files(fareloom, tmp_path):
+    (tmp_path / "unknown.csv").write_text("riders,miles\n1,2\n\n3,.5\nmany,far\n")
+    printed = fareloom("propose-schemas --csv TMP/unknown.csv --lines 3").replace(" ", "")
+    assert "|riders|bigint|2|" in printed and "|miles|double|2|" in printed
 
 
 def test_price_report_from_json_files(spark, fareloom, tmp_path):

@@ -4,22 +4,28 @@ import re
 
 import pytest
 
+from fareloom.operators import sizes
+from fareloom.operators.merging import unseen_rows
 from fareloom.plans import for_hire, models, revenue
 from fareloom.plans.models import Sources
 from fareloom.retrieval import passages
 from fareloom.services import YELLOW
+from fareloom.session import settings_applied
 from fareloom.sources.csv_lines import good_rows
 from fareloom.sources.tables import read_table
 from fareloom.streaming import rides
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(spark, capsys):
+    """Explain a DataFrame in a session that broadcasts nothing of its own accord."""
+
     def explain(rows) -> str:
         rows.explain("formatted")
         return capsys.readouterr().out
 
-    return explain
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield explain
 
 
 def steps(plan: str, name: str) -> int:
@@ -32,6 +38,21 @@ def test_facts_take_one_shuffle_before_which_copies_are_dropped(spark, data_dir,
     assert re.search(r"row_number\(\), 1, Partial", plan)
 
 
+def test_merge_beyond_the_broadcast_limit_splits_a_key_with_a_third_of_the_rows(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(0, 90_000, numPartitions=9)
+    source = rows.selectExpr("IF(id % 3 = 0, 0, id) AS key", "string(id % 2) AS delivery", "md5(string(id)) AS load")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "30",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings_applied(spark, scaled_down):
+        added = unseen_rows(source, source.limit(0), "key", "delivery", ["0", "1"])
+        assert added.toArrow().num_rows == 75_000
+        assert "skew=true" in plan_of(added)
+
+
 def test_monthly_revenue_reads_only_its_columns_and_shuffles_sums(spark, data_dir, plan_of):
     sources = Sources.read(spark, data_dir)
     plan = plan_of(revenue.monthly_revenue(sources.green, sources.yellow))

@@ -3,6 +3,7 @@
 import pytest
 
 from fareloom.ml import inference, inference_sql, tips, tips_sql
+from fareloom.operators import sizes
 from fareloom.plans import (
     backfill,
     backfill_sql,
@@ -158,7 +159,8 @@ def test_published_json_holds_the_source_values(spark, data_dir, query):
         text_rides.stream_vendor_sliding_counts,
     ],
 )
-def test_session_settings_change_no_result(spark, data_dir, query):
+def test_session_settings_and_shuffle_joins_change_no_result(spark, data_dir, query, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", -1)
     other_settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.ansi.enabled": "false",

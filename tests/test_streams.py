@@ -188,6 +188,20 @@ def test_published_messages_get_distinct_places(spark, tmp_path):
     assert topic.read().select("partition_id", "msg_offset").distinct().count() == 20
 
 
+def test_consumer_does_not_see_a_replayed_batch_again(spark, sender, run):
+    for _ in range(2):
+        sender.topic.publish(from_rows(spark, [(None, ride_event())], "msg_key string, msg_value string"), batch_id=0)
+        job = run(rides.zone_totals)
+    assert bag(job.read("zone_totals"), "num_trips") == [(1,)]
+
+
+def test_session_settings_reach_the_broker_client(spark):
+    session = spark.newSession()
+    session.conf.set("spark.fareloom.kafka.security.protocol", "SSL")
+    options = open_topic(session, "rides", "unused:9092").client_options()
+    assert options == {"kafka.security.protocol": "SSL", "kafka.bootstrap.servers": "unused:9092"}
+
+
 def test_broker_records_become_messages(spark):
     columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = from_rows(spark, [(None, b"{}", 2, 5, NOON)], columns)
