@@ -11,7 +11,7 @@ from fareloom.functions.times import utc_month
 from fareloom.operators.expectations import enforce_contract
 from fareloom.operators.merging import after_high_water_mark
 from fareloom.plans.models import FACT_CONTRACT, TRIP_KEY, Sources, deduplicate_trips, trip_facts, zone_dimension
-from fareloom.sinks.keyed_table import KeyedTable
+from fareloom.sinks.keyed_table import NULL_PARTITION, KeyedTable
 
 
 def fact_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -26,7 +26,8 @@ def merge_newer_trips(table: KeyedTable, facts: DataFrame, contract: Mapping[str
     """
     facts = enforce_contract(facts, contract)
     if table.exists():
-        facts = after_high_water_mark(facts, table.read(), "pickup_datetime")
+        latest_month = [month for month in table.partitions() if month != NULL_PARTITION][-1:]
+        facts = after_high_water_mark(facts, table.read(latest_month), "pickup_datetime")
     table.upsert(facts, check_keys=False)
 
 

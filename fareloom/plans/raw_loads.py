@@ -56,6 +56,18 @@ def delivery_file_name(service: Service) -> Column:
     return F.replace(F.lit(service.file_name("?")), F.lit("?"), "file_month")
 
 
+def _first_day(service: Service) -> Column:
+    """The date of a trip's first known time. Equal row ids share it, though they do not show which time is missing."""
+    return utc_date(F.coalesce(service.pickup, service.dropoff))
+
+
+def _on_delivered_days(stored: DataFrame, day: str, delivered: DataFrame, service: Service) -> DataFrame:
+    """Only the stored rows that can have one of the delivered ids, judged by a date column."""
+    days = delivered.select(F.unix_date(_first_day(service))).dropna().distinct().collect()
+    listed = ", ".join(["NULL", *(str(row[0]) for row in days)])
+    return stored.where(f"{day} IS NULL OR unix_date({day}) IN ({listed})")
+
+
 def _unseen(delivered: DataFrame, stored: DataFrame, service: Service, months: Sequence[str]) -> DataFrame:
     names = [service.file_name(month) for month in sorted(months)]
     return unseen_rows(delivered, stored, "unique_row_id", "filename", names)
@@ -96,7 +108,8 @@ def merge_through_staging(landing: Landing, warehouse: Warehouse, service: Servi
         lambda: warehouse.refill(staging, rows),
         lambda: quarantine(refused_lines(lines, service.layout), warehouse.path("quarantine"), service),
     )
-    warehouse.append(target, _unseen(staged, warehouse.table(target), service, months))
+    stored = _on_delivered_days(warehouse.table(target).withColumn("day", _first_day(service)), "day", staged, service)
+    warehouse.append(target, _unseen(staged, stored, service, months))
     return warehouse.table(target)
 
 
@@ -118,13 +131,7 @@ def merge_into_warehouse(landing: Landing, warehouse: Warehouse, service: Servic
         lambda: warehouse.replace(f"{service.name}_delivery", rows),
         lambda: quarantine(refused_lines(lines, layout, ignore_surplus=True), warehouse.path("quarantine"), service),
     )
-
-    # Only partitions that can hold one of the new ids are read. The id does not show which of the two times is
-    # missing, so a row with one time may match in that time's partition or in the one without a date.
-    first_time = F.coalesce(service.pickup, service.dropoff)
-    days = delivered.select(F.unix_date(utc_date(first_time))).dropna().distinct().collect()
-    listed = ", ".join(["NULL", *(str(day) for day, in days)])
-    stored = warehouse.table(target).where(f"{by_date.column} IS NULL OR unix_date({by_date.column}) IN ({listed})")
+    stored = _on_delivered_days(warehouse.table(target), by_date.column, delivered, service)
     warehouse.append(target, _unseen(delivered, stored, service, months), by_date)
     return warehouse.table(target).drop(by_date.column)
 

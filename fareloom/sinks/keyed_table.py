@@ -1,17 +1,20 @@
 """Upserts into a plain partitioned Parquet table."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fareloom import folders
 from fareloom.sinks.files import group_for_writing, list_partitions_in_bulk, replace_partitions, write_report
+from fareloom.sources.tables import from_rows
 
 PARTITION = "key_range"
+NULL_PARTITION = "none"
 
 
 class DuplicateKeyError(ValueError):
@@ -48,9 +51,18 @@ class KeyedTable:
         """Whether the first load has been completed."""
         return self.schema() is not None
 
-    def read(self) -> DataFrame:
-        """All rows. Those written before a column was added have null in it."""
-        return self._current().drop(PARTITION)
+    def partitions(self) -> list[str]:
+        """The names of the partitions: their values as text, or `NULL_PARTITION`."""
+        self._finish_swap()
+        return sorted(self._folders())
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. Rows written before a column was added have null in it."""
+        self._finish_swap()
+        schema = self.schema()
+        if schema is None:
+            raise FileNotFoundError(f"no table has been loaded at {self.path}")
+        return self._files(schema, partitions)
 
     def upsert(self, rows: DataFrame, check_keys: bool = True) -> None:
         """Replace the stored rows that have the keys of ``rows``, insert the rest and append new columns.
@@ -65,12 +77,12 @@ class KeyedTable:
         if check_keys:
             self._refuse_repeated_keys(incoming)
         if touched := self._partitions_of(incoming):
-            kept = self._stored_in(touched).join(incoming.alias("incoming"), self._same_key(), "left_anti")
+            kept = self.read(touched).alias("stored").join(incoming.alias("incoming"), self._same_key(), "left_anti")
             kept = write_report(kept, self._staged("kept"))
             folders.write_note(self.spark, self._staged("kept/_READY"))
             self._swap(kept, incoming)
         else:
-            self._record_columns(self.read().unionByName(incoming, allowMissingColumns=True).schema)
+            self._record_columns(self.read([]).unionByName(incoming, allowMissingColumns=True).schema)
 
     def accumulate(self, increments: DataFrame, batch_id: int) -> None:
         """Add one batch's totals per key to the stored ones, ignoring nulls.
@@ -86,7 +98,7 @@ class KeyedTable:
             ]
             totals = (
                 totals.alias("incoming")
-                .join(self._stored_in(self._partitions_of(increments)), self._same_key(), "left")
+                .join(self.read(self._partitions_of(increments)).alias("stored"), self._same_key(), "left")
                 .where("stored.last_batch IS NULL OR stored.last_batch < incoming.last_batch")
                 .selectExpr(*[f"incoming.{key}" for key in self.keys], *sums, "incoming.last_batch")
             )
@@ -99,25 +111,19 @@ class KeyedTable:
         return f"{self.path}/staged/{name}"
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION, F.coalesce(self.partition.cast("string"), F.lit("none")))
+        return rows.withColumn(PARTITION, F.coalesce(self.partition.cast("string"), F.lit(NULL_PARTITION)))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in self._with_partition(rows).select(PARTITION).distinct().collect()]
 
-    def _files(self, schema: StructType) -> DataFrame:
-        list_partitions_in_bulk(self.spark)
-        with_partition = StructType([*schema, StructField(PARTITION, StringType())])
-        return self.spark.read.schema(with_partition).parquet(self.location)
+    def _folders(self) -> dict[str, str]:
+        names = folders.matching_names(self.spark, f"{self.location}/{PARTITION}=*")
+        return {unquote(name.removeprefix(f"{PARTITION}=")): f"{self.location}/{name}" for name in names}
 
-    def _current(self) -> DataFrame:
-        self._finish_swap()
-        schema = self.schema()
-        if schema is None:
-            raise FileNotFoundError(f"no table has been loaded at {self.path}")
-        return self._files(schema)
-
-    def _stored_in(self, partitions: list[str]) -> DataFrame:
-        return self._current().where(F.col(PARTITION).isin(partitions)).drop(PARTITION).alias("stored")
+    def _files(self, schema: StructType, partitions: Collection[str] | None = None) -> DataFrame:
+        list_partitions_in_bulk(self.spark)
+        paths = [path for name, path in self._folders().items() if partitions is None or name in partitions]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else from_rows(self.spark, [], schema)
 
     def _refuse_repeated_keys(self, rows: DataFrame) -> None:
         repeated = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows").first()

@@ -50,7 +50,8 @@ def _with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def _reason(layout: Layout, ignore_surplus: bool) -> str:
     """SQL for why a line is refused, or null."""
-    any_misfit = " OR ".join(f"get(_fields, {position}) IS NULL" for position in range(len(layout)))
+    # No field is a line break, so looking for one gives null exactly if some field is null.
+    any_misfit = r"array_contains(_fields, '\n') IS NULL"
     return f"""CASE
         WHEN size(_fields) < {len(layout)} THEN 'too_few_fields'
         WHEN size(_fields) > {len(layout)} AND NOT {ignore_surplus} THEN 'too_many_fields'

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.times import period_start, utc_date
 from fareloom.operators.running import with_earlier_peak
-from fareloom.session import run_together
 from fareloom.sinks.keyed_table import KeyedTable
 from fareloom.sources.tables import read_output
 from fareloom.streaming.decoding import readable
@@ -80,11 +79,8 @@ def ten_second_revenue(job: StreamJob, messages: DataFrame) -> None:
         totals = rides.groupBy(*keys, "late").agg(*trips_and_revenue()).persist()
         try:
             dropped = totals.where("late").selectExpr("coalesce(sum(num_trips), 0) AS rides")
-            run_together(
-                job.spark,
-                lambda: table.accumulate(totals.where("NOT late").drop("late"), batch_id),
-                lambda: dropped.write.parquet(f"{job.path('dropped')}/batch_id={batch_id}", "overwrite"),
-            )
+            dropped.write.parquet(f"{job.path('dropped')}/batch_id={batch_id}", "overwrite")
+            table.accumulate(totals.where("NOT late").drop("late"), batch_id)
         finally:
             totals.unpersist()
 

@@ -62,6 +62,11 @@ def test_upsert_replaces_inserts_and_leaves_other_partitions_alone(spark, table)
     assert untouched and sorted(Path(table.location).glob("*=1/*.parquet")) == untouched
 
 
+def test_partitions_can_be_read_alone(table):
+    assert table.partitions() == ["0", "1", keyed_table.NULL_PARTITION]
+    assert bag(table.read(["1", "7"])) == [(11, "eleven")]
+
+
 def test_upsert_appends_new_columns_even_without_rows(spark, table):
     table.upsert(from_rows(spark, [(7, 1)], "size int, id int"))
     table.upsert(from_rows(spark, [], "id int, note string"))

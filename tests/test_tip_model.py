@@ -97,22 +97,19 @@ def test_search_saves_the_trial_with_the_least_held_out_error(spark, data_dir, t
     assert best.overall_mse <= error_to_beat(trips)
 
 
-def test_penalized_fit_reaches_the_minimum_that_coordinate_descent_finds(spark, data_dir, trips):
+def test_penalized_fit_is_as_low_as_the_dual_bound_on_the_minimum(spark, data_dir, trips):
     fitted = tips.tip_model_penalized_fit(spark, data_dir).toPandas()
-    inputs, tip = inputs_of(trips, fitted), trips.tip_amount.to_numpy()
-    penalized = (fitted.feature != "intercept").to_numpy()
     assert len(fitted) == 1 + len(TIPS.numbers) + trips[list(TIPS.categories)].nunique(dropna=False).sum()
-
-    def objective(weights):
-        return ((tip - inputs @ weights) ** 2).sum() + (10 * abs(weights) + weights**2)[penalized].sum()
-
-    gram, target, weights = inputs.T @ inputs, inputs.T @ tip, np.zeros(len(fitted))
-    for column in np.tile(np.arange(len(fitted)), 500):
-        pull = target[column] - gram[column] @ weights + gram[column, column] * weights[column]
-        shrunk = np.sign(pull) * max(abs(pull) - 5 * penalized[column], 0)
-        weights[column] = shrunk / (gram[column, column] + penalized[column])
-    assert fitted.objective[0] == pytest.approx(objective(fitted.weight.to_numpy()))
-    assert fitted.objective[0] == pytest.approx(objective(weights), rel=1e-5)
+    inputs, tip, weights = inputs_of(trips, fitted), trips.tip_amount.to_numpy(), fitted.weight.to_numpy()
+    errors, penalized = tip - inputs @ weights, (fitted.feature != "intercept").to_numpy()
+    objective = errors @ errors + (10 * abs(weights) + weights**2)[penalized].sum()
+
+    # Any vector that sums to zero gives a value below which no weights can get.
+    dual = errors - errors.mean()
+    excess = np.maximum(abs(2 * dual @ inputs) - 10, 0)[penalized]
+    bound = 2 * dual @ tip - dual @ dual - excess @ excess / 4
+    assert fitted.objective[0] == pytest.approx(objective)
+    assert objective == pytest.approx(bound, rel=1e-5)
 
 
 def test_fit_on_the_summary_equals_the_fit_on_all_rows(spark):
