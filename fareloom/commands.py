@@ -3,7 +3,7 @@
 import logging
 import os
 import pkgutil
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 from typing import Literal
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.ml import tips
 from fareloom.ml.linear import LinearModel
+from fareloom.operators.views import run_sql
 from fareloom.plans import (
     backfill as backfills,
     build as builds,
@@ -18,18 +19,20 @@ from fareloom.plans import (
     incremental,
     ingest,
     lake,
+    quality,
     raw_loads,
     revenue,
 )
 from fareloom.plans.models import Sources, Target
 from fareloom.retrieval import hosted_models, passages
+from fareloom.retrieval.vectors import DIMENSIONS
 from fareloom.services import GREEN, SERVICES, YELLOW
 from fareloom.sinks.database import Database
 from fareloom.sinks.files import write_report
-from fareloom.sinks.warehouse import Warehouse
+from fareloom.sinks.warehouse import ByDate, Warehouse
 from fareloom.sources.documents import read_first_lines, read_json_documents
 from fareloom.sources.landing import Landing, month_label
-from fareloom.sources.tables import read_parquet
+from fareloom.sources.tables import read_all_tables, read_parquet
 from fareloom.streaming import avro_topics, dispatch, fares, feeds, lateness, publishing, rides, text_rides
 from fareloom.streaming.job import StreamJob
 from fareloom.streaming.topics import open_topic
@@ -177,6 +180,28 @@ def upsert_facts(spark: SparkSession, sources: str, table: str, months: list[str
     incremental.upsert_deliveries(incremental.fact_table(spark, table), Sources.read(spark, sources), months)
 
 
+def check_freshness(spark: SparkSession, sources: str) -> None:
+    """Grade the raw trips by the age of their newest pickup, and fail if a source is too old."""
+    grades = quality.source_freshness(spark, sources, [datetime.now(UTC)]).collect()
+    for grade in grades:
+        log.info("%s: %s, newest pickup %s", grade.source_table, grade.status, grade.max_loaded_at)
+    if too_old := [grade.source_table for grade in grades if grade.status == "error"]:
+        raise SystemExit(f"too old: {', '.join(too_old)}")
+
+
+def store_table(
+    spark: SparkSession,
+    trips: str,
+    warehouse: str,
+    name: str,
+    date_of: str,
+    cluster_by: list[str] = (),
+    database: str = "trips",
+) -> None:
+    """Replace a table with trips partitioned by the date of a time column, and clustered by other columns."""
+    Warehouse(spark, warehouse, database).replace(name, read_parquet(spark, trips), ByDate(date_of, tuple(cluster_by)))
+
+
 def monthly_report(spark: SparkSession, input_green: str, input_yellow: str, output: str) -> DataFrame:
     """Write monthly revenue per pickup zone and service as one Parquet file."""
     return revenue.write_monthly_report(spark, input_green, input_yellow, output)
@@ -289,16 +314,43 @@ def score_tips(
     return write_report(getattr(saved, ask)(tips.labelled(read_parquet(spark, trips))), output)
 
 
-def index_documents(spark: SparkSession, documents: str, store: str) -> None:
-    """Replace a passage store with the passages of a table of doc_id and text."""
-    passages.rebuild_store(read_parquet(spark, documents), store)
+def index_documents(spark: SparkSession, documents: str, store: str, embedder: str | None = None) -> None:
+    """Replace a passage store with the passages of a table of doc_id and text.
 
+    An embedding model is given as module:function. Without one, passages are found by their word counts.
+    """
+    if embedder:
+        hosted_models.rebuild_embeddings(read_parquet(spark, documents), store, pkgutil.resolve_name(embedder))
+    else:
+        passages.rebuild_store(read_parquet(spark, documents), store)
 
-def answer(spark: SparkSession, questions: str, store: str, output: str, model: str | None = None) -> DataFrame:
-    """Answer a table of item_id and text from a passage store. The chat model is given as module:function."""
+
+def answer(
+    spark: SparkSession,
+    questions: str,
+    store: str,
+    output: str,
+    model: str | None = None,
+    embedder: str | None = None,
+    dimensions: int = DIMENSIONS,
+) -> DataFrame:
+    """Answer a table of item_id and text from a passage store.
+
+    The chat model, and the embedding model that the store was indexed with, are given as module:function.
+    """
     asked = read_parquet(spark, questions)
+    if embedder:
+        matches = hosted_models.retrieve_by_embedding(asked, store, pkgutil.resolve_name(embedder), dimensions)
+    else:
+        matches = passages.retrieve(asked, store)
     chat = pkgutil.resolve_name(model) if model else hosted_models.closest_sentence
-    return write_report(hosted_models.answer_questions(asked, passages.retrieve(asked, store), chat), output)
+    return write_report(hosted_models.answer_questions(asked, matches, chat), output)
+
+
+def sql(spark: SparkSession, text: str, data: str, output: str | None = None) -> DataFrame:
+    """Run Spark SQL over the tables of a data folder."""
+    result = run_sql(spark, text, read_all_tables(spark, data))
+    return write_report(result, output) if output else result
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
@@ -317,6 +369,8 @@ COMMANDS = (
     backfill,
     build,
     upsert_facts,
+    check_freshness,
+    store_table,
     monthly_report,
     monthly_table,
     hourly_reports,
@@ -330,5 +384,6 @@ COMMANDS = (
     score_tips,
     index_documents,
     answer,
+    sql,
     query,
 )

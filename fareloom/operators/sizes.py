@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_TASKS = 200_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,3 +18,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger table is left to a shuffle join, in which Spark splits the partitions of very frequent keys.
     """
     return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks should share costly work on some rows: one per core, and more as their files grow."""
+    tasks = min(estimated_bytes(rows) // bytes_per_task, MAX_TASKS) if rows.inputFiles() else 1
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism)

@@ -1,5 +1,6 @@
 """Whole builds of the warehouse: every model in dependency order, from raw tables or from landed CSV files."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from fareloom.sinks.warehouse import Warehouse
 from fareloom.sources.landing import Landing, scratch_landing
 from fareloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 MATERIALIZATIONS = {
     "staging_green_trips": "view",
     "staging_yellow_trips": "view",
@@ -32,7 +35,7 @@ MATERIALIZATIONS = {
 def build_models(sources: Sources, warehouse: Warehouse, target: Target = PRODUCTION) -> DataFrame:
     """Build each model from the stored models before it; return model, materialized and row_count.
 
-    The results of the declared data tests go to the table ``test_results``; failures do not stop the build.
+    The results of the declared data tests go to the table ``test_results``; failures are logged and stop nothing.
     """
     spark = warehouse.spark
     built = {
@@ -64,6 +67,8 @@ def build_models(sources: Sources, warehouse: Warehouse, target: Target = PRODUC
         monthly_zone_revenue=models.revenue_mart(built["fact_trips"]),
     )
     store(test_results=run_declared_tests(built))
+    for test in built["test_results"].where("NOT passed").collect():
+        log.warning("%s fails %s on %s %d times", test.model, test.test_name, test.column_name, test.failures)
     return stack(
         built[name].selectExpr(f"'{name}' AS model", f"'{kind}' AS materialized", "count(*) AS row_count")
         for name, kind in MATERIALIZATIONS.items()

@@ -1,10 +1,8 @@
 """From CSV deliveries to Parquet: a lenient lake that keeps every line, and a strict conversion that can resume."""
 
 import logging
-import math
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,23 +31,19 @@ def _columns_with_month(service: Service) -> str:
 def build_lake(landing: Landing, service: Service, lake: str, files_per_month: int | None = None) -> None:
     """Write every data line of a service as a typed row under ``service/year=/month=``, replacing those months.
 
-    Each month is spread over ``files_per_month`` files, or more if one would take over a gibibyte of input.
+    Each month is dealt out to ``files_per_month`` files. A month that would give each of them over a gibibyte
+    of input is not shuffled, and gets one file from every task that reads it.
     """
-    wanted = files_per_month or FILES_PER_MONTH[service.name]
+    files = files_per_month or FILES_PER_MONTH[service.name]
     sizes = landing.delivery_sizes(service)
-    if not sizes:
-        return
-    counts = [max(wanted, math.ceil(size / MAX_INPUT_BYTES_PER_FILE)) for size in sizes.values()]
-
-    def by_month(numbers):
-        return F.create_map(*map(F.lit, chain.from_iterable(zip(sizes, numbers))))[F.col("file_month")]
-
-    # Hashing the place as well as the text spreads copies of one line, and sends a retried task's rows the same way.
-    slot = F.pmod(F.hash("file_path", "file_offset", "line_text"), by_month(counts))
-    lines = landing.delivery_lines(service, list(sizes)).select(
-        "file_month", "line_text", (by_month(accumulate(counts, initial=0)) + slot).alias("file_no")
-    )
-    rows = lenient_rows(lines.repartitionById(sum(counts), "file_no").drop("file_no"), service.layout)
+    small = [month for month, size in sizes.items() if size <= files * MAX_INPUT_BYTES_PER_FILE]
+    lines = landing.delivery_lines(service, [month for month in sizes if month not in small])
+    if small:
+        # Hashing the place too spreads copies of one line, and a retried task still sends its rows the same way.
+        slot = F.pmod(F.hash("file_path", "file_offset", "line_text"), files)
+        file_no = F.array_position(F.lit(small), F.col("file_month")).cast("int") * files + slot
+        lines = lines.union(landing.delivery_lines(service, small).repartitionById(len(small) * files, file_no))
+    rows = lenient_rows(lines.select("file_month", "line_text"), service.layout)
     dated = rows.selectExpr("*", "left(file_month, 4) AS year", "right(file_month, 2) AS month")
     replace_partitions(dated, f"{lake}/{service.name}", ["year", "month"])
 

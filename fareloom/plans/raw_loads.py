@@ -1,7 +1,8 @@
 """Insert-only merges of CSV deliveries into the raw trip tables. Loading a delivery again adds nothing.
 
 Both loads take any number of months and merge them in one pass, with the result of merging them one by one in
-ascending order. A monthly run passes one month, a catch-up many.
+ascending order. A monthly run passes one month, a catch-up many. The files are read once, into a staging table
+from which both the target and the quarantine are filled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,12 +20,15 @@ from fareloom.plans.ingest import quarantine
 from fareloom.services import GREEN, YELLOW, Service
 from fareloom.session import run_together
 from fareloom.sinks.warehouse import ByDate, Warehouse
-from fareloom.sources.csv_lines import good_rows, refused_lines
+from fareloom.sources.csv_lines import checked_rows, refused_lines
 from fareloom.sources.landing import Landing, scratch_landing
 
 # Ids must be integers, but the raw tables keep them as they were written.
 TEXT_IDS = ("vendorid", "ratecodeid", "pulocationid", "dolocationid")
 
+# What a staging table keeps beside the values. The text is null unless the line was refused.
+LINE_COLUMNS = ("file_path", "file_month", "line_text")
+
 DESCRIPTIONS = {
     "unique_row_id": "MD5 of the vendor, both times and both zones.",
     "filename": "The delivery that brought the row.",
@@ -61,21 +65,18 @@ def _first_day(service: Service) -> Column:
     return utc_date(F.coalesce(service.pickup, service.dropoff))
 
 
-def _on_delivered_days(stored: DataFrame, day: str, delivered: DataFrame, service: Service) -> DataFrame:
-    """Only the stored rows that can have one of the delivered ids, judged by a date column."""
-    days = delivered.select(F.unix_date(_first_day(service))).dropna().distinct().collect()
+def _new_rows(staged: DataFrame, stored: DataFrame, day: str, service: Service, months: Sequence[str]) -> DataFrame:
+    """The good staged rows to insert. They are compared only with stored rows whose ``day`` can hold their id."""
+    good = staged.where("line_text IS NULL").drop(*LINE_COLUMNS)
+    days = good.select(F.unix_date(_first_day(service))).dropna().distinct().collect()
     listed = ", ".join(["NULL", *(str(row[0]) for row in days)])
-    return stored.where(f"{day} IS NULL OR unix_date({day}) IN ({listed})")
-
-
-def _unseen(delivered: DataFrame, stored: DataFrame, service: Service, months: Sequence[str]) -> DataFrame:
-    names = [service.file_name(month) for month in sorted(months)]
-    return unseen_rows(delivered, stored, "unique_row_id", "filename", names)
+    same_days = stored.where(f"{day} IS NULL OR unix_date({day}) IN ({listed})")
+    return unseen_rows(good, same_days, "unique_row_id", "filename", sorted(map(service.file_name, months)))
 
 
 def _identified(rows: DataFrame, service: Service, row_id: Column) -> DataFrame:
     identity = {"unique_row_id": row_id, "filename": delivery_file_name(service)}
-    return rows.withColumns(identity).selectExpr(*identity, *service.layout)
+    return rows.withColumns(identity).selectExpr(*identity, *service.layout, *LINE_COLUMNS)
 
 
 def _trip_texts(service: Service, zone_suffix: str = "") -> list[Column]:
@@ -100,16 +101,17 @@ def merge_through_staging(landing: Landing, warehouse: Warehouse, service: Servi
     target, staging = f"{service.name}_tripdata", f"{service.name}_tripdata_staging"
     lines = landing.delivery_lines(service, months)
     row_id = row_hash([*_trip_texts(service), plain_decimal("fare_amount"), plain_decimal("trip_distance")])
-    rows = _identified(good_rows(lines, service.layout, as_written=TEXT_IDS), service, row_id)
-    warehouse.ensure(target, rows.schema)
+    rows = _identified(checked_rows(lines, service.layout, as_written=TEXT_IDS), service, row_id)
+    warehouse.ensure(target, rows.drop(*LINE_COLUMNS).schema)
     warehouse.ensure(staging, rows.schema)
-    staged, _ = run_together(
+    staged = warehouse.refill(staging, rows)
+    stored = warehouse.table(target).withColumn("day", _first_day(service))
+    refused = refused_lines(staged.select(*LINE_COLUMNS), service.layout)
+    run_together(
         warehouse.spark,
-        lambda: warehouse.refill(staging, rows),
-        lambda: quarantine(refused_lines(lines, service.layout), warehouse.path("quarantine"), service),
+        lambda: warehouse.append(target, _new_rows(staged, stored, "day", service, months)),
+        lambda: quarantine(refused, warehouse.path("quarantine"), service),
     )
-    stored = _on_delivered_days(warehouse.table(target).withColumn("day", _first_day(service)), "day", staged, service)
-    warehouse.append(target, _unseen(staged, stored, service, months))
     return warehouse.table(target)
 
 
@@ -122,17 +124,18 @@ def merge_into_warehouse(landing: Landing, warehouse: Warehouse, service: Servic
     target, by_date = f"{service.name}_trips_raw", ByDate(service.pickup)
     layout = {name: DECIMAL if kind == "double" else kind for name, kind in service.layout.items()}
     lines = landing.delivery_lines(service, months)
-    good = good_rows(lines, layout, ignore_surplus=True, as_written=(*TEXT_IDS, "trip_type"))
-    external = register_view(f"{service.name}_delivery_files", good)
+    checked = checked_rows(lines, layout, ignore_surplus=True, as_written=(*TEXT_IDS, "trip_type"))
+    external = register_view(f"{service.name}_delivery_files", checked)
     rows = _identified(external, service, F.unhex(row_hash(_trip_texts(service, "+00"))))
-    warehouse.ensure(target, _described(rows.schema, service.standard_time_names), f"{by_date.column} date")
-    delivered, _ = run_together(
+    columns = _described(rows.drop(*LINE_COLUMNS).schema, service.standard_time_names)
+    warehouse.ensure(target, columns, f"{by_date.column} date")
+    staged, stored = warehouse.replace(f"{service.name}_delivery", rows), warehouse.table(target)
+    refused = refused_lines(staged.select(*LINE_COLUMNS), layout, ignore_surplus=True)
+    run_together(
         warehouse.spark,
-        lambda: warehouse.replace(f"{service.name}_delivery", rows),
-        lambda: quarantine(refused_lines(lines, layout, ignore_surplus=True), warehouse.path("quarantine"), service),
+        lambda: warehouse.append(target, _new_rows(staged, stored, by_date.column, service, months), by_date),
+        lambda: quarantine(refused, warehouse.path("quarantine"), service),
     )
-    stored = _on_delivered_days(warehouse.table(target), by_date.column, delivered, service)
-    warehouse.append(target, _unseen(delivered, stored, service, months), by_date)
     return warehouse.table(target).drop(by_date.column)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fareloom.folders import materialize, scratch_folder
-from fareloom.operators.sizes import broadcast_if_small
+from fareloom.operators.sizes import broadcast_if_small, tasks_for
 from fareloom.retrieval.passages import UNIT, cut_into_units, question_context_retrieval
 from fareloom.retrieval.vectors import DIMENSIONS, VectorIndex, usable_vectors
 from fareloom.sinks.files import write_report
@@ -27,6 +27,8 @@ from fareloom.sources.tables import read_table
 Model = Callable[[list], Sequence]
 
 REQUESTS_PER_CALL = 100
+# Short tasks: one that is lost repeats all its calls.
+INPUT_BYTES_PER_TASK = 16 * 2**20
 RETRY_PAUSES = (0.5, 2, 10, 30)
 INSTRUCTIONS = "Answer the question from the passages alone. If they do not hold the answer, say so."
 NO_ANSWER = "The passages do not hold the answer."
@@ -80,17 +82,23 @@ def ask(model: Model, request: Column, result_type: pa.DataType) -> Column:
 
 def embed(texts: DataFrame, keys: Sequence[str], text: str, model: Model) -> DataFrame:
     """Add each text's ``embedding``. The texts are spread out first, so a long document does not hold up one task."""
-    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, *keys)
+    spread = texts.repartition(tasks_for(texts, INPUT_BYTES_PER_TASK), *keys)
     return spread.withColumn("embedding", ask(model, F.col(text), pa.list_(pa.float32())))
 
 
+def rebuild_embeddings(documents: DataFrame, store: str, model: Model) -> DataFrame:
+    """Replace the embedded units of a store with those of ``documents``, and return them."""
+    return write_report(embed(cut_into_units(documents), UNIT, "unit_text", model), f"{store}/embeddings")
+
+
 def retrieve_by_embedding(
-    questions: DataFrame, units: DataFrame, model: Model, dimensions: int = DIMENSIONS, k: int = 3
+    questions: DataFrame, store: str, model: Model, dimensions: int = DIMENSIONS, k: int = 3
 ) -> DataFrame:
     """For each question, the ``k`` embedded units nearest to it, in the same columns as `passages.retrieve` gives.
 
     ``model`` must be the one that embedded the units.
     """
+    units = questions.sparkSession.read.parquet(f"{store}/embeddings")
     asked = materialize(embed(questions.where("text IS NOT NULL"), ["item_id"], "text", model), "question_vectors")
     index = VectorIndex(usable_vectors(units.withColumn("unit", F.struct(*UNIT)), "unit", "embedding", dimensions), k)
     matches = materialize(index.exact(usable_vectors(asked, "item_id", "embedding", dimensions)), "matches")
@@ -111,21 +119,21 @@ def answer_questions(questions: DataFrame, matches: DataFrame, model: Model) ->
     )
     sources = "concat_ws(', ', transform(context, unit -> concat(unit.doc_id, '#', unit.unit_no))) AS sources"
     in_context = questions.join(matches.groupBy("item_id").agg(in_rank_order), "item_id", "left")
-    spread = in_context.repartition(questions.sparkSession.sparkContext.defaultParallelism, "item_id")
+    spread = in_context.repartition(tasks_for(questions, INPUT_BYTES_PER_TASK), "item_id")
     answered = spread.withColumn("answer", ask(model, prompt, pa.string()))
     return answered.selectExpr("item_id", "text AS question", "answer", sources)
 
 
 def embed_document_units(spark: SparkSession, data_dir: str, model: Model = hashed_words) -> DataFrame:
     """Every unit of the documents with its embedding, as stored."""
-    units = cut_into_units(read_table(spark, data_dir, "documents"))
-    return write_report(embed(units, UNIT, "unit_text", model), scratch_folder(spark, "embeddings"))
+    return rebuild_embeddings(read_table(spark, data_dir, "documents"), scratch_folder(spark, "store"), model)
 
 
 def embedded_context_retrieval(spark: SparkSession, data_dir: str, model: Model = hashed_words) -> DataFrame:
     """The three passages nearest to each question, with questions and passages embedded by the same model."""
-    questions = read_table(spark, data_dir, "benchmark")
-    return retrieve_by_embedding(questions, embed_document_units(spark, data_dir, model), model)
+    store = scratch_folder(spark, "store")
+    rebuild_embeddings(read_table(spark, data_dir, "documents"), store, model)
+    return retrieve_by_embedding(read_table(spark, data_dir, "benchmark"), store, model)
 
 
 def answer_with_context(spark: SparkSession, data_dir: str, model: Model = closest_sentence) -> DataFrame:

@@ -75,12 +75,22 @@ def lenient_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     return _with_fields(lines, layout).selectExpr(*_other_columns(lines), *_values(layout))
 
 
+def checked_rows(
+    lines: DataFrame, layout: Layout, ignore_surplus: bool = False, as_written: Collection[str] = ()
+) -> DataFrame:
+    """One row per line, in which only a line that is not good keeps its ``line_text``.
+
+    Columns named in ``as_written`` are checked like the rest but stay text.
+    """
+    refused_text = f"nvl2({_reason(layout, ignore_surplus)}, line_text, NULL) AS line_text"
+    return _with_fields(lines, layout).selectExpr(*_other_columns(lines), *_values(layout, as_written), refused_text)
+
+
 def good_rows(
     lines: DataFrame, layout: Layout, ignore_surplus: bool = False, as_written: Collection[str] = ()
 ) -> DataFrame:
-    """One row per good line. Columns named in ``as_written`` are checked like the rest but stay text."""
-    good = _with_fields(lines, layout).where(f"{_reason(layout, ignore_surplus)} IS NULL")
-    return good.selectExpr(*_other_columns(lines), *_values(layout, as_written))
+    """The `checked_rows` of the good lines."""
+    return checked_rows(lines, layout, ignore_surplus, as_written).where("line_text IS NULL").drop("line_text")
 
 
 def refused_lines(lines: DataFrame, layout: Layout, ignore_surplus: bool = False) -> DataFrame:

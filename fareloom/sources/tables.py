@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
+def read_all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every table of a data folder, by name."""
+    names = [name.removesuffix(".parquet") for name in folders.matching_names(spark, table_path(data_dir, "*"))]
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what a job has written so far, which may be nothing."""
     if not folders.exists(spark, path):

@@ -47,9 +47,9 @@ def _has_value(name: str, kind: JsonType) -> str:
     return f"({name.lower()} IS NOT NULL OR {kind.blank.replace('$', f'_typed.{name}')})"
 
 
-def _surely_good(fields: Mapping[str, JsonType]) -> str:
-    """SQL that holds if a message has every value, ends with its first closing brace and quotes its text fields."""
-    conditions = [*(_has_value(*field) for field in fields.items()), "instr(msg_value, '}') = length(msg_value)"]
+def _plain(fields: Mapping[str, JsonType]) -> str:
+    """SQL that holds if a message has every field, ends with its first closing brace and quotes its text fields."""
+    conditions = [*(f"_typed.{name} IS NOT NULL" for name in fields), "instr(msg_value, '}') = length(msg_value)"]
     if texts := "|".join(name for name, kind in fields.items() if kind.read_as == "string"):
         unquoted = rf':(?!\s*+")(?<="(?:{texts})":|\s:)'
         conditions.append(rf"NOT contains(msg_value, r'\u') AND NOT msg_value RLIKE r'{unquoted}'")
@@ -57,7 +57,7 @@ def _surely_good(fields: Mapping[str, JsonType]) -> str:
 
 
 def _present(name: str) -> str:
-    return f"(_object[{name}] IS NOT NULL AND NOT is_variant_null(_object[{name}]))"
+    return f"(_plain OR _object[{name}] IS NOT NULL AND NOT is_variant_null(_object[{name}]))"
 
 
 def _first_bad_field(fields: Mapping[str, JsonType], required: bool) -> str:
@@ -66,7 +66,9 @@ def _first_bad_field(fields: Mapping[str, JsonType], required: bool) -> str:
         for name, kind in fields.items()
     )
     mistyped = "NOT field.has_value OR field.is_text AND schema_of_variant(_object[field.name]) != 'STRING'"
-    return f"get(filter(array({findings}), field -> IF({_present('field.name')}, {mistyped}, {required})), 0).name"
+    first = f"get(filter(array({findings}), field -> IF({_present('field.name')}, {mistyped}, {required})), 0).name"
+    complete = " AND ".join(_has_value(name, kind) for name, kind in fields.items())
+    return f"IF(_object IS NOT NULL OR _plain AND NOT ({complete}), {first}, NULL)"
 
 
 def decode_json(messages: DataFrame, fields: Mapping[str, JsonType], required: bool = False) -> DataFrame:
@@ -83,15 +85,14 @@ def decode_json(messages: DataFrame, fields: Mapping[str, JsonType], required: b
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     values = [f"{kind.value.replace('$', f'_typed.{name}')} AS {name.lower()}" for name, kind in fields.items()]
     fault = f"""CASE
-        WHEN NOT _good AND _object IS NULL THEN 'not_json'
+        WHEN NOT _plain AND _object IS NULL THEN 'not_json'
         WHEN bad_field IS NOT NULL THEN IF({_present("bad_field")}, 'wrong_type', 'missing_field')
     END"""
     return (
         messages.selectExpr("*", f"from_json(msg_value, '{schema}', {strict}) AS _typed")
-        .selectExpr("*", *values)
-        .selectExpr("*", f"{_surely_good(fields)} AS _good")
-        .selectExpr("*", f"IF(_good, NULL, {json_object('msg_value')}) AS _object")
-        .selectExpr("*", f"IF(_object IS NULL, NULL, {_first_bad_field(fields, required)}) AS bad_field")
+        .selectExpr("*", f"{_plain(fields)} AS _plain")
+        .selectExpr("*", *values, f"IF(_plain, NULL, {json_object('msg_value')}) AS _object")
+        .selectExpr("*", f"{_first_bad_field(fields, required)} AS bad_field")
         .selectExpr("*", f"struct({', '.join(map(str.lower, fields))}, {fault} AS fault, bad_field) AS _decoded")
         # Filters stop at a generator. Without it Spark would copy the whole parse into each of them.
         .selectExpr(*messages.columns, "inline(array(_decoded))")

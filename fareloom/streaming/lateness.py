@@ -1,4 +1,4 @@
-"""Jobs that judge lateness message by message.
+"""Jobs that decide lateness message by message.
 
 Spark's own watermark is shared by all partitions and moves only between batches, so which rides it drops depends
 on how the stream happens to be cut. Here a message's watermark is the greatest event time before it in its own

@@ -33,7 +33,6 @@ class FolderTopic:
     path: str
     name: str | None = None
     payload: str = "string"
-    files_per_batch: int | None = None
 
     @classmethod
     def stored(
@@ -53,7 +52,7 @@ class FolderTopic:
 
     def stream(self, skip_backlog: bool = False) -> DataFrame:
         """The topic as a stream. With ``skip_backlog``, files are marked as consumed without being opened."""
-        files = self._load(self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch or 2**31 - 1))
+        files = self._load(self.spark.readStream)
         return self._own_messages(files.where("_metadata.file_size < 0") if skip_backlog else files)
 
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
@@ -137,5 +136,8 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, name: str, brokers: str | None = None, payload: str = "string") -> Topic:
-    """The topic of that name on ``brokers``; without brokers, the one in the folder of that name."""
-    return KafkaTopic(spark, brokers, name, payload) if brokers else FolderTopic(spark, name, payload=payload)
+    """The topic of that name on ``brokers``. Without them the name is a folder, or ``folder#topic`` if shared."""
+    if brokers:
+        return KafkaTopic(spark, brokers, name, payload)
+    folder, _, topic = name.partition("#")
+    return FolderTopic(spark, folder, topic or None, payload)

@@ -1,6 +1,7 @@
 """The command line, from options to files on disk."""
 
 import json
+import shlex
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -20,7 +21,7 @@ def fareloom(spark, data_dir, tmp_path, capsys):
         deliver(tmp_path / "landing", service, "2021-01", csv_line(service), csv_line(service, vendorid=2), "cut,short")
 
     def run(line: str) -> str:
-        main([word.replace("DATA", data_dir).replace("TMP", str(tmp_path)) for word in line.split()])
+        main([word.replace("DATA", data_dir).replace("TMP", str(tmp_path)) for word in shlex.split(line)])
         return capsys.readouterr().out
 
     return run
@@ -130,12 +131,32 @@ def test_trained_model_scores_trips(fareloom):
     assert "r2_score" in fareloom(f"score-tips {options} --ask evaluate --output TMP/errors")
 
 
-def test_indexed_documents_answer_questions(fareloom, stored):
-    fareloom("index-documents --documents DATA/documents.parquet --store TMP/store")
-    model = "--model fareloom.retrieval.hosted_models:closest_sentence"
-    fareloom(f"answer --questions DATA/benchmark.parquet --store TMP/store --output TMP/answers {model}")
+@pytest.mark.parametrize("embedder", ["", "--embedder fareloom.retrieval.hosted_models:hashed_words"])
+def test_indexed_documents_answer_questions(fareloom, stored, embedder):
+    fareloom(f"index-documents --documents DATA/documents.parquet --store TMP/store {embedder}")
+    models = f"--model fareloom.retrieval.hosted_models:closest_sentence {embedder}"
+    fareloom(f"answer --questions DATA/benchmark.parquet --store TMP/store --output TMP/answers {models}")
     assert stored("answers").where("sources != ''").count() > 0
 
 
+def test_stream_reads_one_of_several_topics_in_a_table(spark, data_dir, fareloom, stored):
+    fareloom("stream --job validate_fares --topics DATA/feed_messages.parquet#fares --output TMP --trigger available")
+    messages = spark.read.parquet(f"{data_dir}/feed_messages.parquet")
+    assert stored("fares").count() == messages.where("topic = 'fares'").count()
+
+
+def test_source_that_is_too_old_fails_the_check(fareloom):
+    with pytest.raises(SystemExit, match="too old: green_trips"):
+        fareloom("check-freshness --sources DATA")
+
+
+def test_result_of_sql_is_stored_by_date(spark, fareloom):
+    one_day = shlex.quote("SELECT * FROM fhv_trips WHERE date(pickup_datetime) = '2021-01-15'")
+    fareloom(f"sql --text {one_day} --data DATA --output TMP/day")
+    layout = "--date-of pickup_datetime --cluster-by dispatching_base_num"
+    fareloom(f"store-table --trips TMP/day --warehouse TMP/tables --database layouts --name day {layout}")
+    assert bag(spark.sql("SHOW PARTITIONS layouts.day")) == [("partition_date=2021-01-15",)]
+
+
 def test_any_query_runs_by_name(fareloom):
     assert fareloom("--show 2 query --name plans.for_hire.fhv_top_bases --data DATA").count("|B") == 2

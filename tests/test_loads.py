@@ -42,6 +42,15 @@ def test_lake_keeps_damaged_lines_under_year_and_month(spark, landing, tmp_path)
     assert len(list(tmp_path.glob("yellow/year=2021/month=0[12]/*.parquet"))) == 2
 
 
+def test_lake_deals_out_small_months_and_leaves_large_ones_as_they_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake, "MAX_INPUT_BYTES_PER_FILE", 5000)
+    for month, lines in {"2021-01": 90, "2021-02": 900}.items():
+        deliver(tmp_path / "landing", GREEN, month, *(csv_line(GREEN, vendorid=number) for number in range(lines)))
+    lake.build_lake(Landing(spark, str(tmp_path / "landing")), GREEN, str(tmp_path), files_per_month=3)
+    assert [len(list(tmp_path.glob(f"green/*/month={month}/*.parquet"))) for month in ("01", "02")] == [3, 1]
+    assert lake.read_lake(spark, GREEN, str(tmp_path)).count() == 990
+
+
 def test_conversion_redoes_half_written_output_and_leaves_finished_output(spark, landing, tmp_path):
     output = str(tmp_path / "converted")
     lake.convert_deliveries(landing, YELLOW, output, ["2021-01"])

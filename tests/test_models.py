@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +11,10 @@ from fareloom.plans.build import build_models
 from fareloom.plans.for_hire import fhv_active_bases_approx
 from fareloom.plans.incremental import fact_table, merge_newer_trips, missed_trips, upsert_deliveries
 from fareloom.plans.models import Sources, Target, stage_trips
+from fareloom.plans.revenue import green_hourly_revenue
 from fareloom.services import GREEN, YELLOW
 from fareloom.sinks.warehouse import Warehouse
-from fareloom.sources.tables import from_rows
+from fareloom.sources.tables import from_rows, read_table
 from tests.comparing import assert_same_rows, bag, sql_result
 from tests.samples import at, trip_table
 
@@ -91,6 +93,18 @@ def test_later_builds_extend_the_facts_and_keep_the_test_results(spark):
     assert bag(failed, "model", "column_name", "failures") == [("fact_trips", "dropoff_location_id", 2)]
 
 
+def test_hourly_revenue_equals_a_reduction_of_key_value_pairs(spark, data_dir):
+    def as_pair(trip):
+        hour = trip[GREEN.pickup].replace(minute=0, second=0, microsecond=0)
+        return (hour, trip.pulocationid), np.array([trip.total_amount or 0, 1])
+
+    trips = read_table(spark, data_dir, GREEN.table).where(f"year({GREEN.pickup}) >= 2020")
+    reduced = trips.rdd.map(as_pair).reduceByKey(np.add, 1).collect()
+    report = green_hourly_revenue(spark, data_dir).collect()
+    found = {(hour, zone): [revenue or 0, count] for hour, zone, revenue, count in report}
+    assert found == {key: pytest.approx(totals.tolist()) for key, totals in reduced}
+
+
 def test_active_bases_are_estimated_closely(spark, data_dir):
     counts = """SELECT date_trunc('month', pickup_datetime)::DATE, count(*), count(DISTINCT dispatching_base_num)
                 FROM fhv_trips GROUP BY 1 ORDER BY 1 NULLS FIRST"""
