@@ -1,12 +1,19 @@
 """Strict reading of JSON text."""
 
+from collections.abc import Iterable
 
-def json_object(text: str) -> str:
-    """SQL for ``text`` as a map of variants if it is exactly one JSON object, else null.
+# Options of Spark's JSON parser that turn off what the standard does not allow.
+STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_broken')"
+
+
+def json_object(text: str, keys: Iterable[str]) -> str:
+    """SQL for a struct of some keys' values, as variants, if ``text`` is exactly one JSON object; else null.
 
     Spark stops reading after the first JSON value and overlooks whatever follows. Here the text is read as the
-    first of two array elements; the second, the text's own hash, is reached only if nothing lies in between.
+    first of two array elements; the second, which holds the text's hash, is reached only if nothing lies between.
     """
-    pair = f"try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS array<variant>)"
-    intact = f"size(pair) = 2 AND try_cast(pair[1] AS bigint) = xxhash64({text})"
-    return f"transform(array({pair}), pair -> IF({intact}, try_cast(pair[0] AS map<string, variant>), NULL))[0]"
+    fields = ", ".join(f"{key}: variant" for key in keys)
+    wrapped = f"""concat('{{"pair": [', {text}, ', {{"_hash": ', xxhash64({text}), '}}]}}')"""
+    read = f"from_json({wrapped}, 'pair array<struct<{fields}, _hash: bigint>>, _broken string', {STRICT})"
+    intact = f"read._broken IS NULL AND get(read.pair, 1)._hash = xxhash64({text})"
+    return f"transform(array({read}), read -> IF({intact}, read.pair[0], NULL))[0]"

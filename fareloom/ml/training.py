@@ -97,9 +97,11 @@ class Summary:
         opposite points along each of the scatter's principal axes.
         """
         axes = range(len(self.formula.measures))
-        scatter = [[totals[f"scatter_{min(i, j)}_{max(i, j)}"] for j in axes] for i in axes]
-        spreads, directions = np.linalg.eigh(scatter)
-        arms = (directions * np.sqrt(np.maximum(spreads, 0) * len(axes) / (totals.heaviest_weight or 1))).T
+        scatter = np.array([[totals[f"scatter_{min(i, j)}_{max(i, j)}"] for j in axes] for i in axes])
+        # In each measure's own unit, so that one with huge values does not drown the digits of the others.
+        units = np.sqrt(np.maximum(scatter.diagonal(), 1))
+        spreads, directions = np.linalg.eigh(scatter / np.outer(units, units))
+        arms = (directions * np.sqrt(np.maximum(spreads, 0) * len(axes) / (totals.heaviest_weight or 1))).T * units
         shifts = F.when(F.col("cell") == totals.heaviest_cell, F.lit(np.vstack([arms, -arms]).tolist()))
         shifted = [f"{name} + shift[{axis}] AS {name}" for axis, name in enumerate(self.formula.measures)]
         return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareloom.folders import scratch_folder
 from fareloom.functions.json_text import json_object
+from fareloom.session import settings_applied
 from fareloom.sources.tables import read_table
 
 MISSING = "N/A"
@@ -18,7 +19,7 @@ def extract_products(pages: DataFrame, columns: Sequence[str] = REPORT_COLUMNS)
 
     The chosen keys become variant columns, so every value keeps its JSON type. A missing key becomes ``N/A``.
     """
-    products = f"try_cast(try_element_at({json_object('page_json')}, 'products') AS array<variant>)"
+    products = f"try_cast({json_object('page_json', ['products'])}.products AS array<variant>)"
     missing = F.lit(MISSING).cast("variant")
     return (
         pages.selectExpr(f"explode({products}) AS product")
@@ -47,7 +48,9 @@ def average_price_by_brand(products: DataFrame) -> DataFrame:
 
 def report_prices(pages: DataFrame, output: str, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
     """Replace ``output`` with the reduced products as JSON files, and compute the price report from those."""
-    extract_products(pages, columns).write.json(output, "overwrite")
+    # Otherwise one product that repeats a key would make its whole page unreadable.
+    with settings_applied(pages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        extract_products(pages, columns).write.json(output, "overwrite")
     return average_price_by_brand(pages.sparkSession.read.schema("brand variant, price variant").json(output))
 
 

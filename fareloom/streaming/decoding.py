@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fareloom.functions.json_text import json_object
+from fareloom.functions.json_text import STRICT, json_object
 from fareloom.functions.parsing import parsed
 
 
@@ -47,28 +47,33 @@ def _has_value(name: str, kind: JsonType) -> str:
     return f"({name.lower()} IS NOT NULL OR {kind.blank.replace('$', f'_typed.{name}')})"
 
 
+def _present(value: str, sql_type: str = "variant") -> str:
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))" if sql_type == "variant" else f"isnotnull({value})"
+
+
 def _plain(fields: Mapping[str, JsonType]) -> str:
     """SQL that holds if a message has every field, ends with its first closing brace and quotes its text fields."""
-    conditions = [*(f"_typed.{name} IS NOT NULL" for name in fields), "instr(msg_value, '}') = length(msg_value)"]
+    conditions = [_present(f"_typed.{name}", kind.read_as) for name, kind in fields.items()]
+    conditions.append("instr(msg_value, '}') = length(msg_value)")
     if texts := "|".join(name for name, kind in fields.items() if kind.read_as == "string"):
         unquoted = rf':(?!\s*+")(?<="(?:{texts})":|\s:)'
         conditions.append(rf"NOT contains(msg_value, r'\u') AND NOT msg_value RLIKE r'{unquoted}'")
     return " AND ".join(conditions)
 
 
-def _present(name: str) -> str:
-    return f"(_plain OR _object[{name}] IS NOT NULL AND NOT is_variant_null(_object[{name}]))"
-
-
-def _first_bad_field(fields: Mapping[str, JsonType], required: bool) -> str:
-    findings = ", ".join(
-        f"struct('{name}' AS name, {_has_value(name, kind)} AS has_value, {kind.read_as == 'string'} AS is_text)"
-        for name, kind in fields.items()
-    )
-    mistyped = "NOT field.has_value OR field.is_text AND schema_of_variant(_object[field.name]) != 'STRING'"
-    first = f"get(filter(array({findings}), field -> IF({_present('field.name')}, {mistyped}, {required})), 0).name"
-    complete = " AND ".join(_has_value(name, kind) for name, kind in fields.items())
-    return f"IF(_object IS NOT NULL OR _plain AND NOT ({complete}), {first}, NULL)"
+def _first_fault(fields: Mapping[str, JsonType], required: bool) -> str:
+    """SQL for a struct of a message's first ``fault`` and its ``bad_field``, both null for a good message."""
+    cases = ["WHEN NOT _plain AND _object IS NULL THEN array('not_json', NULL)"]
+    for name, kind in fields.items():
+        present = f"(_plain OR {_present(f'_object.{name}')})"
+        mistyped = f"NOT {_has_value(name, kind)}"
+        if kind.read_as == "string":
+            mistyped += f" OR schema_of_variant(_object.{name}) != 'STRING'"
+        cases.append(f"WHEN {present} AND ({mistyped}) THEN array('wrong_type', '{name}')")
+        if required:
+            cases.append(f"WHEN NOT {present} THEN array('missing_field', '{name}')")
+    # Inside `transform` the cases stay out of the stage's generated method, which the JVM compiles only if short.
+    return f"transform(array(CASE {' '.join(cases)} END), first -> struct(first[0] fault, first[1] bad_field))[0]"
 
 
 def decode_json(messages: DataFrame, fields: Mapping[str, JsonType], required: bool = False) -> DataFrame:
@@ -76,24 +81,19 @@ def decode_json(messages: DataFrame, fields: Mapping[str, JsonType], required: b
 
     The fault is ``not_json`` unless msg_value is exactly one JSON object. Otherwise the first faulty field
     decides: ``wrong_type``, or ``missing_field`` if it is absent or null although fields are ``required``.
-    Names are case-sensitive and other fields are ignored.
+    Names are case-sensitive and other fields are ignored. Of a name that occurs twice, either value may count.
 
     Nearly all messages take one pass of Spark's typed parser. That parser gives null both for an absent and for
     a mistyped field, and takes any value for a string, so the doubtful messages are read again with their types.
     """
     schema = ", ".join(f"{name} {kind.read_as}" for name, kind in fields.items())
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     values = [f"{kind.value.replace('$', f'_typed.{name}')} AS {name.lower()}" for name, kind in fields.items()]
-    fault = f"""CASE
-        WHEN NOT _plain AND _object IS NULL THEN 'not_json'
-        WHEN bad_field IS NOT NULL THEN IF({_present("bad_field")}, 'wrong_type', 'missing_field')
-    END"""
     return (
-        messages.selectExpr("*", f"from_json(msg_value, '{schema}', {strict}) AS _typed")
+        messages.selectExpr("*", f"from_json(msg_value, '{schema}', {STRICT}) AS _typed")
         .selectExpr("*", f"{_plain(fields)} AS _plain")
-        .selectExpr("*", *values, f"IF(_plain, NULL, {json_object('msg_value')}) AS _object")
-        .selectExpr("*", f"{_first_bad_field(fields, required)} AS bad_field")
-        .selectExpr("*", f"struct({', '.join(map(str.lower, fields))}, {fault} AS fault, bad_field) AS _decoded")
+        .selectExpr("*", *values, f"IF(_plain, NULL, {json_object('msg_value', fields)}) AS _object")
+        .selectExpr("*", f"{_first_fault(fields, required)} AS _fault")
+        .selectExpr("*", f"struct({', '.join(map(str.lower, fields))}, _fault.*) AS _decoded")
         # Filters stop at a generator. Without it Spark would copy the whole parse into each of them.
         .selectExpr(*messages.columns, "inline(array(_decoded))")
     )

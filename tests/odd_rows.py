@@ -140,6 +140,7 @@ def _pages() -> list[dict]:
         *({}, None, 3, [{"brand": "Nested", "price": 1}]),
     ]
     pages = [*NOT_ONE_OBJECT, '{"products": null}', '{"products": 1}', json.dumps({"products": products}, indent=1)]
+    pages.append('{"products": [{"id": 1, "id": 2, "brand": "Twice", "price": 3}]}')
     return [{"page_id": -number, "page_json": page} for number, page in enumerate(pages, 1)]
 
 

@@ -80,7 +80,9 @@ def test_top_lists_need_no_full_sort(spark, data_dir, plan_of, query):
 def test_messages_and_lines_are_parsed_once_and_without_python(spark, data_dir, plan_of):
     messages = plan_of(rides.topic_peek(spark, data_dir))
     lines = plan_of(good_rows(read_table(spark, data_dir, "trip_csv_lines"), YELLOW.layout))
-    assert messages.count("from_json(") == lines.count("regexp_extract_all(") == 1
+    typed_parse, parse_of_doubtful_messages = "PULocationID", "pair"
+    assert re.findall(r"from_json\(StructField\((\w+)", messages) == [typed_parse, parse_of_doubtful_messages]
+    assert lines.count("regexp_extract_all(") == 1
     assert "Python" not in messages + lines
 
 
