@@ -1,23 +1,65 @@
 """The operators with their production parameters, as functions of a session and a data folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.llm import decontamination, line_frequency, simhash_dedup
+from fareloom.llm import (
+    decontamination,
+    fuzzy_lines,
+    line_frequency,
+    packing,
+    paragraph_dedup,
+    simhash_dedup,
+    suffix_dedup,
+    tokenizing,
+)
 from fareloom.sources.tables import read_table
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token pieces with their ``ids_crc32``. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenizing.token_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
+
 
 def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a verdict for every document, with its source as the host."""
     return line_frequency.assess(read_table(spark, data_dir, "documents"))
 
 
+def paragraph_minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the paragraphs and long passages that came before, and the spans that it lost."""
+    return paragraph_dedup.deduplicate(read_table(spark, data_dir, "documents"))
+
+
+def repeated_window_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it lies in 100-byte strings that came before, and a digest of the rest."""
+    cut = suffix_dedup.deduplicate(read_table(spark, data_dir, "documents"))
+    n_spans, digest = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest, "spans")
+
+
 def benchmark_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items of which it holds at least 80% of the five-word shingles."""
     docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     return decontamination.flag_contaminated(docs, items)
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that came before, exactly or with small edits."""
+    return fuzzy_lines.deduplicate(read_table(spark, data_dir, "documents"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and its group of fingerprints linked at three bits or fewer."""
     groups = simhash_dedup.group_near_duplicates(read_table(spark, data_dir, "documents"))
