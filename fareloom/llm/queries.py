@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.folders import scratch_folder
 from fareloom.llm import (
     decontamination,
     fuzzy_lines,
@@ -14,6 +15,9 @@ from fareloom.llm import (
     simhash_dedup,
     suffix_dedup,
     tokenizing,
+    toxicity,
+    warc,
+    weak_labels,
 )
 from fareloom.sources.tables import read_table
 
@@ -31,11 +35,23 @@ def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_frequency.assess(read_table(spark, data_dir, "documents"))
 
 
+def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score and a verdict for every document, learned from heuristics alone."""
+    return weak_labels.classify(read_table(spark, data_dir, "documents"))
+
+
 def paragraph_minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the paragraphs and long passages that came before, and the spans that it lost."""
     return paragraph_dedup.deduplicate(read_table(spark, data_dir, "documents"))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back, and list the payload and kind of each record."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.page_index(warc.read_archives(spark, folder))
+
+
 def repeated_window_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much of it lies in 100-byte strings that came before, and a digest of the rest."""
     cut = suffix_dedup.deduplicate(read_table(spark, data_dir, "documents"))
@@ -43,6 +59,15 @@ def repeated_window_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest, "spans")
 
 
+def sentence_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score and the offending sentences of every document. A fifth of the labels is held out unseen."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "offending")
+
+
 def benchmark_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items of which it holds at least 80% of the five-word shingles."""
     docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
