@@ -32,7 +32,7 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
 
 def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a verdict for every document, with its source as the host."""
-    return line_frequency.assess(read_table(spark, data_dir, "documents"))
+    return line_frequency.assess(read_table(spark, data_dir, "documents")).drop("removed_lines")
 
 
 def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,10 @@ def sentence_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_containment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the benchmark items of which it holds at least 80% of the five-word shingles."""
+    """For every document, of how many benchmark items it holds at least 80% of the five-word shingles."""
     docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    return decontamination.flag_contaminated(docs, items)
+    flagged = decontamination.flag_contaminated(docs, items)
+    return flagged.withColumn("n_items", F.size("matches").cast("long")).drop("matches")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
