@@ -46,6 +46,11 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return one_row_per_id(docs).select(doc_id.alias("doc_id"), text.alias("text"), *more)
 
 
+def beside(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join texts with at most one row of findings each. The findings are hashed, so the texts need no sorting."""
+    return texts.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
     kept = one_row_per_id(docs).join(unwanted.select("doc_id"), "doc_id", "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm import arrays
 from fareloom.llm.buckets import Verifier
-from fareloom.llm.corpus import stored, texts_of
+from fareloom.llm.corpus import beside, stored, texts_of
 from fareloom.llm.folding import NEWLINE, find_words, folded_words, join_texts
 from fareloom.llm.repeats import distinct_lines, later_occurrences
 from fareloom.llm.spans import cut_out, cut_schema, spans_in
@@ -164,5 +164,5 @@ def deduplicate(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
         for find in (_repeated_paragraphs, _repeated_excerpts)
     )
     spans = stored(paragraphs.union(excerpts).groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "spans")
-    cut = texts.join(spans, "doc_id", "left").mapInArrow(_cut, cut_schema("string"))
+    cut = beside(texts, spans).mapInArrow(_cut, cut_schema("string"))
     return cut.withColumnsRenamed({"size": "n_chars", "kept": "text"})

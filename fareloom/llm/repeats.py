@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.buckets import Verifier, distinct_collisions, verified_components
 from fareloom.llm.components import with_component
-from fareloom.llm.corpus import stored
+from fareloom.llm.corpus import beside, stored
 from fareloom.llm.expressions import let
 
 
@@ -27,7 +27,7 @@ def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
     def picked(all_lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", all_lines[line["line_no"]]))
 
-    return texts.join(wanted, "doc_id").select(F.inline(let(F.split("text", "\n"), picked))).drop("line_no")
+    return beside(texts, wanted, "inner").select(F.inline(let(F.split("text", "\n"), picked))).drop("line_no")
 
 
 def later_occurrences(
