@@ -22,6 +22,7 @@ from fareloom.plans import (
     quality,
     raw_loads,
     revenue,
+    table_layouts,
 )
 from fareloom.plans.models import Sources, Target
 from fareloom.retrieval import hosted_models, passages
@@ -58,6 +59,7 @@ STREAM_JOBS = {
         feeds.copy_green_rows,
         feeds.copy_ride_details,
         text_rides.copy_text_rides,
+        text_rides.live_rides,
         text_rides.vendor_trips,
         text_rides.vendor_activity,
         fares.validate_fares,
@@ -127,6 +129,14 @@ def propose_schemas(spark: SparkSession, csv: str, lines: int = 1000) -> DataFra
     return ingest.propose_schemas(read_first_lines(spark, csv, lines), lines).orderBy("file_name", "column_no")
 
 
+def preview(
+    spark: SparkSession, landing: str, service: AnyService, files: list[str], columns: list[str] = ("*",), rows: int = 10
+) -> DataFrame:
+    """Show a few rows of the CSV files that match some wildcard names, without loading them."""
+    table = table_layouts.external_table(f"{service}_trip_files", Landing(spark, landing), SERVICES[service], files)
+    return table_layouts.preview(table, columns, rows)
+
+
 def build_lake(spark: SparkSession, landing: str, service: AnyService, output: str, files: int | None = None) -> None:
     """Turn all CSV lines of a service, damaged ones too, into Parquet folders by year and month."""
     lake.build_lake(Landing(spark, landing), SERVICES[service], output, files)
@@ -276,19 +286,24 @@ def stream(
     url: str | None = None,
     user: str | None = None,
     console: bool = False,
+    salts: int | None = None,
+    batch_limit: int | None = None,
 ) -> None:
     """Start or resume a stream job, with its outputs and checkpoints in one folder.
 
     The trigger is an interval, default, once or available. The Avro jobs need a registry table, copy_rides needs
-    and hourly_zone_revenue takes a database url, and copy_text_rides can print to the console.
+    and hourly_zone_revenue takes a database url, copy_text_rides can print to the console, and dropoff_pickup_join
+    spreads a busy zone over a number of salts. The batch limit counts files of a folder or messages of a broker; with
+    one, a job that has a watermark may find parts of a backlog late.
     """
     extras = {
         "registry": registry and read_parquet(spark, registry),
         "database": url and _database(spark, url, user),
         "console": console or None,
+        "salts": salts,
     }
     definition = partial(STREAM_JOBS[job], **{name: value for name, value in extras.items() if value is not None})
-    sources = [open_topic(spark, topic, brokers, "binary" if registry else "string") for topic in topics]
+    sources = [open_topic(spark, topic, brokers, "binary" if registry else "string", batch_limit) for topic in topics]
     running = StreamJob(spark, output, trigger, brokers)
     try:
         running.start(definition, *sources, starting=starting)
@@ -364,6 +379,7 @@ COMMANDS = (
     convert,
     convert_lookup,
     propose_schemas,
+    preview,
     build_lake,
     merge,
     backfill,

@@ -27,17 +27,30 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(path) or []]
 
 
+def matching_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The address and size of every file that a wildcard path matches."""
+    file_system, path = _locate(spark, pattern)
+    return {status.getPath().toString(): status.getLen() for status in file_system.globStatus(path) or []}
+
+
+def move(spark: SparkSession, address: str, new_address: str) -> None:
+    """Give a file or folder an address that is not in use yet."""
+    (file_system, path), (_, new_path) = _locate(spark, address), _locate(spark, new_address)
+    file_system.mkdirs(new_path.getParent())
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise FileExistsError(new_address)
+
+
 def write_note(spark: SparkSession, address: str, text: str = "") -> None:
     """Create a small new file that readers see whole or not at all."""
-    file_system, path = _locate(spark, address)
-    _, draft = _locate(spark, f"{address}.{uuid4().hex}.draft")
-    stream = file_system.create(draft)
+    draft = f"{address}.{uuid4().hex}.draft"
+    file_system, path = _locate(spark, draft)
+    stream = file_system.create(path)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not file_system.rename(draft, path):
-        raise FileExistsError(address)
+    move(spark, draft, address)
 
 
 def read_note(spark: SparkSession, address: str) -> str:

@@ -2,20 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.folders import materialize
 from fareloom.operators.sizes import broadcast_if_small
 
 
+def on_days_of(source: DataFrame, source_day: Column, stored_day: Column) -> Column:
+    """A filter for the stored rows whose day is null or occurs in ``source``. As a literal list, it prunes partitions."""
+    days = [str(row[0]) for row in source.select(F.unix_date(source_day)).dropna().distinct().collect()]
+    listed = F.expr(f"CAST(array({', '.join(days)}) AS array<int>)")
+    return stored_day.isNull() | F.array_contains(listed, F.unix_date(stored_day))
+
+
 def unseen_rows(source: DataFrame, stored: DataFrame, key: str, delivery: str, order: Sequence[str]) -> DataFrame:
     """The rows that an insert-only merge adds: those whose key is neither stored nor in an earlier delivery.
 
     ``order`` lists the values of the column ``delivery``, and the result equals merging those deliveries one by
     one. Rows that share a key within one delivery are all kept.
 
-    Only keys are shuffled, to find the few that occur in more than one place. Storing those shows their size.
+    Only keys are shuffled to find those that occur in more than one place. If these are too many to broadcast, the
+    source rows are shuffled to meet them.
     """
     turn = F.array_position(F.lit(list(order)).cast("array<string>"), F.col(delivery))
     sightings = source.select(key, turn.alias("turn")).union(stored.select(key, F.lit(0)))

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Columns = Sequence[Column | str]
+MAP_SIDE_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_per_key(rows: DataFrame, keys: Columns, order: Columns, n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each key in ``order``, numbered from 1 in the column ``rank``.
 
-    For ``n`` up to 1,000 Spark cuts each group down inside every map task, before the shuffle, so a key that
-    holds a large share of the rows sends only ``n`` rows per task.
+    Each group is cut down inside every map task, before the shuffle, so a key that holds a large share of the rows
+    sends only ``n`` rows per task. Spark does that up to a threshold on ``n``, which is raised here if need be.
     """
+    settings = rows.sparkSession.conf
+    settings.set(MAP_SIDE_CUT_SETTING, max(n, int(settings.get(MAP_SIDE_CUT_SETTING))))
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(f"{rank} <= {n}")
 

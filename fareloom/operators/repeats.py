@@ -5,16 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.folders import materialize
-from fareloom.operators.sizes import broadcast_if_small
-
-
-def rows_sharing_a_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs more than once, null equalling null."""
-    repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
-    repeated = broadcast_if_small(materialize(repeated, "repeated_keys"))
-    return rows.join(repeated, [rows[name].eqNullSafe(repeated[name]) for name in key], "left_semi")
-
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their row_count and distinct_rows; 1 means plain repeats."""
@@ -33,8 +23,7 @@ def colliding_rows(rows: DataFrame, key: Sequence[str], telling_apart: Sequence[
     A month-by-month insert-only merge stores only the variants of a group's first ``file_month``.
     """
     return (
-        rows_sharing_a_key(rows, key)
-        .groupBy(*key, *telling_apart)
+        rows.groupBy(*key, *telling_apart)
         .agg(F.count("*").alias("copies"), F.min("file_month").alias("first_seen"))
         .groupBy(*key, "first_seen")
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("new_variants"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fareloom.folders import scratch_folder
 from fareloom.functions.identity import surrogate_key
-from fareloom.operators.merging import unseen_rows
+from fareloom.functions.times import utc_date
+from fareloom.operators.merging import on_days_of, unseen_rows
 from fareloom.operators.stacking import stack
 from fareloom.plans.raw_loads import delivery_file_name
 from fareloom.services import METERED, Service
@@ -49,7 +50,8 @@ def backfill(
     pending = trips.where(wanted).select(
         _trip_identity(service).alias("unique_row_id"), delivery_file_name(service).alias("filename"), "*"
     )
-    stored = read_output(spark, target, pending.schema).where(loaded)
+    day = utc_date(service.pickup)
+    stored = read_output(spark, target, pending.schema).where(loaded & on_days_of(pending, day, day))
     new = unseen_rows(pending, stored, "unique_row_id", "file_month", sorted(rows_read))
     replace_partitions(new, target, ["file_month"])
 

@@ -1,8 +1,10 @@
 """Average prices from the downloaded JSON pages of a product catalogue."""
 
 from collections.abc import Sequence
+from decimal import Decimal
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.folders import scratch_folder
@@ -12,6 +14,8 @@ from fareloom.sources.tables import read_table
 
 MISSING = "N/A"
 REPORT_COLUMNS = ("brand", "price")
+# A price has up to 38 digits. Each half of them is summed by itself, which leaves room for any number of prices.
+_LOW = 10**19
 
 
 def extract_products(pages: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
@@ -29,19 +33,38 @@ def extract_products(pages: DataFrame, columns: Sequence[str] = REPORT_COLUMNS)
     )
 
 
+def _mean_in_cents(sums: list[Row]) -> float | None:
+    """The rounded mean from one row per power of ten: how many prices, and the sums of their high and low digits."""
+    if not (count := sum(part.prices for part in sums)):
+        return None
+    total = sum((int(part.high) * _LOW + int(part.low)) * Fraction(10) ** part.power for part in sums if part.prices)
+    cents = int(abs(total) * 100 / count + Fraction(1, 2))
+    return float(Decimal(cents if total > 0 else -cents) / 100)
+
+
 def average_price_by_brand(products: DataFrame) -> DataFrame:
     """The mean of each brand's numeric prices, rounded half away from zero to cents, dearest first.
 
-    The mean is exact. Only a brand with a price too large for a decimal falls back to floating point.
+    The mean is exact at any magnitude. A price is its digits times a power of ten, digits are summed as integers
+    per power, and only those few sums per brand are put together and rounded, once.
     """
+    is_number = "schema_of_variant(price) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    mean = F.udf(_mean_in_cents, "double", useArrow=False)
     return (
-        products.selectExpr(
-            "string(brand) AS brand",
-            "IF(schema_of_variant(price) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', price, NULL) AS price",
+        products.selectExpr("string(brand) AS brand", f"IF({is_number}, split(to_json(price), 'E'), NULL) AS parts")
+        .selectExpr(
+            "brand",
+            "try_cast(replace(parts[0], '.') AS decimal(38,0)) AS digits",
+            "coalesce(int(get(parts, 1)), 0) - length(split_part(parts[0], '.', 2)) AS power",
+        )
+        .groupBy("brand", "power")
+        .agg(
+            F.count("digits").alias("prices"),
+            F.sum(F.expr(f"(digits - digits % {_LOW}) / {_LOW}").cast("decimal(38,0)")).alias("high"),
+            F.sum(F.expr(f"digits % {_LOW}").cast("decimal(38,0)")).alias("low"),
         )
-        .selectExpr("brand", "try_cast(price AS decimal(28,12)) AS exact", "double(price) AS rough")
         .groupBy("brand")
-        .agg(F.expr("IF(count(exact) = count(rough), double(round(avg(exact), 2)), round(avg(rough), 2)) AS avg_price"))
+        .agg(mean(F.collect_list(F.struct("power", "prices", "high", "low"))).alias("avg_price"))
         .orderBy(F.desc_nulls_last("avg_price"))
     )
 

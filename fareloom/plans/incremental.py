@@ -22,13 +22,14 @@ def fact_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_newer_trips(table: KeyedTable, facts: DataFrame, contract: Mapping[str, str] = FACT_CONTRACT) -> None:
     """Merge the trips picked up after the latest stored one; all of them on the first run.
 
-    This reads little, but never sees a trip or a correction that arrives late. `missed_trips` lists those.
+    A trip id fixes the pickup time, so such trips match no stored id and the merge is an append. It reads little,
+    but never sees a trip or a correction that arrives late. `missed_trips` lists those.
     """
     facts = enforce_contract(facts, contract)
     if table.exists():
         latest_month = [month for month in table.partitions() if month != NULL_PARTITION][-1:]
         facts = after_high_water_mark(facts, table.read(latest_month), "pickup_datetime")
-    table.upsert(facts, check_keys=False)
+    table.append(facts)
 
 
 def upsert_deliveries(table: KeyedTable, sources: Sources, months: Sequence[str]) -> None:

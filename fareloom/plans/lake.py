@@ -20,7 +20,6 @@ from fareloom.sources.tables import from_rows, read_output
 log = logging.getLogger(__name__)
 
 FILES_PER_MONTH = {"yellow": 4, "green": 4, "fhv": 24}
-MAX_INPUT_BYTES_PER_FILE = 2**30
 FINISHED = "_FINISHED"
 
 
@@ -31,18 +30,15 @@ def _columns_with_month(service: Service) -> str:
 def build_lake(landing: Landing, service: Service, lake: str, files_per_month: int | None = None) -> None:
     """Write every data line of a service as a typed row under ``service/year=/month=``, replacing those months.
 
-    Each month is dealt out to ``files_per_month`` files. A month that would give each of them over a gibibyte
-    of input is not shuffled, and gets one file from every task that reads it.
+    Each month is dealt out to ``files_per_month`` files, one task each. Raise it for large months.
     """
-    files = files_per_month or FILES_PER_MONTH[service.name]
-    sizes = landing.delivery_sizes(service)
-    small = [month for month, size in sizes.items() if size <= files * MAX_INPUT_BYTES_PER_FILE]
-    lines = landing.delivery_lines(service, [month for month in sizes if month not in small])
-    if small:
-        # Hashing the place too spreads copies of one line, and a retried task still sends its rows the same way.
-        slot = F.pmod(F.hash("file_path", "file_offset", "line_text"), files)
-        file_no = F.array_position(F.lit(small), F.col("file_month")).cast("int") * files + slot
-        lines = lines.union(landing.delivery_lines(service, small).repartitionById(len(small) * files, file_no))
+    files, months = files_per_month or FILES_PER_MONTH[service.name], landing.months(service)
+    if not months:
+        return
+    # Hashing the place too spreads copies of one line, and a retried task still sends its rows the same way.
+    slot = F.pmod(F.hash("file_path", "file_offset", "line_text"), files)
+    file_no = F.array_position(F.lit(months), F.col("file_month")).cast("int") * files + slot
+    lines = landing.delivery_lines(service, months).repartitionById(len(months) * files, file_no)
     rows = lenient_rows(lines.select("file_month", "line_text"), service.layout)
     dated = rows.selectExpr("*", "left(file_month, 4) AS year", "right(file_month, 2) AS month")
     replace_partitions(dated, f"{lake}/{service.name}", ["year", "month"])
@@ -77,7 +73,7 @@ def convert_deliveries(
     run_together(
         spark,
         lambda: replace_partitions(rows, target, ["file_month"]),
-        lambda: quarantine(refused_lines(lines, service.layout), set_aside, service),
+        lambda: quarantine(refused_lines(lines, service.layout), set_aside, service, pending),
     )
     for month in pending:
         if any(folders.exists(spark, f"{top}/file_month={month}") for top in (target, f"{set_aside}/{service.name}")):

@@ -22,6 +22,7 @@ from fareloom.operators.stacking import stack, stack_tagged
 from fareloom.plans import models
 from fareloom.plans.models import SERVICE_TYPES, TRIP_KEY, Sources
 from fareloom.services import GREEN, METERED, YELLOW
+from fareloom.session import run_together
 from fareloom.sources.tables import read_table
 
 # The values that the data dictionary lists for each code column.
@@ -77,6 +78,16 @@ def model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = materialize(models.deduplicate_trips(sources.unioned(), sources.payment_types), "trips_deduplicated")
     zones = models.zone_dimension(sources.zones)
     facts = models.trip_facts(trips, zones)
+
+    def tested_columns(model: str, rows: DataFrame) -> DataFrame:
+        tested = {column for test in declared_tests(zones)[model] for column in test.columns}
+        return materialize(rows.select(*sorted(tested)), model)
+
+    vendors, mart = run_together(
+        spark,
+        lambda: tested_columns("dim_vendors", models.vendor_dimension(facts)),
+        lambda: tested_columns("monthly_zone_revenue", models.revenue_mart(facts)),
+    )
     return run_declared_tests(
         {
             "payment_types": sources.payment_types,
@@ -85,8 +96,8 @@ def model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "trips_deduplicated": trips,
             "dim_zones": zones,
             "fact_trips": facts,
-            "dim_vendors": models.vendor_dimension(facts),
-            "monthly_zone_revenue": models.revenue_mart(facts),
+            "dim_vendors": vendors,
+            "monthly_zone_revenue": mart,
         }
     )
 

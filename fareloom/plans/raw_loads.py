@@ -13,8 +13,8 @@ from pyspark.sql.types import StructField, StructType
 
 from fareloom.functions.identity import plain_decimal, row_hash
 from fareloom.functions.numbers import DECIMAL
-from fareloom.functions.times import utc_date, utc_text
-from fareloom.operators.merging import unseen_rows
+from fareloom.functions.times import utc_text
+from fareloom.operators.merging import on_days_of, unseen_rows
 from fareloom.operators.views import register_view
 from fareloom.plans.ingest import quarantine
 from fareloom.services import GREEN, YELLOW, Service
@@ -60,17 +60,15 @@ def delivery_file_name(service: Service) -> Column:
     return F.replace(F.lit(service.file_name("?")), F.lit("?"), "file_month")
 
 
-def _first_day(service: Service) -> Column:
-    """The date of a trip's first known time. Equal row ids share it, though they do not show which time is missing."""
-    return utc_date(F.coalesce(service.pickup, service.dropoff))
+def _by_first_day(service: Service) -> ByDate:
+    """By the date of a trip's first known time. Equal row ids share it, though they hide which time is missing."""
+    return ByDate(f"coalesce({service.pickup}, {service.dropoff})")
 
 
-def _new_rows(staged: DataFrame, stored: DataFrame, day: str, service: Service, months: Sequence[str]) -> DataFrame:
-    """The good staged rows to insert. They are compared only with stored rows whose ``day`` can hold their id."""
-    good = staged.where("line_text IS NULL").drop(*LINE_COLUMNS)
-    days = good.select(F.unix_date(_first_day(service))).dropna().distinct().collect()
-    listed = ", ".join(["NULL", *(str(row[0]) for row in days)])
-    same_days = stored.where(f"{day} IS NULL OR unix_date({day}) IN ({listed})")
+def _new_rows(staged: DataFrame, stored: DataFrame, service: Service, months: Sequence[str]) -> DataFrame:
+    """The good staged rows to insert. They are compared only with the stored partitions that can hold their id."""
+    good, layout = staged.where("line_text IS NULL").drop(*LINE_COLUMNS), _by_first_day(service)
+    same_days = stored.where(on_days_of(good, layout.date(), F.col(layout.column)))
     return unseen_rows(good, same_days, "unique_row_id", "filename", sorted(map(service.file_name, months)))
 
 
@@ -96,23 +94,24 @@ def _described(schema: StructType, standard_names: Mapping[str, str]) -> StructT
 def merge_through_staging(landing: Landing, warehouse: Warehouse, service: Service, months: Sequence[str]) -> DataFrame:
     """Refill a staging table from deliveries, insert its rows with new ids into the target, and return the target.
 
-    The row id covers the vendor, both times, both zones, the fare and the distance.
+    The row id covers the vendor, both times, both zones, the fare and the distance. The target is partitioned by
+    date, so a load reads only the days that it brings.
     """
     target, staging = f"{service.name}_tripdata", f"{service.name}_tripdata_staging"
     lines = landing.delivery_lines(service, months)
     row_id = row_hash([*_trip_texts(service), plain_decimal("fare_amount"), plain_decimal("trip_distance")])
     rows = _identified(checked_rows(lines, service.layout, as_written=TEXT_IDS), service, row_id)
-    warehouse.ensure(target, rows.drop(*LINE_COLUMNS).schema)
+    by_date = _by_first_day(service)
+    warehouse.ensure(target, rows.drop(*LINE_COLUMNS).schema, f"{by_date.column} date")
     warehouse.ensure(staging, rows.schema)
-    staged = warehouse.refill(staging, rows)
-    stored = warehouse.table(target).withColumn("day", _first_day(service))
+    staged, stored = warehouse.refill(staging, rows), warehouse.table(target)
     refused = refused_lines(staged.select(*LINE_COLUMNS), service.layout)
     run_together(
         warehouse.spark,
-        lambda: warehouse.append(target, _new_rows(staged, stored, "day", service, months)),
-        lambda: quarantine(refused, warehouse.path("quarantine"), service),
+        lambda: warehouse.append(target, _new_rows(staged, stored, service, months), by_date),
+        lambda: quarantine(refused, warehouse.path("quarantine"), service, months),
     )
-    return warehouse.table(target)
+    return warehouse.table(target).drop(by_date.column)
 
 
 def merge_into_warehouse(landing: Landing, warehouse: Warehouse, service: Service, months: Sequence[str]) -> DataFrame:
@@ -129,12 +128,13 @@ def merge_into_warehouse(landing: Landing, warehouse: Warehouse, service: Servic
     rows = _identified(external, service, F.unhex(row_hash(_trip_texts(service, "+00"))))
     columns = _described(rows.drop(*LINE_COLUMNS).schema, service.standard_time_names)
     warehouse.ensure(target, columns, f"{by_date.column} date")
-    staged, stored = warehouse.replace(f"{service.name}_delivery", rows), warehouse.table(target)
+    warehouse.ensure(staging := f"{service.name}_delivery", rows.schema)
+    staged, stored = warehouse.refill(staging, rows), warehouse.table(target)
     refused = refused_lines(staged.select(*LINE_COLUMNS), layout, ignore_surplus=True)
     run_together(
         warehouse.spark,
-        lambda: warehouse.append(target, _new_rows(staged, stored, by_date.column, service, months), by_date),
-        lambda: quarantine(refused, warehouse.path("quarantine"), service),
+        lambda: warehouse.append(target, _new_rows(staged, stored, service, months), by_date),
+        lambda: quarantine(refused, warehouse.path("quarantine"), service, months),
     )
     return warehouse.table(target).drop(by_date.column)
 

@@ -13,6 +13,8 @@ from fareloom.session import is_local
 URL_SETTING = "spark.fareloom.jdbc.url"
 LOAD_ATTEMPTS = 3
 ROW_KEY = "row_key"
+# Every row is written with one of these numbers in turn, so ranges of them are equally large whatever the data.
+ROW_BUCKET, BUCKETS = "row_bucket", 1024
 
 
 @dataclass(frozen=True)
@@ -39,17 +41,11 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/trips;create=true")
 
-    def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        """Read a table; in parallel ranges of an integer column if ``split_on`` names one."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table, **self.properties)
-        if split_on:
-            column = self._quoted(split_on)
-            low, high = self._first_row(f"SELECT min({column}) AS lowest, max({column}) AS highest FROM {table}")
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self.connections
-                )
-        return reader.option("fetchsize", self.batch_size).load()
+    def read(self, table: str) -> DataFrame:
+        """Read a table that this class has written, in equal parts over all connections."""
+        reader = self.spark.read.option("fetchsize", self.batch_size)
+        rows = reader.jdbc(self.url, table, ROW_BUCKET, 0, BUCKETS, self.connections, properties=dict(self.properties))
+        return rows.drop(ROW_BUCKET)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table with an empty one of the rows' columns, then append the rows in batches."""
@@ -99,7 +95,8 @@ class Database:
             rows.unpersist()
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
+        numbered = rows.withColumn(ROW_BUCKET, (F.monotonically_increasing_id() % BUCKETS).cast("int"))
+        writer = numbered.write.options(batchsize=self.batch_size, numPartitions=self.connections)
         if ROW_KEY in rows.columns:
             writer = writer.option("createTableColumnTypes", f"{ROW_KEY} VARCHAR(32)")
         writer.jdbc(self.url, table, mode, dict(self.properties))

@@ -4,9 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.operators.sizes import estimated_bytes
-
-SMALL_INPUT_BYTES = 2 * 2**20
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -22,11 +19,8 @@ def write_report(rows: DataFrame, path: str, files: int | None = None, mode: str
 def group_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each output partition's rows together, so that it gets a few full files instead of one per task.
 
-    Spark splits the oversized partitions and packs the small ones. It would pack all of a small input into one
-    task, which then creates hundreds of files one after the other; such input is spread over the cores instead.
+    Spark splits the oversized partitions and packs the small ones.
     """
-    if estimated_bytes(rows) < SMALL_INPUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 

@@ -1,33 +1,55 @@
-"""Upserts into a plain partitioned Parquet table."""
+"""Upserts into Parquet files that are written once and made visible together."""
 
 import json
+import re
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom import folders
-from fareloom.sinks.files import group_for_writing, list_partitions_in_bulk, replace_partitions, write_report
+from fareloom.operators.sizes import broadcast_if_small
+from fareloom.sinks.files import group_for_writing, list_partitions_in_bulk
 from fareloom.sources.tables import from_rows
 
 PARTITION = "key_range"
 NULL_PARTITION = "none"
+# An upsert also merges a partition's small files once there are this many.
+SMALL_FILE_BYTES, SMALL_FILES = 16 * 2**20, 16
 
 
 class DuplicateKeyError(ValueError):
     """A merge source holds a key twice, so there is no telling which row should win."""
 
 
+class _Version(NamedTuple):
+    """A state of the table. ``files`` maps ``write/key_range=value/file`` to the file's size."""
+
+    number: int
+    schema: StructType | None
+    files: dict[str, int]
+
+
+def _partition_of(file: str) -> str:
+    return unquote(file.split("/")[1].removeprefix(f"{PARTITION}="))
+
+
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table with one row per key, null equalling null. It takes one writer at a time.
+    """A table with one row per key, null equalling null.
+
+    A change first writes new files and then commits one small list of the files that make up the table. Readers
+    never write, and see the table before or after a change but nothing in between. Of two writers that start from
+    the same version, the second to commit fails with `FileExistsError`.
 
-    ``partition`` is an expression that is the same for equal keys, such as the month of a time. An upsert rewrites
-    only the partitions that its rows fall into. It first stages their new content beside the table, so a failure
-    up to then leaves the table as it was, and a swap that is cut off is completed by the next read or write.
+    ``partition`` is an expression that is the same for equal keys, such as the month of a time. An upsert looks for
+    its keys only in their partitions, and rewrites only the files in which it finds one.
     """
 
     spark: SparkSession
@@ -35,54 +57,65 @@ class KeyedTable:
     keys: Sequence[str]
     partition: Column
 
-    @property
-    def location(self) -> str:
-        """The folder of Parquet partitions, which any tool can read."""
-        return f"{self.path}/rows"
-
     def schema(self) -> StructType | None:
-        """The table's columns, or None before its first load. Columns are only added, so the widest record counts."""
-        records = folders.matching_names(self.spark, f"{self.path}/columns/*.json")
-        if not records:
-            return None
-        return StructType.fromJson(json.loads(folders.read_note(self.spark, f"{self.path}/columns/{max(records)}")))
+        """The table's columns, or None before its first load."""
+        return self._latest().schema
 
     def exists(self) -> bool:
-        """Whether the first load has been completed."""
+        """Whether the first load has been committed."""
         return self.schema() is not None
 
     def partitions(self) -> list[str]:
         """The names of the partitions: their values as text, or `NULL_PARTITION`."""
-        self._finish_swap()
-        return sorted(self._folders())
+        return sorted(set(map(_partition_of, self._latest().files)))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. Rows written before a column was added have null in it."""
-        self._finish_swap()
-        schema = self.schema()
-        if schema is None:
+        """All rows, or those of some partitions, as of now. Rows older than a column have null in it."""
+        version = self._latest()
+        if version.schema is None:
             raise FileNotFoundError(f"no table has been loaded at {self.path}")
-        return self._files(schema, partitions)
+        chosen = [file for file in version.files if partitions is None or _partition_of(file) in partitions]
+        return self._rows(chosen, version.schema)
+
+    def location(self) -> str:
+        """A wildcard path that matches exactly the table's present files, for catalogs and other readers."""
+        current, patterns = self._latest().files, []
+        for write in sorted({file.split("/")[0] for file in current}):
+            written = self._files_of(write)
+            if written.keys() <= current.keys():
+                patterns.append(f"{write}/*/*.parquet")
+            else:
+                patterns += [re.sub("[,}]", r"\\\g<0>", file) for file in written if file in current]
+        return f"{self.path}/files/{{{','.join(patterns)}}}" if patterns else f"{self.path}/files/none"
+
+    def unused_files(self) -> list[str]:
+        """Replaced and never committed files. They may be deleted once no reader or writer is at work."""
+        return [f"{self.path}/files/{file}" for file in sorted(self._files_of("*").keys() - self._latest().files)]
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new and distinct, and append new columns. No stored file is read."""
+        version = self._latest()
+        schema = self._widened(version, rows)
+        self._commit(version, schema, version.files | self._write(rows, schema))
 
     def upsert(self, rows: DataFrame, check_keys: bool = True) -> None:
         """Replace the stored rows that have the keys of ``rows``, insert the rest and append new columns.
 
         Leave out ``check_keys`` only for rows that are unique by construction, such as an aggregation's.
         """
-        if not self.exists():
-            self._first_load(rows, check_keys)
-            return
-        self._finish_swap()
-        incoming = write_report(rows, self._staged("incoming"))
+        version = self._latest()
+        schema = self._widened(version, rows)
+        added = self._write(rows, schema)
+        keys = self._rows(added, schema).select(*self.keys)
         if check_keys:
-            self._refuse_repeated_keys(incoming)
-        if touched := self._partitions_of(incoming):
-            kept = self.read(touched).alias("stored").join(incoming.alias("incoming"), self._same_key(), "left_anti")
-            kept = write_report(kept, self._staged("kept"))
-            folders.write_note(self.spark, self._staged("kept/_READY"))
-            self._swap(kept, incoming)
-        else:
-            self._record_columns(self.read([]).unionByName(incoming, allowMissingColumns=True).schema)
+            self._refuse_repeated_keys(keys)
+        touched = set(map(_partition_of, added))
+        nearby = {file: size for file, size in version.files.items() if _partition_of(file) in touched}
+        incoming = broadcast_if_small(keys.alias("incoming"))
+        if outdated := self._files_with(incoming, nearby, schema) | self._small_files(nearby):
+            others = self._rows(outdated, schema).alias("stored").join(incoming, self._same_key(), "left_anti")
+            added |= self._write(others, schema)
+        self._commit(version, schema, {file: version.files[file] for file in version.files.keys() - outdated} | added)
 
     def accumulate(self, increments: DataFrame, batch_id: int) -> None:
         """Add one batch's totals per key to the stored ones, ignoring nulls.
@@ -91,6 +124,7 @@ class KeyedTable:
         """
         totals = increments.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
         if self.exists():
+            touched = [row[0] for row in self._with_partition(increments).select(PARTITION).distinct().collect()]
             sums = [
                 f"coalesce(stored.{name} + incoming.{name}, stored.{name}, incoming.{name}) AS {name}"
                 for name in increments.columns
@@ -98,58 +132,65 @@ class KeyedTable:
             ]
             totals = (
                 totals.alias("incoming")
-                .join(self.read(self._partitions_of(increments)).alias("stored"), self._same_key(), "left")
+                .join(self.read(touched).alias("stored"), self._same_key(), "left")
                 .where("stored.last_batch IS NULL OR stored.last_batch < incoming.last_batch")
                 .selectExpr(*[f"incoming.{key}" for key in self.keys], *sums, "incoming.last_batch")
             )
         self.upsert(totals, check_keys=False)
 
-    def _same_key(self) -> Column:
-        return F.expr(" AND ".join(f"stored.{key} <=> incoming.{key}" for key in self.keys))
-
-    def _staged(self, name: str) -> str:
-        return f"{self.path}/staged/{name}"
+    def _latest(self) -> _Version:
+        names = folders.matching_names(self.spark, f"{self.path}/versions/*.json")
+        if not names:
+            return _Version(0, None, {})
+        record = json.loads(folders.read_note(self.spark, f"{self.path}/versions/{max(names)}"))
+        return _Version(int(max(names).removesuffix(".json")), StructType.fromJson(record["schema"]), record["files"])
+
+    def _commit(self, before: _Version, schema: StructType, files: dict[str, int]) -> None:
+        if (schema, files) != (before.schema, before.files):
+            record = json.dumps({"schema": schema.jsonValue(), "files": files}, sort_keys=True)
+            folders.write_note(self.spark, f"{self.path}/versions/{before.number + 1:012d}.json", record)
+
+    def _widened(self, version: _Version, rows: DataFrame) -> StructType:
+        known = version.schema or StructType()
+        return StructType([*known, *(field for field in rows.schema.toNullable() if field.name not in known.names)])
+
+    def _write(self, rows: DataFrame, schema: StructType) -> dict[str, int]:
+        write = uuid4().hex[:16]
+        arranged = group_for_writing(self._with_partition(rows.to(schema)), [PARTITION])
+        arranged.write.parquet(f"{self.path}/files/{write}", partitionBy=PARTITION)
+        return self._files_of(write)
+
+    def _files_of(self, write: str) -> dict[str, int]:
+        sizes = folders.matching_sizes(self.spark, f"{self.path}/files/{write}/{PARTITION}=*/*.parquet")
+        return {"/".join(path.split("/")[-3:]): size for path, size in sizes.items()}
+
+    def _rows(self, files: Collection[str], schema: StructType) -> DataFrame:
+        list_partitions_in_bulk(self.spark)
+        paths = [f"{self.path}/files/{file}" for file in sorted(files)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else from_rows(self.spark, [], schema)
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION, F.coalesce(self.partition.cast("string"), F.lit(NULL_PARTITION)))
+    def _files_with(self, incoming: DataFrame, files: Collection[str], schema: StructType) -> set[str]:
+        """The files that hold one of the incoming keys. Only their key columns are read."""
+        if not files:
+            return set()
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
+        stored = self._rows(files, schema).select(*self.keys, file).alias("stored")
+        matched = stored.join(incoming, self._same_key(), "left_semi").select("_file").distinct()
+        return {unquote(row[0]) for row in matched.collect()}
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return [row[0] for row in self._with_partition(rows).select(PARTITION).distinct().collect()]
+    def _small_files(self, sizes: dict[str, int]) -> set[str]:
+        small = [file for file, size in sizes.items() if size < SMALL_FILE_BYTES]
+        counts = Counter(map(_partition_of, small))
+        return {file for file in small if counts[_partition_of(file)] >= SMALL_FILES}
 
-    def _folders(self) -> dict[str, str]:
-        names = folders.matching_names(self.spark, f"{self.location}/{PARTITION}=*")
-        return {unquote(name.removeprefix(f"{PARTITION}=")): f"{self.location}/{name}" for name in names}
+    def _same_key(self) -> Column:
+        return F.expr(" AND ".join(f"stored.{key} <=> incoming.{key}" for key in self.keys))
 
-    def _files(self, schema: StructType, partitions: Collection[str] | None = None) -> DataFrame:
-        list_partitions_in_bulk(self.spark)
-        paths = [path for name, path in self._folders().items() if partitions is None or name in partitions]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else from_rows(self.spark, [], schema)
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        value = F.nullif(self.partition.cast("string"), F.lit(""))
+        return rows.withColumn(PARTITION, F.coalesce(value, F.lit(NULL_PARTITION)))
 
     def _refuse_repeated_keys(self, rows: DataFrame) -> None:
         repeated = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows").first()
         if repeated is not None:
             raise DuplicateKeyError(f"the merge source holds {repeated.asDict()} more than once")
-
-    def _first_load(self, rows: DataFrame, check_keys: bool) -> None:
-        """With nothing to lose, no staging is needed: the table counts as loaded only once its columns are recorded."""
-        arranged = group_for_writing(self._with_partition(rows), [PARTITION])
-        arranged.write.option("partitionOverwriteMode", "static").parquet(self.location, "overwrite", PARTITION)
-        if check_keys:
-            self._refuse_repeated_keys(self._files(rows.schema))
-        self._record_columns(rows.schema)
-
-    def _finish_swap(self) -> None:
-        ready, swapped = (folders.exists(self.spark, self._staged(f"kept/{mark}")) for mark in ("_READY", "_SWAPPED"))
-        if ready and not swapped:
-            self._swap(*(self.spark.read.parquet(self._staged(name)) for name in ("kept", "incoming")))
-
-    def _swap(self, kept: DataFrame, incoming: DataFrame) -> None:
-        rows = kept.unionByName(incoming, allowMissingColumns=True)
-        replace_partitions(group_for_writing(self._with_partition(rows), [PARTITION]), self.location, [PARTITION])
-        self._record_columns(rows.schema)
-        folders.write_note(self.spark, self._staged("kept/_SWAPPED"))
-
-    def _record_columns(self, schema: StructType) -> None:
-        record = f"{self.path}/columns/{len(schema):05d}.json"
-        if not folders.exists(self.spark, record):
-            folders.write_note(self.spark, record, schema.json())

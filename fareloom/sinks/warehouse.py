@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from pyspark.sql.types import StructType
 from fareloom import folders
 from fareloom.functions.times import utc_date
 from fareloom.sinks.files import group_for_writing, list_partitions_in_bulk
-from fareloom.sinks.keyed_table import PARTITION, KeyedTable
+from fareloom.sinks.keyed_table import KeyedTable
 
 
 @dataclass(frozen=True)
 class ByDate:
-    """A table layout with one partition per UTC date of ``time``, and files sorted by ``cluster_by``.
+    """A table layout with one partition per UTC date of the SQL expression ``time``, sorted by ``cluster_by``.
 
-    A date filter then skips whole folders, and a filter on the clustering columns skips row groups and pages.
+    A date filter then skips whole folders, and a filter on the clustering columns skips files and row groups.
     """
 
     time: str
@@ -25,9 +26,20 @@ class ByDate:
     column: str = "partition_date"
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column, and put the rows in the order in which they are written."""
-        dated = group_for_writing(rows.withColumn(self.column, utc_date(self.time)), [self.column])
-        return dated.sortWithinPartitions(self.column, *self.cluster_by)
+        """Add the partition column, and put the rows in the order in which they are written.
+
+        A clustered date that needs several files is cut into ranges, so the files share only the values at their
+        ends. The number of the reading task breaks ties, which lets a very frequent value fill several files.
+        """
+        dated = rows.withColumn(self.column, self.date())
+        if not self.cluster_by:
+            return group_for_writing(dated, [self.column])
+        order = [self.column, *self.cluster_by]
+        return dated.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
+
+    def date(self) -> Column:
+        """The partition of a row that is not stored yet."""
+        return utc_date(F.expr(self.time))
 
     def between(self, first: date, last: date) -> Column:
         """A filter for whole days, both included, that reads only their partitions."""
@@ -61,14 +73,19 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def replace(self, name: str, rows: DataFrame, layout: ByDate | None = None) -> DataFrame:
-        """Create or replace a table and return it as read back."""
-        if layout is None:
-            rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.path(name))
-            return self.table(name)
-        # An insert registers the partitions as it writes them; saveAsTable would list all their folders afterwards.
+        """Create or replace a table and return it as read back.
+
+        The old table stays in place until the new one is completely written. Its files are then kept under
+        ``_replaced``, for a rollback or for deletion.
+        """
+        build = f"{name}_{uuid4().hex[:16]}"
+        draft = f"{self.location}/_drafts/{build}"
+        (layout.arrange(rows).write.partitionBy(layout.column) if layout else rows.write).parquet(draft)
+        if folders.exists(self.spark, self.path(name)):
+            folders.move(self.spark, self.path(name), f"{self.location}/_replaced/{build}")
+        folders.move(self.spark, draft, self.path(name))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self._declare(name, rows.schema, f"{layout.column} date", self.path(name))
-        layout.arrange(rows).write.insertInto(self.qualified(name), overwrite=True)
+        self.ensure(name, rows.schema, layout and f"{layout.column} date")
         return self.table(name)
 
     def ensure(self, name: str, schema: StructType, partition: str | None = None, location: str | None = None) -> None:
@@ -88,12 +105,10 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
 
     def attach(self, name: str, table: KeyedTable) -> DataFrame:
-        """Make a keyed table known to SQL with its current columns and partitions."""
-        known = self.spark.catalog.tableExists(self.qualified(name))
-        self.ensure(name, table.schema(), f"{PARTITION} string", table.location)
-        if known:
-            self.spark.catalog.recoverPartitions(self.qualified(name))
-        return self.table(name).drop(PARTITION)
+        """Point a name in the catalog at a keyed table as it is now. SQL sees later changes once it is attached again."""
+        self.ensure(name, table.schema(), location=f"{table.path}/files/none")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {{files}}", files=table.location())
+        return self.table(name)
 
     def refill(self, name: str, rows: DataFrame) -> DataFrame:
         """Empty an unpartitioned table, fill it by column name and return it as read back."""

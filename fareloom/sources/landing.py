@@ -1,5 +1,6 @@
 """The landing folder, where CSV files arrive. A delivery is all files of one service and month."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,10 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.folders import scratch_folder
+from fareloom.folders import matching_names, scratch_folder
 from fareloom.services import Service
 from fareloom.sources.tables import from_rows, read_table
 
+log = logging.getLogger(__name__)
+
 LINES_PER_PIECE = 500_000
 
 # Options that make the CSV reader skip headers and blank lines but hand over every other line in one piece.
@@ -27,27 +30,28 @@ def month_label(year: int, month: int) -> str:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder of plain or gzip CSV files with headers.
+    """A folder of plain or gzip CSV files with headers. It is an error if there is no such folder.
 
-    ``root`` may hold wildcards. Below it, ``by_delivery`` finds the files of a service and ``yyyy-MM`` month,
-    and ``by_name`` finds files by their name.
+    Files such as ``yellow_tripdata_2021-01.csv`` or ``yellow_tripdata_2021_01.csv.gz`` may lie in ``root`` itself, in
+    ``2021/01`` or in ``yellow/2021/01``. ``root`` may hold wildcards. For other layouts, ``by_delivery`` finds the
+    files of a service and month below it, and ``by_name`` finds files by their name.
     """
 
     spark: SparkSession
     root: str
-    by_delivery: str = "{service}_tripdata_{month}*.csv*"
-    by_name: str = "{name}"
+    by_delivery: str = "{{,????/??/,*/????/??/}}{service}_tripdata_{month}*.csv*"
+    by_name: str = "{{,????/??/,*/????/??/}}{name}"
 
-    def delivery_sizes(self, service: Service) -> dict[str, int]:
-        """The stored bytes of each of a service's deliveries, oldest month first. No file is opened."""
-        files = self._load(self.spark.read.format("binaryFile"), self._delivery_pattern(service, "????-??"))
-        if files is None:
-            return {}
-        return dict(sorted(files.groupBy(self._month_of("path", service)).sum("length").collect()))
+    def __post_init__(self):
+        if not matching_names(self.spark, self.root):
+            raise FileNotFoundError(f"there is no landing folder at {self.root}")
 
     def months(self, service: Service) -> list[str]:
-        """The months for which the service has delivered files, oldest first."""
-        return list(self.delivery_sizes(service))
+        """The months for which the service has delivered files, oldest first. No file is opened."""
+        files = self._load(self.spark.read.format("binaryFile"), self._delivery_pattern(service, "????-??"))
+        if files is None:
+            return []
+        return sorted(row[0] for row in files.select(self._month_of("path", service)).distinct().collect())
 
     def delivery_lines(self, service: Service, months: Sequence[str] = ("????-??",)) -> DataFrame:
         """The data lines of some deliveries, by default all: file_path, file_offset, line_text and file_month."""
@@ -59,11 +63,12 @@ class Landing:
         return self._lines(service, self.by_name.format(name=_any_of(names)) if names else None)
 
     def _delivery_pattern(self, service: Service, month: str) -> str:
-        return self.by_delivery.format(service=service.name, month=month)
+        return self.by_delivery.format(service=service.name, month=month.replace("-", "[-_]"))
 
     def _month_of(self, path: str, service: Service) -> Column:
-        before_month = self.by_delivery.split("{month}")[0].split("*")[-1].format(service=service.name)
-        return F.substring(F.substring_index(path, before_month, -1), 1, len("yyyy-MM"))
+        before_month = self.by_delivery.split("{month}")[0].split("*")[-1].split("}}")[-1]
+        from_month_on = F.substring_index(path, before_month.format(service=service.name), -1)
+        return F.translate(F.substring(from_month_on, 1, len("yyyy-MM")), "_", "-")
 
     def _load(self, reader, pattern: str) -> DataFrame | None:
         try:
@@ -71,6 +76,7 @@ class Landing:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+            log.warning("no file matches %s/%s", self.root, pattern)
             return None
 
     def _lines(self, service: Service, pattern: str | None) -> DataFrame:

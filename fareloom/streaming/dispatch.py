@@ -19,6 +19,7 @@ UPDATES_PER_RUN = 100_000
 MAX_EVENT_GAP = 11 * MINUTE - 1
 MAX_MESSAGE_GAP = 20 * MINUTE
 JOIN_GRACE = "5 minutes"
+JOIN_SALTS = 4
 _EVENT_PERIOD = 2 * MAX_EVENT_GAP
 _MESSAGE_PERIOD = 6 * HOUR
 
@@ -43,13 +44,14 @@ def _keyed(messages: DataFrame) -> DataFrame:
 
 
 def every_count(totals: DataFrame, run: int = UPDATES_PER_RUN) -> DataFrame:
-    """For each zone_key, one row per ``ride_count`` above ``previous`` up to ``total``.
+    """For each zone_key, one row per ``ride_count`` above ``previous`` up to ``total``, in that order.
 
     The counts do not depend on which ride caused them, so no ride is shuffled or sorted. They are generated in
     runs that are spread over the cluster, however many belong to one key.
     """
     runs = totals.where("total > previous").selectExpr("*", f"explode(sequence(previous + 1, total, {run})) AS first")
-    spread = runs.repartition(totals.sparkSession.sparkContext.defaultParallelism, "zone_key", "first")
+    tasks, order = totals.sparkSession.sparkContext.defaultParallelism, ["zone_key", "first"]
+    spread = runs.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return spread.selectExpr("zone_key", f"explode(sequence(first, least(first + {run - 1}, total))) AS ride_count")
 
 
@@ -65,7 +67,7 @@ def zone_count_changelog(job: StreamJob, messages: DataFrame) -> None:
         steps = rides.selectExpr("zone_key", "0L AS previous", "1L AS total").union(carried.select("*", "total"))
         totals = steps.groupBy("zone_key").agg(F.sum("previous").alias("previous"), F.sum("total").alias("total"))
         updates = every_count(job.carry("zone_counts", batch_id, totals))
-        topic.publish(delimited_messages(updates, ["ride_count"], "zone_key"), batch_id)
+        topic.publish(delimited_messages(updates, ["ride_count"], "zone_key"), batch_id, ordered=True)
 
     job.each_batch("zone_counts", _keyed(messages).select("zone_key"), publish_updates)
     job.expose("zone_counts", lambda: topic.read().selectExpr("msg_key AS zone_key", "bigint(msg_value) AS ride_count"))
@@ -81,11 +83,14 @@ def zone_window_counts(job: StreamJob, messages: DataFrame) -> None:
     job.publish("window_counts", updates, "update", ["window_start", "zone_key"])
 
 
-def match_dropoffs_with_pickups(ride_messages: DataFrame, pickup_messages: DataFrame) -> DataFrame:
+def match_dropoffs_with_pickups(
+    ride_messages: DataFrame, pickup_messages: DataFrame, salts: int = JOIN_SALTS
+) -> DataFrame:
     """Every pair of a ride that ended in a zone and a pickup there at about the same time.
 
     The periods of both the event time and the message time are part of the join key. By zone alone, each message
-    would be compared with all that its zone has in state, and a busy zone would fall to a single task.
+    would be compared with all that its zone has in state. A burst within one period is spread too: each ride takes
+    one of ``salts`` further keys, and each pickup all of them. A job must keep its number of salts across restarts.
     """
     rides = (
         readable(decode_json(ride_messages, {"VendorID": STRING, "tpep_dropoff_datetime": TIME}))
@@ -95,6 +100,7 @@ def match_dropoffs_with_pickups(ride_messages: DataFrame, pickup_messages: DataF
             "msg_time AS ride_sent",
             "vendorid AS vendor_id",
             "tpep_dropoff_datetime AS last_dropoff_time",
+            f"pmod(hash(partition_id, msg_offset), {salts}) AS salt",
         )
         .withColumn("event_period", period_number("last_dropoff_time", _EVENT_PERIOD))
         .withColumn("message_period", period_number("ride_sent", _MESSAGE_PERIOD))
@@ -108,21 +114,24 @@ def match_dropoffs_with_pickups(ride_messages: DataFrame, pickup_messages: DataF
             "msg_time AS pickup_sent",
             "pulocationid",
             "tpep_pickup_datetime AS pickup_time",
+            f"explode(sequence(0, {salts - 1})) AS salt",
         )
         .withColumn("event_period", periods_in_reach("pickup_time", MAX_EVENT_GAP, _EVENT_PERIOD))
         .withColumn("message_period", periods_in_reach("pickup_sent", MAX_MESSAGE_GAP, _MESSAGE_PERIOD))
         .withWatermark("pickup_sent", JOIN_GRACE)
     )
-    same_key = [rides[name] == pickups[name] for name in ("zone_key", "event_period", "message_period")]
+    same_key = [rides[name] == pickups[name] for name in ("zone_key", "event_period", "message_period", "salt")]
     gap = f"INTERVAL {MAX_MESSAGE_GAP} SECONDS"
     sent_together = F.expr(f"pickup_sent >= ride_sent - {gap} AND pickup_sent <= ride_sent + {gap}")
     close_in_time = F.abs(seconds_between("last_dropoff_time", "pickup_time")) <= MAX_EVENT_GAP
     return rides.join(pickups, [*same_key, sent_together, close_in_time]).select(*MATCH_FIELDS.values())
 
 
-def dropoff_pickup_join(job: StreamJob, ride_messages: DataFrame, pickup_messages: DataFrame) -> None:
+def dropoff_pickup_join(
+    job: StreamJob, ride_messages: DataFrame, pickup_messages: DataFrame, salts: int = JOIN_SALTS
+) -> None:
     """Publish each match of a drop-off and a pickup to ``matches``, as JSON keyed by zone."""
-    matches = match_dropoffs_with_pickups(ride_messages, pickup_messages)
+    matches = match_dropoffs_with_pickups(ride_messages, pickup_messages, salts)
     job.publish("matches", json_messages(matches, MATCH_FIELDS, "pulocationid", keep=matches.columns))
 
 

@@ -28,6 +28,17 @@ QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = (*MESSAGE, "fault", "bad_field")
 
 
+def _status_of(query: StreamingQuery) -> dict:
+    batches = query.recentProgress
+    return {
+        "active": query.isActive,
+        "message": query.status["message"],
+        "watermark": batches[-1].eventTime.get("watermark") if batches else None,
+        "rows_in_state": sum(state.numRowsTotal for batch in batches[-1:] for state in batch.stateOperators),
+        "dropped_as_late": sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators),
+    }
+
+
 class StreamJob:
     """Outputs and checkpoints lie under ``folder``. With ``brokers``, output topics are Kafka topics."""
 
@@ -35,6 +46,7 @@ class StreamJob:
         self.spark, self.folder, self.trigger, self.brokers = spark, folder, trigger, brokers
         self._queries: dict[str, StreamingQuery] = {}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
+        self._live_tables: set[str] = set()
 
     @classmethod
     def for_backlog(cls, spark: SparkSession) -> "StreamJob":
@@ -77,17 +89,8 @@ class StreamJob:
             query.stop()
 
     def status(self) -> dict[str, dict]:
-        """For each output: whether it runs, what it is doing, and how many late rows its recent batches dropped."""
-        return {
-            name: {
-                "active": query.isActive,
-                "message": query.status["message"],
-                "dropped_as_late": sum(
-                    state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators
-                ),
-            }
-            for name, query in self._queries.items()
-        }
+        """For each output: whether it runs, what it does, its watermark and state, and the late rows dropped lately."""
+        return {name: _status_of(query) for name, query in self._queries.items()}
 
     def read(self, name: str) -> DataFrame:
         """What an output holds now."""
@@ -95,7 +98,8 @@ class StreamJob:
 
     def sql(self, name: str, template: str) -> DataFrame:
         """Run SQL over what an output holds now. ``{table}`` in the template stands for the output."""
-        return run_sql(self.spark, template.replace("{table}", name), {name: self.read(name)})
+        snapshots = {} if name in self._live_tables else {name: self.read(name)}
+        return run_sql(self.spark, template.replace("{table}", name), snapshots)
 
     def path(self, name: str) -> str:
         """The folder of an output."""
@@ -119,6 +123,21 @@ class StreamJob:
         self._start(name, writer.partitionBy(*partition_by) if partition_by else writer)
         self.expose(name, lambda: read_output(self.spark, self.path(name), rows.schema))
 
+    def append_live(self, name: str, rows: DataFrame) -> None:
+        """Append rows to files behind a view of that name. Any SQL on it sees all batches written so far."""
+
+        def write_once(batch: DataFrame, batch_id: int) -> None:
+            folder = f"{self.path(name)}/batch_id={batch_id}"
+            if not folders.exists(self.spark, f"{folder}/_SUCCESS"):
+                batch.write.parquet(folder, "overwrite")
+
+        # A view that is given as text lists its files anew for every query. An empty file gives it its columns.
+        write_once(from_rows(self.spark, [], rows.schema), -1)
+        columns = ", ".join(rows.columns)
+        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {columns} FROM parquet.`{self.path(name)}`")
+        self.each_batch(name, rows, write_once)
+        self._expose_live(name)
+
     def append_checked(
         self, name: str, decoded: DataFrame, columns: Sequence[str], route: Column | None = None
     ) -> None:
@@ -146,7 +165,7 @@ class StreamJob:
         self.each_batch(name, totals, lambda changed, _: table.upsert(changed, check_keys=False), "update")
         self.expose(name, lambda: table.read() if table.exists() else from_rows(self.spark, [], totals.schema))
 
-    def append_to_database(self, table: str, rows: DataFrame, database: Database, split_on: str | None = None) -> None:
+    def append_to_database(self, table: str, rows: DataFrame, database: Database) -> None:
         """Append rows to a relational table, which the job's first batch creates or replaces."""
 
         def append_batch(batch: DataFrame, batch_id: int) -> None:
@@ -155,7 +174,7 @@ class StreamJob:
             database.append_batch(table, batch, batch_id)
 
         self.each_batch(table, rows, append_batch)
-        self.expose(table, lambda: database.read(table, split_on).drop("batch_id"))
+        self.expose(table, lambda: database.read(table).drop("batch_id"))
 
     def upsert_to_database(self, table: str, totals: DataFrame, keys: Sequence[str], database: Database) -> None:
         """Keep a streaming aggregation current in a relational table, which the first batch creates or replaces."""
@@ -195,7 +214,7 @@ class StreamJob:
     def hold_in_memory(self, name: str, totals: DataFrame) -> None:
         """Keep a small aggregation's complete result in the application's memory, as a view of that name."""
         self._start(name, totals.writeStream.outputMode("complete").format("memory").queryName(name))
-        self.expose(name, lambda: self.spark.table(name))
+        self._expose_live(name)
 
     def carried(self, name: str, batch_id: int, schema: str) -> DataFrame:
         """The rows that the batch before this one passed to `carry`."""
@@ -207,6 +226,10 @@ class StreamJob:
         """Store state for the next batch. Batches take turns on two folders, so a replayed one finds its own input."""
         return write_report(rows, self._carry_slot(name, batch_id))
 
+    def _expose_live(self, name: str) -> None:
+        self._live_tables.add(name)
+        self.expose(name, lambda: self.spark.table(name))
+
     def _carry_slot(self, name: str, batch_id: int) -> str:
         return f"{self.folder}/carried/{name}/{batch_id % 2}"
 

@@ -45,11 +45,11 @@ def trips_and_revenue() -> list[Column]:
 def copy_rides(job: StreamJob, messages: DataFrame, database: Database, table: str = "rides") -> None:
     """Append each readable ride to a relational table.
 
-    A number beyond the range of a double is quarantined too: the database would refuse it and block the job.
+    A number beyond the range of a double is stored as null, because not every database can hold infinity.
     """
-    storable = f"({finite('trip_distance')} AND {finite('total_amount')}) IS NOT FALSE"
-    rides = decode_rides(messages).withColumn("fault", F.expr(f"coalesce(fault, IF({storable}, NULL, 'out_of_range'))"))
-    job.append_to_database(table, readable(rides).select(*RIDE_COLUMNS), database, split_on="pulocationid")
+    rides = decode_rides(messages)
+    storable = {name: F.expr(f"IF({finite(name)}, {name}, NULL)") for name in ("trip_distance", "total_amount")}
+    job.append_to_database(table, readable(rides).withColumns(storable).select(*RIDE_COLUMNS), database)
     job.quarantine(rides)
 
 

@@ -22,7 +22,9 @@ FROM rides WHERE pickup_ms IS NULL OR year(try(epoch_ms(pickup_ms))) BETWEEN 1 A
 """
 
 RIDE_TABLE_SQL = f"""
-SELECT pulocationid, dolocationid, trip_distance, total_amount, pickup_datetime FROM ({READABLE_RIDES_SQL})
+SELECT pulocationid, dolocationid, CASE WHEN isfinite(trip_distance) THEN trip_distance END AS trip_distance,
+       CASE WHEN isfinite(total_amount) THEN total_amount END AS total_amount, pickup_datetime
+FROM ({READABLE_RIDES_SQL})
 """
 
 FIRST_TEN_RIDES_SQL = f"""

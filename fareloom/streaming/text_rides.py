@@ -34,6 +34,11 @@ def copy_text_rides(job: StreamJob, messages: DataFrame, console: bool = False)
         job.show("console", rides)
 
 
+def live_rides(job: StreamJob, messages: DataFrame) -> None:
+    """Keep all typed rides so far under the table name ``live_rides``, for SQL while the job runs."""
+    job.append_live("live_rides", decode_delimited(messages, TEXT_RIDE))
+
+
 def _count_messages(counts: DataFrame) -> DataFrame:
     return delimited_messages(counts, ["trips"], "vendor_id", keep=counts.columns)
 
@@ -67,11 +72,11 @@ def stream_vendor_sliding_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_live_distinct_vendors(spark: SparkSession, data_dir: str, sql: str = DISTINCT_VENDORS) -> DataFrame:
-    """The answer to SQL put to a running stream's vendor counts once it has caught up. The stream is then stopped."""
+    """The answer to SQL put to a running stream's rides once it has caught up. The stream is then stopped."""
     job = StreamJob(spark, scratch_folder(spark, "stream"), trigger="default")
     try:
-        job.start(vendor_trips, feed_topic(spark, data_dir, "text_rides")).catch_up()
+        job.start(live_rides, feed_topic(spark, data_dir, "text_rides")).catch_up()
         log.info("stream status: %s", job.status())
-        return job.sql("vendor_trips", sql)
+        return job.sql("live_rides", sql)
     finally:
         job.stop()

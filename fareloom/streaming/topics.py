@@ -19,6 +19,10 @@ MESSAGE = (*PLACE, "msg_time", "msg_key", "msg_value")
 _ROWS_PER_TASK = 2**33
 
 
+def _limit(option: str, limit: int | None) -> dict[str, int]:
+    return {option: limit} if limit else {}
+
+
 def latest_batch(spark: SparkSession, path: str) -> int:
     """The greatest ``batch_id=`` folder under a path, or -1."""
     names = folders.matching_names(spark, f"{path}/batch_id=*")
@@ -27,12 +31,17 @@ def latest_batch(spark: SparkSession, path: str) -> int:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. ``name`` picks one topic where several share the files."""
+    """Messages in Parquet files. ``name`` picks one topic where several share the files.
+
+    A stream takes at most ``batch_limit`` files per batch, oldest first. Published messages go to ``partitions``.
+    """
 
     spark: SparkSession
     path: str
     name: str | None = None
     payload: str = "string"
+    batch_limit: int | None = None
+    partitions: int = 32
 
     @classmethod
     def stored(
@@ -52,11 +61,15 @@ class FolderTopic:
 
     def stream(self, skip_backlog: bool = False) -> DataFrame:
         """The topic as a stream. With ``skip_backlog``, files are marked as consumed without being opened."""
-        files = self._load(self.spark.readStream)
+        files = self._load(self.spark.readStream.options(**_limit("maxFilesPerTrigger", self.batch_limit)))
         return self._own_messages(files.where("_metadata.file_size < 0") if skip_backlog else files)
 
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Append messages, each task to a partition of its own. A ``batch_id`` is published only once."""
+    def publish(self, messages: DataFrame, batch_id: int | None = None, ordered: bool = False) -> None:
+        """Append messages. A ``batch_id`` is published only once.
+
+        A key always goes to the same partition, and messages without one go by their task. Offsets rise, with gaps,
+        in the order of the batches and of their rows, ``ordered`` or not. Nothing is shuffled for that.
+        """
         if batch_id is None:
             batch_id = latest_batch(self.spark, self.path) + 1
         folder = f"{self.path}/batch_id={batch_id}"
@@ -65,12 +78,25 @@ class FolderTopic:
             messages.write.save(format="noop", mode="append")
             return
         messages.selectExpr(
-            "bigint(spark_partition_id()) AS partition_id",
-            f"{batch_id * _ROWS_PER_TASK} + monotonically_increasing_id() % {_ROWS_PER_TASK} AS msg_offset",
+            f"bigint(pmod(nvl2(msg_key, hash(msg_key), spark_partition_id()), {self.partitions})) AS partition_id",
+            f"{self._first_offset(batch_id)} + monotonically_increasing_id() AS msg_offset",
             "current_timestamp() AS msg_time",
             "*",
         ).write.parquet(folder, "overwrite")
 
+    def _first_offset(self, batch_id: int) -> int:
+        """An offset beyond those that the tasks of the batch before could use. It is noted before it is used."""
+        notes = f"{self.path}/_first_offsets"
+        if not folders.exists(self.spark, f"{notes}/{batch_id}"):
+            noted = [int(name) for name in folders.matching_names(self.spark, f"{notes}/*") if name.isdigit()]
+            first = 0
+            if noted:
+                files = folders.matching_names(self.spark, f"{self.path}/batch_id={max(noted)}/part-*")
+                tasks = 1 + max((int(file.split("-")[1]) for file in files), default=0)
+                first = self._first_offset(max(noted)) + tasks * _ROWS_PER_TASK
+            folders.write_note(self.spark, f"{notes}/{batch_id}", str(first))
+        return int(folders.read_note(self.spark, f"{notes}/{batch_id}"))
+
     def _load(self, reader) -> DataFrame:
         if not folders.matching_names(self.spark, self.path):
             raise FileNotFoundError(f"there is no topic at {self.path}")
@@ -88,13 +114,15 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka broker. It needs Spark's Kafka connector, and delivers published messages at least once.
 
-    Session settings such as ``spark.fareloom.kafka.security.protocol`` are passed on to the Kafka client.
+    Session settings such as ``spark.fareloom.kafka.security.protocol`` are passed on to the Kafka client. A stream
+    takes at most ``batch_limit`` messages per batch.
     """
 
     spark: SparkSession
     brokers: str
     name: str
     payload: str = "string"
+    batch_limit: int | None = None
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
@@ -102,10 +130,17 @@ class KafkaTopic:
 
     def stream(self, skip_backlog: bool = False) -> DataFrame:
         """The topic as a stream. A job's checkpoint, once it exists, overrides where it starts."""
-        return self._load(self.spark.readStream.option("startingOffsets", "latest" if skip_backlog else "earliest"))
+        reader = self.spark.readStream.options(**_limit("maxOffsetsPerTrigger", self.batch_limit))
+        return self._load(reader.option("startingOffsets", "latest" if skip_backlog else "earliest"))
+
+    def publish(self, messages: DataFrame, batch_id: int | None = None, ordered: bool = False) -> None:
+        """Append messages. The broker numbers them as they arrive, so ``batch_id`` plays no part.
 
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Append messages. The broker numbers them, so ``batch_id`` plays no part."""
+        If they are ``ordered``, one task sends all messages of a key, in the order of the rows.
+        """
+        if ordered:
+            numbered = messages.withColumn("_turn", F.monotonically_increasing_id())
+            messages = numbered.repartition("msg_key").sortWithinPartitions("_turn")
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.format("kafka").options(**self.client_options(), topic=self.name).save()
 
@@ -135,9 +170,11 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, name: str, brokers: str | None = None, payload: str = "string") -> Topic:
+def open_topic(
+    spark: SparkSession, name: str, brokers: str | None = None, payload: str = "string", batch_limit: int | None = None
+) -> Topic:
     """The topic of that name on ``brokers``. Without them the name is a folder, or ``folder#topic`` if shared."""
     if brokers:
-        return KafkaTopic(spark, brokers, name, payload)
+        return KafkaTopic(spark, brokers, name, payload, batch_limit)
     folder, _, topic = name.partition("#")
-    return FolderTopic(spark, folder, topic or None, payload)
+    return FolderTopic(spark, folder, topic or None, payload, batch_limit)

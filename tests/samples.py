@@ -107,5 +107,7 @@ class Sender:
         """Add messages, given whole or by their value."""
         whole = [entry if isinstance(entry, dict) else message(entry) for entry in messages]
         rows = [{**entry, "msg_offset": offset} for offset, entry in enumerate(whole, self.sent)]
-        pq.write_table(pa.Table.from_pylist(rows, self.SCHEMA), self.folder / f"{self.sent:06d}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(pa.Table.from_pylist(rows, self.SCHEMA), self.folder / "_draft")
+        (self.folder / "_draft").rename(self.folder / f"{self.sent:06d}.parquet")
         self.sent += len(rows)

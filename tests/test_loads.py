@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from fareloom import cli
 from fareloom.plans import backfill, lake, raw_loads
-from fareloom.plans.ingest import propose_schemas
+from fareloom.plans.ingest import load_month_into_database, propose_schemas
 from fareloom.plans.table_layouts import external_table, partition_pruning_savings, preview
 from fareloom.services import GREEN, YELLOW
+from fareloom.sinks.database import Database
 from fareloom.sinks.warehouse import Warehouse
 from fareloom.sources.landing import Landing
 from fareloom.sources.tables import from_rows
@@ -34,6 +36,51 @@ def test_landing_finds_deliveries_by_service(landing):
     assert landing.delivery_lines(GREEN).count() == 0
 
 
+def test_year_and_month_folders_load_from_the_command_line(spark, tmp_path, capsys):
+    (tmp_path / "raw/yellow/2021").mkdir(parents=True)
+    for month in ("01", "02"):
+        deliver(tmp_path / "raw/yellow/2021" / month, YELLOW, f"2021_{month}", csv_line(vendorid=77), suffix=".csv.gz")
+    source = ["--landing", str(tmp_path / "raw"), "--service", "yellow"]
+    cli.main(["build-lake", *source, "--output", str(tmp_path)])
+    assert bag(lake.read_lake(spark, YELLOW, str(tmp_path)), "file_month") == [("2021-01",), ("2021-02",)]
+    cli.main(["preview", *source, "--files", "*_02.csv.gz", "--columns", "vendorid"])
+    assert capsys.readouterr().out.count("|77 ") == 1
+
+
+def test_mistyped_landing_folder_leaves_the_database_table_alone(spark, landing, tmp_path):
+    database, set_aside = Database.of_session(spark), str(tmp_path / "quarantine")
+    load_month_into_database(landing, YELLOW, "2021-01", database, "trips", set_aside)
+    for root in (tmp_path / "landnig", tmp_path):
+        with pytest.raises(FileNotFoundError):
+            load_month_into_database(Landing(spark, str(root)), YELLOW, "2021-01", database, "trips", set_aside)
+    assert database.read("trips").count() == 2
+
+
+def test_corrected_delivery_clears_its_quarantine(spark, landing):
+    warehouse, refused = Warehouse.scratch(spark), []
+    for _ in range(2):
+        raw_loads.merge_through_staging(landing, warehouse, YELLOW, ["2021-01"])
+        refused.append(spark.read.parquet(f"{warehouse.path('quarantine')}/yellow").count())
+        deliver(Path(landing.root), YELLOW, "2021-01", csv_line(), suffix=".csv.gz")
+    assert refused == [1, 0]
+
+
+@pytest.mark.parametrize("merge", MERGES)
+def test_a_load_opens_only_the_stored_days_that_it_brings(spark, tmp_path, merge):
+    late, timeless = csv_line(), csv_line(pickup=None)
+    deliver(tmp_path, YELLOW, "2021-01", late, timeless, csv_line(pickup=at(-86400)))
+    deliver(tmp_path, YELLOW, "2021-02", late, timeless, csv_line(pickup=at(30 * 86400)))
+    landing, warehouse = Landing(spark, str(tmp_path)), Warehouse.scratch(spark)
+    merge(landing, warehouse, YELLOW, ["2021-01"])
+    # The day that February does not touch is made unreadable for the length of its load.
+    [other_day] = Path(warehouse.location).glob("*/*=2021-01-14/*.parquet")
+    content = other_day.read_bytes()
+    other_day.write_bytes(bytes(len(content)))
+    target = merge(landing, warehouse, YELLOW, ["2021-02"])
+    other_day.write_bytes(content)
+    assert target.count() == 4
+
+
 def test_lake_keeps_damaged_lines_under_year_and_month(spark, landing, tmp_path):
     for _ in range(2):
         lake.build_lake(landing, YELLOW, str(tmp_path), files_per_month=1)
@@ -42,12 +89,11 @@ def test_lake_keeps_damaged_lines_under_year_and_month(spark, landing, tmp_path)
     assert len(list(tmp_path.glob("yellow/year=2021/month=0[12]/*.parquet"))) == 2
 
 
-def test_lake_deals_out_small_months_and_leaves_large_ones_as_they_are_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lake, "MAX_INPUT_BYTES_PER_FILE", 5000)
+def test_lake_writes_the_number_of_files_asked_for_at_any_size(spark, tmp_path):
     for month, lines in {"2021-01": 90, "2021-02": 900}.items():
         deliver(tmp_path / "landing", GREEN, month, *(csv_line(GREEN, vendorid=number) for number in range(lines)))
     lake.build_lake(Landing(spark, str(tmp_path / "landing")), GREEN, str(tmp_path), files_per_month=3)
-    assert [len(list(tmp_path.glob(f"green/*/month={month}/*.parquet"))) for month in ("01", "02")] == [3, 1]
+    assert [len(list(tmp_path.glob(f"green/*/month={month}/*.parquet"))) for month in ("01", "02")] == [3, 3]
     assert lake.read_lake(spark, GREEN, str(tmp_path)).count() == 990
 
 

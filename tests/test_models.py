@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fareloom.operators.expectations import ContractError
 from fareloom.plans.build import build_models
+from fareloom.plans.catalogue import report_prices
 from fareloom.plans.for_hire import fhv_active_bases_approx
 from fareloom.plans.incremental import fact_table, merge_newer_trips, missed_trips, upsert_deliveries
 from fareloom.plans.models import Sources, Target, stage_trips
@@ -66,6 +67,28 @@ def test_high_water_mark_misses_late_trips_and_corrections(spark, tmp_path):
     assert bag(missed, "problem", "stored_total_amount") == [("missing", None), ("stale", 9.25)]
 
 
+def test_high_water_run_rewrites_no_stored_file(spark, tmp_path):
+    table, files = fact_table(spark, str(tmp_path)), []
+    for seconds in (0, 60):
+        merge_newer_trips(table, sources_of(spark, {"pickup": at(seconds)}).facts())
+        files.append(set(table.read().inputFiles()))
+    assert files[0] < files[1] and table.unused_files() == []
+
+
+def test_mean_prices_are_exact_and_rounded_once_at_any_magnitude(spark, tmp_path):
+    prices = {
+        19.99: ["19.994999999999997"],
+        1.01: ["1e16", "3.03", "-1e16"],
+        0.0: ["0.01", "-1e-300"],
+        -0.01: ["-5e-3"],
+        1e38: ["9" * 38] * 3,
+        0.5: ["1" + "0" * 36 + "1", "-1e37"],
+    }
+    products = ", ".join(f'{{"brand": "{mean}", "price": {price}}}' for mean in prices for price in prices[mean])
+    pages = from_rows(spark, [(f'{{"products": [{products}]}}',)], "page_json string")
+    assert dict(report_prices(pages, str(tmp_path)).collect()) == {str(mean): mean for mean in prices}
+
+
 def test_facts_that_break_the_contract_are_not_written(spark, tmp_path):
     table = fact_table(spark, str(tmp_path))
     with pytest.raises(ContractError, match="total_amount is double"):

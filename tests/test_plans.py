@@ -6,14 +6,16 @@ import pytest
 
 from fareloom.operators import sizes
 from fareloom.operators.merging import unseen_rows
-from fareloom.plans import for_hire, models, revenue
+from fareloom.plans import for_hire, models, revenue, table_layouts
 from fareloom.plans.models import Sources
 from fareloom.retrieval import passages
-from fareloom.services import YELLOW
+from fareloom.services import FOR_HIRE, YELLOW
 from fareloom.session import settings_applied
 from fareloom.sources.csv_lines import good_rows
+from fareloom.sources.documents import read_first_lines
 from fareloom.sources.tables import read_table
 from fareloom.streaming import rides
+from tests.samples import trip_table
 
 
 @pytest.fixture
@@ -90,3 +92,23 @@ def test_word_vectors_need_no_shuffle(spark, data_dir, plan_of):
     units = passages.cut_into_units(read_table(spark, data_dir, "documents"))
     plan = plan_of(passages.word_vectors(units, passages.UNIT, "unit_text"))
     assert (steps(plan, "Exchange"), steps(plan, "ArrowEvalPython")) == (0, 1)
+
+
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (table_layouts.partitioned_vendors_in_month, 1),
+        (table_layouts.clustered_vendor_trip_count, 2),
+        (table_layouts.fhv_clustered_base_count, 1),
+    ],
+)
+def test_partitioned_tables_are_read_only_on_the_dates_asked_for(spark, tmp_path, plan_of, query, tables):
+    for service in (YELLOW, FOR_HIRE):
+        trip_table(spark, service, {}).write.parquet(f"{tmp_path}/{service.table}.parquet")
+    both_bounds = r"PartitionFilters: .*partition_date#\d+ >= 2019-.*partition_date#\d+ <= 20"
+    assert len(re.findall(both_bounds, plan_of(query(spark, str(tmp_path))))) == tables
+
+
+def test_any_number_of_first_lines_is_cut_before_the_shuffle(spark, tmp_path, plan_of):
+    (tmp_path / "long.csv").write_text("line\n" * 3000)
+    assert "row_number(), 2500, Partial" in plan_of(read_first_lines(spark, str(tmp_path), 2500))

@@ -54,12 +54,28 @@ def test_report_modes_and_file_count(spark, tmp_path):
     assert write_report(spark.range(1), path).count() == 1
 
 
-def test_upsert_replaces_inserts_and_leaves_other_partitions_alone(spark, table):
-    untouched = sorted(Path(table.location).glob("*=1/*.parquet"))
+def test_upsert_replaces_inserts_and_rewrites_only_files_with_its_keys(spark, table):
+    table.append(pairs(spark, (3, "three")))
+    untouched = {row[0] for row in table.read().where("id IN (3, 11)").select(F.input_file_name()).collect()}
     for _ in range(2):
         table.upsert(pairs(spark, (None, "new"), (1, None), (25, "added")))
-        assert bag(table.read()) == [(None, "new"), (1, None), (2, "two"), (11, "eleven"), (25, "added")]
-    assert untouched and sorted(Path(table.location).glob("*=1/*.parquet")) == untouched
+        assert bag(table.read()) == [(None, "new"), (1, None), (2, "two"), (3, "three"), (11, "eleven"), (25, "added")]
+    assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
+
+
+def test_small_files_of_a_partition_are_merged_in_time(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SMALL_FILES", 3)
+    for key in (12, 13, 14):
+        table.upsert(pairs(spark, (key, "more")))
+    assert len(table.read(["1"]).inputFiles()) == 2 and bag(table.read(["1"]), "id") == [(11,), (12,), (13,), (14,)]
+
+
+def test_partition_values_may_be_any_text(spark, tmp_path):
+    table, values = KeyedTable(spark, str(tmp_path), ["name"], F.col("name")), ["", "a b/c", "{x,y}*", "50%"]
+    table.upsert(pairs(spark, *((1, value) for value in values)))
+    table.upsert(pairs(spark, (2, "a b/c")))
+    wanted = [(1, ""), (1, "50%"), (1, "{x,y}*"), (2, "a b/c")]
+    assert bag(table.read()) == bag(Warehouse.scratch(spark).attach("names", table)) == wanted
 
 
 def test_partitions_can_be_read_alone(table):
@@ -96,17 +112,32 @@ def test_failed_task_leaves_the_table_as_it_was(spark, table):
     assert bag(table.read()) == STORED
 
 
-def test_swap_that_is_cut_off_is_completed_by_the_next_read(spark, table, monkeypatch):
-    replace_partitions = keyed_table.replace_partitions
+def test_failed_commit_leaves_the_old_rows_readable_through_sql_too(spark, table, monkeypatch):
+    warehouse = Warehouse.scratch(spark)
+    warehouse.attach("names", table)
 
-    def lose_rows_and_stop(rows, path, partition_by):
-        replace_partitions(rows.where("id = 1"), path, partition_by)
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed_table, "replace_partitions", lose_rows_and_stop)
+        patch.setattr(folders, "write_note", stop)
         table.upsert(pairs(spark, (1, "new"), (12, "added")))
-    assert bag(table.read()) == [(None, "none"), (1, "new"), (2, "two"), (11, "eleven"), (12, "added")]
+    files = sorted(Path(table.path).rglob("*"))
+    assert bag(table.read()) == bag(warehouse.table("names")) == bag(warehouse.attach("names", table)) == STORED
+    assert sorted(Path(table.path).rglob("*")) == files and len(table.unused_files()) == 3
+
+
+def test_reads_during_and_across_an_upsert_see_one_whole_version(spark, table, monkeypatch):
+    write_note, seen, begun_before = folders.write_note, [], table.read()
+
+    def read_then_commit(*arguments):
+        seen.append(bag(table.read()))
+        write_note(*arguments)
+
+    monkeypatch.setattr(folders, "write_note", read_then_commit)
+    table.upsert(pairs(spark, (1, "new")))
+    assert seen == [STORED] == [bag(begun_before)]
+    assert bag(table.read().where("id = 1")) == [(1, "new")]
 
 
 def test_replayed_batch_is_accumulated_once(spark, tmp_path):
@@ -124,12 +155,37 @@ def test_clustered_table_is_sorted_within_each_date_and_replaced_whole(spark):
     assert stored.where(layout.between(date(1970, 1, 2), date(1970, 1, 3))).count() == 48
     files = list(Path(warehouse.path("trips")).glob("*/*.parquet"))
     vendors = [pq.read_table(file, partitioning=None)["vendor"].to_pylist() for file in files]
-    assert len(files) == 4 and vendors == list(map(sorted, vendors))
+    assert len({file.parent for file in files}) == 4 and vendors == list(map(sorted, vendors))
 
     assert warehouse.replace("trips", rows.where("time = '1970-01-02 05:00:00'"), layout).count() == 1
     assert len(list(Path(warehouse.path("trips")).glob("*/*.parquet"))) == 1
 
 
+def test_files_of_one_clustered_date_overlap_only_at_their_ends(spark):
+    rows = spark.range(0, 60_000, numPartitions=6).selectExpr(
+        "timestamp_seconds(id) AS time", "IF(id % 3 = 0, 1, id % 7) AS vendor", "md5(string(id)) AS load"
+    )
+    with settings_applied(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        stored = Warehouse.scratch(spark).replace("trips", rows, ByDate("time", cluster_by=("vendor",)))
+    ranges = sorted(row[1:] for row in stored.groupBy("_metadata.file_path").agg(F.min("vendor"), F.max("vendor")).collect())
+    assert len(ranges) >= 3 and all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:]))
+
+
+@pytest.mark.parametrize("layout", [None, ByDate("time")])
+def test_failed_rebuild_leaves_the_table_in_place(spark, layout):
+    warehouse, rows = Warehouse.scratch(spark), spark.range(3).selectExpr("id", "timestamp_seconds(id) AS time")
+    warehouse.replace("trips", rows, layout)
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace("trips", rows.withColumn("id", F.expr("bigint(raise_error('made-up failure'))")), layout)
+    assert bag(warehouse.table("trips"), "id") == [(0,), (1,), (2,)]
+
+
+def test_database_is_read_back_in_even_parts_whatever_its_values(spark):
+    database = Database.of_session(spark)
+    database.replace("copies", spark.range(0, 8192, numPartitions=2).select(F.lit(7).alias("zone")))
+    assert bag(database.read("copies").groupBy(F.spark_partition_id()).count(), "count") == [(1024,)] * 8
+
+
 def test_database_load_notices_a_task_that_wrote_twice(spark, monkeypatch):
     database, write, doubled = Database.of_session(spark), Database._write, []
 
@@ -141,7 +197,7 @@ def test_database_load_notices_a_task_that_wrote_twice(spark, monkeypatch):
 
     monkeypatch.setattr(Database, "_write", write_twice_once)
     database.replace("names", pairs(spark, *STORED))
-    assert doubled and bag(database.read("names", split_on="id")) == STORED
+    assert doubled and bag(database.read("names")) == STORED
 
 
 def test_database_takes_replayed_appends_and_upserts(spark):

@@ -14,6 +14,7 @@ from fareloom.sinks.database import Database
 from fareloom.sources.tables import from_rows
 from fareloom.streaming import dispatch, fares, feeds, lateness, rides, rides_sql, text_rides
 from fareloom.streaming.decoding import decode_delimited
+from fareloom.streaming.encoding import delimited_messages
 from fareloom.streaming.job import QUARANTINE, StreamJob, drain
 from fareloom.streaming.topics import KafkaTopic, open_topic
 from tests.comparing import assert_same_rows, bag, sql_result
@@ -118,6 +119,91 @@ def test_counts_of_a_busy_key_are_generated_by_many_tasks(spark):
     assert len({row.task for row in counts}) >= min(2, spark.sparkContext.defaultParallelism)
 
 
+def test_a_key_s_counts_stay_in_one_partition_and_in_order(spark, tmp_path):
+    topic = open_topic(spark, str(tmp_path))
+    for previous, total in ((0, 100), (100, 100), (100, 230)):
+        totals = from_rows(spark, [(key, previous, total) for key in "abc"], "zone_key string, previous long, total long")
+        topic.publish(delimited_messages(dispatch.every_count(totals, run=7), ["ride_count"], "zone_key"), ordered=True)
+    sent = topic.read().orderBy("msg_offset").collect()
+    for key in "abc":
+        assert [int(update.msg_value) for update in sent if update.msg_key == key] == list(range(1, 231))
+        assert len({update.partition_id for update in sent if update.msg_key == key}) == 1
+
+
+def test_burst_in_one_zone_is_joined_by_several_tasks_into_the_same_pairs(spark, tmp_path, sender):
+    pickups = Sender(spark, tmp_path / "pickups")
+    sender.send(*(dropoff(second, "7", sent=0) for second in range(40)))
+    pickups.send(*(pickup(second, 7, sent=0) for second in range(5)))
+    unsalted, salted = (
+        drain(spark, partial(dispatch.dropoff_pickup_join, salts=salts), sender.topic, pickups.topic).read("matches")
+        for salts in (1, dispatch.JOIN_SALTS)
+    )
+    assert_same_rows(salted, unsalted)
+    assert salted.count() == 200 and salted.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_join_releases_the_state_that_can_no_longer_match(spark, tmp_path, sender, run):
+    pickups, held = Sender(spark, tmp_path / "pickups"), []
+    for second, count in ((0, 50), (86400, 1)):
+        sender.send(*[dropoff(second, "7", sent=second)] * count)
+        pickups.send(pickup(second, 8, sent=second))
+        held.append(run(dispatch.dropoff_pickup_join, pickups.topic).status()["matches"]["rows_in_state"])
+    assert held[0] > 50 > held[1]
+
+
+def counter_event(seconds: float) -> dict:
+    millis = json.loads(ride_event(seconds))["tpep_pickup_datetime"]
+    return message(json.dumps({"test_data": 1, "event_timestamp": millis}), "7", sent=seconds)
+
+
+@pytest.mark.parametrize(
+    ("definition", "output", "column", "closes_at"),
+    [
+        (feeds.counter_minute_hits, "minute_hits", "num_hits", 60 + 1),
+        (dispatch.zone_window_counts, "window_counts", "ride_count", 10 + 5),
+    ],
+)
+def test_window_takes_late_events_until_its_allowance_ends(sender, run, definition, output, column, closes_at):
+    for seconds in ([0, closes_at - 0.01], [1, closes_at], [2]):
+        sender.send(*map(counter_event, seconds))
+        job = run(definition)
+    assert bag(job.read(output).where(F.col("window_start") == NOON), column) == [(2,)]
+
+
+def test_green_rows_allow_fifteen_seconds_and_keep_later_rows_too(sender, run):
+    for seconds in (100, 0):
+        sender.send(json.dumps({"lpep_pickup_datetime": str(at(seconds))}))
+        job = run(feeds.copy_green_rows)
+    assert job.status()["green_rows"]["watermark"] == f"{at(85).isoformat()}.000Z"
+    assert job.read("green_rows").count() == 2
+
+
+def test_plain_sql_sees_new_rides_in_the_live_table(spark, tmp_path, sender):
+    job, question = StreamJob(spark, str(tmp_path / "job"), "default"), "SELECT vendor_id, passenger_count FROM live_rides"
+    try:
+        job.start(text_rides.live_rides, sender.topic)
+        assert bag(spark.sql(question)) == []
+        for vendor in (1, 2):
+            sender.send(f"{vendor}, , , 3")
+            job.catch_up()
+            assert bag(spark.sql(question)) == [(1, 3), (2, 3)][:vendor]
+    finally:
+        job.stop()
+
+
+def test_batch_limit_takes_a_backlog_in_several_batches(spark, sender):
+    for seconds in (0, 1, 2):
+        sender.send(ride_event(seconds))
+    job = drain(spark, lateness.late_rides, open_topic(spark, str(sender.folder), batch_limit=2))
+    assert len(list(Path(job.path("late_rides")).glob("batch_id=*"))) == 2
+
+
+def test_ride_with_a_number_beyond_doubles_is_stored_without_it(spark, sender, run):
+    sender.send(ride_event().replace("10.0", "1e999"))
+    job = run(partial(rides.copy_rides, database=Database.of_session(spark)))
+    assert bag(job.read("rides")) == [(7, 8, 1.5, None, NOON)] and job.read(QUARANTINE).count() == 0
+
+
 def test_join_keeps_its_bounds_and_its_state_across_a_restart(spark, tmp_path, sender, run):
     pickups = Sender(spark, tmp_path / "pickups")
     sender.send(dropoff(0, "7", sent=-1), dropoff(0, " 7", sent=0))
