@@ -34,7 +34,12 @@ def build(fingerprints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def search(
-    fingerprints: np.ndarray, parents: np.ndarray, sizes: np.ndarray, queries: np.ndarray, trees: np.ndarray, radius: int
+    fingerprints: np.ndarray,
+    parents: np.ndarray,
+    sizes: np.ndarray,
+    queries: np.ndarray,
+    trees: np.ndarray,
+    radius: int,
 ) -> Iterator[Pairs]:
     """Look up each query in the tree that ``trees`` names. Yields, per level, matching query and node numbers."""
     roots = starts_of(sizes)

@@ -103,7 +103,7 @@ def find_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, thresh
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """`find_items` per document: ``contaminated``, the greatest ``containment`` of a match or 0, and the ``matches``."""
+    """`find_items` per document: ``contaminated``, its ``matches`` and their greatest ``containment`` or 0."""
     texts = texts_of(docs)
     found = _matches(texts, items, shingle_words, threshold).groupBy("doc_id")
     listed = found.agg(F.sort_array(F.collect_list(F.struct("item_id", "containment"))).alias("matches"))

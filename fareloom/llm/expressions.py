@@ -9,7 +9,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Spark would compute it again for each element that a lambda sees."""
+    """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -30,7 +30,7 @@ def _claims(plan: Counter[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def ranked_by_size(pieces: DataFrame, parts: int) -> DataFrame:
-    """Add ``rank``, which numbers the pieces of each ``size`` from 0. Each size is ranked in ``parts`` parallel parts."""
+    """Add ``rank``, which numbers the pieces of each ``size`` from 0. A size is ranked in parallel ``parts``."""
     salted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)))
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("part")) - F.col("count")
     firsts = salted.groupBy("size", "part").count().select("size", "part", earlier.alias("earlier"))

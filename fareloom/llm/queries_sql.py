@@ -47,11 +47,13 @@ FROM grouped
 """
 
 CONTAMINATED_DOCUMENTS_SQL = r"""
-WITH texts AS (SELECT 'doc' AS kind, doc_id AS id, text FROM documents UNION SELECT 'item', item_id, text FROM benchmark),
+WITH texts AS (
+         SELECT 'doc' AS kind, doc_id AS id, text FROM documents UNION SELECT 'item', item_id, text FROM benchmark),
      worded AS (SELECT kind, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts),
      widths AS (SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE kind = 'item' AND len(words) > 0),
      places AS (
-         SELECT kind, id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+         SELECT kind, id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place
+         FROM worded),
      windows AS (
          SELECT *, list(word) OVER (PARTITION BY kind, id ORDER BY place
                                     ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS phrase

@@ -58,9 +58,10 @@ def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        most_visits = flattened(batch["nodes"])[1] * flattened(batch["queries"])[1]
-        for rows in stretches(most_visits, VISITS_PER_STEP):
-            (ids, sizes), (nodes, _), (parents, _), (query_ids, asked), (queries, _) = map(flattened, batch[rows].columns)
+        all_sizes, all_asked = flattened(batch["nodes"])[1], flattened(batch["queries"])[1]
+        for rows in stretches(all_sizes * all_asked, VISITS_PER_STEP):
+            ids, nodes, parents, query_ids, queries = (flattened(column)[0] for column in batch[rows].columns)
+            sizes, asked = all_sizes[rows], all_asked[rows]
             trees = np.repeat(np.arange(len(sizes)), asked)
             found = bk_trees.search(nodes.view(np.uint64), parents, sizes, queries.view(np.uint64), trees, radius)
             yield links_batch((query_ids[query], ids[node]) for query, node in found)

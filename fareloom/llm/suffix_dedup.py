@@ -45,7 +45,8 @@ def _segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list[_
     """The windows not known to be ``first``, in lists of bounded size. Long documents are cut with overlap."""
     segments, size = [], 0
     for batch in arrays.slices(batches, "data"):
-        for doc_id, data, known in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), spans_in(batch["first"])):
+        doc_ids, contents = batch["doc_id"].to_pylist(), batch["data"].to_pylist()
+        for doc_id, data, known in zip(doc_ids, contents, spans_in(batch["first"])):
             for open_start, open_end in gaps(known, len(data) - window + 1):
                 for start in range(open_start, open_end, arrays.SLICE_BYTES):
                     end = min(start + arrays.SLICE_BYTES, open_end) + window - 1

@@ -41,7 +41,8 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 def _sliced(kind: pa.DataType, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The parts of an array between successive offsets, as an Arrow array of a large string or binary type."""
-    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets * data.itemsize), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(offsets * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
 class Encoder:

@@ -94,7 +94,8 @@ def _telling_features(examples: DataFrame, base_rate: float, at_most: int) -> pa
         for seen, share in ((toxic, base_rate), (documents - toxic, 1 - base_rate))
     )
     leaning = totals.where(toxic > documents * base_rate).withColumn("evidence", evidence)
-    return leaning.where(F.col("evidence") > SIGNIFICANT).orderBy(F.desc("evidence"), "feature").limit(at_most).toArrow()
+    significant = leaning.where(F.col("evidence") > SIGNIFICANT)
+    return significant.orderBy(F.desc("evidence"), "feature").limit(at_most).toArrow()
 
 
 def _encode_examples(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -160,9 +161,9 @@ def _score_batches(batches: Iterator[pa.RecordBatch], model: Model, threshold: f
         bar = np.where(of_text >= threshold, np.minimum(worst, threshold), threshold)
         found = of_sentence >= bar[sentences.texts]
         spans = [sentences.starts[found].astype(np.int32), sentences.ends[found].astype(np.int32), of_sentence[found]]
-        offending = pa.StructArray.from_arrays(spans, ["start", "end", "score"])
         counts = np.bincount(sentences.texts[found], minlength=len(batch))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "score": of_text, "offending": arrays.as_lists(offending, counts)})
+        offending = arrays.as_lists(pa.StructArray.from_arrays(spans, ["start", "end", "score"]), counts)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "score": of_text, "offending": offending})
 
 
 def score(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:

@@ -39,6 +39,7 @@ RECORDS = (
     "file string, offset long, record_type string, record_id string, target_uri string, refers_to string, "
     "fields map<string, string>, payload binary, payload_digest string"
 )
+SUFFIXES = (".warc", ".warc.gz")
 PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_BATCH = 128
@@ -60,8 +61,8 @@ def _page_record(page: dict, namespace: uuid.UUID, date: str, gzip_level: int |
     }
     if is_revisit:
         fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(page["refers_to"])}
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    return warc_records.encode(fields, http if is_revisit else http + payload, gzip_level)
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    return warc_records.encode(fields, http.encode() + (b"" if is_revisit else payload), gzip_level)
 
 
 def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -70,12 +71,13 @@ def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     digests = stored(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")), "digests")
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
     revisits = digests.join(stored(originals.where("pages > 1"), "originals"), "digest").where("page_id != refers_to")
-    return pages.join(broadcast_if_small(stored(revisits.select("page_id", "refers_to"), "revisits")), "page_id", "left")
+    revisits = stored(revisits.select("page_id", "refers_to"), "revisits")
+    return pages.join(broadcast_if_small(revisits), "page_id", "left")
 
 
 def _archives_in(file_system: FileSystem, path: str) -> list[tuple[str, int]]:
     entries = file_system.get_file_info(FileSelector(path, recursive=True))
-    return [(entry.path, entry.size) for entry in entries if entry.is_file and entry.path.endswith((".warc", ".warc.gz"))]
+    return [(entry.path, entry.size) for entry in entries if entry.is_file and entry.path.endswith(SUFFIXES)]
 
 
 def write_archives(

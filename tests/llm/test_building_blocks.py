@@ -68,8 +68,8 @@ def test_gaps_are_the_maximal_uncovered_stretches(pieces):
 def test_majority_bits_over_runs_of_any_length():
     counts = np.array([1, 2, 255, 256, 1000])
     hashes = np.random.default_rng(0).integers(0, 2**64, counts.sum(), np.uint64) | np.uint64(5)
-    runs = np.split(hashes, np.cumsum(counts)[:-1])
-    expected = [sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in run.tolist()) > len(run)) for run in runs]
+    runs = [run.tolist() for run in np.split(hashes, np.cumsum(counts)[:-1])]
+    expected = [sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in run) > len(run)) for run in runs]
     assert majority_bits(hashes, counts).tolist() == expected
 
 
@@ -107,7 +107,8 @@ def test_components_of_a_long_path_a_hub_and_a_tangle_across_many_tasks(spark):
 def test_a_crowded_bucket_is_split_and_loses_no_link(spark):
     values = [*range(40), *range(100, 130, 2), 200, 203, 300, 301]
     random.Random(3).shuffle(values)
-    members = spark.createDataFrame([(7, id, str(value)) for id, value in enumerate(values)], "bucket long, id long, text string")
+    rows = [(7, number, str(value)) for number, value in enumerate(values)]
+    members = spark.createDataFrame(rows, "bucket long, id long, text string")
     assert buckets.with_shards(members, 8).groupBy("shard").count().agg(F.max("count")).first()[0] <= 16
     verifier = buckets.Verifier(lambda member: int(member["text"]), lambda one, other: abs(one - other) <= 2)
     found = buckets.verified_components(members, verifier, capacity=8)

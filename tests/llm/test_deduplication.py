@@ -104,7 +104,8 @@ def test_close_fingerprints_share_a_candidate_set(spark, capacity):
 
 
 def test_line_dedup_rewrites_texts_and_spares_blank_lines(spark):
-    result = by_id(fuzzy_lines.deduplicate(documents(spark, ["Menu\n\nfirst story\nmenu", "MENU!\n\nsecond tale\n}\n}"])))
+    docs = documents(spark, ["Menu\n\nfirst story\nmenu", "MENU!\n\nsecond tale\n}\n}"])
+    result = by_id(fuzzy_lines.deduplicate(docs))
     assert [result[n].text for n in (0, 1)] == ["Menu\n\nfirst story", "\nsecond tale\n}\n}"]
 
 
@@ -127,7 +128,8 @@ def test_paragraph_groups_match_exact_jaccard(spark):
     groups = groups_by_all_pairs(shingles, lambda one, other: one and 5 * len(one & other) >= 4 * len(one | other))
     docs = documents(spark, ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)])
     found = paragraph_dedup.repeated_paragraphs(docs).select("doc_id", "line_no", "kept_doc_id", "kept_line_no")
-    assert sorted(found.collect()) == [(*divmod(n, 4), *divmod(first, 4)) for n, first in enumerate(groups) if n != first]
+    expected = [(*divmod(n, 4), *divmod(first, 4)) for n, first in enumerate(groups) if n != first]
+    assert sorted(found.collect()) == expected
 
 
 def test_passages_inside_unrelated_paragraphs_are_cut_from_later_documents(spark):

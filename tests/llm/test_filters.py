@@ -142,4 +142,5 @@ def test_held_out_toxicity_labels_are_predicted_and_never_learned(spark, corpus_
     flipped = labels.join(result, "doc_id").selectExpr("doc_id", "IF(held_out, 1 - toxic, toxic) AS toxic")
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     again = queries.sentence_toxicity(spark, str(tmp_path))
-    assert dict(again.select("doc_id", "score").collect()) == pytest.approx(dict(result.select("doc_id", "score").collect()))
+    before, after = (dict(scores.select("doc_id", "score").collect()) for scores in (result, again))
+    assert after == pytest.approx(before)

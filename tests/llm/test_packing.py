@@ -89,10 +89,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean, item, banner = [writer.document() for _ in range(8)], writer.words(20), writer.words(8)
     with_banner = [f"{banner}\n{text}" for text in clean[:7]]
     borrows_a_line = clean[7] + "\n" + clean[0].split("\n")[1]
-    rewrapped = clean[1].replace("\n", " ")
-    texts = [*with_banner, borrows_a_line, "too short", "again " * 99, clean[2], rewrapped, f"{writer.document()} {item}"]
+    rewrapped, leaking = clean[1].replace("\n", " "), f"{writer.document()} {item}"
+    texts = [*with_banner, borrows_a_line, "too short", "again " * 99, clean[2], rewrapped, leaking]
     docs = documents(spark, texts).selectExpr("*", "'xx' AS lang", "'site' AS source", "bigint(len(text)) AS n_chars")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, [item]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces} == dict(enumerate(map(ids_of, clean)))
+    packed = {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces}
+    assert packed == dict(enumerate(map(ids_of, clean)))
