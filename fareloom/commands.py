@@ -130,7 +130,12 @@ def propose_schemas(spark: SparkSession, csv: str, lines: int = 1000) -> DataFra
 
 
 def preview(
-    spark: SparkSession, landing: str, service: AnyService, files: list[str], columns: list[str] = ("*",), rows: int = 10
+    spark: SparkSession,
+    landing: str,
+    service: AnyService,
+    files: list[str],
+    columns: list[str] = ("*",),
+    rows: int = 10,
 ) -> DataFrame:
     """Show a few rows of the CSV files that match some wildcard names, without loading them."""
     table = table_layouts.external_table(f"{service}_trip_files", Landing(spark, landing), SERVICES[service], files)

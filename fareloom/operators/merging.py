@@ -10,7 +10,7 @@ from fareloom.operators.sizes import broadcast_if_small
 
 
 def on_days_of(source: DataFrame, source_day: Column, stored_day: Column) -> Column:
-    """A filter for the stored rows whose day is null or occurs in ``source``. As a literal list, it prunes partitions."""
+    """A filter for stored rows whose day is null or occurs in ``source``. Being literal, it prunes partitions."""
     days = [str(row[0]) for row in source.select(F.unix_date(source_day)).dropna().distinct().collect()]
     listed = F.expr(f"CAST(array({', '.join(days)}) AS array<int>)")
     return stored_day.isNull() | F.array_contains(listed, F.unix_date(stored_day))

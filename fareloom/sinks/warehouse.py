@@ -105,7 +105,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
 
     def attach(self, name: str, table: KeyedTable) -> DataFrame:
-        """Point a name in the catalog at a keyed table as it is now. SQL sees later changes once it is attached again."""
+        """Point a name in the catalog at a keyed table as it is now. Attach it again to show later changes."""
         self.ensure(name, table.schema(), location=f"{table.path}/files/none")
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {{files}}", files=table.location())
         return self.table(name)

@@ -167,7 +167,8 @@ def test_files_of_one_clustered_date_overlap_only_at_their_ends(spark):
     )
     with settings_applied(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         stored = Warehouse.scratch(spark).replace("trips", rows, ByDate("time", cluster_by=("vendor",)))
-    ranges = sorted(row[1:] for row in stored.groupBy("_metadata.file_path").agg(F.min("vendor"), F.max("vendor")).collect())
+    per_file = stored.groupBy("_metadata.file_path").agg(F.min("vendor"), F.max("vendor"))
+    ranges = sorted(row[1:] for row in per_file.collect())
     assert len(ranges) >= 3 and all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:]))
 
 

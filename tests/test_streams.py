@@ -122,7 +122,8 @@ def test_counts_of_a_busy_key_are_generated_by_many_tasks(spark):
 def test_a_key_s_counts_stay_in_one_partition_and_in_order(spark, tmp_path):
     topic = open_topic(spark, str(tmp_path))
     for previous, total in ((0, 100), (100, 100), (100, 230)):
-        totals = from_rows(spark, [(key, previous, total) for key in "abc"], "zone_key string, previous long, total long")
+        rows = [(key, previous, total) for key in "abc"]
+        totals = from_rows(spark, rows, "zone_key string, previous long, total long")
         topic.publish(delimited_messages(dispatch.every_count(totals, run=7), ["ride_count"], "zone_key"), ordered=True)
     sent = topic.read().orderBy("msg_offset").collect()
     for key in "abc":
@@ -179,7 +180,8 @@ def test_green_rows_allow_fifteen_seconds_and_keep_later_rows_too(sender, run):
 
 
 def test_plain_sql_sees_new_rides_in_the_live_table(spark, tmp_path, sender):
-    job, question = StreamJob(spark, str(tmp_path / "job"), "default"), "SELECT vendor_id, passenger_count FROM live_rides"
+    job = StreamJob(spark, str(tmp_path / "job"), "default")
+    question = "SELECT vendor_id, passenger_count FROM live_rides"
     try:
         job.start(text_rides.live_rides, sender.topic)
         assert bag(spark.sql(question)) == []
