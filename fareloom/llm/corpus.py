@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fareloom.folders import materialize
 from fareloom.llm.expressions import let
+from fareloom.operators.sizes import broadcast_if_small
 from fareloom.session import settings_applied
 
 _WHILE_STORING = {
@@ -53,7 +54,8 @@ def beside(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFram
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
-    kept = one_row_per_id(docs).join(unwanted.select("doc_id"), "doc_id", "left_anti")
+    ids = stored(unwanted.select("doc_id"), "unwanted")
+    kept = one_row_per_id(docs).join(broadcast_if_small(ids), "doc_id", "left_anti")
     return kept.select(*map(_column, docs.columns))
 
 
@@ -73,7 +75,7 @@ def with_lines_removed(docs: DataFrame, survivors: DataFrame) -> DataFrame:
     A column ``n_chars`` is brought up to date.
     """
     same_document = F.col("doc.doc_id") == F.col("edit.doc_id")
-    joined = one_row_per_id(docs).alias("doc").join(survivors.alias("edit"), same_document)
+    joined = one_row_per_id(docs).alias("doc").join(survivors.hint("shuffle_hash").alias("edit"), same_document)
     text = text_without_lines(F.col("doc.text"), F.col("edit.removed_lines")).alias("text")
     edited = joined.select(*(text if name == "text" else _column(name, "doc.") for name in docs.columns))
     if "n_chars" not in docs.columns:

@@ -117,5 +117,4 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents, with all their columns, in which `find_items` finds nothing."""
-    contaminated = stored(find_items(docs, items, shingle_words, threshold).select("doc_id"), "contaminated")
-    return without_documents(docs, broadcast_if_small(contaminated))
+    return without_documents(docs, find_items(docs, items, shingle_words, threshold))

@@ -112,4 +112,4 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The document with the smallest id of each group, with all its columns. The `corpus` rules apply."""
     groups = group_near_duplicates(docs, shingle_words, max_distance)
-    return without_documents(docs, stored(groups.where("doc_id != component_id"), "near_duplicates"))
+    return without_documents(docs, groups.where("doc_id != component_id"))
