@@ -1,7 +1,7 @@
 """Text as arrays of code points in which case and punctuation no longer matter."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,23 +16,29 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+class CharacterMap:
+    """Applies a function of one code point to arrays of them, calling it once per distinct character."""
+
+    def __init__(self, function: Callable[[int], int], dtype: type):
+        self._function, self._latin = function, np.array([function(code) for code in range(256)], dtype)
+
+    def __call__(self, codes: np.ndarray) -> np.ndarray:
+        mapped = self._latin.take(codes, mode="clip")
+        beyond = np.flatnonzero(codes >= len(self._latin))
+        if len(beyond):
+            distinct, which = np.unique(codes[beyond], return_inverse=True)
+            mapped[beyond] = np.array([self._function(code) for code in distinct.tolist()], mapped.dtype)[which]
+        return mapped
+
+
 def _folded(code: int) -> int:
     if code == NEWLINE:
         return NEWLINE
     return ord(chr(code).lower()[0]) if unicodedata.category(chr(code))[0] in "LMN" else SPACE
 
 
-_FOLDED_LATIN = np.array([_folded(code) for code in range(256)], np.uint32)
-
-
-def fold(codes: np.ndarray) -> np.ndarray:
-    """Lower-case letters; keep digits, marks and line feeds; turn all else into spaces. Positions do not move."""
-    folded = _FOLDED_LATIN.take(codes, mode="clip")
-    beyond = np.flatnonzero(codes >= len(_FOLDED_LATIN))
-    if len(beyond):
-        distinct, which = np.unique(codes[beyond], return_inverse=True)
-        folded[beyond] = np.array([_folded(code) for code in distinct.tolist()], np.uint32)[which]
-    return folded
+# Lower-cases letters, keeps digits, marks and line feeds, and turns all else into spaces. Positions do not move.
+fold = CharacterMap(_folded, np.uint32)
 
 
 def folded_words(text: str) -> list[str]:

@@ -5,11 +5,13 @@ often each is right on good and on bad documents (Dawid and Skene, 1979), and so
 Logistic regression on hashed words and word shapes is fitted to those posteriors. It needs no heuristics to score.
 """
 
-from collections.abc import Mapping
+import unicodedata
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -17,16 +19,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.llm import arrays
 from fareloom.llm.corpus import bounded_sample, stored, texts_of
-from fareloom.llm.expressions import words_of
+from fareloom.llm.folding import NEWLINE, CharacterMap, join_texts
 from fareloom.operators.sizes import broadcast_if_small
 
 GOOD, BAD = 1, -1
 MAX_LABELLERS = 12
+# The kinds of characters, as bits. White space has none, and a word's shape is the union over its characters.
+SMALL, CAPITAL, DIGIT, SYMBOL, EXCLAMATION, STOP, OTHER = (1 << bit for bit in range(7))
+LETTER = SMALL | CAPITAL
+MEASURES = (
+    "words chars letters symbols exclamations vocabulary stutters non_words shouted short_words lines closed_lines"
+).split()
 
 
 class Labeller(NamedTuple):
-    """SQL conditions on the columns of `measure`. Where neither holds, the labeller abstains."""
+    """SQL conditions on the `MEASURES` of a text. Where neither holds, the labeller abstains."""
 
     bad: str
     good: str
@@ -46,34 +55,74 @@ LABELLERS = {
 }
 
 
-def _stutters(words: Column) -> Column:
-    """How many words equal the word after them."""
-    return F.size(F.filter(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: a == b), lambda same: same))
+def _kind(code: int) -> int:
+    char = chr(code)
+    for kind, members in ((SYMBOL, "#*$%&|<>"), (EXCLAMATION, "!！"), (STOP, ".?。？")):
+        if char in members:
+            return kind
+    if char.isspace():
+        return 0
+    return CAPITAL if char.isupper() else {"L": SMALL, "M": SMALL, "N": DIGIT}.get(unicodedata.category(char)[0], OTHER)
+
+
+_kinds = CharacterMap(_kind, np.uint8)
+
+
+class _Words:
+    """The white-space separated words of some texts, as arrays with one entry per word."""
+
+    def __init__(self, texts: pa.Array):
+        joined = join_texts(texts.to_pylist())
+        kinds = _kinds(joined.codes)
+        starts, ends = np.flatnonzero(np.diff(kinds > 0, prepend=False)).reshape(-1, 2).T
+        self.texts, self.lengths = joined.text_at(starts), ends - starts
+        self.hashes = arrays.run_hashes(joined.codes[kinds > 0], self.lengths).astype(np.uint32)
+        self.shapes = np.bitwise_or.reduceat(kinds, starts)
+        self._in_text = self.texts << 32 | self.hashes
+        self.stutters = ~arrays.run_heads(self._in_text)
+        self._joined, self._char_kinds, self._starts = joined, kinds, starts
+
+    def count(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """How many of the chosen words each text has."""
+        return np.bincount(self.texts[chosen], minlength=len(self._joined.starts))
+
+    def measures(self) -> dict[str, np.ndarray]:
+        """The `MEASURES` of each text."""
+
+        def chars(kinds: int) -> np.ndarray:
+            return np.add.reduceat(self._char_kinds & kinds > 0, self._joined.starts, dtype=np.int64)
+
+        lines = np.searchsorted(np.flatnonzero(self._joined.codes == NEWLINE), self._starts)
+        ends_line = arrays.run_heads(lines[::-1])[::-1]
+        return {
+            "words": self.count(),
+            "chars": chars(0xFF),
+            "letters": chars(LETTER),
+            "symbols": chars(SYMBOL),
+            "exclamations": chars(EXCLAMATION),
+            "vocabulary": self.count(arrays.run_heads(np.sort(self._in_text))),
+            "stutters": self.count(self.stutters),
+            "non_words": self.count(self.shapes & LETTER == 0),
+            "shouted": self.count((self.shapes & LETTER == CAPITAL) & (self.lengths > 2)),
+            "short_words": self.count((self.shapes == SMALL) & (self.lengths <= 3)),
+            "lines": self.count(ends_line),
+            "closed_lines": self.count(ends_line & (self.shapes & (STOP | EXCLAMATION) > 0)),
+        }
+
+    def tokens(self) -> pa.Array:
+        """Per text, two numbers for each word: its hash, and its shape or else a mark that it repeats the last word."""
+        pairs = np.stack([self.hashes.view(np.int32), np.where(self.stutters, np.int32(-1), self.shapes)], axis=1)
+        return arrays.as_lists(pairs.ravel(), 2 * self.count())
 
 
 def measure(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts that labellers judge."""
-
-    def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
-
-    words = F.col("words")
-    counts = {
-        "words": F.size(words),
-        "chars": F.length(F.concat_ws("", words)),
-        "vocabulary": F.size(F.array_distinct(words)),
-        "stutters": _stutters(words),
-        "letters": F.length(F.concat_ws("", words)) - matches(r"[^\s\p{L}\p{M}]"),
-        "symbols": matches(r"[#*$%&|<>]"),
-        "exclamations": F.length("text") - F.length(F.replace("text", F.lit("!"))),
-        "non_words": matches(r"\s[^\s\p{L}]++(?!\S)"),
-        "shouted": matches(r"\p{Lu}\p{Lu}++"),
-        "short_words": matches(r" \p{Ll}{1,3}+(?= )"),
-        "lines": matches(r"\S[^\n]*+"),
-        "closed_lines": matches(r"[.?!。？！][\"'”’»)]?[ \t\r]*+(?:\n|\z)"),
-    }
-    row = F.struct(*(count.alias(name) for name, count in counts.items()))
-    return texts.withColumn("words", words_of(F.col("text"))).select("doc_id", F.inline(F.array(row)))
+    """``doc_id`` and the `MEASURES` that labellers judge."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text"):
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_Words(batch["text"]).measures()})
+
+    return texts.mapInArrow(count, ", ".join(f"{name} long" for name in ["doc_id", *MEASURES]))
 
 
 def vote(texts: DataFrame, labellers: Mapping[str, Labeller] = LABELLERS) -> DataFrame:
@@ -137,12 +186,13 @@ def fit_label_model(votes: DataFrame, labellers: int) -> LabelModel:
 
 
 def _with_tokens(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its words, their shapes (``Hello,`` is ``Aa,``) and a marker for each stutter."""
-    shapes = F.col("text")
-    for pattern, stand_in in ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "0")):
-        shapes = F.regexp_replace(shapes, pattern, stand_in)
-    tokens = F.concat("words", words_of(shapes), F.array_repeat(F.lit("same again"), _stutters(F.col("words"))))
-    return texts.withColumn("words", words_of(F.col("text"))).withColumn("tokens", tokens).drop("text", "words")
+    """Replace ``text`` by the ``tokens`` that the scorer hashes."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text"):
+            yield batch.drop_columns("text").append_column("tokens", _Words(batch["text"]).tokens())
+
+    return texts.mapInArrow(tokenize, f"{texts.drop('text').schema.toDDL()}, tokens array<int>")
 
 
 def fit_scorer(examples: DataFrame, features: int = 2**16) -> PipelineModel:
