@@ -2,6 +2,20 @@
 
 from fareloom.llm.folding import code_points
 
+BLOCK_CHARS = 8
+
+
+def _upper_bound(one: str, other: str, reach: int) -> int:
+    """The cost of one alignment: blocks of ``one`` are matched greedily, and what lies between them is rewritten."""
+    cost = done = other_done = 0
+    for start in range(0, len(one), BLOCK_CHARS):
+        block = one[start : start + BLOCK_CHARS]
+        found = other.find(block, other_done, other_done + min(reach, 4 * (start - done)) + 4 * BLOCK_CHARS)
+        if found >= 0:
+            cost += max(start - done, found - other_done)
+            done, other_done = start + len(block), found + len(block)
+    return cost + max(len(one) - done, len(other) - other_done)
+
 
 def _common_prefix(one: str, other: str) -> int:
     length = min(len(one), len(other))
@@ -12,9 +26,12 @@ def _common_prefix(one: str, other: str) -> int:
 def is_within(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one string into the other.
 
-    Equal ends are trimmed. The rest uses bit vectors of the table's vertical differences (Myers, 1999). Values along
-    a diagonal rise by zero or one, so the diagonal that ends in the answer usually decides before its end.
+    A cheap alignment settles most similar pairs. For the others, equal ends are trimmed and the rest uses bit vectors
+    of the table's vertical differences (Myers, 1999). Values along a diagonal rise by zero or one, so the diagonal
+    that ends in the answer usually decides before its end.
     """
+    if _upper_bound(one, other, max(limit, 0)) <= limit:
+        return True
     for _ in range(2):
         shared = _common_prefix(one, other)
         one, other = one[shared:][::-1], other[shared:][::-1]

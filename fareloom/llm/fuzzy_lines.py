@@ -10,17 +10,20 @@ bucket within its task. Only lines that have a close fingerprint are ever shuffl
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from fareloom.llm import edit_distance
-from fareloom.llm.arrays import mix, ranges, run_hashes, run_heads, runs_of, slices, starts_of
+from fareloom.llm.arrays import mix, ranges, run_heads, runs_of, slices, starts_of
 from fareloom.llm.buckets import Verifier, with_shards
 from fareloom.llm.components import Pairs, spanning_stars
-from fareloom.llm.corpus import stored, text_without_lines, texts_of, with_lines_removed
+from fareloom.llm.corpus import beside, stored, text_without_lines, texts_of, with_lines_removed
 from fareloom.llm.folding import NEWLINE, SPACE, fold, folded_words, join_texts
 from fareloom.llm.pigeonhole import ALL_BITS, blocks_of, key_masks, keys_of
 from fareloom.llm.repeats import distinct_lines, later_occurrences
@@ -30,23 +33,33 @@ GRAM_BITS = 24
 LINES_PER_SORT = 2 ** (32 - GRAM_BITS)
 UNRELATED_PER_BUCKET = 2**13
 BUCKET_CAPACITY = 2**18
+# A bucket is named by one long, which sorts fastest: a hash of its key above the number of its mask.
+MASK_NUMBERS = 2**20
 LONGEST_SCREENED_RUN = 1024
+NEIGHBOURS_PER_STEP = 32
 
 
-def _distinct_grams(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct gram hashes of up to `LINES_PER_SORT` lines that have one, and how many each line has."""
-    count = len(letters) - GRAM_CHARS + 1
+def _distinct_grams(letters: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the distinct grams of up to `LINES_PER_SORT` lines, and how many each line has.
+
+    A line that is shorter than a gram has its id as its only one.
+    """
     grams = np.zeros(len(letters), np.uint32)
     for place in range(GRAM_CHARS):
-        grams[:count] += letters[place : place + count]
+        grams[: len(letters[place:])] += letters[place:]
         grams *= np.uint32(0x9E3779B1)
     starts = starts_of(lengths)
+    stand_ins = np.where(lengths >= GRAM_CHARS, grams[starts], ids.astype(np.uint32))
     for overhang in range(1, GRAM_CHARS):
-        grams[starts + lengths - overhang] = grams[starts]
-    lines = np.repeat(np.arange(len(lengths), dtype=np.uint32) << GRAM_BITS, lengths)
-    ordered = np.sort(lines | grams >> (32 - GRAM_BITS))
-    distinct = ordered[run_heads(ordered)]
-    return distinct & (2**GRAM_BITS - 1), np.diff(np.searchsorted(distinct, lines[starts]), append=len(distinct))
+        grams[starts + np.maximum(lengths - overhang, 0)] = stand_ins
+    line_bits = np.arange(len(lengths), dtype=np.uint32) << GRAM_BITS
+    grams >>= 32 - GRAM_BITS
+    grams |= np.repeat(line_bits, lengths)
+    grams.sort()
+    grams = grams[run_heads(grams)]
+    hashes = (grams | np.uint32(2**32 - 2**GRAM_BITS)) * np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes, np.diff(np.searchsorted(grams, line_bits), append=len(grams))
 
 
 def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -67,21 +80,17 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in slices(batches, "text"):
         joined = join_texts(batch["text"].to_pylist())
         folded = fold(joined.codes)
-        line_ends = np.flatnonzero(folded == NEWLINE)
-        folded = folded[folded != SPACE]
-        lengths = np.diff(np.flatnonzero(folded == NEWLINE), prepend=-1) - 1
+        line_ends, is_letter = np.flatnonzero(folded == NEWLINE), folded > SPACE
+        lengths = np.add.reduceat(is_letter, np.append(0, line_ends[:-1] + 1), dtype=np.int32)
         lines = np.flatnonzero(lengths)
-        letters, lengths = folded[folded != NEWLINE], lengths[lines]
-        ids = run_hashes(letters, lengths)
-
-        # A line shorter than a gram is its own only feature.
-        fingerprints, long = ids.copy(), np.flatnonzero(lengths >= GRAM_CHARS)
-        letters = letters[np.repeat(lengths >= GRAM_CHARS, lengths)]
-        for first in range(0, len(long), LINES_PER_SORT):
-            chosen = long[first : first + LINES_PER_SORT]
-            part, letters = np.split(letters, [lengths[chosen].sum()])
-            grams, counts = _distinct_grams(part, lengths[chosen])
-            fingerprints[chosen] = majority_bits(mix(grams + np.uint64(1)), counts)
+        letters, lengths = folded[is_letter], lengths[lines]
+        bounds = np.append(0, np.cumsum(lengths)).tolist()
+        ids = np.array([xxh3_64_intdigest(letters[start:end]) for start, end in pairwise(bounds)], np.uint64)
+        fingerprints = np.empty_like(ids)
+        for first in range(0, len(lines), LINES_PER_SORT):
+            end = min(first + LINES_PER_SORT, len(lines))
+            grams, counts = _distinct_grams(letters[bounds[first] : bounds[end]], lengths[first:end], ids[first:end])
+            fingerprints[first:end] = majority_bits(grams, counts)
 
         texts = joined.text_at(line_ends[lines])
         columns = {
@@ -94,7 +103,7 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """For each line with a letter or digit: ``doc_id``, ``line_no``, its hash ``id`` and its SimHash ``fingerprint``."""
+    """Per line with a letter or digit: ``doc_id``, ``line_no``, its hash ``id`` and its SimHash ``fingerprint``."""
     return texts.mapInArrow(_fingerprint_lines, "doc_id long, line_no int, id long, fingerprint long")
 
 
@@ -109,23 +118,24 @@ def _close_pairs(fingerprints: np.ndarray, blocks: list[int], radius: int) -> It
         unscreened = np.repeat(lengths > LONGEST_SCREENED_RUN, lengths)
         chain = np.flatnonzero(unscreened & (ahead > 0))
         yield order[chain], order[chain + 1]
+        padded = np.append(ordered, ordered[-1].repeat(NEIGHBOURS_PER_STEP))
+        following = sliding_window_view(padded, NEIGHBOURS_PER_STEP)
         at, step = np.flatnonzero(~unscreened), 1
         while len(at := at[ahead[at] >= step]):
-            close = at[np.bitwise_count(ordered[at] ^ ordered[step:][at]) <= radius]
-            if len(close):
-                yield order[close], order[close + step]
-            step += 1
+            differences = following[at + step]
+            differences ^= ordered[at, None]
+            row, further = np.divmod(np.flatnonzero(np.bitwise_count(differences) <= radius), NEIGHBOURS_PER_STEP)
+            yield order[at[row]], order.take(at[row] + step + further, mode="clip")
+            step += NEIGHBOURS_PER_STEP
 
 
 def _screen_bucket(bucket: pa.Table, inner_blocks: list[list[int]], radius: int) -> pa.Table:
     """Sets of lines whose fingerprints are connected within a bucket. Lines without a close partner drop out."""
     ids, fingerprints = bucket["id"].to_numpy(), bucket["fingerprint"].to_numpy().view(np.uint64)
-    mask, key = bucket["mask"][0].as_py(), bucket["key"][0].as_py()
-    roots, leaves = spanning_stars(_close_pairs(fingerprints, inner_blocks[mask], radius))
+    name = bucket["bucket"][0].as_py()
+    roots, leaves = spanning_stars(_close_pairs(fingerprints, inner_blocks[name % MASK_NUMBERS], radius))
     hubs = np.unique(roots)
-    name = mix(np.array([mask, key]).view(np.uint64)).sum()
-    sets = mix(ids[np.append(roots, hubs)].view(np.uint64) ^ name)
-    return pa.table({"bucket": sets.view(np.int64), "id": ids[np.append(leaves, hubs)]})
+    return pa.table({"bucket": ids[np.append(roots, hubs)] ^ name, "id": ids[np.append(leaves, hubs)]})
 
 
 def candidate_sets(distinct: DataFrame, radius: int, capacity: int = BUCKET_CAPACITY) -> DataFrame:
@@ -136,10 +146,11 @@ def candidate_sets(distinct: DataFrame, radius: int, capacity: int = BUCKET_CAPA
     masks = key_masks(radius, distinct.count(), UNRELATED_PER_BUCKET)
     inner_blocks = [blocks_of(ALL_BITS - mask, radius + 1) for mask in masks]
     keyed = distinct.select("id", "fingerprint", keys_of(F.col("fingerprint"), masks))
-    keyed = with_shards(keyed, capacity, keys=["mask", "key"])
+    name = f"xxhash64(key) & {-MASK_NUMBERS} | mask AS bucket"
+    members = with_shards(keyed.selectExpr(name, "id", "fingerprint"), capacity)
     screen = partial(_screen_bucket, inner_blocks=inner_blocks, radius=radius)
-    buckets = keyed.where("shards = 1").drop("shard", "shards").groupBy("mask", "key")
-    crowded = keyed.where("shards > 1").select(F.xxhash64("mask", "key").alias("bucket"), "id")
+    buckets = members.where("shards = 1").drop("shard", "shards").groupBy("bucket")
+    crowded = members.where("shards > 1").select("bucket", "id")
     return buckets.applyInArrow(lambda bucket: screen(bucket), "bucket long, id long").union(crowded)
 
 
@@ -178,7 +189,7 @@ def deduplicate(docs: DataFrame, max_distance: int = 6, similarity: float = 0.8)
     texts = texts_of(docs)
     removed = stored(_per_document(_repeats(texts, max_distance, similarity)[1]), "removed_lines")
     numbers = F.coalesce("removed_lines", F.array())
-    return texts.join(removed, "doc_id", "left").select(
+    return beside(texts, removed).select(
         "doc_id",
         F.size(numbers).cast("long").alias("n_removed"),
         numbers.alias("removed_lines"),

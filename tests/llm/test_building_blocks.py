@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm import arrays, bk_trees, buckets, components, edit_distance, folding, pigeonhole, radix_sort, spans
 from fareloom.llm.fuzzy_lines import majority_bits
-from tests.llm.prose import groups_by_all_pairs, levenshtein, smallest_reachable
+from tests.llm.prose import Writer, groups_by_all_pairs, levenshtein, smallest_reachable
 
 unhurried = settings(deadline=None)
 
@@ -44,6 +44,15 @@ def test_edit_distance_is_exact_at_its_limit(one, other):
     assert not edit_distance.is_within(one, other, distance - 1)
 
 
+def test_edit_distance_of_long_lines_is_exact_at_its_limit():
+    writer = Writer(0)
+    for edits in range(20):
+        line = writer.words(30)
+        distance = levenshtein(line, other := writer.edited(line, edits))
+        verdicts = [edit_distance.is_within(line, other, limit) for limit in (distance - 1, distance, 3 * distance)]
+        assert verdicts == [False, True, True]
+
+
 @unhurried
 @given(st.text("ab\0", min_size=20, max_size=80), st.integers(1, 20))
 def test_radix_sort_orders_suffixes_to_its_depth_only(text, depth):
