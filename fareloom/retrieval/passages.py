@@ -1,34 +1,28 @@
 """A store of overlapping passages, and exact retrieval from it by the cosine of word counts.
 
-Joining questions and passages on their words would write out a row for nearly every pair, once for each common
-word that they share, and each common word would fall to one task. So the store is searched as a search engine
-does it: in shards of bounded size, each with its own inverted index. A shard scores only the passages that share
-a word with a question and emits only its best few.
+A *posting* is a word of a passage with its count. Postings are joined with the questions' words, so a question meets
+only the passages that share a word with it. They lie by passage and not by word: a common word is thereby spread over
+all tasks, and each task adds up the scores of its own passages and passes on only its best few per question.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareloom.folders import materialize, scratch_folder
-from fareloom.operators.sizes import broadcast_if_small
-from fareloom.retrieval.scoring import best_in_tile, best_overall
+from fareloom.operators.sizes import broadcast_if_small, tasks_for
+from fareloom.retrieval.scoring import best_overall
 from fareloom.sinks.files import write_report
 from fareloom.sources.tables import read_table
 
 UNIT_SIZE, UNIT_OVERLAP = 1000, 200
 UNIT = ("doc_id", "unit_no")
-SHARD_UNITS = 16_384
-QUESTIONS_PER_SEARCH = 65_536
+VECTOR_BYTES_PER_TASK = 8 * 2**20
 
 # Counting words costs far more than reading them, so even a single file should be split between many tasks.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 2 * 2**20}
-_MATCH = pa.schema({"item_id": pa.int64(), "doc_id": pa.int64(), "unit_no": pa.int32(), "similarity": pa.float64()})
 
 
 def cut_into_units(documents: DataFrame, size: int = UNIT_SIZE, overlap: int = UNIT_OVERLAP) -> DataFrame:
@@ -73,36 +67,23 @@ def word_vectors(texts: DataFrame, keys: tuple[str, ...], text: str) -> DataFram
     return texts.select(*keys, count_words(letters).alias("vector")).select(*keys, "vector.*")
 
 
-def _inverted_index(units: pa.Table, vocabulary: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each word of a vocabulary, the row numbers of the units that hold it and their counts."""
-    words = pc.index_in(pc.list_flatten(units["words"]), vocabulary).fill_null(-1).to_numpy()
-    entries = np.flatnonzero(words >= 0)
-    entries = entries[np.argsort(words[entries])]
-    starts = np.searchsorted(words[entries], np.arange(1, len(vocabulary)))
-    rows = pc.list_parent_indices(units["words"]).to_numpy()[entries]
-    counts = pc.list_flatten(units["counts"]).to_numpy()[entries].astype(np.float64)
-    return list(zip(np.split(rows, starts), np.split(counts, starts)))
-
-
-def _search_shard(questions: pa.Table, units: pa.Table, k: int) -> pa.Table:
-    if not questions.num_rows or not units.num_rows:
-        return _MATCH.empty_table()
-    units = units.sort_by([(key, "ascending") for key in UNIT])
-    asked = pc.list_flatten(questions["words"]).combine_chunks().dictionary_encode()
-    index, unit_norms = _inverted_index(units, asked.dictionary), units["norm"].to_numpy()
-
-    ends = pc.list_value_length(questions["words"]).to_numpy().cumsum()
-    words, counts = (np.split(part.to_numpy(), ends) for part in (asked.indices, pc.list_flatten(questions["counts"])))
-    found = []
-    for question, norm in enumerate(questions["norm"].to_numpy()):
-        holders = np.concatenate([index[word][0] for word in words[question]])
-        products = np.concatenate([index[word][1] * count for word, count in zip(words[question], counts[question])])
-        similarities = np.bincount(holders, products, units.num_rows) / (norm * unit_norms)
-        best = best_in_tile(similarities[None], k)[1]
-        found.append((np.full(len(best), question), best, similarities[best]))
-    rows, columns, similarities = map(np.concatenate, zip(*found))
-    matches = [questions["item_id"].take(rows), *(units[key].take(columns) for key in UNIT), similarities]
-    return pa.table(matches, schema=_MATCH).filter(similarities > 0)
+def _postings(vectors: DataFrame, keys: tuple[str, ...], side: str) -> DataFrame:
+    each_word = f"inline(arrays_zip(words, counts)) AS (word, {side}_count)"
+    return vectors.selectExpr(*keys, f"norm AS {side}_norm", each_word)
+
+
+def best_matches(asked: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best units for each question, from stored postings of the questions and word vectors of the units.
+
+    If the questions are too many to broadcast, the postings are shuffled by word and Spark splits the common ones.
+    """
+    held = _postings(vectors.repartition(tasks_for(vectors, VECTOR_BYTES_PER_TASK), *UNIT), UNIT, "unit")
+    scores = (
+        held.join(broadcast_if_small(asked), "word")
+        .groupBy(*UNIT, "item_id")
+        .agg(F.expr("sum(bigint(unit_count) * question_count) / max(unit_norm * question_norm) AS similarity"))
+    )
+    return best_overall(scores, "item_id", UNIT, k)
 
 
 def rebuild_units(documents: DataFrame, store: str) -> DataFrame:
@@ -118,22 +99,9 @@ def rebuild_store(documents: DataFrame, store: str) -> None:
 def retrieve(questions: DataFrame, store: str, k: int = 3) -> DataFrame:
     """For each question (``item_id``, ``text``), the ``k`` most similar units among those that share a word with it."""
     spark = questions.sparkSession
-    vectors = spark.read.parquet(f"{store}/vectors")
-    blocks = max(math.ceil(questions.count() / QUESTIONS_PER_SEARCH), 1)
-    shards = max(math.ceil(vectors.count() / SHARD_UNITS), 1)
-    asked = word_vectors(questions, ("item_id",), "text").selectExpr(
-        "*", f"pmod(hash(item_id), {blocks}) AS block", f"explode(IF(norm > 0, sequence(0, {shards - 1}), NULL)) shard"
-    )
-    stored = vectors.where("norm > 0").selectExpr(
-        "*", f"pmod(hash(doc_id, unit_no), {shards}) AS shard", f"explode(sequence(0, {blocks - 1})) AS block"
-    )
-    candidates = (
-        asked.groupBy("block", "shard")
-        .cogroup(stored.groupBy("block", "shard"))
-        .applyInArrow(lambda block, shard: _search_shard(block, shard, k), from_arrow_schema(_MATCH))
-    )
+    asked = materialize(_postings(word_vectors(questions, ("item_id",), "text"), ("item_id",), "question"), "asked")
     # Once stored, the matches have a known size, and the units' texts are not shuffled if it is small.
-    matches = materialize(best_overall(candidates, "item_id", UNIT, k), "matches")
+    matches = materialize(best_matches(asked, spark.read.parquet(f"{store}/vectors"), k), "matches")
     with_text = broadcast_if_small(matches).join(spark.read.parquet(f"{store}/units"), list(UNIT))
     return with_text.select("item_id", "match_rank", *UNIT, "similarity", "unit_text")
 

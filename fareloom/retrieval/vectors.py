@@ -1,38 +1,31 @@
 """Nearest neighbours by cosine, exact or approximate.
 
-The stored vectors are divided into cells around centroids, and a question is joined only with the cells that it
-probes. Crowded cells are split on both sides into tiles of bounded size. A tile is one matrix product and emits
-no more than each question's best few, so pairs are never written out.
+Questions and stored vectors meet in tiles of bounded size. A tile is one matrix product and emits no more than each
+question's best few, so pairs are never written out. The exact search is one pass over all tiles. The approximate one
+divides the store into `cells` and joins a question only with the nearest of them.
 """
 
 import math
-from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fareloom.folders import materialize
 from fareloom.operators.ranking import first_per_key, top_per_key
+from fareloom.operators.sizes import broadcast_if_small
+from fareloom.retrieval.cells import directions, fit_centroids, nearest_cells
 from fareloom.retrieval.scoring import best_in_tile, best_overall
-from fareloom.sources.tables import from_rows, read_table
+from fareloom.sources.tables import read_table
 
 DIMENSIONS = 64
-UNITS_PER_CELL = 2048
-MIN_CELLS, MAX_CELLS = 32, 4096
 TILE_UNITS, TILE_QUESTIONS = 8192, 32_768
-CALIBRATION_QUESTIONS = 400
 
-_SAMPLE_PER_CELL = 32
-_CENTROID_STEPS = 8
 _QUESTIONS_PER_PRODUCT = 128
-# Keeps ties, and the floating-point error of angles near zero, on the safe side of every bound.
-_SLACK = 1e-6
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -43,63 +36,24 @@ def usable_vectors(rows: DataFrame, key: str, vector: str, dimensions: int = DIM
         AND greatest(array_max(vector), -array_min(vector)) NOT IN (0D, double('Infinity'))""")
 
 
-def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def cells_for(vectors: int) -> int:
+    """The square root: a million vectors get a thousand cells, and ten billion get 100,000, or 50 MB of centroids."""
+    return math.ceil(math.sqrt(vectors))
 
 
-def _repeatable_sample(rows: DataFrame, size: int, wanted: int) -> DataFrame:
-    return rows.where(F.pmod(F.xxhash64("id"), max(size, 1)) < wanted)
+def probes_for(cells: int) -> int:
+    """Enough probes to find about four in five neighbours among barely clustered vectors of 64 dimensions.
 
-
-def _centroids(store: DataFrame) -> np.ndarray:
-    """Spherical k-means on a bounded sample. The centroids only steer the search and never limit its results."""
-    size = store.count()
-    cells = min(max(math.ceil(size / UNITS_PER_CELL), MIN_CELLS), MAX_CELLS)
-    sample = _repeatable_sample(store, size, cells * _SAMPLE_PER_CELL).toArrow()
-    if not sample.num_rows:
-        return np.empty((0, 0))
-    points = np.unique(_directions(sample["vector"]), axis=0)
-    centroids = np.random.default_rng(0).permutation(points)[:cells]
-    for _ in range(_CENTROID_STEPS):
-        sums = _SLACK * centroids
-        for block in np.array_split(points, math.ceil(len(points) / UNITS_PER_CELL)):
-            np.add.at(sums, (block @ centroids.T).argmax(axis=1), block)
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centroids
-
-
-def _angles(vectors: pa.Array, centroids: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(_directions(vectors) @ centroids.T, -1, 1))
-
-
-def _in_blocks(function: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
-    """Apply a function to a few rows at a time, so that their angles to all centroids take little memory."""
-    starts = range(0, len(columns[0]), _QUESTIONS_PER_PRODUCT)
-    blocks = ([column.slice(start, _QUESTIONS_PER_PRODUCT) for column in columns] for start in starts)
-    return pa.concat_arrays([function(*block) for block in blocks])
-
-
-def _nearest_cell(centroids: np.ndarray, vectors: pa.Array) -> pa.Array:
-    angles = _angles(vectors, centroids)
-    return pa.StructArray.from_arrays([angles.argmin(axis=1).astype(np.int32), angles.min(axis=1)], ["cell", "angle"])
-
-
-def _cells_in_reach(
-    centroids: np.ndarray, radii: np.ndarray, probes: int | None, vectors: pa.Array, floors: pa.Array
-) -> pa.Array:
-    angles = _angles(vectors, centroids)
-    nearest_first = np.argsort(angles, axis=1, kind="stable")[:, :probes].astype(np.int32)
-    reachable = angles - radii <= np.arccos(np.clip(floors.to_numpy() - _SLACK, -1, 1))[:, None]
-    chosen = np.take_along_axis(reachable, nearest_first, axis=1)
-    return pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), nearest_first[chosen])
+    That is 45% of 45 cells, 18% of 1,000 and 4% of 100,000. Well clustered vectors need far fewer.
+    """
+    return math.ceil(1.4 * cells**0.7)
 
 
 def _search_tile(questions: pa.Table, units: pa.Table, k: int, skip_self: bool, schema: pa.Schema) -> pa.Table:
     if not questions.num_rows or not units.num_rows:
         return schema.empty_table()
     units = units.sort_by("id")
-    asked, stored = _directions(questions["vector"]), _directions(units["vector"])
+    asked, stored = directions(questions["vector"]), directions(units["vector"])
     own_column = np.full(len(asked), -1)
     if skip_self:
         own_column = pc.index_in(questions["id"], units["id"]).fill_null(-1).to_numpy()
@@ -114,8 +68,7 @@ def _search_tile(questions: pa.Table, units: pa.Table, k: int, skip_self: bool,
     rows, columns = map(np.concatenate, zip(*found))
     # Summed pair by pair, a similarity has the same last digits in whichever tile it is found.
     similarities = (asked[rows] * stored[columns]).sum(axis=1)
-    matches = [questions["id"].take(rows), units["id"].take(columns), similarities, questions["probe_no"].take(rows)]
-    return pa.table(matches, schema=schema).filter(similarities >= questions["floor"].to_numpy()[rows] - _SLACK)
+    return pa.table([questions["id"].take(rows), units["id"].take(columns), similarities], schema=schema)
 
 
 class VectorIndex:
@@ -126,69 +79,44 @@ class VectorIndex:
 
     def __init__(self, store: DataFrame, k: int = 3, skip_self: bool = False):
         self.spark, self.k, self.skip_self = store.sparkSession, k, skip_self
-        self.centroids = centroids = _centroids(store)
-
-        @F.arrow_udf("cell int, angle double")
-        def nearest_cell(vectors: pa.Array) -> pa.Array:
-            return _in_blocks(partial(_nearest_cell, centroids), vectors)
-
         # Ties go to the smaller id, so of many equal vectors only the first few can ever be returned.
-        contenders = first_per_key(store, [F.col("vector").cast("string")], ["id"], k + 1)
-        self.units = materialize(contenders.select("*", nearest_cell("vector").alias("home")), "vector_index")
-        cells = self.units.groupBy("home.cell").agg(F.count("*"), F.max("home.angle")).collect()
-        self.shards = from_rows(
-            self.spark, [(cell, math.ceil(size / TILE_UNITS)) for cell, size, _ in cells], "cell int, shards int"
-        )
-        self.radii = np.zeros(len(centroids))
-        for cell, _, radius in cells:
-            self.radii[cell] = radius
+        self.units = materialize(first_per_key(store, [F.col("vector").cast("string")], ["id"], k + 1), "vector_index")
 
     def exact(self, questions: DataFrame) -> DataFrame:
-        """Each question's ``k`` most similar vectors: question_id, match_rank, unit_id and similarity.
-
-        The nearest cell gives a similarity to beat. The triangle inequality then rules out every cell that is too
-        far away to hold a better vector. How much that saves depends on how clustered the vectors are.
-        """
-        nearby = self._best(self._search(questions.withColumn("floor", F.lit(-1.0)), probes=1))
-        floors = nearby.where(f"match_rank = {self.k}").selectExpr("question_id AS id", "similarity AS floor")
-        return self._best(self._search(questions.join(floors, "id", "left").fillna({"floor": -1.0}))).drop("probe_no")
-
-    def approximate(self, questions: DataFrame, recall: float = 0.8) -> DataFrame:
-        """Like `exact`, but probing only as many of the nearest cells as it takes to find ``recall`` of the matches."""
-        candidates = self._search(questions.withColumn("floor", F.lit(-1.0)), self.probes_for(questions, recall))
-        ranked = top_per_key(candidates, ["question_id"], [F.desc("similarity"), "unit_id"], self.k, "match_rank")
+        """Each question's ``k`` most similar vectors: question_id, match_rank, unit_id and similarity."""
+        candidates = self._search(*(rows.selectExpr("id", "vector", "0 AS cell") for rows in (questions, self.units)))
+        ranked = best_overall(candidates, "question_id", ["unit_id"], self.k)
         return ranked.select("question_id", "match_rank", "unit_id", "similarity")
 
-    def probes_for(self, questions: DataFrame, recall: float) -> int:
-        """How many cells to probe, measured by searching all cells for a few hundred of the questions."""
-        trial = _repeatable_sample(questions, questions.count(), CALIBRATION_QUESTIONS).withColumn("floor", F.lit(-1.0))
-        needed = [row.probe_no + 1 for row in self._best(self._search(trial)).select("probe_no").collect()]
-        return int(np.quantile(needed or [1], recall, method="higher"))
-
-    def _best(self, candidates: DataFrame) -> DataFrame:
-        ranked = best_overall(candidates, "question_id", ["unit_id"], self.k)
-        return ranked.select("question_id", "match_rank", "unit_id", "similarity", "probe_no")
+    def approximate(self, questions: DataFrame, probes: int | None = None) -> DataFrame:
+        """Like `exact`, but searching only each question's ``probes`` nearest cells; by default, `probes_for` them."""
+        candidates = self._search(*self.routed(questions, probes))
+        ranked = top_per_key(candidates, ["question_id"], [F.desc("similarity"), "unit_id"], self.k, "match_rank")
+        return ranked.select("question_id", "match_rank", "unit_id", "similarity")
 
-    def _cells_to_probe(self, probes: int | None) -> Column:
-        in_reach = partial(_cells_in_reach, self.centroids, self.radii, probes)
+    def routed(self, questions: DataFrame, probes: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Each question once for every ``cell`` that it probes, and each stored vector with its own."""
+        if not (cells := cells_for(self.units.count())):
+            return questions.withColumn("cell", F.lit(0)), self.units.withColumn("cell", F.lit(0))
+        centroids = fit_centroids(self.units, cells)
 
-        @F.arrow_udf("array<int>")
-        def cells_in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            return _in_blocks(in_reach, vectors, floors)
+        def in_cells(rows: DataFrame, count: int) -> DataFrame:
+            routes = materialize(rows.withColumn("cells", nearest_cells(self.spark, centroids, count)), "vector_cells")
+            return routes.selectExpr("id", "vector", "explode(cells) AS cell")
 
-        return cells_in_reach("vector", "floor") if len(self.centroids) else F.array().cast("array<int>")
+        return in_cells(questions, probes or probes_for(cells)), in_cells(self.units, 1)
 
-    def _search(self, questions: DataFrame, probes: int | None = None) -> DataFrame:
-        """Candidates from each cell, or each of the ``probes`` nearest, that may beat a question's floor."""
-        routed = materialize(questions.withColumn("cells", self._cells_to_probe(probes)), "vector_probes")
-        visits = routed.selectExpr("id", "vector", "floor", "posexplode(cells) AS (probe_no, cell)")
+    def _search(self, visits: DataFrame, units: DataFrame) -> DataFrame:
+        """The best candidates of each tile. A crowded cell is split on both sides."""
         slices = visits.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {TILE_QUESTIONS})) AS slices"))
-        # One row per cell, so never more than MAX_CELLS.
-        tiling = F.broadcast(slices.join(self.shards, "cell"))
+        shards = units.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {TILE_UNITS})) AS shards"))
+        sides = slices.unionByName(shards, allowMissingColumns=True).groupBy("cell")
+        tiling = sides.agg(F.max("slices").alias("slices"), F.max("shards").alias("shards")).dropna()
+        tiling = broadcast_if_small(materialize(tiling, "tiling"))
         asking = visits.join(tiling, "cell").selectExpr(
-            *visits.columns, "pmod(hash(id), slices) AS slice", "explode(sequence(0, shards - 1)) AS shard"
+            "id", "vector", "cell", "pmod(hash(id), slices) AS slice", "explode(sequence(0, shards - 1)) AS shard"
         )
-        stored = self.units.select("id", "vector", "home.cell").join(tiling, "cell").selectExpr(
+        stored = units.join(tiling, "cell").selectExpr(
             "id", "vector", "cell", "pmod(hash(id), shards) AS shard", "explode(sequence(0, slices - 1)) AS slice"
         )
         tile, k, skip_self = ("cell", "shard", "slice"), self.k, self.skip_self
@@ -197,7 +125,6 @@ class VectorIndex:
             .add("question_id", asking.schema["id"].dataType)
             .add("unit_id", stored.schema["id"].dataType)
             .add("similarity", "double")
-            .add("probe_no", "integer")
         )
         tiles = asking.groupBy(*tile).cogroup(stored.groupBy(*tile))
         return tiles.applyInArrow(

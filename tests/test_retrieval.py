@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fareloom.operators import sizes
 from fareloom.retrieval import hosted_models, passages, passages_sql, vectors, vectors_sql
 from fareloom.sources.tables import from_rows, read_table
 from tests.comparing import assert_same_rows, bag, sql_result
@@ -31,9 +32,9 @@ def test_rebuilt_store_holds_nothing_of_the_one_before(spark, tmp_path):
     assert bag(passages.retrieve(questions, str(tmp_path)), "doc_id") == [(2,)]
 
 
-def test_passage_search_is_exact_across_many_shards(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(passages, "SHARD_UNITS", 25)
-    monkeypatch.setattr(passages, "QUESTIONS_PER_SEARCH", 8)
+def test_passage_search_is_exact_across_many_tasks_and_without_a_broadcast(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(passages, "VECTOR_BYTES_PER_TASK", 20_000)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
     wanted = sql_result(data_dir, passages_sql.BEST_PASSAGES_SQL)
     assert_same_rows(passages.question_context_retrieval(spark, data_dir), wanted)
 
@@ -45,7 +46,7 @@ def test_vector_search_is_exact_when_crowded_cells_are_split(spark, data_dir, mo
     assert_same_rows(vectors.similar_units_top3(spark, data_dir), wanted)
 
 
-def test_exact_search_loses_nothing_by_skipping_far_clusters(spark):
+def test_exact_search_among_tight_clusters(spark):
     draw = np.random.default_rng(6)
     points = draw.normal(size=(12, 8)).repeat(50, axis=0) + draw.normal(0, 0.1, (600, 8))
     rows = from_rows(spark, enumerate(points.tolist()), "id bigint, vector array<double>")
@@ -58,7 +59,18 @@ def test_exact_search_loses_nothing_by_skipping_far_clusters(spark):
 @pytest.mark.parametrize(("count", "matches"), [(0, 0), (1, 0), (2, 2)])
 def test_tiny_stores_give_all_they_have(spark, count, matches):
     rows = from_rows(spark, [(1, [1.0, 0.0]), (2, [-1.0, 0.0])][:count], "id bigint, vector array<float>")
-    assert vectors.VectorIndex(rows, skip_self=True).exact(rows).count() == matches
+    index = vectors.VectorIndex(rows, skip_self=True)
+    assert index.exact(rows).count() == index.approximate(rows).count() == matches
+
+
+def test_the_share_of_pairs_that_approximate_search_scores_falls_as_the_store_grows(spark):
+    shares = []
+    for size in (400, 20_000):
+        rows = spark.range(size).select("id", F.array(*(F.randn(seed) for seed in range(0, 800, 100))).alias("vector"))
+        sides = vectors.VectorIndex(rows).routed(rows)
+        visits, units = (dict(side.groupBy("cell").count().collect()) for side in sides)
+        shares.append(sum(visits[cell] * units[cell] for cell in units) / size**2)
+    assert shares[1] < 0.65 * shares[0]
 
 
 def test_approximate_search_finds_most_neighbours_with_their_true_cosine(spark, data_dir):
