@@ -3,14 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2**15 registers: a standard error of about 0.6% in at most 32 KB per group, and near-exact small counts.
-_REGISTER_BITS = 15
+STANDARD_ERROR = 0.01
 
 
 def approx_distinct(*columns: str) -> Column:
     """An aggregate that estimates the number of different combinations in which no value is null.
 
-    The values are hashed first, because the sketch takes a single value and would overlook empty text.
+    The estimate depends on the set of combinations alone, not on their order or on how often they repeat.
     """
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _REGISTER_BITS))
+    return F.approx_count_distinct(F.when(complete, F.xxhash64(*columns)), STANDARD_ERROR)

@@ -7,6 +7,7 @@ exactly the model that the rows would give. Trials of a search share the summary
 
 from collections.abc import Mapping
 from itertools import combinations_with_replacement
+from operator import itemgetter
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -18,9 +19,7 @@ from fareloom.folders import materialize
 from fareloom.functions.numbers import finite
 from fareloom.ml.linear import Formula, LinearModel, Weight
 
-MAX_CATEGORIES = 1_000_000
 FOLDS = 20
-OUTLIER_DEVIATIONS = 6
 
 
 def _number(name: str) -> Column:
@@ -30,25 +29,19 @@ def _number(name: str) -> Column:
 def with_holdout(rows: DataFrame, formula: Formula, share: float = 0.2) -> DataFrame:
     """Add ``held_out``, true for at most ``share`` of the rows. It depends on the rows' values, not their order.
 
-    Whole hash folds are held out while they fit the share, so a heap of copies cannot overfill it. Rows with a
-    far outlying number always train: a model that has never seen such a value would extrapolate wildly on it.
+    Whole hash folds are held out while they fit the share, so a heap of copies cannot overfill it. Outliers are
+    held out like any row. Only the fold with a number's largest value always trains, so the model knows its range.
     """
     rows = rows.withColumn("_fold", F.pmod(F.xxhash64(*formula.features, formula.label), FOLDS))
-    summary = rows.agg(
-        F.expr(f"array({', '.join(f'count_if(_fold = {fold})' for fold in range(FOLDS))}) AS _sizes"),
-        *[F.array(F.avg(_number(name)), F.stddev_pop(_number(name))).alias(name) for name in formula.numbers],
-    ).first()
-    room, folds = share * sum(summary["_sizes"]), []
-    for fold, size in enumerate(summary["_sizes"]):
-        if size <= room:
+    largest = [F.coalesce(F.max(F.abs(_number(name))), F.lit(0)).alias(name) for name in formula.numbers]
+    summaries = sorted(rows.groupBy("_fold").agg(F.count("*").alias("_size"), *largest).collect())
+    widest = {max(summaries, key=itemgetter(name))["_fold"] for name in formula.numbers if summaries}
+    room, folds = share * sum(summary["_size"] for summary in summaries), []
+    for fold, size, *_ in summaries:
+        if size <= room and fold not in widest:
             room -= size
             folds.append(fold)
-    held_out = F.col("_fold").isin(folds)
-    for name in formula.numbers:
-        mean, deviation = summary[name]
-        if deviation:
-            held_out &= F.coalesce(F.abs(_number(name) - mean) <= OUTLIER_DEVIATIONS * deviation, F.lit(True))
-    return rows.withColumn("held_out", held_out).drop("_fold")
+    return rows.withColumn("held_out", F.col("_fold").isin(folds)).drop("_fold")
 
 
 def _cells(rows: DataFrame, formula: Formula) -> DataFrame:
@@ -117,10 +110,7 @@ class TrainingSet(Summary):
     def __init__(self, rows: DataFrame, formula: Formula):
         super().__init__(rows, formula)
         tokens = F.array(*[F.concat_ws("=", F.lit(name), name) for name in formula.categories])
-        seen = self.points.select(F.explode(tokens)).distinct().take(MAX_CATEGORIES + 1)
-        if len(seen) > MAX_CATEGORIES:
-            raise ValueError(f"{', '.join(formula.categories)} have more than {MAX_CATEGORIES} values; they are ids")
-        self.indicators = sorted(row[0] for row in seen)
+        self.indicators = sorted(row[0] for row in self.points.select(F.explode(tokens)).distinct().collect())
         if self.size:
             encoder = CountVectorizerModel.from_vocabulary(self.indicators, "tokens", "indicators")
             assembler = VectorAssembler(inputCols=[*formula.numbers, "indicators"], outputCol="features")

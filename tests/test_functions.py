@@ -110,3 +110,9 @@ def test_distinct_estimate_is_close_and_counts_empty_text(spark):
     assert applied(spark, approx_distinct("x"), "string", ["", "", "a", "A", None]) == [3]
     pairs = spark.range(200_000).selectExpr("id % 300 AS a", "id % 299 AS b")
     assert pairs.select(approx_distinct("a", "b")).first()[0] == pytest.approx(300 * 299, rel=0.02)
+
+
+def test_repeating_many_values_does_not_change_their_estimate(spark):
+    bases = spark.range(0, 20_000, numPartitions=1).selectExpr("concat('B', id) AS base")
+    once, twice = (rows.agg(approx_distinct("base")).first()[0] for rows in (bases, bases.union(bases)))
+    assert once == twice == pytest.approx(20_000, rel=0.03)

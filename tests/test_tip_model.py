@@ -136,6 +136,11 @@ def test_holdout_is_repeatable_and_a_heap_of_copies_cannot_overfill_it(spark):
     assert held_out[0] == held_out[1] and 400 < len(held_out[0]) <= 600
 
 
+def test_far_outliers_are_held_out_too(spark):
+    rows = spark.range(20_000).selectExpr("double(IF(id < 100, 1e9 + id, id)) AS x", "'a' AS kind", "1D AS y")
+    assert with_holdout(rows, LINE).where("held_out AND x >= 1e9").count() >= 10
+
+
 def test_quantile_estimates_keep_their_rank_error(spark, data_dir, trips):
     estimates = tips.tip_feature_quantiles_approx(spark, data_dir).collect()
     assert len(estimates) == 25
