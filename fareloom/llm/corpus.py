@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from fareloom.folders import materialize
 from fareloom.llm.expressions import let
-from fareloom.operators.sizes import broadcast_if_small
+from fareloom.operators.sizes import MAX_TASKS, broadcast_if_small
 from fareloom.session import settings_applied
 
+LEAST_BYTES_PER_TASK = 2**22
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,10 +26,21 @@ _WHILE_STORING = {
 }
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to the shared folder, where it outlives any executor, and free its shuffle files."""
-    with settings_applied(rows.sparkSession, _WHILE_STORING):
-        return materialize(rows, label)
+    """Write a step's result to the shared folder, where it outlives any executor, and free its shuffle files.
+
+    Shuffle partitions are sized for the corpus, but many steps read only a sliver of it. Beyond two per core, a step
+    gets no more writing tasks than the size of its inputs calls for, so it leaves no swarm of tiny files.
+    """
+    spark = rows.sparkSession
+    tasks = max(_input_bytes(rows) // LEAST_BYTES_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
+    with settings_applied(spark, _WHILE_STORING):
+        return materialize(rows.coalesce(tasks) if tasks < MAX_TASKS else rows, label)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fareloom.folders import materialize
 from fareloom.llm import warc_records
 from fareloom.llm.arrays import slices
 from fareloom.llm.buckets import spread
@@ -112,7 +113,8 @@ def write_archives(
 
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     rows = one_row_per_id(pages, "page_id", "html").select("page_id", "url", payload)
-    return stored(_with_revisits(rows, min_revisit_bytes).mapInArrow(write, "file string, records long"), "manifest")
+    manifest = _with_revisits(rows, min_revisit_bytes).mapInArrow(write, "file string, records long")
+    return materialize(manifest, "manifest")
 
 
 def _opened(batches: Iterator[pa.RecordBatch], file_system: FileSystem) -> Iterator[tuple[dict, io.BufferedReader]]:
@@ -219,7 +221,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 2**22, st
         partial(_scan_splits, file_system=file_system), "file string, offset long, successor long, exit long"
     )
     most_splits = max((-(-size // split_bytes) for _, size in listed), default=1)
-    entries = _reachable_entries(stored(candidates, "candidates"), files, most_splits).join(files, "file")
+    entries = _reachable_entries(materialize(candidates, "candidates"), files, most_splits).join(files, "file")
     schema = StructType.fromDDL(RECORDS)
     read = partial(_read_splits, file_system=file_system, schema=to_arrow_schema(schema), strict=strict)
     return with_split_end(entries.where("offset < size"), "offset").mapInArrow(read, schema)
@@ -231,7 +233,8 @@ def page_index(records: DataFrame) -> DataFrame:
     """
     page_id = F.col("fields")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id")
     size = F.length("payload").cast("long").alias("payload_bytes")
-    index = stored(records.select(page_id, size, "payload_digest", "record_type", "record_id", "refers_to"), "index")
+    index = records.select(page_id, size, "payload_digest", "record_type", "record_id", "refers_to")
+    index = materialize(index, "index")
     responses = index.where("record_type = 'response'")
     named = responses.selectExpr("record_id", "payload_bytes", "payload_digest", "page_id AS refers_to")
     revisits = index.where("record_type = 'revisit'").selectExpr("page_id", "record_type", "refers_to AS record_id")

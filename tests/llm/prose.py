@@ -1,4 +1,4 @@
-"""Texts that are made up for the tests, and plain reference code that several tests share."""
+"""Texts that are made up for the tests, and brute-force code that several tests share."""
 
 import random
 from collections.abc import Callable, Iterable, Sequence
