@@ -7,7 +7,7 @@ windows. Shuffling a hundred bytes per byte of text is out of reach, so suffixes
    anchors, and dozens of successive windows, a *run*, share one.
 2. Runs are counted per anchor, without their text. The only run of an anchor repeats nothing and is done.
 3. The other runs travel with their bytes to their anchor's bucket, where `radix_sort` orders their suffixes. A
-   crowded bucket is first dealt out by all the bytes of each window, with copies merged before the shuffle.
+   crowded bucket first has its copies merged and is dealt out again by longer anchors, until none is crowded.
 4. The first suffix of each equal group is reported. Any window not reported in step 2 or 4 is a repeat.
 
 Hashes only route the work. Whether two windows are equal is decided on their bytes.
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm import arrays
-from fareloom.llm.corpus import stored, texts_of
+from fareloom.llm.corpus import beside, stored, texts_of
 from fareloom.llm.radix_sort import DIGIT_BYTES, digits_of, sort_suffixes
 from fareloom.llm.spans import SPANS, cut_out, cut_schema, gaps, spans_in
 from fareloom.operators.sizes import broadcast_if_small
@@ -45,12 +45,12 @@ def _segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list[_
     """The windows not known to be ``first``, in lists of bounded size. Long documents are cut with overlap."""
     segments, size = [], 0
     for batch in arrays.slices(batches, "data"):
-        doc_ids, contents = batch["doc_id"].to_pylist(), batch["data"].to_pylist()
-        for doc_id, data, known in zip(doc_ids, contents, spans_in(batch["first"])):
+        rows = zip(*(batch[name].to_pylist() for name in ("doc_id", "start", "data")), spans_in(batch["first"]))
+        for doc_id, origin, data, known in rows:
             for open_start, open_end in gaps(known, len(data) - window + 1):
                 for start in range(open_start, open_end, arrays.SLICE_BYTES):
                     end = min(start + arrays.SLICE_BYTES, open_end) + window - 1
-                    segments.append(_Segment(doc_id, start, data[start:end]))
+                    segments.append(_Segment(doc_id, origin + start, data[start:end]))
                     size += end - start
                     if size >= arrays.SLICE_BYTES:
                         yield segments
@@ -59,9 +59,9 @@ def _segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list[_
         yield segments
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch], window: int, with_bytes: bool) -> Iterator[pa.RecordBatch]:
-    """Rows of `RUNS`, with either their bytes as ``data`` or whether they may be ``periodic``."""
-    anchor_bytes = max(window // 3, 1)
+def _find_runs(
+    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, with_bytes: bool
+) -> Iterator[pa.RecordBatch]:
     seed_bytes = min(anchor_bytes, DIGIT_BYTES)
     for segments in _segments(batches, window):
         doc_ids, doc_starts, parts = zip(*segments)
@@ -97,6 +97,18 @@ def _find_runs(batches: Iterator[pa.RecordBatch], window: int, with_bytes: bool)
         yield pa.record_batch(columns)
 
 
+def _runs(texts: DataFrame, window: int, anchor_bytes: int, with_bytes: bool) -> DataFrame:
+    """The `RUNS` of ``data`` that begins at ``start``, with their own bytes or with whether they may be ``periodic``.
+
+    Windows that a column ``first`` lists are skipped.
+    """
+    known = F.col("first") if "first" in texts.columns else F.lit(None).cast(SPANS)
+    return texts.select("doc_id", "start", "data", known.alias("first")).mapInArrow(
+        partial(_find_runs, window=window, anchor_bytes=anchor_bytes, with_bytes=with_bytes),
+        f"{RUNS}, {'data binary' if with_bytes else 'periodic boolean'}",
+    )
+
+
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs sorted by anchor, cut anew so that no bucket is split and a batch holds a bounded number of windows."""
     unfinished = []
@@ -127,16 +139,24 @@ def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         yield pa.record_batch({"doc_id": runs["doc_id"].take(run), **spans})
 
 
-def _earliest(runs: DataFrame) -> DataFrame:
-    """One row for each ``data``, with the ``doc_id`` and ``start`` of its first occurrence."""
-    return runs.groupBy("data").agg(F.min(F.struct("doc_id", "start")).alias("place")).select("data", "place.*")
+def _uncrowded(runs: DataFrame, crowded: DataFrame, window: int, anchor_bytes: int, bucket_windows: int) -> DataFrame:
+    """The runs, with those of the ``crowded`` anchors replaced by runs of longer anchors.
 
-
-def _dealt_by_window(runs: DataFrame, window: int) -> DataFrame:
-    """Turn the runs of crowded buckets into runs of one window, bucketed by all their bytes."""
-    shifted = _earliest(runs).withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("data") - window)))
-    singles = shifted.selectExpr("doc_id", "start + shift AS start", f"substring(data, shift + 1, {window}) AS data")
-    return _earliest(singles).withColumns({"anchor": F.xxhash64("data"), "windows": F.lit(1)})
+    Each level keeps the first of equal runs and halves the part of a window that the anchor leaves open. So it
+    about doubles the rows that are still crowded, and ends at the latest when the anchor is the whole window.
+    """
+    if crowded.isEmpty():
+        return runs
+    ordinary, too_many = (runs.join(broadcast_if_small(crowded), "anchor", how) for how in ("left_anti", "left_semi"))
+    earliest = too_many.groupBy("anchor", "windows", "data").agg(F.min(F.struct("doc_id", "start")).alias("place"))
+    distinct = earliest.select("anchor", "place.*", "windows", "data")
+    if anchor_bytes == window:
+        return ordinary.unionByName(distinct)
+    longer = (anchor_bytes + window + 1) // 2
+    finer = stored(_runs(distinct, window, longer, with_bytes=True), "runs")
+    sizes = finer.groupBy("anchor").agg(F.sum("windows").alias("windows"))
+    still_crowded = stored(sizes.where(F.col("windows") > bucket_windows).select("anchor"), "crowded_anchors")
+    return ordinary.unionByName(_uncrowded(finer, still_crowded, window, longer, bucket_windows))
 
 
 def _merged_per_document(spans: DataFrame) -> DataFrame:
@@ -147,10 +167,8 @@ def _merged_per_document(spans: DataFrame) -> DataFrame:
     return stored(edges.select("doc_id", F.arrays_zip(starts, ends).cast(SPANS).alias("first")), "first_windows")
 
 
-def _census(texts: DataFrame, window: int, bucket_windows: int) -> tuple[DataFrame, DataFrame]:
+def _census(runs: DataFrame, bucket_windows: int) -> tuple[DataFrame, DataFrame]:
     """Per document the windows that are alone in their bucket, and the anchors of crowded buckets."""
-    find_runs = partial(_find_runs, window=window, with_bytes=False)
-    runs = texts.withColumn("first", F.lit(None).cast(SPANS)).mapInArrow(find_runs, f"{RUNS}, periodic boolean")
     buckets = runs.groupBy("anchor").agg(
         F.sum(1 + F.col("periodic").cast("int")).alias("runs"),
         F.sum("windows").alias("windows"),
@@ -183,17 +201,16 @@ def deduplicate(docs: DataFrame, window: int = 100, bucket_windows: int = BUCKET
     """
     if window < 2:
         raise ValueError("a window must have at least two bytes")
-    texts = texts_of(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
-    alone, crowded = _census(texts, window, bucket_windows)
+    texts = texts_of(docs).selectExpr("doc_id", "0 AS start", "binary(text) AS data")
+    anchor_bytes = max(window // 3, 1)
+    alone, crowded = _census(_runs(texts, window, anchor_bytes, with_bytes=False), bucket_windows)
 
-    find_runs = partial(_find_runs, window=window, with_bytes=True)
-    runs = stored(texts.join(alone, "doc_id", "left").mapInArrow(find_runs, f"{RUNS}, data binary"), "runs")
-    ordinary, too_many = (runs.join(broadcast_if_small(crowded), "anchor", how) for how in ("left_anti", "left_semi"))
-    buckets = ordinary.unionByName(_dealt_by_window(too_many, window)).repartition("anchor")
+    runs = stored(_runs(beside(texts, alone), window, anchor_bytes, with_bytes=True), "runs")
+    buckets = _uncrowded(runs, crowded, window, anchor_bytes, bucket_windows).repartition("anchor")
     group_heads = buckets.sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
         partial(_first_windows, window=window), "doc_id long, start int, end int"
     )
 
     first = _merged_per_document(group_heads.union(alone.select("doc_id", F.inline("first"))))
-    cut = texts.join(first, "doc_id", "left").mapInArrow(partial(_cut_repeats, window=window), cut_schema("binary"))
+    cut = beside(texts, first).mapInArrow(partial(_cut_repeats, window=window), cut_schema("binary"))
     return cut.withColumnRenamed("size", "n_bytes")
