@@ -14,18 +14,23 @@ def sort_suffixes(data: bytes, positions: np.ndarray, heads: np.ndarray, depth:
     """Order the suffixes at ``positions`` by their first ``depth`` bytes, within the buckets that ``heads`` begin.
 
     Returns the sorted positions, and which of them begin a group of suffixes that are equal to that depth. Each pass
-    reads one more digit and reorders only the groups that it splits. Equal suffixes keep their order.
+    reads one more digit of the suffixes that are still tied, and reorders only the groups that it splits. Equal
+    suffixes keep their order.
     """
     digits, positions, heads = digits_of(data), positions.copy(), heads.copy()
+    tied = np.arange(len(positions))
     for done in range(0, depth, DIGIT_BYTES):
-        digit = digits[done:][positions] >> np.uint64(8 * max(done + DIGIT_BYTES - depth, 0))
-        splits = np.flatnonzero((digit[1:] != digit[:-1]) & ~heads[1:])
+        begins = heads[tied]
+        digit = digits[done:][positions[tied]] >> np.uint64(8 * max(done + DIGIT_BYTES - depth, 0))
+        splits = np.flatnonzero((digit[1:] != digit[:-1]) & ~begins[1:])
         if len(splits):
-            group = np.cumsum(heads, dtype=np.int32)
+            group = np.cumsum(begins, dtype=np.int32)
             is_split = np.zeros(group[-1] + 1, bool)
             is_split[group[splits]] = True
             slots = np.flatnonzero(is_split[group])
             moved = slots[np.lexsort((digit[slots], group[slots]))]
-            positions[slots], digit[slots] = positions[moved], digit[moved]
-            heads[1:] |= digit[1:] != digit[:-1]
+            positions[tied[slots]], digit[slots] = positions[tied[moved]], digit[moved]
+            begins[1:] |= digit[1:] != digit[:-1]
+            heads[tied] = begins
+            tied = tied[~(begins & np.append(begins[1:], True))]
     return positions, heads

@@ -125,6 +125,9 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Spans of the windows that head their equal group, from runs sorted by anchor, document and start."""
     for runs in _whole_buckets(batches):
+        # A run that equals an earlier one heads no group.
+        contents = runs["data"].dictionary_encode().indices.to_numpy()
+        runs = runs.filter(arrays.run_heads(np.maximum.accumulate(contents)))
         windows = runs["windows"].to_numpy()
         offsets = arrays.starts_of(windows + window - 1)
         bucket_heads = arrays.run_heads(np.repeat(runs["anchor"].to_numpy(), windows))
