@@ -1,5 +1,6 @@
 """Turning documents into token ids, and cutting those into pieces that fit a training sequence."""
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -16,8 +17,9 @@ from fareloom.llm.corpus import texts_of
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 TOKEN = np.dtype("<u4")
 STEP_BYTES = 2**22
-WORDS_PER_CALL = 256
 REMEMBERED_BYTES = 2**26
+LATIN_LETTERS = "".join(chr(code) for code in chain(range(0x80), range(0xC0, 0x100)) if chr(code).isalpha())
+PLAIN_WORD = re.compile(f"[ \n][{LATIN_LETTERS}]+")
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -25,17 +27,18 @@ def _byte_class(members: bytes) -> np.ndarray:
 
 
 _BLANK = _byte_class(b" \t\n\r")
-_PUNCTUATION = _byte_class(b".,;:!?")
+_PUNCTUATION = _byte_class(b".,;:!?#$%&*)")
 _LETTER = _byte_class(bytes(byte for byte in range(128) if chr(byte).isalpha()))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Bytes at which a word-splitting tokenizer starts afresh: white space after a word, punctuation after a letter."""
-    visible = (data > 0x20) & (data < 0x7F)
-    # Two-byte characters from U+00C0 on are letters and marks, never white space.
+    # Two-byte characters from U+00C0 on are never white space, and those up to U+00FF are letters but for two signs.
+    visible, letter = (data > 0x20) & (data < 0x7F), _LETTER.take(data)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != "×".encode()[1]) & (data[1:] != "÷".encode()[1])
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = visible[:-1] & _BLANK[data[1:]] | _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
+    starts[1:-1] = visible[:-1] & _BLANK.take(data[1:]) | letter[:-1] & _PUNCTUATION.take(data[1:])
     return starts
 
 
@@ -45,6 +48,27 @@ def _sliced(kind: pa.DataType, data: np.ndarray, offsets: np.ndarray) -> pa.Arra
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the characters of a `PLAIN_WORD` reach the tokenizer's model, as far as that goes one by one.
+
+    Such words can then skip normalising and splitting, which take most of the tokenizer's time.
+    """
+
+    def prepared(word: str) -> list[str]:
+        word = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(content.isalpha() or not content for content in added):
+        return {}
+    spelling = {ord(blank): "".join(prepared(f"{blank}a")).removesuffix("a") for blank in " \n"}
+    spelling |= {ord(char): "".join(prepared(f" {char}")).removeprefix(spelling[ord(" ")]) for char in LATIN_LETTERS}
+    for blank in " \n":
+        if prepared(blank + LATIN_LETTERS) != [(blank + LATIN_LETTERS).translate(spelling)]:
+            del spelling[ord(blank)]
+    return spelling
+
+
 class Encoder:
     """A tokenizer that can encode each distinct word once and remember the result, within a bound on memory."""
 
@@ -52,16 +76,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+        self._by_word, self._model = by_word, self._tokenizer.model
+        self._spelling = _model_spelling(self._tokenizer) if by_word else {}
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def _encoded(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-        return _sliced(pa.large_binary(), np.array(encoding.ids, TOKEN), offsets)
+    def _encoded(self, word: str) -> list[int]:
+        if ord(word[0]) in self._spelling and PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
@@ -69,8 +94,11 @@ class Encoder:
         places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[first : first + WORDS_PER_CALL].to_pylist() for first in range(0, len(new), WORDS_PER_CALL))
-        self._ids = pa.concat_arrays(chain([self._ids], map(self._encoded, calls)))
+        ids, offsets = [], [0]
+        for word in new.to_numpy(zero_copy_only=False):
+            ids += self._encoded(word)
+            offsets.append(len(ids))
+        self._ids = pa.concat_arrays([self._ids, _sliced(pa.large_binary(), np.array(ids, TOKEN), np.array(offsets))])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 

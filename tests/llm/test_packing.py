@@ -16,7 +16,7 @@ import corpus_pipeline
 from fareloom.llm import cutting_stock, packing, queries, tokenizing
 from tests.llm.prose import Writer, documents
 
-AWKWARD = [*"aZéΣß5.,!?'  \n\t\r \u0085́　日😀", "'s", "<|endoftext|>", "word"]
+AWKWARD = [*"aZéΣß×5.,!?#'  \n\t\r \u0085́　日😀", "'s", "<|endoftext|>", "word", " Über", " ÿ"]
 
 
 @cache
