@@ -29,20 +29,22 @@ from fareloom.llm.pigeonhole import ALL_BITS, blocks_of, key_masks, keys_of
 from fareloom.llm.repeats import distinct_lines, later_occurrences
 
 GRAM_CHARS = 4
+# A very long line has nearly every short gram of its language, so all such lines would look alike.
+DOUBLE_GRAMS_FROM = 4096
 GRAM_BITS = 24
 LINES_PER_SORT = 2 ** (32 - GRAM_BITS)
 UNRELATED_PER_BUCKET = 2**13
 BUCKET_CAPACITY = 2**18
 # A bucket is named by one long, which sorts fastest: a hash of its key above the number of its mask.
 MASK_NUMBERS = 2**20
-LONGEST_SCREENED_RUN = 1024
+LONGEST_SCREENED_RUN = 8192
 NEIGHBOURS_PER_STEP = 32
 
 
 def _distinct_grams(letters: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the distinct grams of up to `LINES_PER_SORT` lines, and how many each line has.
 
-    A line that is shorter than a gram has its id as its only one.
+    A line that is shorter than a gram has its id as its only one. Far into a line, grams are twice as long.
     """
     grams = np.zeros(len(letters), np.uint32)
     for place in range(GRAM_CHARS):
@@ -52,6 +54,9 @@ def _distinct_grams(letters: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -
     stand_ins = np.where(lengths >= GRAM_CHARS, grams[starts], ids.astype(np.uint32))
     for overhang in range(1, GRAM_CHARS):
         grams[starts + np.maximum(lengths - overhang, 0)] = stand_ins
+    for line in np.flatnonzero(lengths > DOUBLE_GRAMS_FROM):
+        tail = grams[starts[line] + DOUBLE_GRAMS_FROM : starts[line] + lengths[line]]
+        tail[:-GRAM_CHARS] += tail[GRAM_CHARS:] * np.uint32(0x85EBCA6B)
     line_bits = np.arange(len(lengths), dtype=np.uint32) << GRAM_BITS
     grams >>= 32 - GRAM_BITS
     grams |= np.repeat(line_bits, lengths)

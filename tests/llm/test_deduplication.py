@@ -91,6 +91,13 @@ def test_a_typo_leaves_the_fingerprint_within_the_radius_as_often_as_theory_says
     assert (distances <= 6).mean() >= recall
 
 
+def test_very_long_lines_have_close_fingerprints_only_if_they_are_alike(spark):
+    lines = ["".join(Writer(seed).choices("abcdefgh", k=60_000)) for seed in range(2)]
+    docs = documents(spark, [*lines, "zz" + lines[0][:30_000] + lines[0][30_010:]])
+    one, other, edited = (row.fingerprint for row in sorted(fuzzy_lines.line_fingerprints(docs).collect()))
+    assert ((one ^ edited) & ALL_BITS).bit_count() <= 6 < ((one ^ other) & ALL_BITS).bit_count()
+
+
 @pytest.mark.parametrize("capacity", [20, 10_000])
 def test_close_fingerprints_share_a_candidate_set(spark, capacity):
     prints = cloud_of_fingerprints(4, 150, 4)
