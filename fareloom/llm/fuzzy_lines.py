@@ -10,23 +10,25 @@ bucket within its task. Only lines that have a close fingerprint are ever shuffl
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fareloom.llm import edit_distance
-from fareloom.llm.arrays import mix, ranges, run_heads, runs_of, slices, starts_of
-from fareloom.llm.buckets import Verifier, with_shards
+from fareloom.llm.arrays import as_lists, mix, ranges, run_heads, runs_of, slices, starts_of
+from fareloom.llm.buckets import Verifier
 from fareloom.llm.components import Pairs, spanning_stars
 from fareloom.llm.corpus import beside, stored, text_without_lines, texts_of, with_lines_removed
-from fareloom.llm.folding import NEWLINE, SPACE, fold, folded_words, join_texts
-from fareloom.llm.pigeonhole import ALL_BITS, blocks_of, key_masks, keys_of
+from fareloom.llm.folding import NEWLINE, SPACE, code_points, fold, join_texts
+from fareloom.llm.pigeonhole import ALL_BITS, blocks_of, key_masks
 from fareloom.llm.repeats import distinct_lines, later_occurrences
+from fareloom.operators.sizes import broadcast_if_small
 
 GRAM_CHARS = 4
 # A very long line has nearly every short gram of its language, so all such lines would look alike.
@@ -35,7 +37,8 @@ GRAM_BITS = 24
 LINES_PER_SORT = 2 ** (32 - GRAM_BITS)
 UNRELATED_PER_BUCKET = 2**13
 BUCKET_CAPACITY = 2**18
-# A bucket is named by one long, which sorts fastest: a hash of its key above the number of its mask.
+BATCHES_PER_DEAL = 32
+# A bucket is named by a hash of its key above the number of its mask.
 MASK_NUMBERS = 2**20
 LONGEST_SCREENED_RUN = 8192
 NEIGHBOURS_PER_STEP = 32
@@ -74,8 +77,11 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     parts = -(-counts // 255)
     part_starts = np.repeat(starts_of(counts), parts) + 255 * ranges(0, parts)
-    every_byte = np.uint64(0x0101010101010101)
-    sums = np.stack([np.add.reduceat(hashes >> np.uint64(bit) & every_byte, part_starts) for bit in range(8)], axis=1)
+    sums, lanes = np.empty((len(part_starts), 8), np.uint64), np.empty_like(hashes)
+    for bit in range(8):
+        np.right_shift(hashes, np.uint64(bit), out=lanes)
+        lanes &= np.uint64(0x0101010101010101)
+        sums[:, bit] = np.add.reduceat(lanes, part_starts)
     ones = sums.view(np.uint8).reshape(-1, 8, 8).transpose(0, 2, 1).reshape(-1, 64)
     majority = 2 * np.add.reduceat(ones, starts_of(parts), dtype=np.int64) > counts[:, None]
     return np.packbits(majority, axis=1, bitorder="little").view("<u8").ravel()
@@ -134,11 +140,24 @@ def _close_pairs(fingerprints: np.ndarray, blocks: list[int], radius: int) -> It
             step += NEIGHBOURS_PER_STEP
 
 
+def _deal(batches: Iterator[pa.RecordBatch], masks: list[int]) -> Iterator[pa.RecordBatch]:
+    """One row for all that a stretch of lines adds to a bucket: its name, and their ids and fingerprints."""
+    for lines in map(pa.Table.from_batches, batched(batches, BATCHES_PER_DEAL)):
+        ids, fingerprints = lines["id"].to_numpy(), lines["fingerprint"].to_numpy()
+        for number, mask in enumerate(masks):
+            names = mix(fingerprints.view(np.uint64) & np.uint64(mask)).view(np.int64) & -MASK_NUMBERS | number
+            order = np.argsort(names)
+            starts, lengths = runs_of(run_heads(names[order]))
+            lists = {"ids": as_lists(ids[order], lengths), "fingerprints": as_lists(fingerprints[order], lengths)}
+            yield pa.record_batch({"bucket": names[order[starts]], **lists})
+
+
 def _screen_bucket(bucket: pa.Table, inner_blocks: list[list[int]], radius: int) -> pa.Table:
     """Sets of lines whose fingerprints are connected within a bucket. Lines without a close partner drop out."""
-    ids, fingerprints = bucket["id"].to_numpy(), bucket["fingerprint"].to_numpy().view(np.uint64)
+    ids, fingerprints = (pc.list_flatten(bucket[name]).to_numpy() for name in ("ids", "fingerprints"))
     name = bucket["bucket"][0].as_py()
-    roots, leaves = spanning_stars(_close_pairs(fingerprints, inner_blocks[name % MASK_NUMBERS], radius))
+    pairs = _close_pairs(fingerprints.view(np.uint64), inner_blocks[name % MASK_NUMBERS], radius)
+    roots, leaves = spanning_stars(pairs)
     hubs = np.unique(roots)
     return pa.table({"bucket": ids[np.append(roots, hubs)] ^ name, "id": ids[np.append(leaves, hubs)]})
 
@@ -150,17 +169,21 @@ def candidate_sets(distinct: DataFrame, radius: int, capacity: int = BUCKET_CAPA
     """
     masks = key_masks(radius, distinct.count(), UNRELATED_PER_BUCKET)
     inner_blocks = [blocks_of(ALL_BITS - mask, radius + 1) for mask in masks]
-    keyed = distinct.select("id", "fingerprint", keys_of(F.col("fingerprint"), masks))
-    name = f"xxhash64(key) & {-MASK_NUMBERS} | mask AS bucket"
-    members = with_shards(keyed.selectExpr(name, "id", "fingerprint"), capacity)
-    screen = partial(_screen_bucket, inner_blocks=inner_blocks, radius=radius)
-    buckets = members.where("shards = 1").drop("shard", "shards").groupBy("bucket")
-    crowded = members.where("shards > 1").select("bucket", "id")
-    return buckets.applyInArrow(lambda bucket: screen(bucket), "bucket long, id long").union(crowded)
+    dealt = distinct.select("id", "fingerprint").mapInArrow(
+        partial(_deal, masks=masks), "bucket long, ids array<long>, fingerprints array<long>"
+    )
+    sizes = dealt.groupBy("bucket").agg(F.sum(F.size("ids")).alias("lines"))
+    crowded = stored(sizes.where(F.col("lines") > capacity), "crowded")
+    ordinary, too_many = (dealt.join(broadcast_if_small(crowded), "bucket", how) for how in ("left_anti", "left_semi"))
+    screened = ordinary.groupBy("bucket").applyInArrow(
+        lambda bucket: _screen_bucket(bucket, inner_blocks, radius), "bucket long, id long"
+    )
+    return screened.union(too_many.select("bucket", F.explode("ids")))
 
 
 def _normalised(line: dict) -> tuple[int, str]:
-    return line["fingerprint"] & ALL_BITS, "".join(folded_words(line["text"]))
+    folded = fold(code_points(line["text"]))
+    return line["fingerprint"] & ALL_BITS, folded[folded > SPACE].tobytes().decode("utf-32-le")
 
 
 def _are_close(one: tuple[int, str], other: tuple[int, str], radius: int, similarity: float) -> bool:
