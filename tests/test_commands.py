@@ -10,6 +10,7 @@ from fareloom.cli import main
 from fareloom.services import GREEN, YELLOW
 from fareloom.session import object_store_settings
 from fareloom.sinks.database import Database
+from fareloom.sinks.keyed_table import KeyedTable
 from tests.comparing import bag
 from tests.samples import csv_line, deliver
 
@@ -32,6 +33,12 @@ def stored(spark, tmp_path):
     return lambda name: spark.read.parquet(str(tmp_path / name))
 
 
+@pytest.fixture
+def keyed(spark, tmp_path):
+    """Read a keyed table as any Parquet reader would, through the path of its present files."""
+    return lambda name: spark.read.parquet(KeyedTable(spark, str(tmp_path / name), [], None).location())
+
+
 def test_missing_option_is_named(fareloom, capsys):
     with pytest.raises(SystemExit):
         fareloom("monthly-report --input_green a --input_yellow b")
@@ -101,20 +108,20 @@ def test_price_report_from_json_files(spark, fareloom, tmp_path):
     assert bag(spark.read.json(str(tmp_path / "products")), "id") == [("1",), ("N/A",)]
 
 
-def test_warehouse_jobs(fareloom, stored):
+def test_warehouse_jobs(fareloom, stored, keyed):
     assert "fact_trips" in fareloom("build --sources DATA --output TMP/models --target dev --database dev")
     assert bag(stored("models/monthly_zone_revenue"), "count(DISTINCT revenue_month)") == [(1,)]
     fareloom("upsert-facts --sources DATA --table TMP/facts --months 2020-05")
-    assert stored("facts/rows").count() > 0
+    assert keyed("facts").count() > 0
     fareloom("backfill --trips DATA/green_trips.parquet --service green --output TMP --first 2020-05 --last 2020-06")
     assert bag(stored("green_ledger"), "file_month") == [("2020-05",), ("2020-06",)]
 
 
-def test_published_trips_reach_a_stream_job(fareloom, stored):
+def test_published_trips_reach_a_stream_job(fareloom, stored, keyed):
     fareloom("publish-trips --trips DATA/yellow_trips.parquet --form ride_events --topic TMP/rides")
     assert "pickup_datetime" in fareloom("peek --topic TMP/rides")
     fareloom("stream --job zone_totals --topics TMP/rides --output TMP/job --trigger once")
-    assert bag(stored("job/zone_totals/rows"), "sum(num_trips)") == [(stored("rides").count(),)]
+    assert bag(keyed("job/zone_totals"), "sum(num_trips)") == [(stored("rides").count(),)]
 
 
 def test_published_avro_reaches_a_stream_job(spark, data_dir, fareloom, stored):
