@@ -59,6 +59,12 @@ def _segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list[_
         yield segments
 
 
+def _without_copies(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """The first row of each ``data``. A run that equals an earlier one can head no group."""
+    contents = runs["data"].dictionary_encode().indices.to_numpy()
+    return runs.filter(arrays.run_heads(np.maximum.accumulate(contents)))
+
+
 def _find_runs(
     batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, with_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -92,9 +98,9 @@ def _find_runs(
         if with_bytes:
             ends = starts + windows + window - 1
             columns["data"] = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+            yield _without_copies(pa.record_batch(columns).sort_by([("doc_id", "ascending"), ("start", "ascending")]))
         else:
-            columns["periodic"] = periodic[whole]
-        yield pa.record_batch(columns)
+            yield pa.record_batch({**columns, "periodic": periodic[whole]})
 
 
 def _runs(texts: DataFrame, window: int, anchor_bytes: int, with_bytes: bool) -> DataFrame:
@@ -124,10 +130,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Spans of the windows that head their equal group, from runs sorted by anchor, document and start."""
-    for runs in _whole_buckets(batches):
-        # A run that equals an earlier one heads no group.
-        contents = runs["data"].dictionary_encode().indices.to_numpy()
-        runs = runs.filter(arrays.run_heads(np.maximum.accumulate(contents)))
+    for runs in map(_without_copies, _whole_buckets(batches)):
         windows = runs["windows"].to_numpy()
         offsets = arrays.starts_of(windows + window - 1)
         bucket_heads = arrays.run_heads(np.repeat(runs["anchor"].to_numpy(), windows))
