@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from fareloom import folders
 from fareloom.operators.stacking import stack
 from fareloom.plans.ingest import quarantine
+from fareloom.plans.revenue import monthly_revenue
 from fareloom.services import FOR_HIRE, GREEN, METERED, YELLOW, Service
 from fareloom.session import run_together
-from fareloom.sinks.files import replace_partitions
+from fareloom.sinks.files import replace_partitions, write_report
 from fareloom.sources.csv_lines import good_rows, lenient_rows, refused_lines
 from fareloom.sources.landing import Landing, scratch_landing
 from fareloom.sources.tables import from_rows, read_output
@@ -52,6 +53,19 @@ def read_lake(spark: SparkSession, service: Service, lake: str) -> DataFrame:
     return spark.read.schema(columns).parquet(pattern)
 
 
+def report_from_raw_folders(
+    spark: SparkSession, raw: str, lake: str, report: str, files_per_month: int | None = None
+) -> DataFrame:
+    """Build the green and yellow lakes from ``raw/SERVICE/YYYY/MM``, and replace ``report`` with their monthly revenue.
+
+    Trips count in the month of their pickup, not in that of their folder. A missing ``raw`` folder is an error that
+    leaves both outputs as they are.
+    """
+    landing = Landing.in_month_folders(spark, raw)
+    run_together(spark, *(partial(build_lake, landing, service, lake, files_per_month) for service in METERED))
+    return write_report(monthly_revenue(*(read_lake(spark, service, lake) for service in METERED)), report, files=1)
+
+
 def convert_deliveries(
     landing: Landing, service: Service, output: str, months: Sequence[str] | None = None
 ) -> dict[str, str]:

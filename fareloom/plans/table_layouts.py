@@ -74,6 +74,18 @@ def external_yellow_table(spark: SparkSession, data_dir: str, years: Sequence[in
     return Warehouse.scratch(spark).replace("yellow_trips", external)
 
 
+def external_table_preview(
+    spark: SparkSession,
+    data_dir: str,
+    file_names: Sequence[str] = ("yellow_tripdata_2019-*.csv", "yellow_tripdata_2020-*.csv"),
+    columns: Sequence[str] = ("*",),
+    rows: int = 10,
+) -> DataFrame:
+    """Any few typed rows of an external table of yellow CSV files, to check its declaration without loading it."""
+    external = external_table("yellow_trip_files", scratch_landing(spark, data_dir, YELLOW), YELLOW, file_names)
+    return preview(external, columns, rows)
+
+
 def fhv_external_totals(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """The trips and the exact number of dispatching bases in one year of for-hire CSV files."""
     landing = scratch_landing(spark, data_dir, FOR_HIRE)

@@ -34,18 +34,25 @@ class Landing:
 
     Files such as ``yellow_tripdata_2021-01.csv`` or ``yellow_tripdata_2021_01.csv.gz`` may lie in ``root`` itself, in
     ``2021/01`` or in ``yellow/2021/01``. ``root`` may hold wildcards. For other layouts, ``by_delivery`` finds the
-    files of a service and month below it, and ``by_name`` finds files by their name.
+    files of a service and month below it, with ``after_year`` between year and month, and ``by_name`` finds files by
+    their name.
     """
 
     spark: SparkSession
     root: str
     by_delivery: str = "{{,????/??/,*/????/??/}}{service}_tripdata_{month}*.csv*"
     by_name: str = "{{,????/??/,*/????/??/}}{name}"
+    after_year: str = "[-_]"
 
     def __post_init__(self):
         if not matching_names(self.spark, self.root):
             raise FileNotFoundError(f"there is no landing folder at {self.root}")
 
+    @classmethod
+    def in_month_folders(cls, spark: SparkSession, root: str) -> "Landing":
+        """CSV files in ``SERVICE/YYYY/MM`` folders, which decide service and month whatever the files are called."""
+        return cls(spark, root, "{service}/{month}/*.csv*", after_year="/")
+
     def months(self, service: Service) -> list[str]:
         """The months for which the service has delivered files, oldest first. No file is opened."""
         files = self._load(self.spark.read.format("binaryFile"), self._delivery_pattern(service, "????-??"))
@@ -63,12 +70,12 @@ class Landing:
         return self._lines(service, self.by_name.format(name=_any_of(names)) if names else None)
 
     def _delivery_pattern(self, service: Service, month: str) -> str:
-        return self.by_delivery.format(service=service.name, month=month.replace("-", "[-_]"))
+        return self.by_delivery.format(service=service.name, month=month.replace("-", self.after_year))
 
     def _month_of(self, path: str, service: Service) -> Column:
         before_month = self.by_delivery.split("{month}")[0].split("*")[-1].split("}}")[-1]
         from_month_on = F.substring_index(path, before_month.format(service=service.name), -1)
-        return F.translate(F.substring(from_month_on, 1, len("yyyy-MM")), "_", "-")
+        return F.translate(F.substring(from_month_on, 1, len("yyyy-MM")), "_/", "--")
 
     def _load(self, reader, pattern: str) -> DataFrame | None:
         try:

@@ -48,7 +48,7 @@ from fareloom.streaming import (
     text_rides,
     text_rides_sql,
 )
-from tests.comparing import assert_same_rows, sql_result
+from tests.comparing import assert_same_rows, connect, sql_result
 
 STATED_IN_SQL = {
     models.staging_green_trips: models_sql.STAGED_GREEN_SQL,
@@ -168,3 +168,11 @@ def test_session_settings_and_shuffle_joins_change_no_result(spark, data_dir, qu
     }
     with settings_applied(spark, other_settings):
         assert_same_rows(query(spark, data_dir), sql_result(data_dir, STATED_IN_SQL[query]))
+
+
+def test_preview_shows_ten_of_the_external_rows(spark, data_dir):
+    shown = table_layouts.external_table_preview(spark, data_dir).toArrow()
+    with connect(data_dir) as connection:
+        connection.register("shown", shown)
+        strangers = connection.sql(f"FROM shown EXCEPT ALL FROM ({table_layouts_sql.YELLOW_FILE_ROWS_SQL})").fetchall()
+    assert shown.num_rows == 10 and not strangers
