@@ -50,6 +50,7 @@ STREAM_JOBS = {
     for job in (
         rides.copy_rides,
         rides.hourly_zone_revenue,
+        rides.hourly_revenue_to_database,
         rides.zone_totals,
         rides.daily_routes,
         lateness.late_rides,
@@ -67,6 +68,7 @@ STREAM_JOBS = {
         fares.vendor_ride_counts,
         fares.vendor_minute_counts,
         dispatch.copy_keyed_rides,
+        dispatch.repartition_by_zone,
         dispatch.zone_count_changelog,
         dispatch.zone_window_counts,
         dispatch.dropoff_pickup_join,
@@ -222,6 +224,11 @@ def monthly_report(spark: SparkSession, input_green: str, input_yellow: str, out
     return revenue.write_monthly_report(spark, input_green, input_yellow, output)
 
 
+def raw_to_report(spark: SparkSession, raw_root: str, lake_root: str, output: str, files: int = 4) -> DataFrame:
+    """Turn green and yellow CSV files in SERVICE/YYYY/MM folders into a lake, and write its monthly revenue."""
+    return lake.report_from_raw_folders(spark, raw_root, lake_root, output, files)
+
+
 def monthly_table(
     spark: SparkSession,
     input_green: str,
@@ -290,20 +297,25 @@ def stream(
     registry: str | None = None,
     url: str | None = None,
     user: str | None = None,
+    table: str | None = None,
+    partitions: int | None = None,
     console: bool = False,
     salts: int | None = None,
     batch_limit: int | None = None,
 ) -> None:
     """Start or resume a stream job, with its outputs and checkpoints in one folder.
 
-    The trigger is an interval, default, once or available. The Avro jobs need a registry table, copy_rides needs
-    and hourly_zone_revenue takes a database url, copy_text_rides can print to the console, and dropoff_pickup_join
+    The trigger is an interval, default, once or available. The Avro jobs need a registry table. copy_rides and
+    hourly_revenue_to_database need a database url and take a table name; hourly_zone_revenue takes a url.
+    repartition_by_zone takes a number of partitions, copy_text_rides can print to the console, and dropoff_pickup_join
     spreads a busy zone over a number of salts. The batch limit counts files of a folder or messages of a broker; with
     one, a job that has a watermark may find parts of a backlog late.
     """
     extras = {
         "registry": registry and read_parquet(spark, registry),
         "database": url and _database(spark, url, user),
+        "table": table,
+        "partitions": partitions,
         "console": console or None,
         "salts": salts,
     }
@@ -393,6 +405,7 @@ COMMANDS = (
     check_freshness,
     store_table,
     monthly_report,
+    raw_to_report,
     monthly_table,
     hourly_reports,
     price_report,

@@ -1,6 +1,8 @@
 """Running aggregates over groups too large for one task."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 POSITIONS_PER_STRETCH = 2**16
@@ -30,3 +32,19 @@ def with_earlier_peak(
         .join(before_stretch, [group, "_stretch"])
         .select(*rows.columns, F.greatest("_before", "_within").alias("earlier_peak"))
     )
+
+
+def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str], stretch: Column) -> DataFrame:
+    """Add ``position``: how many rows of the same ``groups`` come before the row in ``order``.
+
+    ``stretch`` cuts a group into parts that are numbered in parallel, so it must never fall along the order. Only one
+    count per stretch passes through a window over the group. Neither it nor the groups may be null.
+    """
+    stretched, keys = rows.withColumn("_stretch", stretch), [*groups, "_stretch"]
+    earlier = Window.partitionBy(*groups).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stretched.groupBy(*keys).count().select(*keys, F.zeroifnull(F.sum("count").over(earlier)).alias("_start"))
+    return (
+        stretched.withColumn("_within", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+        .join(starts, keys)
+        .select(*rows.columns, (F.col("_start") + F.col("_within")).alias("position"))
+    )

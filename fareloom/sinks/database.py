@@ -1,9 +1,11 @@
 """Tables of a relational database, reached over JDBC."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,42 @@ class Database:
             f"INSERT INTO {table} SELECT * FROM {staging}",
         )
 
+    def has_table(self, table: str) -> bool:
+        """Whether a table of that name can be read."""
+        with self._connection() as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+            except Py4JJavaError:
+                return False
+        return True
+
+    def ensure_table(self, table: str, columns: Mapping[str, str], primary_key: Sequence[str]) -> None:
+        """Create a table with columns of the given SQL types and a primary key, unless it is there."""
+        if self.has_table(table):
+            return
+        kinds = {**columns, **{name: f"{columns[name]} NOT NULL" for name in primary_key}}
+        declared = ", ".join(f"{self._quoted(name)} {kind}" for name, kind in kinds.items())
+        self._execute(f"CREATE TABLE {table} ({declared}, PRIMARY KEY ({', '.join(map(self._quoted, primary_key))}))")
+
+    def merge(self, table: str, rows: DataFrame, primary_key: Sequence[str]) -> None:
+        """Like `upsert`, for a table of just the rows' columns with a primary key. The database must know MERGE."""
+        staging, columns = f"{table}_incoming", list(map(self._quoted, rows.columns))
+        keys = list(map(self._quoted, primary_key))
+        same_key = " AND ".join(f"t.{name} = s.{name}" for name in keys)
+        changes = ", ".join(f"{name} = s.{name}" for name in columns if name not in keys)
+        values = ", ".join(f"s.{name}" for name in columns)
+        self.replace(staging, rows)
+        self._execute(
+            f"MERGE INTO {table} t USING {staging} s ON ({same_key}) WHEN MATCHED THEN UPDATE SET {changes} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({values})"
+        )
+
+    def read_split(self, table: str, column: str) -> DataFrame:
+        """Read any table over all connections, split by the remainders of an integer column that is never null."""
+        parts = [f"ABS(MOD({self._quoted(column)}, {self.connections})) = {part}" for part in range(self.connections)]
+        reader = self.spark.read.option("fetchsize", self.batch_size)
+        return reader.jdbc(self.url, table, predicates=parts, properties=dict(self.properties))
+
     def _load(self, table: str, rows: DataFrame, clear: Callable[[], None], own_rows: str) -> None:
         """Each task commits by itself, so one that is lost right after its commit writes twice. The count shows it."""
         rows.persist()
@@ -104,23 +142,29 @@ class Database:
     def _first_row(self, query: str):
         return self.spark.read.format("jdbc").options(url=self.url, query=query, **self.properties).load().first()
 
-    def _execute(self, *statements: str) -> None:
-        """Run statements as one transaction."""
+    @contextmanager
+    def _connection(self) -> Iterator:
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
+            yield connection
         finally:
             connection.close()
 
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareloom.functions.json_text import STRICT, json_object
 from fareloom.functions.parsing import parsed
@@ -99,6 +100,14 @@ def decode_json(messages: DataFrame, fields: Mapping[str, JsonType], required: b
     )
 
 
+def requiring(decoded: DataFrame, *fields: str) -> DataFrame:
+    """Give the fault ``missing_field`` to the otherwise good messages in which one of some fields is absent or null."""
+    cases = " ".join(f"WHEN {name.lower()} IS NULL THEN '{name}'" for name in fields)
+    missing = F.expr(f"CASE WHEN fault IS NOT NULL THEN NULL {cases} END")
+    fault = F.when(missing.isNotNull(), "missing_field").otherwise(F.col("fault"))
+    return decoded.withColumns({"fault": fault, "bad_field": F.coalesce(missing, "bad_field")})
+
+
 def readable(decoded: DataFrame) -> DataFrame:
     """The decoded messages without a fault."""
     return decoded.where("fault IS NULL")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.times import HOUR, MINUTE, period_number, seconds_between
 from fareloom.services import published_name
-from fareloom.streaming.decoding import INTEGER, NUMBER, STRING, TIME, decode_json, readable
+from fareloom.streaming.decoding import INTEGER, NUMBER, STRING, TIME, decode_json, readable, requiring
 from fareloom.streaming.encoding import delimited_messages, json_messages
 from fareloom.streaming.job import StreamJob, drain
 from fareloom.streaming.publishing import KEYED_RIDE_COLUMNS
@@ -39,6 +39,15 @@ def copy_keyed_rides(job: StreamJob, messages: DataFrame) -> None:
     job.append_checked("rides", decode_json(messages, KEYED_RIDE), [*PLACE, "msg_key", *KEYED_RIDE_COLUMNS])
 
 
+def repartition_by_zone(job: StreamJob, messages: DataFrame, partitions: int = FolderTopic.partitions) -> None:
+    """Republish pickups to ``pickups_by_zone``, where each zone's messages lie in one partition and in order.
+
+    Values stay as they are. Messages that are unreadable or have no zone go to the quarantine.
+    """
+    pickups = requiring(decode_json(messages, {"PULocationID": INTEGER}), "PULocationID")
+    job.forward("pickups_by_zone", pickups, "pulocationid", partitions)
+
+
 def _keyed(messages: DataFrame) -> DataFrame:
     return messages.where("msg_key IS NOT NULL AND msg_value IS NOT NULL").selectExpr("msg_key AS zone_key", "msg_time")
 

@@ -19,7 +19,7 @@ from fareloom.sinks.database import Database
 from fareloom.sinks.files import write_report
 from fareloom.sinks.keyed_table import KeyedTable
 from fareloom.sources.tables import from_rows, read_output
-from fareloom.streaming.topics import MESSAGE, Topic, latest_batch, open_topic
+from fareloom.streaming.topics import MESSAGE, PLACE, FolderTopic, Topic, latest_batch, open_topic
 
 # Any other trigger is an interval, such as "10 seconds".
 TRIGGERS = {"default": {"processingTime": "0 seconds"}, "once": {"once": True}, "available": {"availableNow": True}}
@@ -206,6 +206,30 @@ class StreamJob:
         self.each_batch(name, messages, topic.publish, mode)
         self.expose(name, topic.read if self.brokers else current)
 
+    def forward(self, name: str, decoded: DataFrame, key: str, partitions: int) -> None:
+        """Republish the messages without a fault, in order, keyed by the column ``key``, and quarantine the others.
+
+        A folder topic gets ``partitions`` and keeps each message's old place. A broker's topic has its own partitions.
+        """
+        topic = self.topic(name) if self.brokers else FolderTopic(self.spark, self.path(name), partitions=partitions)
+        rekeyed = ["partition_id source_partition", "msg_offset source_offset", f"string({key}) msg_key", "msg_value"]
+
+        def forward_batch(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                faulty = batch.where("fault IS NOT NULL").select(*QUARANTINE_COLUMNS)
+                faulty.write.parquet(f"{self.path(QUARANTINE)}/batch_id={batch_id}", "overwrite")
+                topic.forward(batch.where("fault IS NULL").selectExpr(*rekeyed), batch_id)
+            finally:
+                batch.unpersist()
+
+        def written(output: str, *columns: str) -> DataFrame:
+            return read_output(self.spark, self.path(output), decoded.selectExpr(*columns).schema).drop("batch_id")
+
+        self.each_batch(name, decoded, forward_batch)
+        self.expose(name, topic.read if self.brokers else lambda: written(name, *rekeyed, *PLACE))
+        self.expose(QUARANTINE, lambda: written(QUARANTINE, *QUARANTINE_COLUMNS))
+
     def show(self, name: str, rows: DataFrame, mode: str = "append") -> None:
         """Print each batch untruncated, every five seconds unless the job ends by itself."""
         trigger = self.trigger if self.ends_by_itself else "5 seconds"

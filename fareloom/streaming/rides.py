@@ -9,9 +9,10 @@ from fareloom.functions.numbers import finite
 from fareloom.functions.sketches import approx_distinct
 from fareloom.functions.times import DAY, HOUR, utc_date, utc_month
 from fareloom.services import YELLOW
+from fareloom.session import settings_applied
 from fareloom.sinks.database import Database
 from fareloom.sources.tables import read_table
-from fareloom.streaming.decoding import EPOCH_MILLIS, INTEGER, NUMBER, decode_json, readable
+from fareloom.streaming.decoding import EPOCH_MILLIS, INTEGER, NUMBER, decode_json, readable, requiring
 from fareloom.streaming.job import StreamJob, drain
 from fareloom.streaming.publishing import publish_to_scratch, ride_event_messages
 from fareloom.streaming.topics import PLACE, FolderTopic
@@ -25,6 +26,15 @@ RIDE_EVENT = {
     "tpep_pickup_datetime": EPOCH_MILLIS,
 }
 RIDE_COLUMNS = ("pulocationid", "dolocationid", "trip_distance", "total_amount", "pickup_datetime")
+HOURLY_REVENUE_TABLE = {
+    "window_start": "TIMESTAMP",
+    "pulocationid": "BIGINT",
+    "num_trips": "BIGINT",
+    "total_revenue": "DOUBLE PRECISION",
+}
+
+# To allow for chained aggregations, Spark judges lateness by a watermark that is one batch old. One alone needs no lag.
+_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 def ride_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
@@ -67,6 +77,26 @@ def hourly_zone_revenue(job: StreamJob, messages: DataFrame, database: Database
     job.quarantine(rides)
 
 
+def hourly_revenue_to_database(
+    job: StreamJob, messages: DataFrame, database: Database, table: str = "hourly_revenue"
+) -> None:
+    """Keep trips and revenue current in a relational table whose primary key is the hour and the pickup zone.
+
+    The table is created if it is absent. An hour closes once an earlier batch has brought a ride five seconds past its
+    end: its state is released and later rides are dropped. Messages that are unreadable or lack the zone or the time
+    go to the quarantine. A revenue beyond the range of a double is stored as null.
+    """
+    keys = ["window_start", "pulocationid"]
+    decoded = requiring(decode_json(messages, RIDE_EVENT), "PULocationID", "tpep_pickup_datetime")
+    totals = tumbling(readable(decoded), "tpep_pickup_datetime", HOUR, "5 seconds", keys[1:], trips_and_revenue())
+    storable = totals.withColumn("total_revenue", F.expr(f"IF({finite('total_revenue')}, total_revenue, NULL)"))
+    database.ensure_table(table, HOURLY_REVENUE_TABLE, keys)
+    with settings_applied(job.spark, _CURRENT_WATERMARK):
+        job.each_batch(table, storable, lambda changed, _: database.merge(table, changed, keys), "update")
+    job.expose(table, lambda: database.read_split(table, "pulocationid"))
+    job.quarantine(decoded)
+
+
 def zone_totals(job: StreamJob, messages: DataFrame) -> None:
     """Keep ``zone_totals`` current: all trips and revenue so far per pickup zone, however late they come."""
     totals = readable(decode_rides(messages)).groupBy("pulocationid").agg(*trips_and_revenue())

@@ -24,6 +24,12 @@ TEXT_RIDE = {
     "total_amount": "float",
 }
 DISTINCT_VENDORS = "SELECT count(DISTINCT vendor_id) AS distinct_vendors FROM {table}"
+RIDES_BY_VENDOR_AND_PAYMENT = """
+SELECT vendor_id, payment_type, count(*) AS rides, avg(passenger_count) AS avg_passengers,
+       avg(trip_distance) AS avg_distance, sum(total_amount) AS revenue,
+       min(tpep_pickup_datetime) AS first_pickup, max(tpep_dropoff_datetime) AS last_dropoff
+FROM {table} GROUP BY vendor_id, payment_type
+"""
 
 
 def copy_text_rides(job: StreamJob, messages: DataFrame, console: bool = False) -> None:
@@ -34,9 +40,9 @@ def copy_text_rides(job: StreamJob, messages: DataFrame, console: bool = False)
         job.show("console", rides)
 
 
-def live_rides(job: StreamJob, messages: DataFrame) -> None:
-    """Keep all typed rides so far under the table name ``live_rides``, for SQL while the job runs."""
-    job.append_live("live_rides", decode_delimited(messages, TEXT_RIDE))
+def live_rides(job: StreamJob, messages: DataFrame, table: str = "live_rides") -> None:
+    """Keep all typed rides so far under a table name, for SQL while the job runs."""
+    job.append_live(table, decode_delimited(messages, TEXT_RIDE))
 
 
 def _count_messages(counts: DataFrame) -> DataFrame:

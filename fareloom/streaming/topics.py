@@ -4,15 +4,18 @@ Either kind is read as rows of partition_id, msg_offset, msg_time, msg_key and m
 of msg_key and msg_value.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom import folders
+from fareloom.operators.running import POSITIONS_PER_STRETCH, with_position
 from fareloom.sources.tables import table_path
 
 PLACE = ("partition_id", "msg_offset")
+SOURCE_PLACE = ("source_partition", "source_offset")
 MESSAGE = (*PLACE, "msg_time", "msg_key", "msg_value")
 
 # A task's rows are numbered in the low 33 bits of Spark's increasing id.
@@ -84,6 +87,37 @@ class FolderTopic:
             "*",
         ).write.parquet(folder, "overwrite")
 
+    def forward(self, messages: DataFrame, batch_id: int) -> None:
+        """Append the next batch of another topic's messages, in the order of source_partition and source_offset.
+
+        A key always goes to the same partition, whose offsets run from 0 without gaps. A ``batch_id`` is published only
+        once. The topic must have no other writer, and must keep its number of partitions.
+        """
+        folder, notes = f"{self.path}/batch_id={batch_id}", f"{self.path}/_end_offsets"
+        if folders.exists(self.spark, f"{notes}/{batch_id}"):
+            return
+        starts = [0] * self.partitions
+        if batch_id:
+            starts = json.loads(folders.read_note(self.spark, f"{notes}/{batch_id - 1}"))
+        if len(starts) != self.partitions:
+            raise ValueError(f"{self.path} has {len(starts)} partitions; with {self.partitions} its keys would move")
+        if not folders.exists(self.spark, f"{folder}/_SUCCESS"):
+            self._numbered_from(starts, messages).write.parquet(folder, "overwrite")
+        added = dict(self.spark.read.parquet(folder).groupBy("partition_id").count().collect())
+        ends = [start + added.get(partition, 0) for partition, start in enumerate(starts)]
+        folders.write_note(self.spark, f"{notes}/{batch_id}", json.dumps(ends))
+
+    def _numbered_from(self, starts: list[int], messages: DataFrame) -> DataFrame:
+        """Stretches of source offsets are numbered apart, so the partition of a busy key takes many tasks."""
+        placed = messages.selectExpr("*", f"bigint(pmod(hash(msg_key), {self.partitions})) AS partition_id")
+        stretch = F.expr(f"struct(source_partition, source_offset DIV {POSITIONS_PER_STRETCH})")
+        return with_position(placed, ["partition_id"], SOURCE_PLACE, stretch).select(
+            "partition_id",
+            (F.lit(starts)[F.col("partition_id").cast("int")] + F.col("position")).alias("msg_offset"),
+            F.current_timestamp().alias("msg_time"),
+            *messages.columns,
+        )
+
     def _first_offset(self, batch_id: int) -> int:
         """An offset beyond those that the tasks of the batch before could use. It is noted before it is used."""
         notes = f"{self.path}/_first_offsets"
@@ -144,6 +178,10 @@ class KafkaTopic:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.format("kafka").options(**self.client_options(), topic=self.name).save()
 
+    def forward(self, messages: DataFrame, batch_id: int) -> None:
+        """Append another topic's messages, those of a key in the order of source_partition and source_offset."""
+        self.publish(messages.repartition("msg_key").sortWithinPartitions(*SOURCE_PLACE), batch_id)
+
     def client_options(self) -> dict[str, str]:
         """The connector options that say how to reach the brokers."""
         chosen = {

@@ -167,3 +167,18 @@ def test_result_of_sql_is_stored_by_date(spark, fareloom):
 
 def test_any_query_runs_by_name(fareloom):
     assert fareloom("--show 2 query --name plans.for_hire.fhv_top_bases --data DATA").count("|B") == 2
+
+
+def test_folders_decide_service_and_month_on_the_way_to_the_report(fareloom, stored, tmp_path):
+    for folder, lines in {"yellow/2020/12": [csv_line(), "cut,short"], "green/2021/03": []}.items():
+        (tmp_path / "raw" / folder).mkdir(parents=True)
+        deliver(tmp_path / "raw" / folder, YELLOW, "1999_09", *lines, suffix=".csv.gz")
+    outputs = "--lake-root TMP/lake --output TMP/report"
+    for _ in range(2):
+        fareloom(f"raw-to-report --raw-root TMP/raw {outputs}")
+    with pytest.raises(FileNotFoundError):
+        fareloom(f"raw-to-report --raw-root TMP/mistyped {outputs}")
+    assert bag(stored("lake/yellow"), "year", "month") == [(2020, 12)] * 2
+    report = bag(stored("report"), "service_type", "month(revenue_month)", "revenue_monthly_total_amount")
+    assert report == [("yellow", None, None), ("yellow", 1, 9.25)]
+    assert len(list((tmp_path / "report").glob("*.parquet"))) == 1

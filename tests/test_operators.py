@@ -11,7 +11,7 @@ from fareloom.operators import expectations as expect
 from fareloom.operators.medians import exact_medians
 from fareloom.operators.merging import after_high_water_mark, unseen_rows
 from fareloom.operators.ranking import top_per_key
-from fareloom.operators.running import with_earlier_peak
+from fareloom.operators.running import with_earlier_peak, with_position
 from fareloom.operators.stacking import stack_tagged
 from fareloom.sources.tables import from_rows
 from tests.comparing import bag
@@ -106,3 +106,10 @@ def test_freshness_limits_are_inclusive(spark):
     grades = expect.grade_freshness(rows, "loaded", checks).orderBy("checked_at").collect()
     assert [grade.status for grade in grades] == ["pass", "pass", "warn", "warn", "error"]
     assert expect.grade_freshness(rows.limit(0), "loaded", [NOON]).first().status == "error"
+
+
+@pytest.mark.parametrize("groups", [[], ["kind"]])
+def test_numbering_in_stretches_equals_one_window(spark, groups):
+    rows = spark.range(200).selectExpr("IF(id % 3 = 0, 0, id % 5) AS kind", "id * id - 900 AS turn")
+    wanted = rows.selectExpr("*", f"row_number() OVER ({'PARTITION BY kind' if groups else ''} ORDER BY turn) - 1")
+    assert bag(with_position(rows, groups, ["turn"], (rows.turn / 500).cast("long"))) == bag(wanted)

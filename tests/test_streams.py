@@ -1,6 +1,7 @@
 """Stream jobs across batches and restarts. Each run takes what has been sent since the run before."""
 
 import json
+import os
 import random
 from functools import partial
 from itertools import batched
@@ -74,10 +75,12 @@ def test_open_hours_are_updated_and_closed_ones_drop_late_rides(spark, sender, r
         (dispatch.zone_count_changelog, "zone_counts", "ride_count", [1, 2, 3]),
         (dispatch.zone_window_counts, "window_counts", "ride_count", [3]),
         (rides.copy_rides, "rides", "pulocationid", [7, 7, 7]),
+        (rides.hourly_revenue_to_database, "hourly_revenue", "num_trips", [3]),
+        (dispatch.repartition_by_zone, "pickups_by_zone", "msg_offset", [0, 1, 2]),
     ],
 )
 def test_batch_that_is_written_twice_counts_once(spark, sender, run, definition, output, column, wanted):
-    if definition is rides.copy_rides:
+    if definition in (rides.copy_rides, rides.hourly_revenue_to_database):
         definition = partial(definition, database=Database.of_session(spark))
     ride = message(ride_event(), key="7")
     sender.send(ride)
@@ -302,3 +305,40 @@ def test_daily_routes_are_estimated_closely(spark, data_dir):
     exact = map(dict.values, sql_result(data_dir, counts).to_pylist())
     close = [(day, trips, pytest.approx(routes, rel=0.05, abs=3)) for day, trips, routes in exact]
     assert bag(rides.stream_distinct_routes_approx(spark, data_dir)) == close
+
+
+def test_revenue_table_keeps_its_rows_and_drops_a_late_ride_in_the_very_next_batch(spark, tmp_path, sender):
+    database, keys = Database.of_session(spark), ["window_start", "pulocationid"]
+    columns = "window_start timestamp, pulocationid long, num_trips long, total_revenue double"
+    database.ensure_table("hours", rides.HOURLY_REVENUE_TABLE, keys)
+    database.merge("hours", from_rows(spark, [(at(-7200), -3, 5, 1.0)], columns), keys)
+    sender.send(ride_event(0), ride_event(3604.999), ride_event(9000, zone=None), "made-up junk")
+    sender.send(ride_event(1), ride_event(3605, total_amount=None), ride_event(tpep_pickup_datetime=None))
+    sender.send(ride_event(2), ride_event(3600, zone=8, total_amount=None))
+    for second, file in enumerate(sorted(sender.folder.iterdir())):
+        os.utime(file, (second, second))
+    definition = partial(rides.hourly_revenue_to_database, database=database, table="hours")
+    file_by_file = open_topic(spark, str(sender.folder), batch_limit=1)
+    job = StreamJob(spark, str(tmp_path / "job"), "available").start(definition, file_by_file).wait()
+    assert bag(job.read("hours")) == [
+        (at(-7200), -3, 5, 1),
+        (NOON, 7, 2, 20),
+        (at(3600), 7, 2, 10),
+        (at(3600), 8, 1, None),
+    ]
+    assert job.status()["hours"]["rows_in_state"] == 2
+    assert bag(job.read(QUARANTINE), "fault", "bad_field") == [
+        ("missing_field", "PULocationID"),
+        ("missing_field", "tpep_pickup_datetime"),
+        ("not_json", None),
+    ]
+
+
+def test_republished_topic_refuses_another_number_of_partitions(sender, run):
+    sender.send(message(ride_event(), key="other"), ride_event(zone=None), "made-up junk", ride_event(zone=8))
+    job = run(partial(dispatch.repartition_by_zone, partitions=1))
+    assert bag(job.topic("pickups_by_zone").read(), "msg_offset", "msg_key") == [(0, "7"), (1, "8")]
+    assert bag(job.read(QUARANTINE), "msg_offset", "fault") == [(1, "missing_field"), (2, "not_json")]
+    sender.send(ride_event())
+    with pytest.raises(StreamingQueryException, match="its keys would move"):
+        run(partial(dispatch.repartition_by_zone, partitions=2))
