@@ -1,11 +1,11 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or with small edits.
 
-A line is normalised to its letters and digits in lower case. Two lines are linked if the SimHash fingerprints of
-their distinct character grams are within a few bits, and their edit similarity is high enough. One occurrence of
-each connected group stays.
+A line is normalised to its letters and digits in lower case. Two candidates are linked if their edit similarity is
+high enough, and one occurrence of each connected group stays.
 
-Fingerprints meet through pigeonhole keys in two levels: the first deals them into buckets, and the second sorts a
-bucket within its task. Only lines that have a close fingerprint are ever shuffled with their text.
+Lines whose SimHash fingerprints are within a few bits are always candidates. They meet through pigeonhole keys in two
+levels: the first deals them into buckets, and the second sorts a bucket within its task. More than a typo or two moves
+a fingerprint further, and `gram_bands` finds those lines. Only candidates are ever shuffled with their text.
 """
 
 from collections.abc import Iterator
@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from fareloom.llm import edit_distance
+from fareloom.llm import edit_distance, gram_bands
 from fareloom.llm.arrays import as_lists, mix, ranges, run_heads, runs_of, slices, starts_of
 from fareloom.llm.buckets import Verifier
 from fareloom.llm.components import Pairs, spanning_stars
 from fareloom.llm.corpus import beside, stored, text_without_lines, texts_of, with_lines_removed
-from fareloom.llm.folding import NEWLINE, SPACE, code_points, fold, join_texts
+from fareloom.llm.folding import NEWLINE, SPACE, Joined, code_points, fold, join_texts
 from fareloom.llm.pigeonhole import ALL_BITS, blocks_of, key_masks
 from fareloom.llm.repeats import distinct_lines, later_occurrences
 from fareloom.operators.sizes import broadcast_if_small
@@ -87,16 +87,29 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<u8").ravel()
 
 
+def _split_lines(joined: Joined) -> tuple[np.ndarray, ...]:
+    """Where all lines end, and of those with a letter or digit: their numbers, letters, lengths and ids."""
+    folded = fold(joined.codes)
+    line_ends, is_letter = np.flatnonzero(folded == NEWLINE), folded > SPACE
+    lengths = np.add.reduceat(is_letter, np.append(0, line_ends[:-1] + 1), dtype=np.int32)
+    lines = np.flatnonzero(lengths)
+    letters, lengths = folded[is_letter], lengths[lines]
+    bounds = np.append(0, np.cumsum(lengths)).tolist()
+    ids = np.array([xxh3_64_intdigest(letters[start:end]) for start, end in pairwise(bounds)], np.uint64)
+    return line_ends, lines, letters, lengths, ids
+
+
+def _sign_lines(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        *_, letters, lengths, ids = _split_lines(join_texts(batch["text"].to_pylist()))
+        yield from gram_bands.sign(letters, lengths, ids, similarity)
+
+
 def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         joined = join_texts(batch["text"].to_pylist())
-        folded = fold(joined.codes)
-        line_ends, is_letter = np.flatnonzero(folded == NEWLINE), folded > SPACE
-        lengths = np.add.reduceat(is_letter, np.append(0, line_ends[:-1] + 1), dtype=np.int32)
-        lines = np.flatnonzero(lengths)
-        letters, lengths = folded[is_letter], lengths[lines]
+        line_ends, lines, letters, lengths, ids = _split_lines(joined)
         bounds = np.append(0, np.cumsum(lengths)).tolist()
-        ids = np.array([xxh3_64_intdigest(letters[start:end]) for start, end in pairwise(bounds)], np.uint64)
         fingerprints = np.empty_like(ids)
         for first in range(0, len(lines), LINES_PER_SORT):
             end = min(first + LINES_PER_SORT, len(lines))
@@ -181,22 +194,21 @@ def candidate_sets(distinct: DataFrame, radius: int, capacity: int = BUCKET_CAPA
     return screened.union(too_many.select("bucket", F.explode("ids")))
 
 
-def _normalised(line: dict) -> tuple[int, str]:
+def _normalised(line: dict) -> str:
     folded = fold(code_points(line["text"]))
-    return line["fingerprint"] & ALL_BITS, folded[folded > SPACE].tobytes().decode("utf-32-le")
-
-
-def _are_close(one: tuple[int, str], other: tuple[int, str], radius: int, similarity: float) -> bool:
-    return (one[0] ^ other[0]).bit_count() <= radius and edit_distance.are_similar(one[1], other[1], similarity)
+    return folded[folded > SPACE].tobytes().decode("utf-32-le")
 
 
 def _repeats(texts: DataFrame, max_distance: int, similarity: float) -> tuple[DataFrame, DataFrame]:
     """All line occurrences, and those among them that repeat an earlier one."""
     lines = stored(line_fingerprints(texts), "lines")
     distinct = distinct_lines(lines, "fingerprint")
-    candidates = stored(candidate_sets(distinct, max_distance), "candidates")
-    verifier = Verifier(_normalised, partial(_are_close, radius=max_distance, similarity=similarity))
-    return lines, later_occurrences(lines.drop("fingerprint"), distinct, candidates, texts, verifier)
+    signatures = texts.mapInArrow(partial(_sign_lines, similarity=similarity), gram_bands.SIGNATURES)
+    edited = gram_bands.candidate_sets(signatures, similarity)
+    candidates = stored(candidate_sets(distinct, max_distance).union(edited), "candidates")
+    verifier = Verifier(_normalised, partial(edit_distance.are_similar, similarity=similarity))
+    occurrences, distinct = lines.drop("fingerprint"), distinct.drop("fingerprint")
+    return lines, later_occurrences(occurrences, distinct, candidates, texts, verifier)
 
 
 def _per_document(repeats: DataFrame) -> DataFrame:
@@ -208,6 +220,7 @@ def repeated_lines(docs: DataFrame, max_distance: int = 6, similarity: float = 0
 
     Similarity is one minus the Levenshtein distance over the longer length. The occurrence with the smallest
     ``doc_id`` and line number stays. Lines without a letter or digit always stay. The `corpus` rules apply.
+    Lines within ``max_distance`` SimHash bits are sure to be compared; it is no limit on which lines are linked.
     """
     return _repeats(texts_of(docs), max_distance, similarity)[1]
 
