@@ -4,7 +4,7 @@ A *member* is a row with a ``bucket`` and an ``id``. Buckets are cut into *shard
 within a shard or between two, and emit only enough links to connect what matches.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import combinations, product
 from typing import Any, NamedTuple
 
@@ -22,10 +22,14 @@ BYTES_PER_PLACE = 4096
 
 
 class Verifier(NamedTuple):
-    """An exact test of similarity: ``matches`` judges two results of ``prepare``, which takes a member as a dict."""
+    """An exact test of similarity: ``matches`` judges two results of ``prepare``, which takes a member as a dict.
+
+    ``narrow`` takes prepared members and many pairs of their positions, and leaves out only pairs that cannot match.
+    """
 
     prepare: Callable[[dict], Any]
     matches: Callable[[Any, Any], bool]
+    narrow: Callable[[list, list], Iterable] | None = None
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -54,11 +58,17 @@ def _link_shards(left: list[dict], right: list[dict] | None, verifier: Verifier)
     prepared = [verifier.prepare(member) for member in members]
     groups = [member["group"] for member in members]
     here, there = range(len(left)), range(len(left), len(members))
-    for one, other in product(here, there) if right else combinations(here, 2):
-        if groups[one] != groups[other] and verifier.matches(prepared[one], prepared[other]):
+    pairs, failures = product(here, there) if right else combinations(here, 2), 0
+    while pair := next(pairs, None):
+        one, other = pair
+        if groups[one] == groups[other]:
+            continue
+        if verifier.matches(prepared[one], prepared[other]):
             low, high = sorted((groups[one], groups[other]))
             groups = [low if group == high else group for group in groups]
             yield low, high
+        elif verifier.narrow and (failures := failures + 1) == len(members):
+            pairs = iter(verifier.narrow(prepared, [(a, b) for a, b in pairs if groups[a] != groups[b]]))
 
 
 def _verified_links(shard_pairs: DataFrame, verifier: Verifier) -> DataFrame:

@@ -1,8 +1,16 @@
 """An exact test of whether two strings are within a Levenshtein distance."""
 
+from collections.abc import Iterator
+
+import numpy as np
+
+from fareloom.llm.arrays import ranges, starts_of, stretches
 from fareloom.llm.folding import code_points
 
 BLOCK_CHARS = 8
+# Fewer pairs than this are compared faster one by one.
+LEAST_BULK_PAIRS = 96
+BULK_CHARS = 2**21
 
 
 def _upper_bound(one: str, other: str, reach: int) -> int:
@@ -30,6 +38,8 @@ def is_within(one: str, other: str, limit: int) -> bool:
     of the table's vertical differences (Myers, 1999). Values along a diagonal rise by zero or one, so the diagonal
     that ends in the answer usually decides before its end.
     """
+    if abs(len(one) - len(other)) > limit:
+        return False
     if _upper_bound(one, other, max(limit, 0)) <= limit:
         return True
     for _ in range(2):
@@ -59,3 +69,52 @@ def is_within(one: str, other: str, limit: int) -> bool:
 def are_similar(one: str, other: str, similarity: float) -> bool:
     """Whether one minus the distance over the longer length is at least ``similarity``."""
     return is_within(one, other, int(round((1 - similarity) * max(len(one), len(other)), 6)))
+
+
+def _bulk_distances(texts: list[str], pairs: np.ndarray, limit: int) -> np.ndarray:
+    """Per pair of a text and one that is no shorter: their distance if it is within ``limit``, or else a greater one.
+
+    This is the recurrence of `is_within` for all pairs at once, 64 rows at a time and only near the diagonal.
+    """
+    used, places = np.unique(pairs.ravel(), return_inverse=True)
+    short, long = places.reshape(-1, 2).T
+    lengths = np.array([len(texts[number]) for number in used])
+    alphabet, symbols = np.unique(code_points("".join(texts[number] for number in used)), return_inverse=True)
+    starts, columns = starts_of(lengths), np.arange(lengths[short].max())[:, None]
+    cells = symbols.take(starts[short] + columns, mode="clip") + long * len(alphabet)
+    symbols += np.repeat(np.arange(len(used)) * len(alphabet), lengths)
+    grew, shrank = np.ones(cells.shape, np.uint64), np.zeros(cells.shape, np.uint64)
+    distances, excess = lengths[long], lengths[long] - lengths[short]
+    for top in range(0, lengths.max(), 64):
+        counts, masks = np.clip(lengths - top, 0, 64), np.zeros(len(used) * len(alphabet), np.uint64)
+        np.add.at(masks, symbols[ranges(starts + top, counts)], 1 << ranges(0, counts).view(np.uint64))
+        rises, falls = np.full(len(pairs), 2**64 - 1, np.uint64), np.zeros(len(pairs), np.uint64)
+        band = slice(max(top - limit - 1, 0), top + 65 + limit // 2)
+        levels = masks.take(cells[band])
+        for level, grew_above, shrank_above in zip(levels, grew[band], shrank[band]):
+            level |= shrank_above
+            level |= (level & rises) + rises ^ rises | falls
+            growing, shrinking = falls | ~(level | rises), level & rises
+            grows, shrinks = growing << 1 | grew_above, shrinking << 1 | shrank_above
+            grew_above[:], shrank_above[:] = growing >> 63, shrinking >> 63
+            rises, falls = shrinks | ~(level | grows), level & grows
+        levels >>= (columns[band] - top + excess).view(np.uint64)
+        distances -= (levels & (columns[band] < lengths[short])).sum(axis=0).view(np.int64)
+    return distances
+
+
+def possibly_similar(texts: list[str], pairs: list[tuple[int, int]], similarity: float) -> Iterator[list[int]]:
+    """The pairs of positions in ``texts``, without those that are shown in bulk to fail `are_similar`."""
+    lengths, pairs = np.array([len(text) for text in texts]), np.array(pairs, np.int64).reshape(-1, 2)
+    pairs = np.take_along_axis(pairs, np.argsort(lengths[pairs]), axis=1)
+    short, long = lengths[pairs].T
+    limits = np.round((1 - similarity) * long, 6).astype(np.int64)
+    possible, magnitudes = long - short <= limits, np.frexp(long)[1]
+    for magnitude in np.unique(magnitudes[possible]):
+        alike = np.flatnonzero(possible & (magnitudes == magnitude))
+        alike = alike[np.argsort(long[alike])]
+        for stretch in stretches(long[alike], BULK_CHARS):
+            chosen = alike[stretch]
+            if len(chosen) >= LEAST_BULK_PAIRS:
+                chosen = chosen[_bulk_distances(texts, pairs[chosen], limits[chosen].max()) <= limits[chosen]]
+            yield from pairs[chosen].tolist()

@@ -206,7 +206,11 @@ def _repeats(texts: DataFrame, max_distance: int, similarity: float) -> tuple[Da
     signatures = texts.mapInArrow(partial(_sign_lines, similarity=similarity), gram_bands.SIGNATURES)
     edited = gram_bands.candidate_sets(signatures, similarity)
     candidates = stored(candidate_sets(distinct, max_distance).union(edited), "candidates")
-    verifier = Verifier(_normalised, partial(edit_distance.are_similar, similarity=similarity))
+    verifier = Verifier(
+        _normalised,
+        partial(edit_distance.are_similar, similarity=similarity),
+        partial(edit_distance.possibly_similar, similarity=similarity),
+    )
     occurrences, distinct = lines.drop("fingerprint"), distinct.drop("fingerprint")
     return lines, later_occurrences(occurrences, distinct, candidates, texts, verifier)
 

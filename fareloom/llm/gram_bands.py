@@ -135,12 +135,12 @@ def _groups(entries: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def _screen_bucket(bucket: pa.Table, similarity: float) -> pa.Table:
-    """The connected sets of a bucket. A set is named by its members, so it is the same in every band that finds it."""
+    """The connected sets of a bucket. Each is named by its least id, so that overlapping sets of all bands merge."""
     entries = np.frombuffer(b"".join(bucket["entries"].to_pylist()), np.int64).reshape(-1, _ENTRY_WORDS)
     entries = entries.take(np.argsort(entries[:, 1]), axis=0)
     ids, groups = entries[:, 0].copy(), _groups(entries, similarity)
-    names = np.zeros_like(ids)
-    np.add.at(names, groups, mix(ids.view(np.uint64)).view(np.int64))
+    names = ids.copy()
+    np.minimum.at(names, groups, ids)
     paired = np.bincount(groups)[groups] > 1
     return pa.table({"bucket": names[groups[paired]], "id": ids[paired]})
 
@@ -154,5 +154,5 @@ def candidate_sets(signatures: DataFrame, similarity: float) -> DataFrame:
         deal = partial(_deal, bands=bands, buckets=-(-count // LINES_PER_BUCKET))
         buckets = signatures.mapInArrow(deal, "bucket long, entries binary").groupBy("bucket")
         screened = buckets.applyInArrow(lambda bucket: _screen_bucket(bucket, similarity), "bucket long, id long")
-        found.append(stored(screened, "band_sets"))
+        found.append(stored(screened.distinct(), "band_sets"))
     return reduce(DataFrame.union, found).distinct()

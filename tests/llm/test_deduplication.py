@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 import xxhash
 
 from fareloom.llm import components, corpus, fuzzy_lines, paragraph_dedup, queries, simhash_dedup, suffix_dedup
+from fareloom.llm.edit_distance import are_similar, possibly_similar
 from fareloom.llm.folding import folded_words
 from fareloom.llm.pigeonhole import ALL_BITS
 from tests.llm.prose import Writer, by_id, documents, groups_by_all_pairs, levenshtein
@@ -73,7 +75,7 @@ def test_fuzzy_lines_match_all_pairs_of_lines(spark):
 
     def similar(*pair) -> bool:
         one, other = ("".join(folded_words(lines[4 * place.doc_id + place.line_no])) for place in pair)
-        return close(*pair) and 5 * levenshtein(one, other) <= max(len(one), len(other))
+        return 5 * levenshtein(one, other) <= max(len(one), len(other))
 
     groups = groups_by_all_pairs(places, similar)
     assert groups != groups_by_all_pairs(places, close)
@@ -81,6 +83,41 @@ def test_fuzzy_lines_match_all_pairs_of_lines(spark):
     assert expected and sorted(fuzzy_lines.repeated_lines(docs).collect()) == expected
 
 
+def test_edited_lines_are_grouped_by_edit_similarity_alone(spark):
+    writer = Writer(8)
+    # Made-up lines and edits on both sides of the threshold, and of the lengths at which grams widen.
+    lines = ["abcde", "abxde", "abcd", "fghijklmnopqr", "fghijklmnopqrstu"]
+    for words in (3, 5, 8, 10, 12, 20, 28, 32):
+        original = writer.words(words)
+        lines += [original, *(writer.edited(original, -(-words // every)) for every in (12, 7, 5, 2))]
+    letters = ["".join(folded_words(line)) for line in lines]
+    groups = groups_by_all_pairs(letters, lambda *pair: 5 * levenshtein(*pair) <= max(map(len, pair)))
+    found = fuzzy_lines.repeated_lines(documents(spark, lines)).select("doc_id", "kept_doc_id")
+    assert sorted(found.collect()) == [(n, group) for n, group in enumerate(groups) if n != group]
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9])
+def test_edit_distances_in_bulk_agree_with_single_ones(monkeypatch, similarity):
+    monkeypatch.setattr("fareloom.llm.edit_distance.LEAST_BULK_PAIRS", 1)
+    writer, lines = Writer(12), []
+    for words in (2, 11, 23, 50, 120):
+        original = writer.words(words)
+        edited = (writer.edited(original, writer.randint(0, words // 4)) for _ in range(25))
+        lines += [line[writer.randint(0, words) :] + "z" * writer.randint(0, words) for line in edited]
+    pairs = list(combinations(range(len(lines)), 2))
+    expected = [[a, b] for a, b in pairs if are_similar(lines[a], lines[b], similarity)]
+    assert expected and sorted(map(sorted, possibly_similar(lines, pairs, similarity))) == expected
+
+
+def test_crowds_of_edited_lines_are_grouped_over_several_passes(spark, monkeypatch):
+    monkeypatch.setattr("fareloom.llm.gram_bands.ENTRIES_PER_PASS", 20_000)
+    writer = Writer(9)
+    originals = [writer.words(words) for words in (40, 100, 400)]
+    lines = [*originals, *(writer.edited(line, line.count(" ") // 10) for _ in range(200) for line in originals)]
+    found = fuzzy_lines.repeated_lines(documents(spark, lines)).select("doc_id", "kept_doc_id")
+    assert sorted(found.collect()) == [(n, n % 3) for n in range(3, len(lines))]
+
+
 @pytest.mark.parametrize(("words", "recall"), [(22, 0.6), (60, 0.9)])
 def test_a_typo_leaves_the_fingerprint_within_the_radius_as_often_as_theory_says(spark, words, recall):
     """A typo changes 4 of about 110 or 300 grams. By the binomial law, 68% or 95% then differ in at most six bits."""
