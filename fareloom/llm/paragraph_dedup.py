@@ -6,6 +6,7 @@ verified by exact Jaccard similarity, and the first paragraph of each connected
 A passage pasted into the middle of two unrelated paragraphs does not make them similar. For those, the same shingle
 hashes mark *excerpts*: runs of words that start at the minimum hash of a sliding window. Every passage of enough
 words holds one at the same place wherever it is pasted, and an excerpt that an earlier document has is removed too.
+The outermost such excerpts are then moved outwards word by word, to find where the shared passage ends.
 """
 
 import math
@@ -15,16 +16,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.llm import arrays
 from fareloom.llm.buckets import Verifier
 from fareloom.llm.corpus import beside, stored, texts_of
-from fareloom.llm.folding import NEWLINE, find_words, folded_words, join_texts
+from fareloom.llm.folding import NEWLINE, Joined, Words, find_words, folded_words, join_texts
 from fareloom.llm.repeats import distinct_lines, later_occurrences
 from fareloom.llm.spans import cut_out, cut_schema, spans_in
 
+EXCERPTS = "doc_id long, word_no int, start int, end int, id long"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -91,6 +94,21 @@ def _sign_paragraphs(batches: Iterator[pa.RecordBatch], settings: Settings) -> I
         yield pa.record_batch(columns)
 
 
+def _excerpt_rows(
+    doc_ids: pa.Array, joined: Joined, words: Words, hashes: np.ndarray, first: np.ndarray, width: int
+) -> pa.RecordBatch:
+    """Rows of `EXCERPTS` for those that begin at the words ``first``."""
+    texts = joined.text_at(words.starts[first])
+    columns = {
+        "doc_id": doc_ids.take(texts),
+        "word_no": (first - np.searchsorted(words.starts, joined.starts)[texts]).astype(np.int32),
+        "start": (words.starts[first] - joined.starts[texts]).astype(np.int32),
+        "end": (words.ends[first + width - 1] - joined.starts[texts]).astype(np.int32),
+        "id": hashes[first].view(np.int64),
+    }
+    return pa.record_batch(columns)
+
+
 def _find_excerpts(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
     width = settings.excerpt_words
     for batch in arrays.slices(batches, "text"):
@@ -102,14 +120,19 @@ def _find_excerpts(batches: Iterator[pa.RecordBatch], settings: Settings) -> Ite
         minima = arrays.window_minima(hash_then_place, settings.passage_words - width + 1)
         first = minima[arrays.run_heads(minima)].astype(np.uint32)
         first = first[joined.text_at(words.starts[first]) == joined.text_at(words.starts[first + width - 1])]
-        texts = joined.text_at(words.starts[first])
-        columns = {
-            "doc_id": batch["doc_id"].take(texts),
-            "start": (words.starts[first] - joined.starts[texts]).astype(np.int32),
-            "end": (words.ends[first + width - 1] - joined.starts[texts]).astype(np.int32),
-            "id": excerpts[first].view(np.int64),
-        }
-        yield pa.record_batch(columns)
+        yield _excerpt_rows(batch["doc_id"], joined, words, excerpts, first, width)
+
+
+def _excerpts_at(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The excerpts that begin at each text's ``word_nos`` and lie within it."""
+    for batch in arrays.slices(batches, "text"):
+        joined = join_texts(batch["text"].to_pylist())
+        words = find_words(joined.codes)
+        bounds = np.append(np.searchsorted(words.starts, joined.starts), len(words.starts))
+        numbers, counts = arrays.flattened(batch["word_nos"])
+        first = np.repeat(bounds[:-1], counts) + numbers
+        first = first[(numbers >= 0) & (first + width <= np.repeat(bounds[1:], counts))]
+        yield _excerpt_rows(batch["doc_id"], joined, words, arrays.window_hashes(words.hashes, width), first, width)
 
 
 def _shingle_set(paragraph: dict, width: int) -> frozenset[str]:
@@ -132,12 +155,37 @@ def _repeated_paragraphs(texts: DataFrame, settings: Settings) -> DataFrame:
     return later_occurrences(paragraphs.drop("bands"), distinct_lines(paragraphs), candidates, texts, verifier)
 
 
-def _repeated_excerpts(texts: DataFrame, settings: Settings) -> DataFrame:
-    found = texts.mapInArrow(partial(_find_excerpts, settings=settings), "doc_id long, start int, end int, id long")
+def _shared(found: DataFrame) -> DataFrame:
+    """The occurrences of excerpts that several documents have, with the first of those as ``kept_doc_id``."""
     excerpts = stored(found, "excerpts")
     owners = excerpts.groupBy("id").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
-    shared = stored(owners.where("kept_doc_id < last").drop("last"), "shared_excerpts")
-    return excerpts.join(shared, "id").where("doc_id > kept_doc_id")
+    return excerpts.join(stored(owners.where("kept_doc_id < last").drop("last"), "shared_excerpts"), "id")
+
+
+def _outward_starts(shared: DataFrame, settings: Settings) -> DataFrame:
+    """Per document, the ``word_nos`` at which the first or last excerpt of a shared passage may begin.
+
+    A passage ends within ``reach`` words of a matched excerpt. Where no other match covers those words, they are
+    looked at in every document that has the excerpt, because any earlier one may share the most.
+    """
+    width, reach = settings.excerpt_words, settings.passage_words - settings.excerpt_words
+    in_order = Window.partitionBy("doc_id").orderBy("word_no")
+    sides = shared.where("doc_id > kept_doc_id").select(
+        "id",
+        F.when(F.count("*").over(in_order.rangeBetween(-width, -reach)) == 0, reach).otherwise(0).alias("before"),
+        F.when(F.count("*").over(in_order.rangeBetween(reach, width)) == 0, reach).otherwise(0).alias("after"),
+    )
+    outermost = sides.where("before + after > 0").groupBy("id")
+    margins = stored(outermost.agg(F.max("before").alias("before"), F.max("after").alias("after")), "margins")
+    starts = F.expr("array_distinct(flatten(collect_list(sequence(word_no - before, word_no + after)))) AS word_nos")
+    return shared.join(margins, "id").groupBy("doc_id").agg(starts)
+
+
+def _repeated_excerpts(texts: DataFrame, settings: Settings) -> DataFrame:
+    shared = stored(_shared(texts.mapInArrow(partial(_find_excerpts, settings=settings), EXCERPTS)), "matches")
+    wanted = beside(texts, _outward_starts(shared, settings), "inner")
+    moved = _shared(wanted.mapInArrow(partial(_excerpts_at, width=settings.excerpt_words), EXCERPTS))
+    return shared.unionByName(moved).where("doc_id > kept_doc_id")
 
 
 def repeated_paragraphs(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -188,6 +188,20 @@ def test_passages_inside_unrelated_paragraphs_are_cut_from_later_documents(spark
         assert result[n].text == text.replace("".join(removed), "") and result[n].n_chars == len(text)
 
 
+def test_a_passage_is_cut_as_far_as_any_earlier_document_shares_it(spark):
+    writer = Writer(10)
+    texts, expected = [], []
+    for size in (50, 51, 67, 80, 200):
+        passage = writer.words(size)
+        longer = f"one{size} two {passage} three four{size}"
+        for n, part in enumerate([passage, longer, longer]):
+            texts.append(f"{writer.words(150)} x{n} {part} y{n} {writer.words(150)}")
+        texts.append(longer)
+        expected += [[], [passage], [longer], [longer]]
+    result = by_id(paragraph_dedup.deduplicate(documents(spark, texts)))
+    assert [[text[start:end] for start, end in result[n].spans] for n, text in enumerate(texts)] == expected
+
+
 def removed_bytes(texts: list[str | None], window: int) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in enumerate(texts):
