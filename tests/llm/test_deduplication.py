@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from functools import partial
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
@@ -9,8 +10,17 @@ import numpy as np
 import pytest
 import xxhash
 
-from fareloom.llm import components, corpus, fuzzy_lines, paragraph_dedup, queries, simhash_dedup, suffix_dedup
-from fareloom.llm.edit_distance import are_similar, possibly_similar
+from fareloom.llm import (
+    buckets,
+    components,
+    corpus,
+    fuzzy_lines,
+    paragraph_dedup,
+    queries,
+    simhash_dedup,
+    suffix_dedup,
+)
+from fareloom.llm.edit_distance import are_similar, possibly_similar, share_enough_grams
 from fareloom.llm.folding import folded_words
 from fareloom.llm.pigeonhole import ALL_BITS
 from tests.llm.prose import Writer, by_id, documents, groups_by_all_pairs, levenshtein
@@ -109,6 +119,43 @@ def test_edit_distances_in_bulk_agree_with_single_ones(monkeypatch, similarity):
     assert expected and sorted(map(sorted, possibly_similar(lines, pairs, similarity))) == expected
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9, 1.0])
+def test_gram_counts_rule_out_no_similar_pair(similarity):
+    writer = Writer(13)
+    # Made-up lines. Evenly spaced edits spoil as many grams as edits can.
+    lines = ["a", "a", "ab", "abcde", "abxde", "a" * 40, "a" * 50, "ab" * 25, "ñé字" * 9, "ñé字" * 10]
+    for original in (writer.words(words) for words in (3, 10, 40)):
+        lines += [original, original[len(original) // 5 :]]
+        lines += [re.sub(f"(.{{{gap}}}).", edit, original) for gap in (1, 4, 9) for edit in (r"\1#", r"\1", r"\g<0>#")]
+    similar = np.array([[are_similar(one, other, similarity) for other in lines] for one in lines])
+    for ones, others in ((slice(None), slice(None)), (slice(0, 15), slice(15, None))):
+        assert share_enough_grams(lines, ones, others, similarity)[similar[ones, others]].all()
+
+
+def test_shards_of_strangers_take_few_edit_distances_and_lose_no_link():
+    writer, compared, narrowed = Writer(14), [], []
+    lines = [writer.words(25) for _ in range(150)]
+    members = [{"text": line, "group": n} for n, line in enumerate(lines + [writer.edited(line) for line in lines])]
+    writer.shuffle(members)
+    shards = [members[start::3] for start in range(3)]
+
+    def matches(one, other):
+        compared.append(one)
+        return are_similar(one, other, 0.8)
+
+    def narrow(texts, pairs, proven):
+        narrowed.append(len(pairs))
+        return possibly_similar(texts, pairs, 0.8, proven)
+
+    work = [*((shard, None) for shard in shards), *combinations(shards, 2)]
+    for screen, most_narrowed in ((None, 45_000), (partial(share_enough_grams, similarity=0.8), 450)):
+        narrowed.clear()
+        verifier = buckets.Verifier(lambda member: member["text"], matches, narrow, screen)
+        assert sorted(buckets._link_shards(work, verifier)) == [(n, n + 150) for n in range(150)]
+        assert len(narrowed) <= 1 and sum(narrowed) <= most_narrowed
+    assert len(compared) < 400
+
+
 def test_crowds_of_edited_lines_are_grouped_over_several_passes(spark, monkeypatch):
     monkeypatch.setattr("fareloom.llm.gram_bands.ENTRIES_PER_PASS", 20_000)
     writer = Writer(9)
