@@ -19,17 +19,20 @@ def fact_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["trip_id"], utc_month("pickup_datetime"))
 
 
-def merge_newer_trips(table: KeyedTable, facts: DataFrame, contract: Mapping[str, str] = FACT_CONTRACT) -> None:
+def merge_newer_trips(
+    table: KeyedTable, facts: DataFrame, contract: Mapping[str, str] = FACT_CONTRACT, grouped: bool = False
+) -> None:
     """Merge the trips picked up after the latest stored one; all of them on the first run.
 
     A trip id fixes the pickup time, so such trips match no stored id and the merge is an append. It reads little,
     but never sees a trip or a correction that arrives late. `missed_trips` lists those.
+    Facts that are already ``grouped`` by month are not shuffled again.
     """
     facts = enforce_contract(facts, contract)
     if table.exists():
         latest_month = [month for month in table.partitions() if month != NULL_PARTITION][-1:]
         facts = after_high_water_mark(facts, table.read(latest_month), "pickup_datetime")
-    table.append(facts)
+    table.append(facts, grouped)
 
 
 def upsert_deliveries(table: KeyedTable, sources: Sources, months: Sequence[str]) -> None:
@@ -43,16 +46,32 @@ def upsert_deliveries(table: KeyedTable, sources: Sources, months: Sequence[str]
     table.upsert(trip_facts(latest, zone_dimension(sources.zones)))
 
 
+def _digested(facts: DataFrame) -> DataFrame:
+    """Each trip's key, its total and a 128-bit ``digest`` of all its other values, to the byte and the microsecond."""
+    lossless = {"string": "binary({})", "timestamp": "unix_micros({})"}
+    values = ", ".join(
+        f"{lossless.get(kind, '{}').format(f'CAST({name} AS {kind})')} AS `{number}`"
+        for number, (name, kind) in enumerate(FACT_CONTRACT.items())
+        if name not in ("trip_id", *TRIP_KEY)
+    )
+    return facts.selectExpr(*TRIP_KEY, "total_amount", f"unhex(md5(to_json(struct({values})))) AS digest")
+
+
 def missed_trips(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
-    """The trips of a full rebuild that a stored fact table lacks (``missing``) or holds otherwise (``stale``)."""
-    compared = ", ".join(name for name in FACT_CONTRACT if name not in ("trip_id", *TRIP_KEY))
+    """The trips of a full rebuild that a stored fact table lacks (``missing``) or holds otherwise (``stale``).
+
+    Both sides are shuffled and sorted as digests, which take a fraction of the room of whole rows.
+    """
+    time_first = dict.fromkeys(["pickup_datetime", *TRIP_KEY])
+    same_trip = F.expr(" AND ".join(f"rebuilt.{name} <=> stored.{name}" for name in time_first))
     return (
-        rebuilt.selectExpr("trip_id", *TRIP_KEY, f"struct({compared}) AS rebuilt")
-        .join(stored.selectExpr("trip_id", f"struct({compared}) AS stored"), "trip_id", "left")
-        .where("NOT rebuilt <=> stored")
+        _digested(rebuilt)
+        .alias("rebuilt")
+        .join(_digested(stored).alias("stored"), same_trip, "left")
+        .where("NOT rebuilt.digest <=> stored.digest")
         .selectExpr(
-            *TRIP_KEY,
-            "IF(stored IS NULL, 'missing', 'stale') AS problem",
+            *[f"rebuilt.{name}" for name in TRIP_KEY],
+            "IF(stored.digest IS NULL, 'missing', 'stale') AS problem",
             "rebuilt.total_amount AS full_total_amount",
             "stored.total_amount AS stored_total_amount",
         )
@@ -62,10 +81,10 @@ def missed_trips(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
 def _load_in_two_runs(sources: Sources, first_run_until: str, added_later: Sequence[str] = ()) -> DataFrame:
     spark = sources.green.sparkSession
     table = fact_table(spark, scratch_folder(spark, "fact_trips"))
-    first_facts = sources.where(F.col("file_month") <= first_run_until).facts().drop(*added_later)
+    first_facts = sources.where(F.col("file_month") <= first_run_until).facts(by_month=True).drop(*added_later)
     first_contract = {name: kind for name, kind in FACT_CONTRACT.items() if name not in added_later}
-    merge_newer_trips(table, first_facts, first_contract)
-    merge_newer_trips(table, sources.facts())
+    merge_newer_trips(table, first_facts, first_contract, grouped=True)
+    merge_newer_trips(table, sources.facts(by_month=True), grouped=True)
     return table.read()
 
 

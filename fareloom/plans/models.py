@@ -21,6 +21,7 @@ from fareloom.operators.sizes import broadcast_if_small
 from fareloom.operators.stacking import stack_tagged
 from fareloom.operators.views import register_view
 from fareloom.services import GREEN, YELLOW, Service
+from fareloom.sinks.files import group_for_writing
 from fareloom.sinks.warehouse import Warehouse
 from fareloom.sources.tables import read_table
 
@@ -150,11 +151,16 @@ def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return stack_tagged(dict(zip(SERVICE_TYPES, (green, yellow))), "service_type")
 
 
-def deduplicate_trips(unioned: DataFrame, payment_types: DataFrame, prefer: tuple[Column, ...] = ()) -> DataFrame:
+def deduplicate_trips(
+    unioned: DataFrame, payment_types: DataFrame, prefer: tuple[Column, ...] = (), by_month: bool = False
+) -> DataFrame:
     """Keep one row per trip, give it a stable id and describe its payment type.
 
     After any ordering in ``prefer``, the earliest drop-off wins and then the greatest total, which favours a
     charge over its reversal. The other columns settle what is left, so the order of the input never matters.
+
+    ``by_month`` brings each pickup month's trips together for a partitioned write. That shuffle comes before ids
+    and names are added, which would make it several times as large.
     """
     decisive = ("dropoff_datetime", "total_amount")
     others = [name for name in STAGED_COLUMNS if name not in (*TRIP_KEY, *decisive)]
@@ -162,8 +168,11 @@ def deduplicate_trips(unioned: DataFrame, payment_types: DataFrame, prefer: tupl
     trip_id = surrogate_key(F.unix_micros(name) if name == "pickup_datetime" else F.col(name) for name in TRIP_KEY)
     # Spark sorts by a cached prefix of the first key, so the most telling one goes first.
     time_first = list(dict.fromkeys(["pickup_datetime", *TRIP_KEY]))
+    trips = first_per_key(unioned, time_first, order).select("service_type", *STAGED_COLUMNS)
+    if by_month:
+        trips = group_for_writing(trips.withColumn("_month", utc_month("pickup_datetime")), ["_month"])
     return (
-        with_exact_amounts(first_per_key(unioned, time_first, order))
+        with_exact_amounts(trips)
         .withColumn("payment_type", F.coalesce("payment_type", F.lit(0)))
         .join(broadcast_if_small(payment_types), "payment_type", "left")
         .withColumn("trip_id", trip_id)
@@ -240,9 +249,10 @@ class Sources:
         """Both services' standardized trips, ready to be deduplicated."""
         return union_services(standardize(self.green, GREEN, keep), standardize(self.yellow, YELLOW, keep))
 
-    def facts(self) -> DataFrame:
-        """The rows of the fact table."""
-        return trip_facts(deduplicate_trips(self.unioned(), self.payment_types), zone_dimension(self.zones))
+    def facts(self, by_month: bool = False) -> DataFrame:
+        """The rows of the fact table, with each pickup month's together if ``by_month``."""
+        trips = deduplicate_trips(self.unioned(), self.payment_types, by_month=by_month)
+        return trip_facts(trips, zone_dimension(self.zones))
 
 
 def read_staged(spark: SparkSession, data_dir: str, service: Service, target: Target = PRODUCTION) -> DataFrame:

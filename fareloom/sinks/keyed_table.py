@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from fareloom import folders
 from fareloom.operators.sizes import broadcast_if_small
+from fareloom.session import settings_applied
 from fareloom.sinks.files import group_for_writing, list_partitions_in_bulk
 from fareloom.sources.tables import from_rows
 
@@ -22,6 +23,8 @@ PARTITION = "key_range"
 NULL_PARTITION = "none"
 # An upsert also merges a partition's small files once there are this many.
 SMALL_FILE_BYTES, SMALL_FILES = 16 * 2**20, 16
+# A task that holds only a few partitions writes them side by side, and need not sort its rows.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class DuplicateKeyError(ValueError):
@@ -92,11 +95,14 @@ class KeyedTable:
         """Replaced and never committed files. They may be deleted once no reader or writer is at work."""
         return [f"{self.path}/files/{file}" for file in sorted(self._files_of("*").keys() - self._latest().files)]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new and distinct, and append new columns. No stored file is read."""
+    def append(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Add rows whose keys are known to be new and distinct, and append new columns. No stored file is read.
+
+        Rows that are already ``grouped`` by partition are written without a shuffle.
+        """
         version = self._latest()
         schema = self._widened(version, rows)
-        self._commit(version, schema, version.files | self._write(rows, schema))
+        self._commit(version, schema, version.files | self._write(rows, schema, grouped))
 
     def upsert(self, rows: DataFrame, check_keys: bool = True) -> None:
         """Replace the stored rows that have the keys of ``rows``, insert the rest and append new columns.
@@ -154,10 +160,11 @@ class KeyedTable:
         known = version.schema or StructType()
         return StructType([*known, *(field for field in rows.schema.toNullable() if field.name not in known.names)])
 
-    def _write(self, rows: DataFrame, schema: StructType) -> dict[str, int]:
-        write = uuid4().hex[:16]
-        arranged = group_for_writing(self._with_partition(rows.to(schema)), [PARTITION])
-        arranged.write.parquet(f"{self.path}/files/{write}", partitionBy=PARTITION)
+    def _write(self, rows: DataFrame, schema: StructType, grouped: bool = False) -> dict[str, int]:
+        write, labelled = uuid4().hex[:16], self._with_partition(rows.to(schema))
+        arranged = labelled if grouped else group_for_writing(labelled, [PARTITION])
+        with settings_applied(rows.sparkSession, _WITHOUT_SORTING if grouped else {}):
+            arranged.write.parquet(f"{self.path}/files/{write}", partitionBy=PARTITION)
         return self._files_of(write)
 
     def _files_of(self, write: str) -> dict[str, int]:
