@@ -12,12 +12,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a stored table is small enough to send to every task."""
+    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A stored table as the side of a join: sent to every task if it is small, so that the other side stays put.
 
     A larger table is left to a shuffle join, in which Spark splits the partitions of very frequent keys.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:

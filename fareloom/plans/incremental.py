@@ -39,11 +39,11 @@ def upsert_deliveries(table: KeyedTable, sources: Sources, months: Sequence[str]
     """Apply monthly deliveries, so that corrections replace stored trips and late trips are added.
 
     Each trip is taken from the latest of the deliveries that holds it. That equals applying them one by one,
-    at the price of a single shuffle and a single merge.
+    at the price of a single deduplication and a single merge.
     """
     delivered = sources.where(F.col("file_month").isin(*months)).unioned(keep=("file_month",))
-    latest = deduplicate_trips(delivered, sources.payment_types, prefer=(F.desc("file_month"),))
-    table.upsert(trip_facts(latest, zone_dimension(sources.zones)))
+    latest = deduplicate_trips(delivered, sources.payment_types, prefer=(F.desc("file_month"),), by_month=True)
+    table.upsert(trip_facts(latest, zone_dimension(sources.zones)), grouped=True)
 
 
 def _digested(facts: DataFrame) -> DataFrame:

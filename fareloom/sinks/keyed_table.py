@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom import folders
-from fareloom.operators.sizes import broadcast_if_small
+from fareloom.operators.repeats import possible_repeats
+from fareloom.operators.sizes import broadcast_if_small, is_small
 from fareloom.session import settings_applied
 from fareloom.sinks.files import group_for_writing, list_partitions_in_bulk
 from fareloom.sources.tables import from_rows
@@ -104,23 +105,31 @@ class KeyedTable:
         schema = self._widened(version, rows)
         self._commit(version, schema, version.files | self._write(rows, schema, grouped))
 
-    def upsert(self, rows: DataFrame, check_keys: bool = True) -> None:
+    def upsert(self, rows: DataFrame, check_keys: bool = True, grouped: bool = False) -> None:
         """Replace the stored rows that have the keys of ``rows``, insert the rest and append new columns.
 
         Leave out ``check_keys`` only for rows that are unique by construction, such as an aggregation's.
+        Rows that are already ``grouped`` by partition are written without a shuffle.
         """
         version = self._latest()
         schema = self._widened(version, rows)
-        added = self._write(rows, schema)
-        keys = self._rows(added, schema).select(*self.keys)
+        added = self._write(rows, schema, grouped)
+        written = self._rows(added, schema)
         if check_keys:
-            self._refuse_repeated_keys(keys)
+            self._refuse_repeated_keys(possible_repeats(written, self.keys))
         touched = set(map(_partition_of, added))
         nearby = {file: size for file, size in version.files.items() if _partition_of(file) in touched}
-        incoming = broadcast_if_small(keys.alias("incoming"))
-        if outdated := self._files_with(incoming, nearby, schema) | self._small_files(nearby):
-            others = self._rows(outdated, schema).alias("stored").join(incoming, self._same_key(), "left_anti")
-            added |= self._write(others, schema)
+        keys = written.select(*self.keys).alias("incoming")
+        if nearby and not is_small(written):
+            # Most keys of a large load are new. The others can usually be broadcast, so that stored rows stay put.
+            known = keys.join(self._rows(nearby, schema).alias("stored"), self._same_key(), "left_semi")
+            keys = folders.materialize(known, "known_keys").alias("incoming")
+        incoming = broadcast_if_small(keys)
+        outdated = self._files_with(incoming, nearby, schema) | self._small_files(nearby)
+        full = {file for file in outdated if nearby[file] >= SMALL_FILE_BYTES} if is_small(keys) else set()
+        for files in filter(None, (full, outdated - full)):
+            others = self._rows(files, schema).alias("stored").join(incoming, self._same_key(), "left_anti")
+            added |= self._write(others, schema, grouped=files is full)
         self._commit(version, schema, {file: version.files[file] for file in version.files.keys() - outdated} | added)
 
     def accumulate(self, increments: DataFrame, batch_id: int) -> None:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from fareloom.operators import sizes
 from fareloom.plans import incremental
 from fareloom.plans.models import FACT_CONTRACT, TRIP_KEY
 from fareloom.session import settings_applied
+from fareloom.sinks import keyed_table
 from tests.comparing import bag
 from tests.test_models import sources_of
 
@@ -50,3 +52,24 @@ def test_audit_sees_the_least_change_in_any_column(spark):
     }
     missed = incremental.missed_trips(rebuilt, rebuilt.withColumns(changes))
     assert bag(missed, "vendor_id", "problem") == [(n, "stale") for n in range(2 * len(compared))]
+
+
+def test_first_upsert_of_deliveries_shuffles_no_ids_or_names(spark, data_dir, shuffles):
+    incremental.fact_trips_upsert(spark, data_dir, deliveries_per_merge=1000)
+    assert not set.union(*shuffles()) & WIDE_COLUMNS
+
+
+def test_large_upsert_leaves_stored_rows_unshuffled_and_still_refuses_repeats(spark, tmp_path, shuffles, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 5000)
+    monkeypatch.setattr(keyed_table, "SMALL_FILE_BYTES", 0)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), ["id"], F.col("id") % 2)
+
+    def load(first: int, name: str):
+        return spark.range(first, first + 10_000).selectExpr("nullif(id, 9999) AS id", f"'{name}' AS name")
+
+    table.upsert(load(0, "old"), grouped=True)
+    table.upsert(load(9990, "new"), grouped=True)
+    assert "name" not in set.union(*shuffles())
+    with pytest.raises(keyed_table.DuplicateKeyError):
+        table.upsert(load(0, "a").union(load(9999, "b")))
+    assert bag(table.read().groupBy("name").count()) == [("new", 10_000), ("old", 9990)]
