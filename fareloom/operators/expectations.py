@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.operators.repeats import possible_repeats
 from fareloom.operators.sizes import broadcast_if_small
 from fareloom.operators.stacking import stack
 
@@ -89,7 +90,7 @@ def failing_rows(rows: DataFrame, expectations: Sequence[Expectation], shown_by:
 def count_failures(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """One row per test: test_name, column_name, failures and passed."""
     reports = [
-        rows.where(" AND ".join(f"{column} IS NOT NULL" for column in test.columns))
+        possible_repeats(rows.where(" AND ".join(f"{column} IS NOT NULL" for column in test.columns)), test.columns)
         .groupBy(*test.columns)
         .agg(F.count("*").alias("_rows"))
         .selectExpr(f"inline(array(struct({test.labels}, count_if(_rows > 1) AS failures)))")

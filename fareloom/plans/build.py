@@ -55,12 +55,14 @@ def build_models(sources: Sources, warehouse: Warehouse, target: Target = PRODUC
         taxi_zones=sources.zones,
         trips_unioned=models.union_services(built["staging_green_trips"], built["staging_yellow_trips"]),
     )
+    facts = fact_table(spark, warehouse.path("fact_trips"))
+    # A first build loads every trip. Stored month by month, they reach the fact table without another shuffle.
+    first = not facts.exists()
     store(
-        trips_deduplicated=models.deduplicate_trips(built["trips_unioned"], built["payment_types"]),
+        trips_deduplicated=models.deduplicate_trips(built["trips_unioned"], built["payment_types"], by_month=first),
         dim_zones=models.zone_dimension(built["taxi_zones"]),
     )
-    facts = fact_table(spark, warehouse.path("fact_trips"))
-    merge_newer_trips(facts, models.trip_facts(built["trips_deduplicated"], built["dim_zones"]))
+    merge_newer_trips(facts, models.trip_facts(built["trips_deduplicated"], built["dim_zones"]), grouped=first)
     built["fact_trips"] = warehouse.attach("fact_trips", facts)
     store(
         dim_vendors=models.vendor_dimension(built["fact_trips"]),

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fareloom.operators import sizes
-from fareloom.plans import incremental
+from fareloom.operators.expectations import count_failures, unique
+from fareloom.plans import build, incremental
 from fareloom.plans.models import FACT_CONTRACT, TRIP_KEY
 from fareloom.session import settings_applied
 from fareloom.sinks import keyed_table
+from fareloom.sinks.warehouse import Warehouse
 from tests.comparing import bag
-from tests.test_models import sources_of
+from tests.test_models import DELIVERIES, sources_of
 
 WIDE_COLUMNS = {"trip_id", "pickup_zone", "payment_type_description"}
 
@@ -73,3 +75,16 @@ def test_large_upsert_leaves_stored_rows_unshuffled_and_still_refuses_repeats(sp
     with pytest.raises(keyed_table.DuplicateKeyError):
         table.upsert(load(0, "a").union(load(9999, "b")))
     assert bag(table.read().groupBy("name").count()) == [("new", 10_000), ("old", 9990)]
+
+
+def test_first_build_shuffles_no_whole_fact_rows(spark, shuffles):
+    build.build_models(sources_of(spark, *DELIVERIES), Warehouse.scratch(spark))
+    assert not set.union(*shuffles()) & {"dropoff_zone", "payment_type_description"}
+
+
+def test_uniqueness_of_a_large_table_goes_by_hashes_and_survives_their_collisions(spark, shuffles, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(F, "xxhash64", lambda *key: F.hash(*key) % 100)
+    rows = spark.range(107).selectExpr("md5(string(nullif(id % 100, 0))) AS key")
+    assert bag(count_failures(rows, [unique("key")]), "failures") == [(6,)]
+    assert shuffles() == [{"_groupingexpression", "count"}]
