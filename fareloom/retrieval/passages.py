question_context_retrieval: read the passage store once

Symptom: The store was read three times (to count words, to score and to fetch texts), and every word vector was shuffled. On 0.51 GB of documents the run was stopped at 2.35 GB of disk.
Evidence: On 0.10 GB, cold: 732,826 rows read, 674,028 of them from the store; 281 MB shuffled; 305 CPU seconds; 722 MB in the largest task; 13 stages.
Fix: Texts and word counts are written in one pass to one table. One scan of it keeps the passages that can still be among a question's best, and the unchanged scoring and text joins run on those. Many questions skip that shortlist. Stores with a separate vectors folder must be indexed again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1418 -> 707 s, shuffle 2.65 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.14 GB, longest task 27 -> 38 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 7351 -> 3078 s, shuffle 16.19 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 25.59 -> 19.07 GB, longest task 33 -> 52 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 446 -> 279 s, shuffle 0.47 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.58 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fareloom.folders import materialize, scratch_folder
 from fareloom.operators.sizes import broadcast_if_small, tasks_for
 from fareloom.retrieval.scoring import best_overall
+from fareloom.retrieval.shortlist import shortlist
 from fareloom.sinks.files import write_report
 from fareloom.sources.tables import read_table
 
@@ -86,23 +87,33 @@ def best_matches(asked: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     return best_overall(scores, "item_id", UNIT, k)
 
 
-def rebuild_units(documents: DataFrame, store: str) -> DataFrame:
-    """Replace the units of a store with those of ``documents``, and return them."""
-    return write_report(cut_into_units(documents), f"{store}/units", **_SMALL_ROW_GROUPS)
+def rebuild_units(documents: DataFrame, store: str, with_vectors: bool = False) -> DataFrame:
+    """Replace the units of a store with those of ``documents``, and return them.
+
+    ``with_vectors`` counts each unit's words in the same pass, and stores them beside its text.
+    """
+    units = cut_into_units(documents)
+    if with_vectors:
+        units = word_vectors(units, tuple(units.columns), "unit_text")
+    return write_report(units, f"{store}/units", **_SMALL_ROW_GROUPS)
 
 
 def rebuild_store(documents: DataFrame, store: str) -> None:
-    """Replace the units of a store and their word vectors."""
-    write_report(word_vectors(rebuild_units(documents, store), UNIT, "unit_text"), f"{store}/vectors")
+    """Replace the units of a store, their word vectors and the list of ids that several documents share."""
+    rebuild_units(documents, store, with_vectors=True)
+    write_report(documents.groupBy("doc_id").count().where("count > 1").select("doc_id"), f"{store}/repeated_ids")
 
 
 def retrieve(questions: DataFrame, store: str, k: int = 3) -> DataFrame:
     """For each question (``item_id``, ``text``), the ``k`` most similar units among those that share a word with it."""
     spark = questions.sparkSession
     asked = materialize(_postings(word_vectors(questions, ("item_id",), "text"), ("item_id",), "question"), "asked")
+    stored = spark.read.parquet(f"{store}/units")
+    repeated_ids = spark.read.schema(stored.select("doc_id").schema).parquet(f"{store}/repeated_ids")
+    units = shortlist(stored, UNIT, repeated_ids, asked, k)
     # Once stored, the matches have a known size, and the units' texts are not shuffled if it is small.
-    matches = materialize(best_matches(asked, spark.read.parquet(f"{store}/vectors"), k), "matches")
-    with_text = broadcast_if_small(matches).join(spark.read.parquet(f"{store}/units"), list(UNIT))
+    matches = materialize(best_matches(asked, units, k), "matches")
+    with_text = broadcast_if_small(matches).join(units, list(UNIT))
     return with_text.select("item_id", "match_rank", *UNIT, "similarity", "unit_text")
 
 

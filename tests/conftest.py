@@ -5,6 +5,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fareloom.session import build_session
 from tests.odd_rows import write_with_odd_rows
@@ -35,3 +36,22 @@ def data_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tables")
     write_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
     return str(folder)
+
+
+@pytest.fixture
+def files_read(spark, monkeypatch) -> list[str]:
+    """The input files of every Parquet write and every collect so far, once for each of these actions."""
+    seen, frame = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame.collect
+
+    def note_and_write(writer, *arguments, **options):
+        seen.extend(writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    def note_and_collect(rows):
+        seen.extend(rows.inputFiles())
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(frame, "collect", note_and_collect)
+    return seen

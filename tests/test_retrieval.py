@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.operators import sizes
-from fareloom.retrieval import hosted_models, passages, passages_sql, vectors, vectors_sql
+from fareloom.retrieval import hosted_models, passages, passages_sql, shortlist, vectors, vectors_sql
+from fareloom.session import settings_applied
 from fareloom.sources.tables import from_rows, read_table
 from tests.comparing import assert_same_rows, bag, sql_result
 
@@ -39,6 +40,47 @@ def test_passage_search_is_exact_across_many_tasks_and_without_a_broadcast(spark
     assert_same_rows(passages.question_context_retrieval(spark, data_dir), wanted)
 
 
+def test_store_is_not_read_to_build_it_and_only_once_to_search_it(spark, tmp_path, files_read):
+    passages.rebuild_store(from_rows(spark, DOCUMENTS, "doc_id bigint, text string"), str(tmp_path))
+    assert files_read == []
+    matches = passages.retrieve(from_rows(spark, QUESTIONS, "item_id bigint, text string"), str(tmp_path))
+    assert bag(matches, "doc_id", "unit_text") == DOCUMENTS[:1]
+    assert {files_read.count(file) for file in files_read if f"{tmp_path}/units" in file} == {1}
+
+
+def test_only_contenders_are_scored_however_many_copies_tie(spark, tmp_path, monkeypatch):
+    copies = from_rows(spark, [(50 - n, "cabs wait") for n in range(50)], "doc_id bigint, text string").coalesce(1)
+    passages.rebuild_store(copies, str(tmp_path))
+    scored, best = [], passages.best_matches
+    monkeypatch.setattr(passages, "best_matches", lambda asked, units, k: scored.append(units) or best(asked, units, k))
+    passages.retrieve(from_rows(spark, QUESTIONS, "item_id bigint, text string"), str(tmp_path))
+    assert bag(scored[0], "doc_id") == [(1,), (2,), (3,)]
+
+
+def test_shortlist_changes_no_match_with_null_or_repeated_ids_and_empty_texts(spark, tmp_path, monkeypatch):
+    # Made-up texts of a few letters, so that many of them tie.
+    draw = np.random.default_rng(3)
+    texts = [" ".join(draw.choice(list("abcdef"), draw.integers(1, 6))) for _ in range(90)]
+    odd = [(None, "a"), (80, None), (81, ""), (82, "12 ?"), (83, "g"), (84, "g h"), (83, "g" + " z" * 9)]
+    documents = [*zip(draw.permutation(70).tolist(), texts), *odd, (5, texts[0]), (85, "b y"), (85, "b y")]
+    asked = [*enumerate(texts[70:]), *odd, (0, "g g h"), (None, "c"), (90, "a"), (91, "b"), (92, "g")]
+    passages.rebuild_store(from_rows(spark, documents, "doc_id bigint, text string").coalesce(1), str(tmp_path))
+    questions = from_rows(spark, asked, "item_id bigint, text string")
+    for k, batch in ((1, 1000), (3, 13)):
+        with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch)}):
+            found = bag(passages.retrieve(questions, str(tmp_path), k))
+        with monkeypatch.context() as patch:
+            patch.setattr(shortlist, "MAX_MATCHES", 0)
+            assert found == bag(passages.retrieve(questions, str(tmp_path), k))
+        assert [row[2:5] for row in found if row[:2] == (91, 1)] == [(85, 0, pytest.approx(2**0.5))] * 2
+
+
+@pytest.mark.parametrize(("documents", "questions"), [([], QUESTIONS), ([(1, "?")], QUESTIONS), (DOCUMENTS, [])])
+def test_nothing_matches_without_words_on_both_sides(spark, tmp_path, documents, questions):
+    passages.rebuild_store(from_rows(spark, documents, "doc_id bigint, text string"), str(tmp_path))
+    assert bag(passages.retrieve(from_rows(spark, questions, "item_id bigint, text string"), str(tmp_path))) == []
+
+
 def test_vector_search_is_exact_when_crowded_cells_are_split(spark, data_dir, monkeypatch):
     monkeypatch.setattr(vectors, "TILE_UNITS", 8)
     monkeypatch.setattr(vectors, "TILE_QUESTIONS", 200)
