@@ -87,13 +87,16 @@ def failing_rows(rows: DataFrame, expectations: Sequence[Expectation], shown_by:
     )
 
 
-def count_failures(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
-    """One row per test: test_name, column_name, failures and passed."""
+def count_failures(rows: DataFrame, expectations: Sequence[Expectation], with_row_count: bool = False) -> DataFrame:
+    """One row per test: test_name, column_name, failures and passed.
+
+    ``with_row_count`` adds the table's row_count, which the row-level tests see in their scan. It is null for `unique`.
+    """
     reports = [
         possible_repeats(rows.where(" AND ".join(f"{column} IS NOT NULL" for column in test.columns)), test.columns)
         .groupBy(*test.columns)
         .agg(F.count("*").alias("_rows"))
-        .selectExpr(f"inline(array(struct({test.labels}, count_if(_rows > 1) AS failures)))")
+        .selectExpr(f"inline(array(struct({test.labels}, count_if(_rows > 1) AS failures)))", "NULL AS row_count")
         for test in expectations
         if test.name == "unique"
     ]
@@ -101,8 +104,9 @@ def count_failures(rows: DataFrame, expectations: Sequence[Expectation]) -> Data
         counts = ", ".join(
             f"struct({test.labels}, count_if(_failed_{number}) AS failures)" for number, test in enumerate(row_level)
         )
-        reports.append(_with_verdicts(rows, row_level).selectExpr(f"inline(array({counts}))"))
-    return stack(reports).selectExpr("*", "failures = 0 AS passed")
+        reports.append(_with_verdicts(rows, row_level).selectExpr(f"inline(array({counts}))", "count(*) AS row_count"))
+    report = stack(reports).selectExpr("*", "failures = 0 AS passed")
+    return report if with_row_count else report.drop("row_count")
 
 
 def enforce_contract(rows: DataFrame, contract: Mapping[str, str]) -> DataFrame:

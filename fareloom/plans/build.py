@@ -1,6 +1,7 @@
 """Whole builds of the warehouse: every model in dependency order, from raw tables or from landed CSV files."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from fareloom.services import GREEN, METERED, YELLOW
 from fareloom.session import run_together
 from fareloom.sinks.warehouse import Warehouse
 from fareloom.sources.landing import Landing, scratch_landing
-from fareloom.sources.tables import read_table
+from fareloom.sources.tables import from_rows, read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,20 @@ MATERIALIZATIONS = {
 }
 
 
+def _model_sizes(built: Mapping[str, DataFrame], counted: Mapping[str, int]) -> DataFrame:
+    """Each model with its materialization and row_count. Only those that are not yet ``counted`` are read."""
+
+    def size(name: str) -> DataFrame:
+        if name in counted:
+            return from_rows(built[name].sparkSession, [(counted[name],)], "row_count bigint NOT NULL")
+        return built[name].selectExpr("count(*) AS row_count")
+
+    return stack(
+        size(name).selectExpr(f"'{name}' AS model", f"'{kind}' AS materialized", "row_count")
+        for name, kind in MATERIALIZATIONS.items()
+    )
+
+
 def build_models(sources: Sources, warehouse: Warehouse, target: Target = PRODUCTION) -> DataFrame:
     """Build each model from the stored models before it; return model, materialized and row_count.
 
@@ -68,13 +83,13 @@ def build_models(sources: Sources, warehouse: Warehouse, target: Target = PRODUC
         dim_vendors=models.vendor_dimension(built["fact_trips"]),
         monthly_zone_revenue=models.revenue_mart(built["fact_trips"]),
     )
-    store(test_results=run_declared_tests(built))
-    for test in built["test_results"].where("NOT passed").collect():
-        log.warning("%s fails %s on %s %d times", test.model, test.test_name, test.column_name, test.failures)
-    return stack(
-        built[name].selectExpr(f"'{name}' AS model", f"'{kind}' AS materialized", "count(*) AS row_count")
-        for name, kind in MATERIALIZATIONS.items()
-    )
+    report = run_declared_tests(built, with_row_count=True)
+    tests = report.collect()
+    store(test_results=from_rows(spark, tests, report.schema).drop("row_count").coalesce(1))
+    for test in tests:
+        if not test.passed:
+            log.warning("%s fails %s on %s %d times", test.model, test.test_name, test.column_name, test.failures)
+    return _model_sizes(built, {test.model: test.row_count for test in tests if test.row_count is not None})
 
 
 def build_mart_from_csv(

@@ -64,10 +64,13 @@ def _known_zones(zones: DataFrame) -> list[Expectation]:
     return [relationships(f"{end}_location_id", zones, "location_id") for end in ("pickup", "dropoff")]
 
 
-def run_declared_tests(built: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared test of the built models: model, test_name, column_name, failures and passed."""
+def run_declared_tests(built: Mapping[str, DataFrame], with_row_count: bool = False) -> DataFrame:
+    """One row per declared test of the built models: model, test_name, column_name, failures and passed.
+
+    ``with_row_count`` adds each model's row_count as `count_failures` does, without another scan.
+    """
     return stack(
-        count_failures(built[model], tests).select(F.lit(model).alias("model"), "*")
+        count_failures(built[model], tests, with_row_count).select(F.lit(model).alias("model"), "*")
         for model, tests in declared_tests(built["dim_zones"]).items()
     )
 

@@ -116,6 +116,18 @@ def test_later_builds_extend_the_facts_and_keep_the_test_results(spark):
     assert bag(failed, "model", "column_name", "failures") == [("fact_trips", "dropoff_location_id", 2)]
 
 
+@pytest.mark.parametrize("trips", [(), ({}, {}, {"vendorid": None}, {"pickup": None}, {"pulocationid": None})])
+def test_build_counts_odd_or_no_rows_without_reading_tested_models_again(spark, trips, caplog):
+    warehouse = Warehouse.scratch(spark)
+    sizes = build_models(sources_of(spark, *trips), warehouse)
+    assert set(sizes.inputFiles()) == set(warehouse.table("trips_unioned").inputFiles())
+    for model, materialized, row_count in bag(sizes):
+        assert row_count == (spark if materialized == "view" else warehouse).table(model).count()
+    results = warehouse.table("test_results")
+    assert results.columns == ["model", "test_name", "column_name", "failures", "passed"] and results.count() == 33
+    assert ("fact_trips fails not_null on pickup_datetime 1 times" in caplog.text) == bool(trips)
+
+
 def test_hourly_revenue_equals_a_reduction_of_key_value_pairs(spark, data_dir):
     def as_pair(trip):
         hour = trip[GREEN.pickup].replace(minute=0, second=0, microsecond=0)

@@ -93,6 +93,13 @@ def test_only_not_null_fails_on_nulls(spark):
     assert bag(expect.failing_rows(rows, tests[1:3], ["id"]), "id", "bad_value") == [(1, "b"), (2, "2"), (2, "c")]
 
 
+def test_row_level_tests_count_every_row_once(spark):
+    rows = from_rows(spark, [(1,), (1,), (2,), (None,)], "id int")
+    tests = [expect.unique("id"), expect.relationships("id", rows.toDF("parent"), "parent")]
+    report = expect.count_failures(rows, tests, with_row_count=True)
+    assert bag(report, "test_name", "failures", "row_count") == [("relationships", 0, 4), ("unique", 1, None)]
+
+
 def test_contract_error_names_every_difference(spark):
     rows = from_rows(spark, [], "a int, b string, extra int")
     with pytest.raises(expect.ContractError, match="c is missing; extra is not declared; a is int, not bigint"):
