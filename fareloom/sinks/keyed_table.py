@@ -2,6 +2,7 @@
 
 import json
 import re
+import zlib
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -117,15 +118,19 @@ class KeyedTable:
         written = self._rows(added, schema)
         if check_keys:
             self._refuse_repeated_keys(possible_repeats(written, self.keys))
-        touched = set(map(_partition_of, added))
-        nearby = {file: size for file, size in version.files.items() if _partition_of(file) in touched}
-        keys = written.select(*self.keys).alias("incoming")
+        # Keys can only meet in partitions that both sides have, so rows in new partitions are not looked up.
+        shared = set(map(_partition_of, added)) & set(map(_partition_of, version.files))
+        nearby = {file: size for file, size in version.files.items() if _partition_of(file) in shared}
+        keys = self._rows([file for file in added if _partition_of(file) in shared], schema).select(*self.keys)
         if nearby and not is_small(written):
+            # Hashes are so narrow that Spark would merge their partitions, and sort more rows in each task.
+            spread = keys.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*self.keys))
             # Most keys of a large load are new. The others can usually be broadcast, so that stored rows stay put.
-            known = keys.join(self._rows(nearby, schema).alias("stored"), self._same_key(), "left_semi")
-            keys = folders.materialize(known, "known_keys").alias("incoming")
-        incoming = broadcast_if_small(keys)
-        outdated = self._files_with(incoming, nearby, schema) | self._small_files(nearby)
+            keys = known = folders.materialize(self._look_up(spread, nearby, schema), "known_keys")
+        else:
+            known = self._look_up(broadcast_if_small(keys), nearby, schema)
+        incoming = broadcast_if_small(keys.alias("incoming"))
+        outdated = self._files_with(known, nearby) | self._small_files(nearby)
         full = {file for file in outdated if nearby[file] >= SMALL_FILE_BYTES} if is_small(keys) else set()
         for files in filter(None, (full, outdated - full)):
             others = self._rows(files, schema).alias("stored").join(incoming, self._same_key(), "left_anti")
@@ -185,14 +190,23 @@ class KeyedTable:
         paths = [f"{self.path}/files/{file}" for file in sorted(files)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else from_rows(self.spark, [], schema)
 
-    def _files_with(self, incoming: DataFrame, files: Collection[str], schema: StructType) -> set[str]:
-        """The files that hold one of the incoming keys. Only their key columns are read."""
+    def _look_up(self, keys: DataFrame, files: Collection[str], schema: StructType) -> DataFrame:
+        """The ``keys`` that one of ``files`` holds, with the CRC of its name as ``_file``. Only key columns are read.
+
+        Stored keys and file names are joined as hashes, which are far narrower. A collision merely has a file
+        rewritten without need, as rows are replaced by their whole key.
+        """
+        file = F.expr("url_decode(replace(substring_index(_metadata.file_path, '/', -3), '+', '%2B'))")
+        hashed, checksum = F.xxhash64(*self.keys), F.crc32(file) if files else F.lit(None)
+        stored = self._rows(files, schema).select(hashed.alias("_hash"), checksum.alias("_file"))
+        return keys.join(stored, hashed == F.col("_hash")).drop("_hash")
+
+    def _files_with(self, known: DataFrame, files: Collection[str]) -> set[str]:
+        """Those of ``files`` in which `_look_up` has found a key."""
         if not files:
             return set()
-        file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
-        stored = self._rows(files, schema).select(*self.keys, file).alias("stored")
-        matched = stored.join(incoming, self._same_key(), "left_semi").select("_file").distinct()
-        return {unquote(row[0]) for row in matched.collect()}
+        found = {row[0] for row in known.select("_file").distinct().collect()}
+        return {file for file in files if zlib.crc32(file.encode()) in found}
 
     def _small_files(self, sizes: dict[str, int]) -> set[str]:
         small = [file for file, size in sizes.items() if size < SMALL_FILE_BYTES]

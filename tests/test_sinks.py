@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fareloom import folders
+from fareloom.operators import sizes
 from fareloom.session import settings_applied
 from fareloom.sinks import keyed_table
 from fareloom.sinks.database import Database
@@ -63,6 +64,35 @@ def test_upsert_replaces_inserts_and_rewrites_only_files_with_its_keys(spark, ta
     assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
 
 
+def test_large_upsert_reads_stored_keys_once_and_looks_up_no_new_partition(spark, table, files_read, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 10_000)
+    [unmatched] = table.read(["1"]).inputFiles()
+    # Long names that do not compress make the load too large to broadcast.
+    name = "array_join(transform(sequence(1, 100), n -> md5(concat(id, '-', n))), '') AS name"
+    bulk = spark.range(50, 60).selectExpr("int(id) AS id", name)
+    table.upsert(bulk.union(pairs(spark, (None, "new"), (1, None), (12, "late"))))
+    [new] = table.read(["5"]).inputFiles()
+    # The check for repeats takes two actions: one on hashes and one on the suspects.
+    assert (files_read.count(unmatched), files_read.count(new)) == (1, 2)
+    wanted = [(None, "new"), (1, None), (2, "two"), (11, "eleven"), (12, "late"), *bag(bulk)]
+    assert bag(table.read()) == wanted
+    with pytest.raises(DuplicateKeyError):
+        table.upsert(pairs(spark, (1, "a"), (70, "b"), (70, "c")))
+    table.upsert(pairs(spark))
+    assert bag(table.read()) == wanted
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, sizes.MAX_BROADCAST_BYTES])
+def test_colliding_hashes_and_odd_folder_names_lose_or_double_no_row(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(F, "xxhash64", lambda *key: F.hash(*key) % 1)
+    table = KeyedTable(spark, str(tmp_path), ["id", "name"], F.col("name"))
+    names = [None, "", "a+b c/d", "50%2B", "{x,y}*"]
+    table.upsert(pairs(spark, *((key, name) for key in (None, 1) for name in names)))
+    table.upsert(pairs(spark, *((key, name) for key in (None, 2) for name in names)).withColumn("new", F.lit(True)))
+    assert bag(table.read().groupBy("id", "new").count()) == [(None, True, 5), (1, None, 5), (2, True, 5)]
+
+
 def test_small_files_of_a_partition_are_merged_in_time(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "SMALL_FILES", 3)
     for key in (12, 13, 14):
